@@ -17,8 +17,13 @@ _FIELD = r'(?>(?:"[^"]*+")++|[^",]*+)'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
 
+# The parser's second escape character is NUL unless it is given one that no line can hold.
 _MAX_CSV_FIELDS = 20480
-_CSV_OPTIONS = {"escape": '"', "maxColumns": str(_MAX_CSV_FIELDS)}
+_CSV_OPTIONS = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": "\r",
+    "maxColumns": str(_MAX_CSV_FIELDS),
+}
 
 
 def matches_pattern(file_name: Column, pattern: str) -> Column:
@@ -26,6 +31,10 @@ def matches_pattern(file_name: Column, pattern: str) -> Column:
     return file_name.like(re.sub(r"([\\%_])", r"\\\1", pattern).replace("*", "%"))
 
 
+def is_blank(line: Column) -> Column:
+    return F.trim(line) == ""
+
+
 def is_well_quoted(line: Column) -> Column:
     return line.rlike(rf"\A{_FIELD}(?:,++{_FIELD})*+\z")
 

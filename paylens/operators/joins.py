@@ -49,6 +49,8 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
+    for key in keys:
+        partners = partners.where(F.col(key).isNotNull())
     hot = _hot_keys(rows, partners, keys, rows_per_slice)
     if hot is None:
         return rows.join(partners, list(keys), how)

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from paylens.functions.delimited import is_well_quoted, matches_pattern, parse_fields, typed_sql
+from paylens.functions.delimited import (
+    is_blank,
+    is_well_quoted,
+    matches_pattern,
+    parse_fields,
+    typed_sql,
+)
 from paylens.schemas import Layout
 
 OUTCOME = "outcome"
@@ -22,6 +28,11 @@ def lines_for(lines: DataFrame, layout: Layout) -> DataFrame:
     return lines.where(matches_pattern(F.col("file_name"), layout.file_pattern))
 
 
+def records_for(lines: DataFrame, layout: Layout) -> DataFrame:
+    """:func:`lines_for` without the headers and without lines that are empty or only spaces."""
+    return lines_for(lines, layout).where(~F.col("is_header") & ~is_blank(F.col("line_text")))
+
+
 def split_plainly(lines: DataFrame, layout: Layout) -> DataFrame:
     """The plain reading: one row for every line, headers and empty lines included."""
     fields = lines_for(lines, layout).select(F.split("line_text", ",").alias("fields"))
@@ -33,22 +44,22 @@ def split_plainly(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
+def parse_records(lines: DataFrame, layout: Layout) -> DataFrame:
     """The proper reading: one row for every record whose quoting is sound."""
     line = F.col("line_text")
-    sound = lines_for(records, layout).where(is_well_quoted(line))
+    sound = records_for(lines, layout).where(is_well_quoted(line))
     fields = sound.select(parse_fields(line, layout.columns).alias("fields"))
     return fields.selectExpr(*_typed_fields(layout))
 
 
-def parse_or_reject(records: DataFrame, layout: Layout) -> DataFrame:
+def parse_or_reject(lines: DataFrame, layout: Layout) -> DataFrame:
     """The proper reading together with what it refuses, so that one pass can store both.
 
     A row whose ``outcome`` is ``loaded`` has the layout's columns filled. A ``rejected`` one has
     the ``line_text`` with broken quoting instead. Both have their ``file_name``.
     """
     line, sound = F.col("line_text"), F.col("sound")
-    checked = lines_for(records, layout).withColumn("sound", is_well_quoted(line))
+    checked = records_for(lines, layout).withColumn("sound", is_well_quoted(line))
     fields = checked.select(
         F.when(sound, parse_fields(line, layout.columns)).alias("fields"),
         "file_name",

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from paylens.functions import delimited
 from paylens.functions.fields import dispute_label
-from paylens.operators.parsing import lines_for
+from paylens.operators.parsing import records_for
 from paylens.schemas import DISPUTE_STATUS, GENERAL, LAYOUTS, Layout
 from paylens.workspace import checkpoint
 
 # A line after the header belongs to the first of these classes that fits it.
-LINE_CLASSES = ("blank", "broken_quoting", "too_few", "too_many", "bad_amount", "good")
+FAULTS = ("blank", "broken_quoting", "too_few", "too_many", "bad_amount")
+LINE_CLASSES = (*FAULTS, "good")
 
 
 @dataclass(frozen=True)
@@ -24,23 +25,20 @@ class Validation:
     faulty_lines: DataFrame
 
 
-def validate_lines(lines: DataFrame, order: str = "line_no") -> Validation:
+def validate_lines(lines: DataFrame) -> Validation:
     """Check each file's header and classify its other lines, in one pass over the text.
 
-    The header is the line that comes first by ``order``. The columns other than ``order`` and
-    ``line_text`` identify the file. A file that fits no pattern only has its lines counted.
-    Equal faulty lines of a file are listed once, with their number of ``copies``.
+    A file that fits no pattern only has its lines counted. ``inner_commas`` counts the good lines
+    that a plain split would misread. Equal faulty lines of a file are listed once, with their
+    number of ``copies``.
     """
-    file = [name for name in lines.columns if name not in (order, "line_text")]
-    faulty_text = F.when(F.col("line_class") != "good", F.col("line_text")).alias("line_text")
+    file = lines.drop("is_header", "line_text").columns
+    line_class = F.col("line_class")
+    faulty_text = F.when(line_class.isin(*FAULTS), F.col("line_text")).alias("line_text")
     tally = checkpoint(
         _classify(lines)
-        .groupBy(*file, "target", "line_class", "names_columns", "inner_comma", faulty_text)
-        .agg(F.count("*").alias("lines"), F.min(order).alias("first"))
-    )
-    headers = tally.groupBy(*file).agg(F.min("first").alias("first"), F.lit(1).alias("header"))
-    tally = tally.join(headers, [*file, "first"], "left").withColumn(
-        "copies", F.col("lines") - F.coalesce("header", F.lit(0))
+        .groupBy(*file, "target", "line_class", "header_ok", "inner_comma", faulty_text)
+        .agg(F.count("*").alias("copies"))
     )
 
     def count(condition: Column) -> Column:
@@ -48,19 +46,18 @@ def validate_lines(lines: DataFrame, order: str = "line_no") -> Validation:
         return F.when(F.col("target").isNotNull(), copies)
 
     files = tally.groupBy(*file, "target").agg(
-        F.sum("lines").alias("line_count"),
-        F.max(F.when(F.col("header") == 1, F.col("names_columns"))).alias("header_ok"),
-        *(count(F.col("line_class") == name).alias(name) for name in LINE_CLASSES),
-        count((F.col("line_class") == "good") & F.col("inner_comma")).alias("inner_commas"),
+        F.sum("copies").alias("line_count"),
+        F.max("header_ok").alias("header_ok"),
+        *(count(line_class == name).alias(name) for name in LINE_CLASSES),
+        count((line_class == "good") & F.col("inner_comma")).alias("inner_commas"),
     )
-    faulty = tally.where(F.col("line_text").isNotNull() & (F.col("copies") > 0))
     return Validation(
         files.select(*file, "line_count", "target", "header_ok", *LINE_CLASSES, "inner_commas"),
-        faulty.select(*file, "line_class", "line_text", "copies"),
+        tally.where(line_class.isin(*FAULTS)).select(*file, "line_class", "line_text", "copies"),
     )
 
 
-def label_shifts(records: DataFrame, layout: Layout = GENERAL) -> DataFrame:
+def label_shifts(lines: DataFrame, layout: Layout = GENERAL) -> DataFrame:
     """Read each sound record both ways, and count the labels and amounts that differ.
 
     ``shift`` is the number of commas inside the fields before the dispute status, which is how
@@ -71,7 +68,7 @@ def label_shifts(records: DataFrame, layout: Layout = GENERAL) -> DataFrame:
     amount_type = layout.schema[layout.amount].dataType
     earlier_fields = ", ".join(f"parsed.{name}" for name in layout.columns[:status_at])
     readings = (
-        lines_for(records, layout)
+        records_for(lines, layout)
         .where(delimited.is_well_quoted(line))
         .select(
             delimited.parse_fields(line, layout.columns).alias("parsed"),
@@ -108,17 +105,18 @@ def _classify(lines: DataFrame) -> DataFrame:
     def line_class(layout: Layout) -> Column:
         amount = F.expr(delimited.typed_sql("amount_text", layout.schema[layout.amount].dataType))
         return (
-            F.when((F.col("amount_text") == "") | amount.isNotNull(), "good")
+            F.when(F.col("is_header"), "header")
+            .when((F.col("amount_text") == "") | amount.isNotNull(), "good")
             .when(F.col("amount_text").isNotNull(), "bad_amount")
-            .when(F.trim(line) == "", "blank")
+            .when(delimited.is_blank(line), "blank")
             .when(~delimited.is_well_quoted(line), "broken_quoting")
             .when(delimited.has_more_fields(line, len(layout.columns)), "too_many")
             .otherwise("too_few")
         )
 
-    def names_columns(layout: Layout) -> Column:
+    def header_ok(layout: Layout) -> Column:
         header = ",".join(layout.columns)
-        return (F.octet_length(line) == len(header)) & line.rlike(rf"(?i)\A{header}\z")
+        return F.when(F.col("is_header"), line.rlike(rf"(?i)\A{header}\z"))
 
     def inner_comma(layout: Layout) -> Column:
         return delimited.count_commas(line) >= len(layout.columns)
@@ -129,7 +127,7 @@ def _classify(lines: DataFrame) -> DataFrame:
         .select(
             "*",
             _by_target(line_class).alias("line_class"),
-            _by_target(names_columns).alias("names_columns"),
+            _by_target(header_ok).alias("header_ok"),
             _by_target(inner_comma).alias("inner_comma"),
         )
     )

@@ -40,7 +40,7 @@ def features_from_plain_files(
     spark: SparkSession, folder: str, table: str, file_format: str = "orc"
 ) -> DataFrame:
     """Go from plainly split general payment files to a feature table in one pass."""
-    payments = split_plainly(read_lines(spark, folder), GENERAL)
+    payments = split_plainly(read_lines(spark.read, folder, GENERAL.file_pattern), GENERAL)
     return write_feature_table(payments, table, file_format=file_format, quoted=True)
 
 

@@ -8,7 +8,7 @@ from paylens.operators import parsing
 from paylens.operators.reports import REPORT_ROWS, totals_per_source
 from paylens.schemas import LAYOUTS, Layout
 from paylens.sources.catalog import declare_table
-from paylens.sources.delivery import fingerprint, read_records
+from paylens.sources.delivery import fingerprint, read_lines
 from paylens.sources.snapshots import Snapshots
 
 
@@ -36,12 +36,13 @@ def load_files(
     """
 
     def write(path: str) -> None:
-        outcomes = parsing.parse_or_reject(read_records(spark.read, folder), layout)
+        outcomes = parsing.parse_or_reject(_lines(spark, folder, layout), layout)
         outcomes.write.parquet(path, mode="append", partitionBy=parsing.OUTCOME)
 
     loads = Snapshots(spark, location)
     if skip_if_unchanged:
-        version = loads.publish_once(write, layout=layout.name, files=fingerprint(spark, folder))
+        files = fingerprint(spark, folder, layout.file_pattern)
+        version = loads.publish_once(write, layout=layout.name, files=files)
     else:
         version = loads.publish(write, layout=layout.name)
     if table is not None:
@@ -55,5 +56,9 @@ def physician_totals_from_files(
     spark: SparkSession, folder: str, k: int = REPORT_ROWS
 ) -> DataFrame:
     """The top physicians with their totals from all three kinds of file, with nothing stored."""
-    records = read_records(spark.read, folder)
-    return totals_per_source(*(parsing.parse_records(records, layout) for layout in LAYOUTS), k)
+    sources = (parsing.parse_records(_lines(spark, folder, layout), layout) for layout in LAYOUTS)
+    return totals_per_source(*sources, k)
+
+
+def _lines(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    return read_lines(spark.read, folder, layout.file_pattern)

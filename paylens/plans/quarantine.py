@@ -1,19 +1,13 @@
 """Check a delivery before it is loaded, and keep its faulty lines for the sender."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from paylens.operators.validation import validate_lines
-from paylens.sources.delivery import read_lines
 from paylens.sources.snapshots import Snapshots
 
 
-def check_lines(lines: DataFrame, quarantine: str, order: str = "line_no") -> DataFrame:
+def check_delivery(lines: DataFrame, quarantine: str) -> DataFrame:
     """Publish the faulty lines at ``quarantine``, and return each file's counts by class."""
-    validation = validate_lines(lines, order)
+    validation = validate_lines(lines)
     Snapshots(lines.sparkSession, quarantine).publish(validation.faulty_lines)
     return validation.files
-
-
-def check_folder(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
-    """:func:`check_lines` for all the files in a folder."""
-    return check_lines(read_lines(spark, folder), quarantine, order="line_order")

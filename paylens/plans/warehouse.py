@@ -11,7 +11,7 @@ from paylens.operators.profiling import for_each_table
 from paylens.plans.feature_tables import write_feature_table
 from paylens.schemas import GENERAL, LAYOUTS, PHYSICIAN_ID, Layout
 from paylens.sources.catalog import ensure_database, record_statistics, replace_table
-from paylens.sources.delivery import read_lines, read_records
+from paylens.sources.delivery import read_lines
 from paylens.workspace import run_together
 
 FEATURE_TABLE = "features"
@@ -30,12 +30,14 @@ def refresh_warehouse(
     quotes and leaves out headers and broken lines. Every table is replaced in full, so a run that
     was stopped is simply started again. Returns the size and amount total of each stored table.
     """
-    lines = read_lines(spark, folder) if plain_split else read_records(spark.read, folder)
     to_rows = split_plainly if plain_split else parse_records
+    # A missing folder fails here, before any table has been touched.
+    lines = {layout: read_lines(spark.read, folder, layout.file_pattern) for layout in LAYOUTS}
     ensure_database(spark, database, location)
 
     def rebuild(layout: Layout) -> None:
-        stored = replace_table(to_rows(lines, layout), f"{database}.{layout.name}", layout.schema)
+        rows = to_rows(lines[layout], layout)
+        stored = replace_table(rows, f"{database}.{layout.name}", layout.schema)
         if layout is GENERAL:
             write_feature_table(stored, f"{database}.{FEATURE_TABLE}", quoted=plain_split)
 

@@ -4,3 +4,26 @@ Each is a function of a session and a folder that holds ``<table>.parquet`` for
 returns a DataFrame. What a query stores on the way goes to scratch space. Where plain SQL can say
 what a query returns, that SQL stands beside it, in DuckDB's dialect, and the tests compare them.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """Every public function of this package that takes ``(spark, data_dir)``, by name."""
+    signature = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
+    names = (f"{__name__}.{module.name}" for module in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in map(importlib.import_module, names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and inspect.get_annotations(function) == signature
+    }

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DecimalType, StringType
 
 from paylens.operators.validation import LINE_CLASSES, label_shifts
-from paylens.plans.quarantine import check_lines
+from paylens.plans.quarantine import check_delivery
 from paylens.schemas import GENERAL, LAYOUTS, Layout
-from paylens.sources.delivery import records_of
+from paylens.sources.delivery import from_numbered_lines
 from paylens.sources.tables import read_table
 from paylens.workspace import scratch_folder
 
@@ -33,10 +33,13 @@ def amount_sql(fields: str, layout: Layout) -> str:
     return typed_field_sql(f"{fields}[{position}]", layout.schema[layout.amount].dataType)
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return from_numbered_lines(read_table(spark, data_dir, "payment_file_lines"))
+
+
 def validate_payment_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each delivered file's good and faulty lines, and quarantine the faulty ones."""
-    lines = read_table(spark, data_dir, "payment_file_lines")
-    return check_lines(lines, scratch_folder(spark, "quarantine"))
+    return check_delivery(_lines(spark, data_dir), scratch_folder(spark, "quarantine"))
 
 
 def _line_verdict_sql(layout: Layout) -> str:
@@ -73,7 +76,7 @@ FILE_VALIDATION_SQL = f"""
 
 def label_shift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many dispute labels and amounts a plain comma split gets wrong."""
-    return label_shifts(records_of(read_table(spark, data_dir, "payment_file_lines")))
+    return label_shifts(_lines(spark, data_dir))
 
 
 LABEL_SHIFTS_SQL = f"""

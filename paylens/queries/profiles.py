@@ -47,13 +47,14 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _null_counts_sql(layout: Layout) -> str:
+    figures = ", ".join(
+        f"""struct_pack(column_name := '{name}', nulls := count(*) - count({name}),
+            non_nulls := count({name}), empties := count(*) FILTER ({name}::VARCHAR = ''))"""
+        for name in layout.columns
+    )
     return f"""
-    SELECT '{layout.table}' AS table_name, column_name,
-           count(*) - count(value) AS nulls, count(value) AS non_nulls,
-           count(*) FILTER (value = '') AS empties
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM {layout.table})
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-    GROUP BY ALL"""
+    SELECT '{layout.table}' AS table_name, unnest([{figures}], recursive := true)
+    FROM {layout.table}"""
 
 
 NULL_PROFILE_SQL = " UNION ALL ".join(_null_counts_sql(layout) for layout in LAYOUTS)

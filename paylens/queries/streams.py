@@ -18,9 +18,9 @@ from paylens.schemas import (
     PUBLICATION_DATE,
     RECORD_ID,
 )
-from paylens.sources.delivery import records_of
+from paylens.sources.delivery import from_numbered_lines
 from paylens.streaming import latest, reports, tables
-from paylens.streaming.io import stream_table
+from paylens.streaming.io import await_all, stream_table
 from paylens.workspace import scratch_folder
 
 
@@ -31,10 +31,9 @@ def _date_sql(text: str) -> str:
 
 def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving lines into the three typed tables, and report what each file contributed."""
-    records = records_of(stream_table(spark, data_dir, "payment_file_lines"))
+    lines = from_numbered_lines(stream_table(spark, data_dir, "payment_file_lines"))
     location = scratch_folder(spark, "stream")
-    for stream in tables.start_loading(records, location):
-        stream.awaitTermination()
+    await_all([tables.start_loading(lines, layout, location) for layout in LAYOUTS])
     return tables.loading_report(spark, location)
 
 

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -134,7 +135,7 @@ def _leftover_folder(spark: SparkSession, table: str) -> str | None:
     """
     database, _, name = table.rpartition(".")
     home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    folder = Folder(spark, f"{home}/{name.lower()}")
+    folder = Folder(spark, f"{unquote(home)}/{name.lower()}")
     return folder.path if folder.names() else None
 
 

@@ -1,53 +1,66 @@
-"""A delivery: a folder of text files, or a table that holds the lines of such files.
+"""A delivery: a folder of text files, or a table that holds the numbered lines of such files.
 
-Both readers give ``file_name`` and ``line_text``. *Lines* are all the lines of the files;
-*records* leave out each file's header and its blank lines. Large files are split over many
-tasks, sub-folders are included, and a filter on ``file_name`` skips other files unread.
+Either becomes a table or stream of *lines*, with ``file_name``, ``is_header`` and ``line_text``.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-# The CSV source knows where a file begins, so it can drop the header of a file that is read in
-# splits. With no quote character and a line break as separator it leaves each line in one piece.
-_WHOLE_LINES = {"header": True, "sep": "\r", "quote": "", "recursiveFileLookup": True}
-
-_BEYOND_FIRST_SPLIT = 1 << 62
 
+def read_lines(
+    reader: DataFrameReader | DataStreamReader, folder: str, pattern: str = "*"
+) -> DataFrame:
+    """The lines of the files whose names fit a pattern, through ``spark.read`` or ``readStream``.
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file. ``line_order`` is smallest for the first line of a file."""
-    text = spark.read.text(folder, recursiveFileLookup=True)
-    in_first_split = F.col("_metadata.file_block_start") == 0
-    split_order = F.when(in_first_split, 0).otherwise(_BEYOND_FIRST_SPLIT)
+    Large files are split over many tasks. Sub-folders are included, and ``file_path`` tells
+    files of the same name apart.
+    """
+    text = reader.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+    split_start = F.col("_metadata.file_block_start")
+    opens_split = _differs_from_previous_row(F.xxhash64("_metadata.file_path", split_start))
     return text.select(
         _decoded("_metadata.file_path").alias("file_path"),
         _decoded("_metadata.file_name").alias("file_name"),
-        (split_order + F.monotonically_increasing_id()).alias("line_order"),
+        (opens_split & (split_start == 0)).alias("is_header"),
         F.col("value").alias("line_text"),
     )
 
 
-def read_records(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The records of every file, through ``spark.read`` or ``spark.readStream``."""
-    records = reader.format("csv").schema("line_text string").options(**_WHOLE_LINES).load(folder)
-    return records.select(_decoded("_metadata.file_name").alias("file_name"), "line_text")
-
+def from_numbered_lines(numbered: DataFrame) -> DataFrame:
+    """The lines of a table that gives each one's place in its file as ``line_no``, from 1."""
+    return numbered.select("file_name", (F.col("line_no") == 1).alias("is_header"), "line_text")
 
-def records_of(numbered_lines: DataFrame) -> DataFrame:
-    """The records among lines that carry their place in the file as ``line_no``."""
-    is_record = (F.col("line_no") > 1) & (F.trim("line_text") != "")
-    return numbered_lines.where(is_record).select("file_name", "line_text")
 
-
-def fingerprint(spark: SparkSession, folder: str) -> str:
+def fingerprint(spark: SparkSession, folder: str, pattern: str = "*") -> str:
     """A value that changes when a file is added, removed or rewritten. No content is read."""
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     mixed = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return files.agg(F.concat_ws(":", F.count("*"), F.hex(mixed))).first()[0]
 
 
+def _differs_from_previous_row(number: Column) -> Column:
+    """Whether a row is the first that its task reads, or has another number than the row before.
+
+    The text source does not number lines, the CSV source takes the first line that is not blank
+    for the header, and ``lag`` would shuffle all the text. Here only the number leaves the JVM.
+    Marking the function as nondeterministic keeps Spark from moving filters in front of it.
+    """
+
+    def differs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for batch in batches:
+            numbers = batch.to_numpy()
+            yield pa.array(np.append(numbers[0] != previous, numbers[1:] != numbers[:-1]))
+            previous = numbers[-1]
+
+    return F.arrow_udf(differs, "boolean").asNondeterministic()(number)
+
+
 def _decoded(uri_part: str) -> Column:
     """Undo URI escapes. A plus sign in a path is not a space."""
     return F.url_decode(F.replace(F.col(uri_part), F.lit("+"), F.lit("%2B")))

@@ -6,14 +6,14 @@ Starting it again with the same location resumes it, and no row is lost or doubl
 keeps running.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from paylens.schemas import TABLE_SCHEMAS
-from paylens.sources.delivery import read_records
+from paylens.schemas import TABLE_SCHEMAS, Layout
+from paylens.sources.delivery import read_lines
 from paylens.sources.snapshots import Snapshots
 
 BYTES_PER_BATCH = 256 * 1024**3
@@ -35,11 +35,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, f"{data_dir}/{{{name}.parquet}}", TABLE_SCHEMAS[name])
 
 
-def stream_records(
-    spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH
+def stream_lines(
+    spark: SparkSession, folder: str, layout: Layout, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """The records of the text files that arrive in a folder."""
-    return read_records(spark.readStream.option("maxBytesPerTrigger", bytes_per_batch), folder)
+    """The lines of the files of one layout that arrive in a folder."""
+    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
+    return read_lines(reader, folder, layout.file_pattern)
 
 
 def start(writer: DataStreamWriter, location: str, interval: str | None) -> StreamingQuery:
@@ -47,6 +48,16 @@ def start(writer: DataStreamWriter, location: str, interval: str | None) -> Stre
     return writer.trigger(**trigger).start(checkpointLocation=f"{location}/checkpoint")
 
 
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until every stream has ended. If one of them fails, stop the others and raise."""
+    try:
+        while streams:
+            streams = [stream for stream in streams if not stream.awaitTermination(1)]
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 def append_rows(
     rows: DataFrame, location: str, interval: str | None = None, partition_by: str | None = None
 ) -> StreamingQuery:

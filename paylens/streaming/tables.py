@@ -16,16 +16,15 @@ _ANSWER_SCHEMA = "idx string, scorable boolean, probability double, result int"
 
 
 def start_loading(
-    records: DataFrame, location: str, interval: str | None = None
-) -> list[StreamingQuery]:
-    """Route and parse arriving records into the three typed tables, with one stream for each.
+    lines: DataFrame, layout: Layout, location: str, interval: str | None = None
+) -> StreamingQuery:
+    """Append the arriving lines of one layout to its typed table. Other lines are passed over.
 
-    A table's rejected lines lie in a partition beside its rows and are committed with them.
+    The table's rejected lines lie in a partition beside its rows and are committed with them.
+    The three layouts can share a ``location``.
     """
-    return [
-        append_rows(parse_or_reject(records, layout), f"{location}/{layout.name}", interval, OUTCOME)
-        for layout in LAYOUTS
-    ]
+    outcomes = parse_or_reject(lines, layout)
+    return append_rows(outcomes, f"{location}/{layout.name}", interval, partition_by=OUTCOME)
 
 
 def read_outcomes(spark: SparkSession, location: str, layout: Layout) -> DataFrame:

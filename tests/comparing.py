@@ -1,7 +1,9 @@
 """Compare results with expected rows or with SQL, ignoring row order."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -37,6 +39,12 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(result, expected.fetchall())
 
 
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     collected = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted((tuple(row) for row in collected), key=_sort_key)

@@ -3,8 +3,11 @@ import uuid
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from tests import awkward
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,6 +27,24 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def session_settings(spark):
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(values: dict) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
@@ -39,3 +60,26 @@ def data_dir(data_root) -> str:
 def database() -> str:
     """The name of a database that does not exist yet."""
     return f"test_{uuid.uuid4().hex}"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return awkward.write_data_folder(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return awkward.write_data_folder(tmp_path_factory.mktemp("empty"), empty=True)
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
+def any_data_dir(request) -> str:
+    """In turn: typical data, data that is all special cases, and tables without rows."""
+    return request.getfixturevalue(request.param)
+
+
+# Every example runs Spark jobs, so there are few of them and each holds many rows.
+settings.register_profile(
+    "spark", max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
+settings.load_profile("spark")
