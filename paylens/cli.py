@@ -30,7 +30,7 @@ from paylens.plans import (
 )
 from paylens.queries import named_queries
 from paylens.schemas import GENERAL, LAYOUTS, TABLE_SCHEMAS
-from paylens.sources.catalog import declare_table
+from paylens.sources.catalog import declare_table, drop_scratch_databases
 from paylens.sources.delivery import read_lines
 from paylens.sources.tables import read_parquet
 from paylens.streaming import latest, tables
@@ -221,11 +221,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, output = options.pop("job"), options.pop("output", None)
     builder = SparkSession.builder.appName(f"paylens-{job.__name__}")
-    result = job(builder.config("spark.ui.enabled", "false").getOrCreate(), **options)
-    if output:
-        result.write.parquet(output)
-    elif result is not None:
-        result.show(_PREVIEW_ROWS, truncate=False)
+    spark = builder.config("spark.ui.enabled", "false").getOrCreate()
+    try:
+        result = job(spark, **options)
+        if output:
+            result.write.parquet(output)
+        elif result is not None:
+            result.show(_PREVIEW_ROWS, truncate=False)
+    finally:
+        drop_scratch_databases(spark)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1 +1 @@
-"""Column expressions: text slices, labels, hashes, delimited lines and repeatable draws."""
+"""Column expressions: text slices, labels, hashes and delimited lines."""

@@ -3,14 +3,12 @@
 import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions.fields import is_finite
+from paylens.functions.quoting import identifier
 
 INTERCEPT = "intercept"
 
@@ -27,6 +25,8 @@ class Scorer:
     threshold: float = 0.5
 
     def __post_init__(self) -> None:
+        if not self.coefficients:
+            raise ValueError("A model needs a coefficient for at least one input.")
         if not all(math.isfinite(coefficient) for _, coefficient in self.terms()):
             raise ValueError("Every coefficient of a model must be a finite number.")
         if not 0 < self.threshold < 1:
@@ -35,8 +35,8 @@ class Scorer:
     @classmethod
     def from_pipeline(cls, pipeline: PipelineModel) -> "Scorer":
         *_, assembler, classifier = pipeline.stages
-        coefficients = dict(zip(assembler.getInputCols(), classifier.coefficients.toArray().tolist()))
-        return cls(classifier.intercept, coefficients, classifier.getThreshold())
+        inputs, coefficients = assembler.getInputCols(), classifier.coefficients.toArray().tolist()
+        return cls(classifier.intercept, dict(zip(inputs, coefficients)), classifier.getThreshold())
 
     @classmethod
     def from_terms(cls, terms: Iterable[tuple[str, float]]) -> "Scorer":
@@ -52,7 +52,7 @@ class Scorer:
         return [*self.coefficients.items(), (INTERCEPT, self.intercept)]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add the ``probability`` of a dispute, and ``prediction`` 1 above the threshold, else 0."""
+        """Add the ``probability`` of a dispute, and the ``prediction``: 1 above the threshold."""
         log_odds = self._log_odds()
         cutoff = math.log(self.threshold / (1 - self.threshold))
         return rows.withColumns(
@@ -76,6 +76,7 @@ class Scorer:
         """
         _, exponent = math.frexp(sum(abs(value) for value in self.coefficients.values()))
         scale = 2.0 ** max(exponent, 0)
-        terms = (F.col(name) * (value / scale) for name, value in self.coefficients.items())
-        scorable = reduce(and_, (is_finite(F.col(name)) for name in self.coefficients), F.lit(True))
-        return F.when(scorable, sum(terms, F.lit(0.0)) * scale + self.intercept)
+        weights = {identifier(name): value / scale for name, value in self.coefficients.items()}
+        scorable = " AND ".join(f"abs(double({name})) < double('inf')" for name in weights)
+        scaled_sum = " + ".join(f"{weight}D * {name}" for name, weight in weights.items())
+        return F.expr(f"if({scorable}, ({scaled_sum}) * {scale}D + {self.intercept}D, NULL)")

@@ -3,11 +3,11 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.model.scoring import Scorer
@@ -62,26 +62,27 @@ def fit(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> FittedModel:
             "The dispute model needs both classes, but the training rows have "
             f"{undisputed} undisputed and {disputed} disputed payments."
         )
+    classifier = LogisticRegression(maxIter=settings.max_iter, regParam=settings.reg_param)
+    examples = rows.select(_label(), array_to_vector(_inputs(settings.inputs)).alias("features"))
     stages = [
         StringIndexerModel.from_labels(["0", "1"], inputCol=LABEL, outputCol="label"),
-        _assembler(settings.inputs),
-        LogisticRegression(maxIter=settings.max_iter, regParam=settings.reg_param),
+        VectorAssembler(inputCols=list(settings.inputs), outputCol="features"),
+        classifier.fit(examples),
     ]
-    return FittedModel(Pipeline(stages=stages).fit(rows.select(LABEL, *settings.inputs)), total)
+    return FittedModel(PipelineModel(stages), total)
 
 
 def assemble(rows: DataFrame, inputs: tuple[str, ...] = MODEL_INPUTS) -> DataFrame:
-    """What the classifier is given for each complete feature row: its label and input vector."""
-    return (
-        _assembler(inputs)
-        .transform(rows)
-        .select(
-            RECORD_ID,
-            F.col(LABEL).cast("double").alias("label"),
-            vector_to_array("features").alias("features"),
-        )
-    )
+    """What the classifier is given for each complete feature row: its label and its inputs.
+
+    The pipeline's first two stages give the same, but take twice as long as these expressions.
+    """
+    return rows.select(RECORD_ID, _label(), _inputs(inputs).alias("features"))
+
+
+def _label() -> Column:
+    return F.col(LABEL).cast("double").alias("label")
 
 
-def _assembler(inputs: tuple[str, ...]) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(inputs), outputCol="features")
+def _inputs(names: tuple[str, ...]) -> Column:
+    return F.array(*names).cast("array<double>")

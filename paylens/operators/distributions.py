@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.fields import is_finite
-from paylens.operators.joins import balanced_join
+from paylens.functions.groups import GROUP, group_of, ungroup
+from paylens.functions.quoting import identifier
+from paylens.operators.joins import balanced_join, salted_join
 from paylens.operators.running import running_totals, with_even_bands
-from paylens.workspace import checkpoint
+from paylens.sources.tables import literal_table
+from paylens.workspace import checkpoint, with_bounded_fan_in
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+MAX_VALUES_PER_TASK = 100_000
 
 _MAX_AUTOMATIC_BINS = 50
 _WHISKER_REACH = 1.5
@@ -32,47 +36,56 @@ def histogram(rows: DataFrame, column: str, bins: int | None = 100) -> DataFrame
     """
     if bins is not None and bins < 1:
         raise ValueError(f"A histogram needs at least one bin, not {bins}.")
+    spark = rows.sparkSession
     counts = _frequencies(rows, value=F.col(column).cast("double"))
-    low, high, total = counts.agg(F.min("value"), F.max("value"), F.sum("weight")).first()
-    if total is None:
-        return rows.sparkSession.createDataFrame(
-            [], "bin int, low double, high double, payments bigint"
-        )
+    extent = counts.agg(F.min("value"), F.max("value"), F.sum("weight"), F.count("*"))
+    low, high, total, distinct = extent.first()
+    if distinct == 0:
+        return literal_table(spark, [], "bin int, low double, high double, payments bigint")
     span = high - low
-    if span == 0:
+    if distinct == 1:
         bins = 1
     elif bins is None:
-        middle = _quartiles(counts).first()
+        middle = _quartiles(counts, few_values=distinct <= MAX_VALUES_PER_TASK).first()
         bins = _automatic_bins(total, span, middle.q3 - middle.q1)
 
     place = F.least(F.floor((F.col("value") - low) * bins / (span or 1.0)), F.lit(bins - 1))
-    empty_bins = rows.sparkSession.range(0, bins, 1, 1).select("id", F.lit(0))
-    filled = counts.select(place.alias("bin"), "weight").union(empty_bins)
-    return filled.groupBy(F.col("bin").cast("int").alias("bin")).agg(
-        F.sum("weight").alias("payments")
-    ).select(
-        "bin",
-        (low + F.col("bin") * span / bins).alias("low"),
-        (low + (F.col("bin") + 1) * span / bins).alias("high"),
-        "payments",
+    empty_bins = spark.range(0, bins, 1, 1).select("id", F.lit(0))
+    return (
+        counts.select(place.alias("bin"), "weight")
+        .union(empty_bins)
+        .groupBy("bin")
+        .agg(
+            (low + F.col("bin") * span / bins).alias("low"),
+            (low + (F.col("bin") + 1) * span / bins).alias("high"),
+            F.sum("weight").alias("payments"),
+        )
+        .withColumn("bin", F.col("bin").cast("int"))
     )
 
 
-def box_stats(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+def box_stats(
+    rows: DataFrame,
+    column: str,
+    by: Sequence[str] = (),
+    max_values_per_task: int = MAX_VALUES_PER_TASK,
+) -> DataFrame:
     """Exact quartiles per group, whiskers at the last values within 1.5 IQR, and the outliers."""
     counts = _frequencies(rows, by, value=F.col(column))
+    if counts.count() <= max_values_per_task:
+        with_quartiles = counts.join(F.broadcast(_quartiles(counts, few_values=True)), GROUP)
+    else:
+        quartiles = checkpoint(_quartiles(counts, few_values=False))
+        with_quartiles = balanced_join(counts, quartiles, [GROUP])
+
     reach = _WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)
-    boxes = (
-        balanced_join(counts, checkpoint(_quartiles(counts)), ["group"])
-        .groupBy("group", "payments", *QUARTILES)
-        .agg(
-            F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
-            F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
-            F.sum(F.when(inside, 0).otherwise(F.col("weight"))).alias("outliers"),
-        )
+    boxes = with_quartiles.groupBy(GROUP, "payments", *QUARTILES).agg(
+        F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
+        F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
+        F.sum(F.when(inside, 0).otherwise(F.col("weight"))).alias("outliers"),
     )
-    return _ungroup(boxes, by)
+    return ungroup(boxes, by)
 
 
 def approximate_quartiles(
@@ -81,7 +94,7 @@ def approximate_quartiles(
     """Exact count and extremes per group, and quartiles from a mergeable sketch, in one pass."""
     sketch = F.percentile_approx(column, list(QUARTILES.values()), math.ceil(2 / rank_error))
     return (
-        rows.where(is_finite(F.col(column)))
+        with_bounded_fan_in(rows.where(is_finite(F.col(column))))
         .groupBy(*by)
         .agg(
             F.count("*").alias("payments"),
@@ -93,7 +106,12 @@ def approximate_quartiles(
 
 
 def density_2d(
-    rows: DataFrame, x: str, y: str, by: Sequence[str] = (), grid: int = 100
+    rows: DataFrame,
+    x: str,
+    y: str,
+    by: Sequence[str] = (),
+    grid: int = 100,
+    max_broadcast_groups: int = 10_000,
 ) -> DataFrame:
     """A Gaussian kernel density per group, on a grid that reaches three bandwidths past the data.
 
@@ -104,50 +122,61 @@ def density_2d(
     if grid < 2:
         raise ValueError(f"A grid needs at least two positions per axis, not {grid}.")
     points = _frequencies(rows, by, x=F.col(x).cast("double"), y=F.col(y).cast("double"))
-    axes = checkpoint(_grid_axes(points, grid))
+    means = points.groupBy(GROUP).agg(
+        *(F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}_mean") for axis in "xy")
+    )
+    few_groups = means.count() <= max_broadcast_groups
+
+    def beside_points(per_group: DataFrame) -> DataFrame:
+        if few_groups:
+            return points.join(F.broadcast(per_group), GROUP)
+        return salted_join(points, checkpoint(per_group), [GROUP])
 
-    def position(axis: str) -> Column:
-        return F.col(f"{axis}_start") + F.col(f"i{axis}") * F.col(f"{axis}_step")
+    axes = _grid_axes(beside_points(means), grid)
 
     def smooth(weights: DataFrame, axis: str, other: str) -> DataFrame:
-        distance = (position(axis) - F.col(axis)) / F.col(f"{axis}_width")
+        distance = f"(({axis}_start + i{axis} * {axis}_step - {axis}) / {axis}_width)"
         return (
-            weights.withColumn(f"i{axis}", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))))
+            weights.selectExpr("*", f"explode(sequence(0, {grid - 1})) AS i{axis}")
             .groupBy(*axes.columns, f"i{axis}", other)
-            .agg(F.sum(F.col("weight") * F.exp(-distance * distance / 2)).alias("weight"))
+            .agg(F.expr(f"sum(weight * exp(-{distance} * {distance} / 2)) AS weight"))
         )
 
-    cells = smooth(smooth(balanced_join(points, axes, ["group"]), "y", "x"), "x", "iy")
-    mean = F.col("weight") / F.col("size")
-    density = mean / (2 * math.pi * F.col("x_width") * F.col("y_width"))
-    surface = cells.select(
-        "group",
+    surface = smooth(smooth(beside_points(axes), "y", "x"), "x", "iy").selectExpr(
+        identifier(GROUP),
         "ix",
         "iy",
-        position("x").alias("x"),
-        position("y").alias("y"),
-        F.when(mean < _NEGLIGIBLE_KERNEL_MEAN, 0.0).otherwise(density).alias("density"),
+        "x_start + ix * x_step AS x",
+        "y_start + iy * y_step AS y",
+        f"""if(weight / size < {_NEGLIGIBLE_KERNEL_MEAN}, 0,
+               weight / size / (2 * pi() * x_width * y_width)) AS density""",
     )
-    return _ungroup(surface, by)
+    return ungroup(surface, by)
 
 
 def _frequencies(rows: DataFrame, by: Sequence[str] = (), **values: Column) -> DataFrame:
-    """The ``weight`` of each distinct point. ``group`` is a struct, so that null keys can join."""
+    """The ``weight`` of each distinct point of each group."""
     points = rows.select(*by, *(value.alias(name) for name, value in values.items()))
     for name in values:
         points = points.where(is_finite(F.col(name)))
     counts = points.groupBy(*by, *values).agg(F.count("*").alias("weight"))
-    group = F.struct(*by) if by else F.lit(0)
-    return checkpoint(counts.select(group.alias("group"), *values, "weight"))
+    return checkpoint(counts.select(group_of(by), *values, "weight"))
 
 
-def _ungroup(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    return rows.select(*(f"group.{key}" for key in by), *rows.drop("group").columns)
+def _quartiles(counts: DataFrame, few_values: bool) -> DataFrame:
+    """Each group's size and quartiles, interpolated at zero-based sorted position p * (n - 1).
 
+    Spark's exact ``percentile`` holds a group's distinct values in one task's memory. Unless they
+    are known to be few, the positions are found from running totals instead.
+    """
+    if few_values:
+        found = F.percentile("value", list(QUARTILES.values()), F.col("weight"))
+        return counts.groupBy(GROUP).agg(
+            F.sum("weight").alias("payments"),
+            *(found[place].alias(name) for place, name in enumerate(QUARTILES)),
+        )
 
-def _quartiles(counts: DataFrame) -> DataFrame:
-    """Each group's size and quartiles, interpolated at zero-based sorted position p * (n - 1)."""
-    running = running_totals(with_even_bands(counts, "value"), ["group"], "value", ["weight"])
+    running = running_totals(with_even_bands(counts, "value"), [GROUP], "value", ["weight"])
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("running_weight") > position, F.col("value").cast("double")))
@@ -159,7 +188,7 @@ def _quartiles(counts: DataFrame) -> DataFrame:
 
     return (
         running.withColumnRenamed("total_weight", "payments")
-        .groupBy("group", "payments")
+        .groupBy(GROUP, "payments")
         .agg(*(quantile(share).alias(name) for name, share in QUARTILES.items()))
     )
 
@@ -173,23 +202,18 @@ def _automatic_bins(total: int, span: float, iqr: float) -> int:
     return next(enough, _MAX_AUTOMATIC_BINS)
 
 
-def _grid_axes(points: DataFrame, grid: int) -> DataFrame:
+def _grid_axes(centred: DataFrame, grid: int) -> DataFrame:
     """Per group that varies on both axes: its ``size``, and each axis's bandwidth and grid."""
-    weight, size = F.col("weight"), F.sum("weight")
-    means = points.groupBy("group").agg(
-        *((F.sum(weight * F.col(axis)) / size).alias(f"{axis}_mean") for axis in "xy")
-    )
 
     def figures(axis: str) -> list[Column]:
-        squares = F.sum(weight * (F.col(axis) - F.col(f"{axis}_mean")) ** 2)
-        width = F.sqrt(F.try_divide(squares, size - 1)) * size ** (-1 / 6)
-        start = F.min(axis) - _GRID_MARGIN_BANDWIDTHS * width
-        end = F.max(axis) + _GRID_MARGIN_BANDWIDTHS * width
+        variance = f"try_divide(sum(weight * pow({axis} - {axis}_mean, 2)), sum(weight) - 1)"
+        width = f"sqrt({variance}) * pow(sum(weight), -1 / 6)"
+        margin = f"{_GRID_MARGIN_BANDWIDTHS} * {width}"
         return [
-            F.when(F.min(axis) < F.max(axis), width).alias(f"{axis}_width"),
-            start.alias(f"{axis}_start"),
-            ((end - start) / (grid - 1)).alias(f"{axis}_step"),
+            F.expr(f"if(min({axis}) < max({axis}), {width}, NULL) AS {axis}_width"),
+            F.expr(f"min({axis}) - {margin} AS {axis}_start"),
+            F.expr(f"(max({axis}) - min({axis}) + 2 * {margin}) / {grid - 1} AS {axis}_step"),
         ]
 
-    centred = balanced_join(points, checkpoint(means), ["group"])
-    return centred.groupBy("group").agg(size.alias("size"), *figures("x"), *figures("y")).dropna()
+    size = F.sum("weight").alias("size")
+    return centred.groupBy(GROUP).agg(size, *figures("x"), *figures("y")).dropna()

@@ -15,6 +15,10 @@ ROWS_PER_SLICE = 100_000
 
 _BYTES_PER_VALUE = 16
 _SLICES_PER_TASK = 4
+_SAMPLED_ROWS_PER_SLICE = 100
+
+# A key bitmap has at most 2^21 rows, each a word of 64 bits and its number.
+_BITMAP_WORD_BITS = 21
 
 
 def balanced_join(
@@ -65,28 +69,53 @@ def salted_join(
     return joined.where(is_real).select(*keys, *others)
 
 
+def with_possible_match(rows: DataFrame, key: Column, wanted: DataFrame, name: str) -> DataFrame:
+    """Flag every row whose key is in the one-column table ``wanted``, without shuffling the rows.
+
+    Each wanted key sets one bit of a bitmap, which is broadcast; its size has a fixed bound
+    however many keys there are. Other keys can share a bit, so the flag only tells which rows
+    are worth an exact join. It is rarely wrong for up to some ten million keys.
+    """
+
+    def word(value: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(value), 64 - _BITMAP_WORD_BITS).alias("_word")
+
+    def bit(value: Column) -> Column:
+        place = F.xxhash64(value).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    bitmap = wanted.groupBy(word(wanted[0])).agg(F.bit_or(bit(wanted[0])).alias("_bits"))
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit(key)) != 0
+    marked = rows.select("*", word(key)).join(F.broadcast(bitmap), "_word", "left")
+    return marked.withColumn(name, is_set).drop("_word", "_bits")
+
+
 def _hot_keys(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], rows_per_slice: int
 ) -> DataFrame | None:
     """The keys that need several slices, and how many on each side; None if there are none.
 
-    Their number is bounded by the width of the shuffle. A key beyond that bound holds less than
-    one task's share of the rows, so it needs no slicing.
+    Sizes are estimated from a sample, which affects only the balance of the work. The number of
+    keys is bounded by the width of the shuffle: any further key holds less than a task's share.
     """
     spark = rows.sparkSession
     most = _SLICES_PER_TASK * shuffle_width(spark)
+    sampled_per_slice = min(rows_per_slice, _SAMPLED_ROWS_PER_SLICE)
     key, is_row = F.struct(*keys).alias("_key"), F.col("is_row")
-    both = rows.select(key, F.lit(True).alias("is_row")).union(partners.select(key, F.lit(False)))
-    size = F.greatest("_row_slices", "_partner_slices")
-    sizes = both.groupBy("_key").agg(
-        F.count_if(is_row).alias("_row_slices"), F.count_if(~is_row).alias("_partner_slices")
+    both = rows.select(*keys, F.lit(True).alias("is_row"))
+    both = both.union(partners.select(*keys, F.lit(False)))
+    sizes = (
+        both.sample(sampled_per_slice / rows_per_slice, seed=0)
+        .groupBy(key)
+        .agg(F.count_if(is_row).alias("_row_slices"), F.count_if(~is_row).alias("_partner_slices"))
     )
-    largest = sizes.where(size > rows_per_slice).orderBy(size.desc()).limit(most).collect()
+    size = F.greatest("_row_slices", "_partner_slices")
+    largest = sizes.where(size > sampled_per_slice).orderBy(size.desc()).limit(most).collect()
     if not largest:
         return None
 
-    def slices(count: int) -> int:
-        return min(most, max(1, math.ceil(count / rows_per_slice)))
+    def slices(sampled: int) -> int:
+        return min(most, max(1, math.ceil(sampled / sampled_per_slice)))
 
     plan = [(value.asDict(), slices(left), slices(right)) for value, left, right in largest]
     return literal_table(spark, plan, sizes.schema)

@@ -11,16 +11,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylens.functions.groups import GROUP, group_of, ungroup
 from paylens.operators.joins import balanced_join
 from paylens.operators.running import running_totals, with_even_bands
 from paylens.schemas import LABEL
-from paylens.workspace import checkpoint
+from paylens.workspace import checkpoint, with_bounded_fan_in
 
 SCORE = "probability"
 
 # The usual school grades for an area under the ROC curve, and the least area that earns each.
 GRADES = {"A": 0.9, "B": 0.8, "C": 0.7, "D": 0.6, "F": 0.0}
 
+# The share of positives among the rows at or above a threshold, and among those strictly above.
+_PRECISION = "true_positives / (true_positives + false_positives)"
+_PRECISION_ABOVE = """try_divide(
+    true_positives - new_positives,
+    true_positives - new_positives + false_positives - new_negatives)"""
+
 
 def threshold_counts(
     scores: DataFrame, by: Sequence[str] = (), label: str = LABEL, score: str = SCORE
@@ -32,9 +39,11 @@ def threshold_counts(
     """
     usable = _usable(scores, by, label, score).withColumnRenamed("score", "threshold")
     counts = usable.groupBy(*by, "threshold").agg(*_class_counts())
-    banded = with_even_bands(counts, "threshold", like=usable)
     measures = ["new_positives", "new_negatives"]
-    return running_totals(banded, by, "threshold", measures, descending=True).withColumnsRenamed(
+    grouped = counts.select(group_of(by), "threshold", *measures)
+    banded = with_even_bands(grouped, "threshold", like=usable)
+    running = running_totals(banded, [GROUP], "threshold", measures, descending=True)
+    return ungroup(running, by).withColumnsRenamed(
         {
             "running_new_positives": "true_positives",
             "running_new_negatives": "false_positives",
@@ -58,9 +67,8 @@ def roc_curve(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def pr_curve(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Recall and precision at each row of :func:`threshold_counts`."""
-    recall = F.try_divide("true_positives", "positives")
-    precision = _precision(F.col("true_positives"), F.col("false_positives"))
-    return counts.select(*by, "threshold", recall.alias("recall"), precision.alias("precision"))
+    recall = F.try_divide("true_positives", "positives").alias("recall")
+    return counts.select(*by, "threshold", recall, F.expr(_PRECISION).alias("precision"))
 
 
 def curve_areas(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -69,21 +77,14 @@ def curve_areas(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``auroc`` is the share of positive-negative pairs that are in the right order, a tie counting
     half. ``aupr`` joins the points with straight lines, starting level with the first.
     """
-    hits, misses = F.col("true_positives"), F.col("false_positives")
-    new_hits, new_misses = F.col("new_positives"), F.col("new_negatives")
-    ordered_pairs = F.sum(new_misses * (hits - new_hits / 2))
-    all_pairs = F.col("positives").cast("double") * F.col("negatives")
-
-    precision = _precision(hits, misses)
-    previous = F.coalesce(_precision(hits - new_hits, misses - new_misses), precision)
-    trapezoids = F.sum(new_hits * (precision + previous) / 2)
-
+    ordered_pairs = "sum(new_negatives * (true_positives - new_positives / 2))"
+    mean_height = f"({_PRECISION} + coalesce({_PRECISION_ABOVE}, {_PRECISION})) / 2"
     areas = counts.groupBy(*by, "positives", "negatives").agg(
-        F.try_divide(ordered_pairs, all_pairs).alias("auroc"),
-        F.try_divide(trapezoids, "positives").alias("aupr"),
+        F.expr(f"try_divide({ordered_pairs}, double(positives) * negatives) AS auroc"),
+        F.expr(f"try_divide(sum(new_positives * {mean_height}), positives) AS aupr"),
     )
-    grades = (F.when(F.col("auroc") >= least, grade) for grade, least in GRADES.items())
-    return areas.withColumn("grade", F.coalesce(*grades))
+    grades = " ".join(f"WHEN auroc >= {least} THEN '{grade}'" for grade, least in GRADES.items())
+    return areas.withColumn("grade", F.expr(f"CASE {grades} END"))
 
 
 def prediction_errors(
@@ -121,8 +122,7 @@ def compact_roc_curve(
     ``1.5 / steps`` of either class, and the area is off by at most half of that. Only sketches
     and counts are shuffled, never the scores.
     """
-    group = F.struct(*by) if by else F.lit(0)
-    usable = _usable(scores, by, label, score).select(group.alias("group"), "positive", "score")
+    usable = _usable(scores, by, label, score).select(group_of(by), "positive", "score")
     positive, value = F.col("positive"), F.col("score")
 
     shares = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(1, steps + 1))})")
@@ -131,22 +131,19 @@ def compact_roc_curve(
         for member in (positive, ~positive)
     ]
     cuts = F.sort_array(F.array_distinct(F.concat(F.array(F.min(value)), *quantiles)))
-    cuts_by_group = checkpoint(usable.groupBy("group").agg(cuts.alias("cuts")).dropna())
+    sketched = with_bounded_fan_in(usable).groupBy(GROUP).agg(cuts.alias("cuts"))
+    cuts_by_group = checkpoint(sketched.dropna())
 
-    placed = _with_cut_below(balanced_join(usable, cuts_by_group, ["group"]), 2 * steps + 1)
-    counts = placed.groupBy("group", "threshold").agg(*_class_counts())
-    curve = Window.partitionBy("group")
+    placed = _with_cut_below(balanced_join(usable, cuts_by_group, [GROUP]), 2 * steps + 1)
+    counts = placed.groupBy(GROUP, "threshold").agg(*_class_counts())
+    curve = Window.partitionBy(GROUP)
     so_far = curve.orderBy(F.desc("threshold"))
 
     def rate(count: str) -> Column:
         return F.sum(count).over(so_far) / F.sum(count).over(curve)
 
-    return counts.select(
-        *(f"group.{key}" for key in by),
-        "threshold",
-        rate("new_positives").alias("tpr"),
-        rate("new_negatives").alias("fpr"),
-    )
+    rates = (rate("new_positives").alias("tpr"), rate("new_negatives").alias("fpr"))
+    return ungroup(counts.select(GROUP, "threshold", *rates), by)
 
 
 def _usable(scores: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:
@@ -163,16 +160,10 @@ def _class_counts() -> list[Column]:
     ]
 
 
-def _precision(hits: Column, misses: Column) -> Column:
-    return F.try_divide(hits, hits + misses)
-
-
 def _with_cut_below(rows: DataFrame, max_cuts: int) -> DataFrame:
     """Add ``threshold``: the greatest of the sorted ``cuts`` up to ``score``, by binary search."""
-    place = F.col("place")
     rows = rows.withColumn("place", F.lit(0))
     for power in reversed(range(math.ceil(math.log2(max_cuts)))):
-        further = place + (1 << power)
-        reached = F.get("cuts", further) <= F.col("score")
-        rows = rows.withColumn("place", F.when(reached, further).otherwise(place))
-    return rows.withColumn("threshold", F.get("cuts", place))
+        step = f"if(get(cuts, place + {2**power}) <= score, {2**power}, 0)"
+        rows = rows.withColumn("place", F.expr(f"place + {step}"))
+    return rows.withColumn("threshold", F.expr("cuts[place]"))

@@ -3,12 +3,14 @@
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from itertools import combinations
+from statistics import median_low
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.quoting import identifier, string_literal
 from paylens.schemas import LABEL
+from paylens.workspace import with_bounded_fan_in
 
 # Spark compiles a stage only up to 100 fields, so wide tables are measured in groups of columns.
 _COLUMNS_PER_SCAN = 32
@@ -16,6 +18,8 @@ _COLUMNS_PER_SCAN = 32
 # A distinct-count sketch has 2^14 buckets, which gives a standard error below 1%.
 _SKETCH_BITS = 14
 
+_ROWS_FOR_TYPICAL_VALUE = 101
+
 
 def class_balance(rows: DataFrame, label: str = LABEL) -> DataFrame:
     """One row with the numbers of all, undisputed and disputed rows."""
@@ -52,7 +56,7 @@ def column_statistics(rows: DataFrame) -> DataFrame:
             "distinct_values": f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_SKETCH_BITS}))",
         }
 
-    return _per_column(rows, measures)
+    return _per_column(with_bounded_fan_in(rows), measures)
 
 
 def for_each_table(
@@ -68,21 +72,30 @@ def for_each_table(
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for every two of the columns, which must have no nulls.
 
-    It is null where a column is constant. Its scale does not matter, however small.
+    It is null where a column is constant. Plain sums of products keep the pass compiled, and they
+    stay accurate at any scale because each column is first shifted by one of its typical values.
     """
+    numbers = rows.select(*(F.col(name).cast("double") for name in columns))
+    typical = [median_low(values) for values in zip(*numbers.head(_ROWS_FOR_TYPICAL_VALUE))]
+    shifted = numbers.withColumns({name: F.col(name) - at for name, at in zip(columns, typical)})
 
-    def pair(first: str, second: str) -> str:
+    def sums(first: str, second: str) -> str:
         a, b = identifier(first), identifier(second)
-        both_vary = f"min({a}) < max({a}) AND min({b}) < max({b})"
-        coefficient = f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))"
+        terms = {"a": a, "b": b, "aa": f"{a} * {a}", "ab": f"{a} * {b}", "bb": f"{b} * {b}"}
         return _struct(
             feature_a=string_literal(first),
             feature_b=string_literal(second),
-            row_count="count(*)",
-            correlation=f"CASE WHEN {both_vary} THEN {coefficient} END",
+            n="count(*)",
+            **{name: f"sum({term})" for name, term in terms.items()},
         )
 
-    return _aggregate_to_rows(rows, [pair(*names) for names in combinations(columns, 2)])
+    pairs = _aggregate_to_rows(shifted, [sums(*names) for names in combinations(columns, 2)])
+    return pairs.selectExpr(
+        "feature_a",
+        "feature_b",
+        "n AS row_count",
+        "try_divide(n * ab - a * b, sqrt(n * aa - a * a) * sqrt(n * bb - b * b)) AS correlation",
+    )
 
 
 def _per_column(rows: DataFrame, measures: Callable[[str, bool], dict[str, str]]) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylens.workspace import checkpoint
+from paylens.workspace import checkpoint, with_bounded_fan_in
 
 # How many sampled rows are expected among the wanted ones when a cutoff is estimated.
 _CUTOFF_SAMPLE_ROWS = 200
@@ -74,6 +74,7 @@ def _up_to_cutoff(rows: DataFrame, column: str, limit: int) -> DataFrame:
     fraction = min(1.0, _CUTOFF_SAMPLE_ROWS / limit)
     with_margin = math.ceil(_CUTOFF_SAMPLE_ROWS + 5 * math.sqrt(_CUTOFF_SAMPLE_ROWS))
     sample = rows.select(column).where(F.col(column).isNotNull()).sample(fraction, seed=0)
-    cutoff = sample.orderBy(column).limit(with_margin).agg(F.max(column)).first()[0]
+    lowest = with_bounded_fan_in(sample).orderBy(column).limit(with_margin)
+    cutoff = lowest.agg(F.max(column)).first()[0]
     candidates = rows.where(F.col(column) <= F.lit(cutoff))
     return candidates if candidates.count() >= limit else rows

@@ -11,10 +11,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylens.operators.joins import balanced_join, salted_join
+from paylens.operators.joins import balanced_join, with_possible_match
 from paylens.operators.ranking import top_k
 from paylens.operators.running import BAND, running_totals
 from paylens.schemas import AMOUNT, INVESTED, PHYSICIAN_ID, RECORD_ID
+from paylens.workspace import checkpoint
 
 REPORT_ROWS = 50
 
@@ -121,9 +122,9 @@ def larger_research_per_payment(general: DataFrame, research: DataFrame) -> Data
     Payments that no research payment exceeds are left out.
     """
     keys = [PHYSICIAN_ID, "amount"]
-    payments = _comparable(general).select(RECORD_ID, *keys)
-    larger = _larger_research(general, research).drop("payments")
-    return salted_join(payments, larger, keys).select(
+    payments = _of_researchers(general.select(RECORD_ID, PHYSICIAN_ID, AMOUNT), research)
+    larger = checkpoint(_larger_research(payments, research).drop("payments"))
+    return balanced_join(payments, larger, keys).select(
         RECORD_ID, *keys, "larger_count", F.col("larger_total").cast("decimal(38,2)")
     )
 
@@ -144,7 +145,7 @@ def research_exceeds_general(
         general = _paid_to_physicians(general)
     pairs = F.col("payments").cast("decimal(18,0)") * F.col("larger_count")
     sums = (
-        _larger_research(general, research)
+        _larger_research(_of_researchers(general.select(PHYSICIAN_ID, AMOUNT), research), research)
         .groupBy(PHYSICIAN_ID)
         .agg(
             F.sum(pairs).alias("pairs"),
@@ -171,6 +172,13 @@ def _comparable(payments: DataFrame) -> DataFrame:
     return known.withColumnRenamed(AMOUNT, "amount")
 
 
+def _of_researchers(general: DataFrame, research: DataFrame) -> DataFrame:
+    """The comparable general payments, less most of those whose physician has no research."""
+    researchers = research.select(PHYSICIAN_ID)
+    flagged = with_possible_match(_comparable(general), F.col(PHYSICIAN_ID), researchers, "wanted")
+    return flagged.where("wanted").drop("wanted")
+
+
 def _repeats(rows: str) -> Column:
     """How often a left join repeats a row that has this many matches."""
     return F.greatest(rows, F.lit(1))
@@ -196,27 +204,22 @@ def _sums_per_source(general: DataFrame, research: DataFrame, ownership: DataFra
     return joined.fillna(0, ["research_rows", "ownership_rows"])
 
 
-def _larger_research(general: DataFrame, research: DataFrame) -> DataFrame:
+def _larger_research(payments: DataFrame, research: DataFrame) -> DataFrame:
     """Per id and general amount: its ``payments``, and the research payments above it.
 
     Both tables are laid on one scale of amounts per physician. Going down that scale, the
     running totals of the research payments say what lies above each step.
     """
     keys = [PHYSICIAN_ID, "amount"]
-    both = _comparable(general).select(*keys, F.lit(False).alias("is_research"))
-    both = both.union(_comparable(research).select(*keys, F.lit(True)))
+    both = payments.select(*keys, F.lit(1).alias("general"))
+    both = both.union(_comparable(research).select(*keys, F.lit(0)))
+    # The steps are read twice. Both readers share one shuffle as long as they need the same two
+    # aggregates, and the band cannot be null.
+    band = F.coalesce(F.floor(F.col("amount").cast("bigint") / _DOLLARS_PER_BAND), F.lit(0))
     steps = (
         both.groupBy(*keys)
-        .agg(
-            F.count_if(~F.col("is_research")).alias("payments"),
-            F.count_if("is_research").alias("grants"),
-        )
-        .withColumns(
-            {
-                "granted": F.col("amount") * F.col("grants"),
-                BAND: F.floor(F.col("amount").cast("bigint") / _DOLLARS_PER_BAND),
-            }
-        )
+        .agg((F.count("*") - F.sum("general")).alias("grants"), F.sum("general").alias("payments"))
+        .withColumns({"granted": F.col("amount") * F.col("grants"), BAND: band})
     )
     running = running_totals(steps, [PHYSICIAN_ID], "amount", ["grants", "granted"], True)
     larger = running.select(

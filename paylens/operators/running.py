@@ -12,7 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylens.workspace import shuffle_width
+from paylens.workspace import shuffle_width, with_bounded_fan_in
 
 BAND = "_band"
 
@@ -27,7 +27,8 @@ def with_even_bands(rows: DataFrame, column: str, like: DataFrame | None = None)
     """
     bands = _BANDS_PER_TASK * shuffle_width(rows.sparkSession)
     shares = [band / bands for band in range(1, bands)]
-    edges = (rows if like is None else like).approxQuantile(column, shares, 0.5 / bands)
+    values = with_bounded_fan_in(rows if like is None else like)
+    edges = values.approxQuantile(column, shares, 0.5 / bands)
     splits = [-math.inf, *sorted({edge + 0.0 for edge in edges} or {0.0}), math.inf]
     return Bucketizer(splits=splits, inputCol=column, outputCol=BAND).transform(rows)
 
@@ -41,30 +42,29 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_<measure>``, up to and including each row, and the group's ``total_<measure>``.
 
-    ``banded`` has one row per group and value of ``column``, measures that are never null, and a
-    column :data:`BAND` that never falls as the value rises.
+    ``banded`` has one row per group and value of ``column``, no null in its keys or measures, and
+    a column :data:`BAND` that never falls as the value rises.
     """
-    direction = F.desc if descending else F.asc
-    rows = banded.withColumn("_cell", F.struct(BAND, *by))
+    direction, cell = F.desc if descending else F.asc, [BAND, *by]
 
-    group = Window.partitionBy(*(f"_cell.{key}" for key in by)).orderBy(direction(f"_cell.{BAND}"))
+    group = Window.partitionBy(*by).orderBy(direction(BAND))
     earlier_bands = group.rowsBetween(Window.unboundedPreceding, -1)
     all_bands = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
-        rows.groupBy("_cell")
+        banded.groupBy(*cell)
         .agg(*(F.sum(name).alias(name) for name in measures))
         .select(
-            "_cell",
+            *cell,
             *(F.sum(name).over(earlier_bands).alias(f"_before_{name}") for name in measures),
             *(F.sum(name).over(all_bands).alias(f"total_{name}") for name in measures),
         )
     )
 
-    band = Window.partitionBy("_cell").orderBy(direction(column))
+    band = Window.partitionBy(*cell).orderBy(direction(column))
     so_far = band.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {
         f"running_{name}": F.sum(name).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0))
         for name in measures
     }
-    helpers = ("_cell", BAND, *(f"_before_{name}" for name in measures))
-    return rows.join(offsets, "_cell").withColumns(running).drop(*helpers)
+    helpers = (BAND, *(f"_before_{name}" for name in measures))
+    return banded.join(offsets, cell).withColumns(running).drop(*helpers)

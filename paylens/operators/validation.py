@@ -10,7 +10,7 @@ from paylens.functions import delimited
 from paylens.functions.fields import dispute_label
 from paylens.operators.parsing import records_for
 from paylens.schemas import DISPUTE_STATUS, GENERAL, LAYOUTS, Layout
-from paylens.workspace import checkpoint
+from paylens.workspace import materialize
 
 # A line after the header belongs to the first of these classes that fits it.
 FAULTS = ("blank", "broken_quoting", "too_few", "too_many", "bad_amount")
@@ -35,10 +35,11 @@ def validate_lines(lines: DataFrame) -> Validation:
     file = lines.drop("is_header", "line_text").columns
     line_class = F.col("line_class")
     faulty_text = F.when(line_class.isin(*FAULTS), F.col("line_text")).alias("line_text")
-    tally = checkpoint(
+    tally = materialize(
         _classify(lines)
         .groupBy(*file, "target", "line_class", "header_ok", "inner_comma", faulty_text)
-        .agg(F.count("*").alias("copies"))
+        .agg(F.count("*").alias("copies")),
+        "tally",
     )
 
     def count(condition: Column) -> Column:

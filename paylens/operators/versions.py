@@ -1,12 +1,15 @@
 """Choose among the published versions of a payment record."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.fields import parse_date
+from paylens.operators.joins import with_possible_match
 from paylens.schemas import AMOUNT, DISPUTE_STATUS, PHYSICIAN_ID, PUBLICATION_DATE, RECORD_ID
+from paylens.workspace import checkpoint
 
 # What decides between versions that were published on the same day, in turn.
 _TIE_BREAKERS = (AMOUNT, DISPUTE_STATUS, PHYSICIAN_ID)
@@ -35,6 +38,21 @@ def newest_versions(
     return winners.select(RECORD_ID, "_winner.*", *summed).select(*versions.columns)
 
 
+def merge_versions(tables: Sequence[DataFrame], prefer: Sequence[str] = ()) -> DataFrame:
+    """:func:`newest_versions` over wide, stored tables in which most records have one version.
+
+    Only hashes of the ids are shuffled to find the repeated ones. Just their rows are then
+    shuffled and compared, and all others are passed straight through.
+    """
+    short_id = F.xxhash64(RECORD_ID)
+    ids = reduce(DataFrame.union, (table.select(short_id.alias("id")) for table in tables))
+    repeated = checkpoint(ids.groupBy("id").count().where("count > 1").select("id"))
+    flagged = [with_possible_match(table, short_id, repeated, "_repeated") for table in tables]
+    versions, is_repeated = reduce(DataFrame.unionByName, flagged), F.col("_repeated")
+    singles = versions.where(~is_repeated).drop("_repeated")
+    return singles.union(newest_versions(versions.where(is_repeated).drop("_repeated"), prefer))
+
+
 def version_summary(records: DataFrame, *extra: str) -> DataFrame:
     """The values that tell the versions of a record apart, under short names."""
     return records.select(

@@ -17,7 +17,7 @@ from paylens.workspace import materialize, run_together
 
 SMALL_AMOUNT = 50
 
-# The inputs of the two models that are compared. The first is reported in full.
+# The inputs of the two models that are compared.
 FEATURE_SETS = {"all": MODEL_INPUTS, "specialty_drug": ("specialty", "drug")}
 
 
@@ -62,31 +62,28 @@ def _describe_small_amounts(features: DataFrame, path: str) -> None:
 
 
 def _compare_feature_sets(features: DataFrame, settings: Settings, path: str) -> None:
-    spark, by = features.sparkSession, ["feature_set"]
-    training = complete_rows(features)
-    fits = [partial(fit, training, replace(settings, inputs=used)) for used in FEATURE_SETS.values()]
-    balance, *models = run_together(spark, [class_balance(features).first, *fits])
-    full_name, full_model = next(zip(FEATURE_SETS, models))
+    spark, training = features.sparkSession, complete_rows(features)
+    variants = [replace(settings, inputs=inputs) for inputs in FEATURE_SETS.values()]
+    fits = [partial(fit, training, variant) for variant in variants]
+    balance, *fitted = run_together(spark, [class_balance(features).first, *fits])
+    models = dict(zip(FEATURE_SETS, fitted))
 
+    by = ["feature_set"]
     scores = (
-        model.scorer.score(training).select(F.lit(name).alias(*by), LABEL, metrics.SCORE)
-        for name, model in zip(FEATURE_SETS, models)
+        model.scorer.score(training).withColumn("feature_set", F.lit(name))
+        for name, model in models.items()
     )
     counts = materialize(metrics.threshold_counts(reduce(DataFrame.union, scores), by), "curves")
-    summary = metrics.curve_areas(counts, by).select(
-        *by,
-        *(F.lit(rows).cast("bigint").alias(f"{kind}_rows") for kind, rows in balance.asDict().items()),
-        F.lit(full_model.training_rows).cast("bigint").alias("training_rows"),
-        "auroc",
-    )
+    sizes = {**balance.asDict(), "training": models["all"].training_rows}
+    size_columns = (F.lit(n).cast("bigint").alias(f"{kind}_rows") for kind, n in sizes.items())
     _write_tables(
         spark,
         path,
-        summary=lambda: summary,
+        summary=lambda: metrics.curve_areas(counts, by).select(*by, *size_columns, "auroc"),
         roc=lambda: metrics.roc_curve(counts, by),
-        pr=lambda: metrics.pr_curve(counts.where(F.col(*by) == full_name)),
-        objective=lambda: full_model.objective_history(spark),
-        scored=lambda: full_model.scorer.score(training),
+        pr=lambda: metrics.pr_curve(counts.where(F.col("feature_set") == "all")),
+        objective=lambda: models["all"].objective_history(spark),
+        scored=lambda: models["all"].scorer.score(training),
     )
 
 

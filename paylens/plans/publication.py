@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from paylens.operators.versions import has_record_id, newest_versions
+from paylens.operators.versions import has_record_id, merge_versions
 from paylens.plans.loading import load_files
 from paylens.schemas import GENERAL
 from paylens.sources.snapshots import Snapshots
@@ -47,11 +47,12 @@ def merge_publication(
         stored = earlier.records.drop("origin")
         without_id = earlier.without_id.union(arrived_without_id.exceptAll(earlier.without_id))
 
-    candidates = stored.withColumn("from_file", F.lit(False)).unionByName(
-        arrived.withColumn("from_file", F.lit(True))
-    )
+    candidates = [
+        stored.where(has_record_id()).withColumn("from_file", F.lit(False)),
+        arrived.where(has_record_id()).withColumn("from_file", F.lit(True)),
+    ]
     records = (
-        newest_versions(candidates.where(has_record_id()), prefer=["from_file"])
+        merge_versions(candidates, prefer=["from_file"])
         .withColumn("origin", F.when(F.col("from_file"), "file").otherwise("table"))
         .drop("from_file")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DecimalType, StringType
 
-from paylens.operators.validation import LINE_CLASSES, label_shifts
+from paylens.operators.validation import LINE_CLASSES, label_shifts, validate_lines
 from paylens.plans.quarantine import check_delivery
 from paylens.schemas import GENERAL, LAYOUTS, Layout
 from paylens.sources.delivery import from_numbered_lines
@@ -59,10 +59,11 @@ def _line_verdict_sql(layout: Layout) -> str:
             ELSE 'good' END)"""
 
 
+_JUDGED_LINES_SQL = f"""
+    SELECT *, CASE {" ".join(_line_verdict_sql(layout) for layout in LAYOUTS)} END AS verdict
+    FROM (SELECT *, {PARSED_FIELDS_SQL} AS fields FROM payment_file_lines)"""
+
 FILE_VALIDATION_SQL = f"""
-    WITH judged AS (
-        SELECT *, CASE {" ".join(_line_verdict_sql(layout) for layout in LAYOUTS)} END AS verdict
-        FROM (SELECT *, {PARSED_FIELDS_SQL} AS fields FROM payment_file_lines))
     SELECT file_name, count(*) AS line_count, verdict.target AS target,
            bool_or(verdict.names_columns) FILTER (line_no = 1) AS header_ok,
            {", ".join(f"sum((verdict.line_class = '{name}')::INTEGER)::BIGINT AS {name}"
@@ -70,7 +71,19 @@ FILE_VALIDATION_SQL = f"""
            sum((verdict.line_class = 'good')::INTEGER
                * coalesce(array_to_string(fields, '') LIKE '%,%', false)::INTEGER)::BIGINT
                AS inner_commas
-    FROM judged
+    FROM ({_JUDGED_LINES_SQL})
+    GROUP BY ALL"""
+
+
+def faulty_payment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list to send back with a delivery: each faulty line, its file and what is wrong."""
+    return validate_lines(_lines(spark, data_dir)).faulty_lines
+
+
+FAULTY_LINES_SQL = f"""
+    SELECT file_name, verdict.line_class AS line_class, line_text, count(*) AS copies
+    FROM ({_JUDGED_LINES_SQL})
+    WHERE verdict.line_class NOT IN ('header', 'good')
     GROUP BY ALL"""
 
 

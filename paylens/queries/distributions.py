@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.functions.fields import dispute_label
+from paylens.functions.fields import dispute_label, whole_dollars
 from paylens.operators import distributions
 from paylens.operators.features import encode
 from paylens.operators.sampling import sample_by_class
@@ -16,9 +16,14 @@ _HISTOGRAM_BOUND = 100
 _HISTOGRAM_BINS = 100
 
 
-def _features_below(spark: SparkSession, data_dir: str, dollars: int) -> DataFrame:
-    """The features with an amount below a positive bound. On the raw column, the scan applies it."""
-    return encode(read_general(spark, data_dir).where(F.col(AMOUNT) < dollars))
+def _payments_below(spark: SparkSession, data_dir: str, dollars: int) -> DataFrame:
+    """For a positive bound, cutting off the cents changes nothing, so the scan can apply it."""
+    return read_general(spark, data_dir).where(F.col(AMOUNT) < dollars)
+
+
+def _amounts_below(spark: SparkSession, data_dir: str, dollars: int) -> DataFrame:
+    payments = _payments_below(spark, data_dir, dollars)
+    return payments.select(dispute_label().alias(LABEL), whole_dollars().alias("amount"))
 
 
 def _amounts_below_sql(dollars: int) -> str:
@@ -45,7 +50,7 @@ def _histogram_sql(dollars: int, bins: str) -> str:
 
 def histogram_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-dollar amounts below 100, in 100 equal bins."""
-    amounts = _features_below(spark, data_dir, _HISTOGRAM_BOUND)
+    amounts = _amounts_below(spark, data_dir, _HISTOGRAM_BOUND)
     return distributions.histogram(amounts, "amount", _HISTOGRAM_BINS)
 
 
@@ -54,14 +59,14 @@ FIXED_HISTOGRAM_SQL = _histogram_sql(_HISTOGRAM_BOUND, str(_HISTOGRAM_BINS))
 
 def sampled_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histogram of amounts below 100, from a sample in which each row has a 10% chance."""
-    sample = _features_below(spark, data_dir, _HISTOGRAM_BOUND).select("amount").sample(0.1, 30)
+    sample = _amounts_below(spark, data_dir, _HISTOGRAM_BOUND).sample(fraction=0.1, seed=30)
     histogram = distributions.histogram(sample, "amount", _HISTOGRAM_BINS)
     return histogram.withColumnRenamed("payments", "sampled")
 
 
 def histogram_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-dollar amounts below 50, in as many bins as their spread and number call for."""
-    amounts = _features_below(spark, data_dir, SMALL_AMOUNT)
+    amounts = _amounts_below(spark, data_dir, SMALL_AMOUNT)
     return distributions.histogram(amounts, "amount", bins=None)
 
 
@@ -72,7 +77,7 @@ AUTOMATIC_HISTOGRAM_SQL = _histogram_sql(
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plot figures of whole-dollar amounts below 50, for each class."""
-    amounts = _features_below(spark, data_dir, SMALL_AMOUNT)
+    amounts = _amounts_below(spark, data_dir, SMALL_AMOUNT)
     return distributions.box_stats(amounts, "amount", [LABEL])
 
 
@@ -94,7 +99,7 @@ BOX_STATS_SQL = f"""
 
 def density_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kernel density of state code against amounts below 50, per class, on a 100 by 100 grid."""
-    small = _features_below(spark, data_dir, SMALL_AMOUNT)
+    small = encode(_payments_below(spark, data_dir, SMALL_AMOUNT))
     return distributions.density_2d(small, "state", "amount", [LABEL])
 
 
@@ -124,7 +129,7 @@ DENSITY_SQL = f"""
 
 def balanced_density_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`density_2d` with a tenth of the undisputed rows, so both are smoothed about alike."""
-    balanced = sample_by_class(_features_below(spark, data_dir, SMALL_AMOUNT))
+    balanced = sample_by_class(encode(_payments_below(spark, data_dir, SMALL_AMOUNT)))
     return distributions.density_2d(balanced, "state", "amount", [LABEL])
 
 

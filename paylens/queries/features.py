@@ -123,6 +123,20 @@ FEATURES_FNV_SQL = features_sql(
 )
 
 
+def label_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments with each raw dispute status, beside the stored feature rows with its label."""
+    stored = features_full(spark, data_dir)
+    return feature_tables.label_crosscheck(stored, read_general(spark, data_dir))
+
+
+LABEL_CROSSCHECK_SQL = f"""
+    SELECT *, (sum(payments) OVER (PARTITION BY disputed))::BIGINT AS feature_rows
+    FROM (SELECT dispute_status_for_publication AS status, {LABEL_SQL} AS disputed,
+                 count(*) AS payments
+          FROM general_payments
+          GROUP BY ALL)"""
+
+
 def features_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six model inputs as frequency indexes and a scaled amount, all from 0 to 1."""
     return encode_by_frequency(read_general(spark, data_dir))

@@ -26,7 +26,8 @@ from paylens.workspace import scratch_folder
 
 def _date_sql(text: str) -> str:
     date = f"try_strptime({text}, '%m/%d/%Y')"
-    return f"CASE WHEN strftime({date}, '%m/%d/%Y') = {text} AND year({date}) > 0 THEN {date}::DATE END"
+    is_exact = f"strftime({date}, '%m/%d/%Y') = {text} AND year({date}) > 0"
+    return f"CASE WHEN {is_exact} THEN {date}::DATE END"
 
 
 def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:

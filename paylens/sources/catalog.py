@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,12 @@ from paylens.workspace import scratch_folder
 # How the names of the files that Spark writes for an unpartitioned table begin.
 _TABLE_FILE_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".spark-staging")
 
+_scratch_databases: list[str] = []
+
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database if it is missing, by default in the session's warehouse folder."""
-    place = f" LOCATION {string_literal(location)}" if location else ""
+    place = f" LOCATION {string_literal(_full_path(spark, location))}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}{place}")
 
 
@@ -26,9 +29,16 @@ def scratch_database(spark: SparkSession) -> str:
     """Create a database with a new name in scratch space, and return the name."""
     database = f"paylens_scratch_{uuid.uuid4().hex}"
     ensure_database(spark, database, scratch_folder(spark, "database"))
+    _scratch_databases.append(database)
     return database
 
 
+def drop_scratch_databases(spark: SparkSession) -> None:
+    """Drop the scratch databases of this process, which a lasting metastore would keep listing."""
+    while _scratch_databases:
+        spark.sql(f"DROP DATABASE IF EXISTS {_scratch_databases.pop()} CASCADE")
+
+
 def drop_table(spark: SparkSession, table: str) -> None:
     """Drop a table if it exists. Its files stay if it was declared over a given location."""
     spark.sql(f"DROP TABLE IF EXISTS {_sql_name(table)} PURGE")
@@ -38,15 +48,11 @@ def drop_and_report(spark: SparkSession, *tables: str) -> DataFrame:
     """Drop tables, and say for each how many rows it had and how many its files still hold."""
 
     def drop(table: str) -> tuple:
-        rows_before = rows_left = None
-        if spark.catalog.tableExists(table):
-            stored = spark.table(table)
-            rows_before = stored.count()
-            file_format, location = _storage(spark, table)
-            drop_table(spark, table)
-            reader = spark.read.format(file_format).schema(stored.schema)
-            rows_left = reader.load(location).count() if Folder(spark, location).names() else 0
-        return table.rpartition(".")[2], rows_before, spark.catalog.tableExists(table), rows_left
+        count_stored_rows = _file_counter(spark, table)
+        rows_before = count_stored_rows()
+        drop_table(spark, table)
+        listed = spark.catalog.tableExists(table)
+        return table.rpartition(".")[2], rows_before, listed, count_stored_rows()
 
     return literal_table(
         spark,
@@ -58,13 +64,13 @@ def drop_and_report(spark: SparkSession, *tables: str) -> DataFrame:
 def declare_table(
     spark: SparkSession,
     table: str,
-    location: str | None,
+    location: str,
     schema: StructType | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Declare a table in place of any earlier one. Without a schema, the files supply it."""
+    """Declare a table over existing files, in place of any earlier one of the same name."""
     drop_table(spark, table)
-    return spark.catalog.createTable(table, path=location, source=file_format, schema=schema)
+    return spark.catalog.createTable(table, _full_path(spark, location), file_format, schema)
 
 
 def replace_table(
@@ -78,15 +84,15 @@ def replace_table(
 
     Without a ``location`` the catalog owns the files, and they go when the table is dropped.
     Whatever a stopped run left of the table is overwritten, so the call can always be repeated.
-    A folder that holds anything but a table's files is refused.
+    A location that holds other files, or a table with other columns, is refused. The rows must
+    not be read from the table itself.
     """
-    spark = rows.sparkSession
-    if location is None:
-        drop_table(spark, table)
-        location = _leftover_folder(spark, table)
+    spark, schema = rows.sparkSession, schema or rows.schema
     if location is not None:
-        _require_only_table_files(Folder(spark, location))
-    declare_table(spark, table, location, schema or rows.schema, file_format)
+        _require_earlier_table(spark, location, schema, file_format)
+    drop_table(spark, table)
+    path = _leftover_folder(spark, table) if location is None else _full_path(spark, location)
+    spark.catalog.createTable(table, path, file_format, schema)
     rows.write.insertInto(table, overwrite=True)
     return spark.table(table)
 
@@ -120,11 +126,19 @@ def _sql_name(table: str) -> str:
     return ".".join(identifier(part) for part in table.split("."))
 
 
-def _storage(spark: SparkSession, table: str) -> tuple[str, str]:
-    """The file format and the location of a table."""
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {_sql_name(table)} AS JSON").first()[0]
-    described = json.loads(details)
-    return described["provider"], described["location"]
+def _full_path(spark: SparkSession, location: str) -> str:
+    """The catalog would look for a relative path in its own folder, where no reader would."""
+    return Folder(spark, location).full_path()
+
+
+def _file_counter(spark: SparkSession, table: str) -> Callable[[], int | None]:
+    """A function that counts the rows in a table's folder, and gives None for a missing table."""
+    if not spark.catalog.tableExists(table):
+        return lambda: None
+    details = json.loads(spark.sql(f"DESCRIBE EXTENDED {_sql_name(table)} AS JSON").first()[0])
+    reader = spark.read.format(details["provider"]).schema(spark.table(table).schema)
+    folder = Folder(spark, details["location"])
+    return lambda: reader.load(folder.path).count() if folder.names() else 0
 
 
 def _leftover_folder(spark: SparkSession, table: str) -> str | None:
@@ -135,11 +149,23 @@ def _leftover_folder(spark: SparkSession, table: str) -> str | None:
     """
     database, _, name = table.rpartition(".")
     home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    folder = Folder(spark, f"{unquote(home)}/{name.lower()}")
-    return folder.path if folder.names() else None
-
-
-def _require_only_table_files(folder: Folder) -> None:
-    foreign = [name for name in folder.names() if not name.startswith(_TABLE_FILE_PREFIXES)]
-    if foreign:
-        raise FileExistsError(f"{folder.path} is not a table's folder: it holds {foreign[0]}.")
+    folder = f"{unquote(home)}/{name.lower()}"
+    return folder if _table_files(spark, folder) else None
+
+
+def _require_earlier_table(
+    spark: SparkSession, location: str, schema: StructType, file_format: str
+) -> None:
+    if any(name.startswith("part-") for name in _table_files(spark, location)):
+        found = spark.read.load(location, file_format).columns
+        if found != schema.names:
+            raise FileExistsError(f"{location} holds another table, with columns {found}.")
+
+
+def _table_files(spark: SparkSession, location: str) -> list[str]:
+    """The entries of a folder that is about to be overwritten, all of which Spark has written."""
+    names = Folder(spark, location).names()
+    for name in names:
+        if not name.startswith(_TABLE_FILE_PREFIXES):
+            raise FileExistsError(f"{location} is not a table's folder: it holds {name}.")
+    return names

@@ -13,6 +13,10 @@ class Folder:
         self._root = self._to_path(self.path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def full_path(self) -> str:
+        """The path from the root, with its scheme."""
+        return self._files.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """The names of the entries directly inside, sorted; none if the folder is missing."""
         if not self._files.exists(self._root):

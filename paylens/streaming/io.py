@@ -87,7 +87,8 @@ def publish_report(
         newest = versions.publish(report(current) if report else current, batch_id=batch_id)
         versions.discard_own(keep={newest.number, newest.number - 1})
 
-    return start(totals.writeStream.outputMode("complete").foreachBatch(publish), location, interval)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
+    return start(writer, location, interval)
 
 
 def table_versions(spark: SparkSession, location: str) -> Snapshots:

@@ -42,7 +42,8 @@ def upsert_batch(versions: Snapshots, batch: DataFrame, batch_id: int) -> None:
     while kept and kept[-1]["batches"] <= batches:
         absorbed = kept.pop()
         batches += absorbed["batches"]
-        batch = batch.unionByName(batch.sparkSession.read.parquet(versions.path(absorbed["number"])))
+        stored = batch.sparkSession.read.parquet(versions.path(absorbed["number"]))
+        batch = batch.unionByName(stored)
     merged = newest_versions(batch, summed=[ROWS_SEEN])
     newest = versions.publish(merged, batch_id=batch_id, batches=batches, older_parts=kept)
     versions.discard_own(keep={newest.number, *(part["number"] for part in before)})

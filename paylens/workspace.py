@@ -18,6 +18,7 @@ from paylens.sources.folders import Folder
 T = TypeVar("T")
 
 _MAX_CONCURRENT_JOBS = 8
+_MAX_FAN_IN = 10_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,6 +65,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, *widths)
 
 
+def with_bounded_fan_in(rows: DataFrame) -> DataFrame:
+    """Let each task read several partitions of a huge input, without a shuffle.
+
+    This is for steps in which every task sends a sketch or a list to one merging task. A sketch
+    is small, but one for each of a million file splits is not.
+    """
+    return rows.coalesce(max(_MAX_FAN_IN, rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that one's tail overlaps another's work."""
     in_callers_job_group = inheritable_thread_target(spark)

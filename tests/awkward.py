@@ -13,7 +13,7 @@ from paylens.schemas import GENERAL, LAYOUTS, MODEL_INPUTS, OWNERSHIP, RESEARCH,
 from tests.builders import arrow_rows, header, line, numbered_lines, write_parquet
 
 # "Aa" and "BB" have the same 32-bit hash, and "polygenelubricants" has the least one.
-_TEXTS = [None, "", " ", "Aa", "BB", "aa", "polygenelubricants", "Müller", "～", "😀", 'a,"b"\\']
+_TEXTS = [None, "", " ", "Aa", "BB", "aa", "polygenelubricants", "Zoë", "～", "😀", 'a,"b"\\']
 _DATES = [
     None,
     "",

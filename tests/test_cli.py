@@ -30,6 +30,11 @@ def test_a_named_query_is_shown_or_written(spark, run, awkward_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).first().total == 300
 
 
+def test_a_query_leaves_no_scratch_database_behind(spark, run, awkward_dir):
+    assert "pay_month" in run("query", "features_full", awkward_dir)
+    assert spark.catalog.listDatabases("paylens_scratch*") == []
+
+
 def test_an_unknown_query_is_a_usage_error(run, awkward_dir):
     with pytest.raises(SystemExit):
         run("query", "read_general", awkward_dir)

@@ -54,26 +54,27 @@ def test_automatic_bin_count(spark, values, bins):
     assert distributions.histogram(column_of(spark, values, "int"), "v", None).count() == bins
 
 
+@pytest.mark.parametrize("max_values_per_task", [0, 100])
 @given(values=st.lists(st.integers(-30, 30) | st.integers(-1000, 1000), min_size=1, max_size=80))
 @example(values=[1, 2, 4, 10])
 @example(values=[-5, 1, 1, 3, 5, 5, 11])
-def test_box_figures_are_those_of_numpy(spark, values):
+def test_box_figures_are_those_of_numpy(spark, max_values_per_task, values):
     q1, median, q3 = np.quantile(values, [0.25, 0.5, 0.75])
     inside = [v for v in values if q1 - 1.5 * (q3 - q1) <= v <= q3 + 1.5 * (q3 - q1)]
     box = (len(values), q1, median, q3, min(inside), max(inside), len(values) - len(inside))
     rows = literal_table(spark, [(None, v) for v in values] + [("a", 7)], "kind string, v int")
     assert_same_rows(
-        distributions.box_stats(rows, "v", ["kind"]),
+        distributions.box_stats(rows, "v", ["kind"], max_values_per_task),
         [(None, *box), ("a", 1, 7.0, 7.0, 7.0, 7, 7, 0)],
     )
 
 
-def test_density_is_the_mean_of_the_kernels(spark):
+@pytest.mark.parametrize("max_broadcast_groups", [0, 100])
+def test_density_is_the_mean_of_the_kernels(spark, max_broadcast_groups):
     points = np.array([(2e-16, 1), (2e-16, 1), (2.5e-16, 7), (3e-16, -4), (2.5e-16, 30)])
     flat = [("flat", 1.0, 1.0), ("flat", 1.0, 2.0), ("single", 1.0, 1.0), (None, math.nan, 1.0)]
-    rows = literal_table(
-        spark, [(None, *point) for point in points.tolist()] + flat, "kind string, a double, b double"
-    )
+    varied = [(None, *point) for point in points.tolist()]
+    rows = literal_table(spark, varied + flat, "kind string, a double, b double")
     width = points.std(axis=0, ddof=1) * len(points) ** (-1 / 6)
     xs, ys = np.linspace(points.min(axis=0) - 3 * width, points.max(axis=0) + 3 * width, 7).T
 
@@ -82,7 +83,7 @@ def test_density_is_the_mean_of_the_kernels(spark):
         return kernels.mean() / (2 * math.pi * width.prod())
 
     assert_same_rows(
-        distributions.density_2d(rows, "a", "b", ["kind"], grid=7),
+        distributions.density_2d(rows, "a", "b", ["kind"], 7, max_broadcast_groups),
         [(None, i, j, x, y, density(x, y)) for i, x in enumerate(xs) for j, y in enumerate(ys)],
     )
 

@@ -164,8 +164,8 @@ def test_a_stopped_merge_leaves_the_old_table(spark, tmp_path, monkeypatch):
 
 
 def test_predictions_resume_after_a_stop_and_follow_new_files(spark, tmp_path, monkeypatch):
-    def deliver(large_status, small_status):
-        rows = [{"amount": n, "status": large_status if n > 50 else small_status} for n in range(99)]
+    def deliver(large, small):
+        rows = [{"amount": n, "status": large if n > 50 else small} for n in range(99)]
         return general_files(tmp_path / "in", rows)
 
     def run():

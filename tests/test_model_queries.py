@@ -133,7 +133,8 @@ def test_a_sweep_covers_the_grid_and_marks_the_best_run(spark, data_dir, rows, s
     grid = [(max_iter, penalty) for max_iter in (10, 100) for penalty in (0.001, 0.01, 0.1)]
     assert [run[:4] for run in runs] == [(n, *pair, len(rows)) for n, pair in enumerate(grid, 1)]
     for run in runs:
-        assert list(run[4:7]) == pytest.approx(holdout_metrics(*sides(rows), run.reg_param), abs=0.01)
+        exact = holdout_metrics(*sides(rows), run.reg_param)
+        assert [run.auroc, run.aupr, run.rmse] == pytest.approx(exact, abs=0.01)
     assert [run for run in runs if run.best] == [max(runs, key=lambda run: run.auroc)]
 
 
@@ -157,7 +158,8 @@ def test_the_exploration_compares_two_feature_sets(spark, data_dir, rows):
     summary = {row.feature_set: row for row in models.explore_and_fit(spark, data_dir).collect()}
     assert summary.keys() == exploration.FEATURE_SETS.keys()
     for name, inputs in exploration.FEATURE_SETS.items():
-        exact = probabilities(rows, best_terms(rows, inputs=inputs), inputs)
+        scores = probabilities(rows, best_terms(rows, inputs=inputs), inputs)
+        exact = brute_force.auroc(labels(rows), scores)
         counts = (len(classes), classes.count((0,)), classes.count((1,)), len(rows))
         assert summary[name][1:5] == counts
-        assert summary[name].auroc == pytest.approx(brute_force.auroc(labels(rows), exact), abs=0.005)
+        assert summary[name].auroc == pytest.approx(exact, abs=0.005)

@@ -26,12 +26,14 @@ STATED_IN_SQL = {
     reports.join_fanout_audit: reports.JOIN_FANOUT_SQL,
     reports.disputed_payments: reports.DISPUTED_PAYMENTS_SQL,
     deliveries.validate_payment_files: deliveries.FILE_VALIDATION_SQL,
+    deliveries.faulty_payment_lines: deliveries.FAULTY_LINES_SQL,
     deliveries.label_shift_audit: deliveries.LABEL_SHIFTS_SQL,
     storage.convert_to_parquet: storage.CONTROL_FIGURES_SQL,
     storage.describe_tables: storage.TABLE_COLUMNS_SQL,
     features.features_full: features.FEATURES_FULL_SQL,
     features.features_capped: features.FEATURES_CAPPED_SQL,
     features.features_fnv: features.FEATURES_FNV_SQL,
+    features.label_crosscheck: features.LABEL_CROSSCHECK_SQL,
     features.features_indexed: features.FEATURES_INDEXED_SQL,
     features.profile_feature_table: features.FEATURE_PROFILE_SQL,
     features.drop_incomplete: features.COMPLETE_FEATURES_SQL,

@@ -1,11 +1,12 @@
 """The shape of the plans: what is read, what is shuffled, and what leaves the JVM."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from paylens.queries import distributions, evaluation, features, profiles, reports, samples
-from paylens.schemas import AMOUNT, DISPUTE_STATUS, PHYSICIAN_ID
+from paylens.schemas import AMOUNT, DISPUTE_STATUS, INVESTED, PHYSICIAN_ID
 from tests.comparing import physical_plan
 
 
@@ -61,7 +62,6 @@ def test_row_by_row_work_needs_no_shuffle_and_hashes_once(spark, data_dir, query
     ("query", "scans"),
     [
         (reports.physician_totals_joined, 3),
-        (reports.research_exceeds_general, 3),
         (reports.join_fanout_audit, 3),
         (features.encode_hash32, 1),
         (features.dispute_rate_by_category, 1),
@@ -77,6 +77,18 @@ def test_each_table_is_scanned_once_and_never_crossed(spark, data_dir, query, sc
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+def test_comparing_amounts_reads_each_amount_once(spark, data_dir):
+    """The only other scan is of the research ids, with which the general payments are thinned."""
+    plan = executed_plan(reports.research_exceeds_general(spark, data_dir))
+    scans = [re.sub("#[0-9]+", "", found) for found in re.findall(r"FileScan parquet (\S+)", plan)]
+    assert Counter(scans) == {
+        f"[{PHYSICIAN_ID},{AMOUNT}]": 2,
+        f"[{PHYSICIAN_ID},{INVESTED}]": 1,
+        f"[{PHYSICIAN_ID}]": 1,
+    }
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
 def test_top_k_is_cut_before_rows_meet_in_one_task(spark, data_dir):
     assert "TakeOrderedAndProject" in physical_plan(reports.top_physicians(spark, data_dir))
     per_year = physical_plan(reports.top_physicians_per_year(spark, data_dir))

@@ -20,7 +20,8 @@ AMOUNTS = {
 @pytest.fixture(scope="module")
 def tables(spark):
     def rows(source):
-        return [{"physician": id_, "amount": a} for id_, lists in AMOUNTS.items() for a in lists[source]]
+        for physician, amounts in AMOUNTS.items():
+            yield from ({"physician": physician, "amount": amount} for amount in amounts[source])
 
     return [payments(spark, rows(source), layout) for source, layout in enumerate(LAYOUTS)]
 

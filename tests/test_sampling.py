@@ -25,7 +25,8 @@ def labelled(spark, data_dir):
 
 @pytest.mark.parametrize("chance", DRAWS)
 def test_ids_are_drawn_at_the_same_rate_in_every_subgroup(labelled, chance):
-    everyone, drawn = labelled.toPandas().fillna("?"), DRAWS[chance](labelled).toPandas().fillna("?")
+    everyone = labelled.toPandas().fillna("?")
+    drawn = DRAWS[chance](labelled).toPandas().fillna("?")
     for column in ("everything", "program_year", "recipient_state", LABEL):
         kept = drawn.groupby(column)[RECORD_ID].nunique()
         for value, n in everyone.groupby(column)[RECORD_ID].nunique().items():
@@ -50,7 +51,8 @@ def test_all_rows_of_a_drawn_id_are_kept(labelled, chance):
 
 def test_the_two_sides_are_complete_and_share_no_record(spark, data_dir, labelled):
     sides = samples.train_test_split(spark, data_dir)
-    assert sides.groupBy(RECORD_ID).agg(F.count_distinct("side").alias("n")).where("n > 1").isEmpty()
+    sides_per_record = sides.groupBy(RECORD_ID).agg(F.count_distinct("side").alias("n"))
+    assert sides_per_record.where("n > 1").isEmpty()
     for side, rows in zip(("train", "test"), sampling.split(labelled)):
         assert_same_rows(sides.where(sides.side == side).select(RECORD_ID), rows.select(RECORD_ID))
     assert sides.count() == labelled.count()

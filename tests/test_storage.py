@@ -1,3 +1,4 @@
+import os
 from itertools import product
 from pathlib import Path
 
@@ -38,13 +39,19 @@ def test_rows_are_replaced_by_position_and_readable_without_the_catalog(spark, t
         assert result.collect() == [(1, 2.0)]
 
 
+def test_a_relative_location_means_what_it_means_to_a_reader(spark, table, tmp_path):
+    catalog.replace_table(spark.range(3), table, location=os.path.relpath(tmp_path / "rows"))
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == 3
+
+
 @pytest.mark.parametrize("external", [False, True])
 def test_replacing_works_after_a_stop(spark, table, tmp_path, external):
     location = str(tmp_path / "rows") if external else None
     catalog.replace_table(spark.range(100), table, location=location)
     with pytest.raises(Exception, match="stopped"):
         catalog.replace_table(failing_rows(spark), table, location=location)
-    assert_same_rows(catalog.replace_table(spark.range(3), table, location=location), spark.range(3))
+    stored = catalog.replace_table(spark.range(3), table, location=location)
+    assert_same_rows(stored, spark.range(3))
 
 
 def test_replacing_works_when_the_catalog_has_forgotten_the_table(spark, table, tmp_path):
@@ -59,6 +66,14 @@ def test_a_folder_of_other_files_is_never_overwritten(spark, table, tmp_path):
     assert (tmp_path / "delivery.csv").read_text() == "keep me"
 
 
+def test_the_folder_of_another_table_is_never_overwritten(spark, table, tmp_path):
+    location = str(tmp_path / "other")
+    spark.range(5).toDF("amount").write.parquet(location)
+    with pytest.raises(FileExistsError, match="holds another table"):
+        catalog.replace_table(spark.range(3), table, location=location)
+    assert spark.read.parquet(location).count() == 5
+
+
 def test_only_the_files_that_the_catalog_owns_go_with_their_table(spark, table, database, tmp_path):
     spark.range(5).write.parquet(str(tmp_path / "raw files"))
     catalog.declare_table(spark, f"{database}.raw", str(tmp_path / "raw files"))

@@ -90,7 +90,8 @@ def test_loading_text_files(spark, tmp_path, awkward_dir):
         if arrivals == files[::2]:
             crash_before_commit(tmp_path / "out" / GENERAL.name)
 
-    assert_matches_sql(tables.loading_report(spark, location), streams.LOADED_FILES_SQL, awkward_dir)
+    report = tables.loading_report(spark, location)
+    assert_matches_sql(report, streams.LOADED_FILES_SQL, awkward_dir)
     assert_same_rows(
         loaded_rows(tables.read_outcomes(spark, location, RESEARCH)),
         parse_records(read_lines(spark.read, folder), RESEARCH),
