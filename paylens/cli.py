@@ -32,7 +32,7 @@ from paylens.queries import named_queries
 from paylens.schemas import GENERAL, LAYOUTS, TABLE_SCHEMAS
 from paylens.sources.catalog import declare_table, drop_scratch_databases
 from paylens.sources.delivery import read_lines
-from paylens.sources.tables import read_parquet
+from paylens.sources.snapshots import read_result
 from paylens.streaming import latest, tables
 from paylens.streaming import reports as streaming_reports
 from paylens.streaming.io import await_all, stream_lines, stream_parquet
@@ -73,8 +73,8 @@ def load(
     *,
     table: str | None = None,
 ) -> DataFrame:
-    """Load one kind of delivered file into a typed Parquet table."""
-    return loading.load_files(spark, folder, _LAYOUTS[kind], location, table).rows
+    """Load one kind of delivered file into a typed Parquet table, and count what each gave."""
+    return loading.load_files(spark, folder, _LAYOUTS[kind], location, table).counts
 
 
 def refresh(
@@ -93,7 +93,7 @@ def merge(
     spark: SparkSession, folder: str, location: str, *, initial: str | None = None
 ) -> DataFrame:
     """Upsert a publication's files into the table of newest general payments."""
-    start = read_parquet(spark, initial) if initial else None
+    start = read_result(spark, initial) if initial else None
     return publication.merge_publication(spark, folder, location, start).records
 
 
@@ -114,9 +114,9 @@ def features(
     file_format: Literal["parquet", "orc"] = "parquet",
     max_rows: int | None = None,
 ) -> DataFrame:
-    """Encode a Parquet folder of general payments as a feature table."""
+    """Encode loaded, merged or plain Parquet general payments as a feature table."""
     return feature_tables.write_feature_table(
-        read_parquet(spark, payments),
+        read_result(spark, payments),
         table,
         _ENCODINGS[encoding],
         location=location,

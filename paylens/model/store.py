@@ -25,7 +25,7 @@ def write_pipeline(pipeline: PipelineModel, version_path: str) -> None:
 
 def load_model(spark: SparkSession, location: str) -> PipelineModel:
     """The pipeline that was last saved at a location, from its files alone."""
-    return PipelineModel.load(f"{Snapshots(spark, location).current_path()}/pipeline")
+    return PipelineModel.load(f"{Snapshots(spark, location).current().path}/pipeline")
 
 
 def load_scorer(spark: SparkSession, location: str) -> Scorer:

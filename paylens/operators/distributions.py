@@ -138,8 +138,11 @@ def density_2d(
         distance = f"(({axis}_start + i{axis} * {axis}_step - {axis}) / {axis}_width)"
         return (
             weights.selectExpr("*", f"explode(sequence(0, {grid - 1})) AS i{axis}")
-            .groupBy(*axes.columns, f"i{axis}", other)
-            .agg(F.expr(f"sum(weight * exp(-{distance} * {distance} / 2)) AS weight"))
+            .groupBy(GROUP, f"i{axis}", other)
+            .agg(
+                F.expr(f"sum(weight * exp(-{distance} * {distance} / 2)) AS weight"),
+                *(F.any_value(name).alias(name) for name in axes.columns if name != GROUP),
+            )
         )
 
     surface = smooth(smooth(beside_points(axes), "y", "x"), "x", "iy").selectExpr(

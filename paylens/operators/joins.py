@@ -74,7 +74,8 @@ def with_possible_match(rows: DataFrame, key: Column, wanted: DataFrame, name: s
 
     Each wanted key sets one bit of a bitmap, which is broadcast; its size has a fixed bound
     however many keys there are. Other keys can share a bit, so the flag only tells which rows
-    are worth an exact join. It is rarely wrong for up to some ten million keys.
+    are worth an exact join. It is rarely wrong for up to some ten million keys. Both keys must
+    have the same type.
     """
 
     def word(value: Column) -> Column:
@@ -117,7 +118,7 @@ def _hot_keys(
     def slices(sampled: int) -> int:
         return min(most, max(1, math.ceil(sampled / sampled_per_slice)))
 
-    plan = [(value.asDict(), slices(left), slices(right)) for value, left, right in largest]
+    plan = [(hot.asDict(recursive=True), *map(slices, sampled)) for hot, *sampled in largest]
     return literal_table(spark, plan, sizes.schema)
 
 

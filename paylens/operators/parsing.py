@@ -83,6 +83,15 @@ def rejected_lines(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col(OUTCOME) == REJECTED).select("file_name", "line_text")
 
 
+def outcome_counts(outcomes: DataFrame, layout: Layout) -> DataFrame:
+    """Per file: the rows loaded, the lines rejected and the total of the loaded amounts."""
+    return outcomes.groupBy(F.lit(layout.name).alias("table_name"), "file_name").agg(
+        F.count_if(F.col(OUTCOME) == LOADED).alias(LOADED),
+        F.count_if(F.col(OUTCOME) == REJECTED).alias(REJECTED),
+        F.sum(layout.amount).cast("decimal(38,3)").alias("amount_total"),
+    )
+
+
 def _typed_fields(layout: Layout) -> list[str]:
     return [
         f"{typed_sql(f'fields.{field.name}', field.dataType)} AS {field.name}"

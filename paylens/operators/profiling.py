@@ -1,6 +1,6 @@
 """Data quality figures of whole tables. Each reads every column that it needs once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import combinations
 from statistics import median_low
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.quoting import identifier, string_literal
 from paylens.schemas import LABEL
+from paylens.sources.tables import literal_table
 from paylens.workspace import with_bounded_fan_in
 
 # Spark compiles a stage only up to 100 fields, so wide tables are measured in groups of columns.
@@ -33,30 +34,48 @@ def class_balance(rows: DataFrame, label: str = LABEL) -> DataFrame:
 def column_profile(rows: DataFrame) -> DataFrame:
     """Each column's position and type, and its numbers of null, other and empty values."""
 
-    def measures(column: str, is_text: bool) -> dict[str, str]:
-        return {
-            "row_count": "count(*)",
-            "nulls": f"count(*) - count({column})",
-            "non_nulls": f"count({column})",
-            "empties": f"count(CASE WHEN {column} = '' THEN 1 END)" if is_text else "0L",
-        }
+    def figures(position: int, name: str, kind: str) -> str:
+        column = identifier(name)
+        return _struct(
+            column_no=str(position),
+            column_name=string_literal(name),
+            data_type=string_literal(kind),
+            row_count="count(*)",
+            nulls=f"count(*) - count({column})",
+            non_nulls=f"count({column})",
+            empties=f"count(CASE WHEN {column} = '' THEN 1 END)" if kind == "string" else "0L",
+        )
 
-    return _per_column(rows, measures)
+    columns = [figures(position, *typed) for position, typed in enumerate(rows.dtypes, start=1)]
+    return reduce(DataFrame.union, (_aggregate_to_rows(rows, some) for some in _per_scan(columns)))
 
 
 def column_statistics(rows: DataFrame) -> DataFrame:
     """Each column's number of values, its longest text and an estimate of its distinct values."""
 
-    def measures(column: str, is_text: bool) -> dict[str, str]:
-        # The sketch skips empty text and takes no decimals, so it is fed hashes.
-        hashed = f"CASE WHEN {column} IS NOT NULL THEN xxhash64({column}) END"
-        return {
-            "non_nulls": f"count({column})",
-            "max_length": f"max(length({column}))" if is_text else "CAST(NULL AS int)",
-            "distinct_values": f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_SKETCH_BITS}))",
-        }
+    def measure(names: Sequence[str]) -> DataFrame:
+        texts = rows.selectExpr(*(f"string({name}) AS {name}" for name in map(identifier, names)))
+        # The sketch skips empty text, so it is fed hashes.
+        values = (
+            texts.unpivot([], None, "column_name", "value")
+            .where("value IS NOT NULL")
+            .selectExpr("column_name", "length(value) AS length", "xxhash64(value) AS hash")
+        )
+        sketch = F.hll_sketch_agg("hash", _SKETCH_BITS)
+        return (
+            with_bounded_fan_in(values)
+            .groupBy("column_name")
+            .agg(F.count("*").alias("n"), F.max("length").alias("longest"), sketch.alias("sketch"))
+        )
 
-    return _per_column(with_bounded_fan_in(rows), measures)
+    measured = reduce(DataFrame.union, map(measure, _per_scan(rows.columns)))
+    columns = literal_table(rows.sparkSession, rows.dtypes, "column_name string, kind string")
+    return columns.join(measured, "column_name", "left").selectExpr(
+        "column_name",
+        "coalesce(n, 0) AS non_nulls",
+        "CASE WHEN kind = 'string' THEN longest END AS max_length",
+        "coalesce(hll_sketch_estimate(sketch), 0) AS distinct_values",
+    )
 
 
 def for_each_table(
@@ -98,22 +117,9 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _per_column(rows: DataFrame, measures: Callable[[str, bool], dict[str, str]]) -> DataFrame:
-    """One row per column, with the SQL aggregates that ``measures`` gives for it."""
-    structs = [
-        _struct(
-            column_no=str(position),
-            column_name=string_literal(name),
-            data_type=string_literal(kind),
-            **measures(identifier(name), kind == "string"),
-        )
-        for position, (name, kind) in enumerate(rows.dtypes, start=1)
-    ]
-    groups = (
-        _aggregate_to_rows(rows, structs[start : start + _COLUMNS_PER_SCAN])
-        for start in range(0, len(structs), _COLUMNS_PER_SCAN)
-    )
-    return reduce(DataFrame.union, groups)
+def _per_scan(columns: Sequence[str]) -> Iterator[Sequence[str]]:
+    for start in range(0, len(columns), _COLUMNS_PER_SCAN):
+        yield columns[start : start + _COLUMNS_PER_SCAN]
 
 
 def _struct(**fields: str) -> str:

@@ -41,13 +41,13 @@ def explore_and_fit(
             ],
         )
 
-    Snapshots(spark, location).publish(write, table=table)
+    Snapshots(spark, location).publish(write, main="summary", table=table)
     return read_finding(spark, location, "summary")
 
 
 def read_finding(spark: SparkSession, location: str, name: str) -> DataFrame:
     """One table of the last finished exploration."""
-    return spark.read.parquet(f"{Snapshots(spark, location).current_path()}/{name}")
+    return spark.read.parquet(f"{Snapshots(spark, location).current().path}/{name}")
 
 
 def _describe_small_amounts(features: DataFrame, path: str) -> None:

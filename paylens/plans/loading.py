@@ -14,11 +14,25 @@ from paylens.sources.snapshots import Snapshots
 
 @dataclass(frozen=True)
 class Load:
-    """A stored load: the typed ``rows``, and the ``rejected`` lines with their file names."""
+    """A stored load, in the folder ``path``."""
 
     path: str
-    rows: DataFrame
-    rejected: DataFrame
+    layout: Layout
+    outcomes: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        return parsing.loaded_rows(self.outcomes)
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The lines with broken quoting, and the names of their files."""
+        return parsing.rejected_lines(self.outcomes)
+
+    @property
+    def counts(self) -> DataFrame:
+        """What each file contributed."""
+        return parsing.outcome_counts(self.outcomes, self.layout)
 
 
 def load_files(
@@ -39,17 +53,16 @@ def load_files(
         outcomes = parsing.parse_or_reject(_lines(spark, folder, layout), layout)
         outcomes.write.parquet(path, mode="append", partitionBy=parsing.OUTCOME)
 
-    loads = Snapshots(spark, location)
+    loads, loaded = Snapshots(spark, location), f"{parsing.OUTCOME}={parsing.LOADED}"
     if skip_if_unchanged:
         files = fingerprint(spark, folder, layout.file_pattern)
-        version = loads.publish_once(write, layout=layout.name, files=files)
+        version = loads.publish_once(write, main=loaded, layout=layout.name, files=files)
     else:
-        version = loads.publish(write, layout=layout.name)
+        version = loads.publish(write, main=loaded, layout=layout.name)
     if table is not None:
-        loaded = f"{version.path}/{parsing.OUTCOME}={parsing.LOADED}"
-        declare_table(spark, table, loaded, layout.schema)
+        declare_table(spark, table, f"{version.path}/{loaded}", layout.schema)
     stored = spark.read.schema(parsing.outcome_schema(layout)).parquet(version.path)
-    return Load(version.path, parsing.loaded_rows(stored), parsing.rejected_lines(stored))
+    return Load(version.path, layout, stored)
 
 
 def physician_totals_from_files(

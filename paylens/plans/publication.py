@@ -10,7 +10,6 @@ from paylens.operators.versions import has_record_id, merge_versions
 from paylens.plans.loading import load_files
 from paylens.schemas import GENERAL
 from paylens.sources.snapshots import Snapshots
-from paylens.sources.tables import literal_table
 from paylens.workspace import run_together
 
 _MERGED_SCHEMA = StructType([*GENERAL.schema, StructField("origin", StringType())])
@@ -36,11 +35,11 @@ def merge_publication(
     the same date the file does. So a stale row replaces nothing, and merging the same files again
     changes nothing. The new table takes the place of the old one only when it is complete.
     """
-    versions = _versions(spark, location)
+    versions = Snapshots(spark, location)
     arrived = load_files(spark, folder, GENERAL, f"{location}/publications").rows
     arrived_without_id = arrived.where(~has_record_id())
     if versions.latest() is None:
-        stored = literal_table(spark, [], GENERAL.schema) if initial is None else initial
+        stored = arrived.limit(0) if initial is None else initial.to(GENERAL.schema)
         without_id = stored.where(~has_record_id()).unionByName(arrived_without_id)
     else:
         earlier = read_merged(spark, location)
@@ -66,18 +65,14 @@ def merge_publication(
             ],
         )
 
-    versions.publish(write, folder=folder)
+    versions.publish(write, main="records", folder=folder)
     return read_merged(spark, location)
 
 
 def read_merged(spark: SparkSession, location: str) -> MergedPayments:
     """The table as the last finished merge left it."""
-    path = _versions(spark, location).current_path()
+    path = Snapshots(spark, location).current().path
     return MergedPayments(
         spark.read.schema(_MERGED_SCHEMA).parquet(f"{path}/records"),
         spark.read.schema(GENERAL.schema).parquet(f"{path}/without_id"),
     )
-
-
-def _versions(spark: SparkSession, location: str) -> Snapshots:
-    return Snapshots(spark, f"{location}/table")

@@ -17,6 +17,19 @@ from paylens.workspace import run_together
 FEATURE_TABLE = "features"
 
 
+def rebuild_table(
+    spark: SparkSession, folder: str, layout: Layout, table: str, plain_split: bool = True
+) -> DataFrame:
+    """Replace a catalog table with the rows of the folder's files of one layout.
+
+    By default every line is cut at every comma and becomes a row; ``plain_split=False`` resolves
+    quotes and leaves out headers and broken lines. A missing folder leaves the table as it is.
+    """
+    lines = read_lines(spark.read, folder, layout.file_pattern)
+    rows = split_plainly(lines, layout) if plain_split else parse_records(lines, layout)
+    return replace_table(rows, table, layout.schema)
+
+
 def refresh_warehouse(
     spark: SparkSession,
     folder: str,
@@ -26,18 +39,13 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Rebuild the tables ``general``, ``research``, ``ownership`` and ``features`` from files.
 
-    By default every line is cut at every comma and becomes a row; ``plain_split=False`` resolves
-    quotes and leaves out headers and broken lines. Every table is replaced in full, so a run that
-    was stopped is simply started again. Returns the size and amount total of each stored table.
+    Every table is replaced in full, so a run that was stopped is simply started again. Returns
+    the size and amount total of each stored table. See :func:`rebuild_table` for ``plain_split``.
     """
-    to_rows = split_plainly if plain_split else parse_records
-    # A missing folder fails here, before any table has been touched.
-    lines = {layout: read_lines(spark.read, folder, layout.file_pattern) for layout in LAYOUTS}
     ensure_database(spark, database, location)
 
     def rebuild(layout: Layout) -> None:
-        rows = to_rows(lines[layout], layout)
-        stored = replace_table(rows, f"{database}.{layout.name}", layout.schema)
+        stored = rebuild_table(spark, folder, layout, f"{database}.{layout.name}", plain_split)
         if layout is GENERAL:
             write_feature_table(stored, f"{database}.{FEATURE_TABLE}", quoted=plain_split)
 

@@ -63,8 +63,7 @@ NULL_PROFILE_SQL = " UNION ALL ".join(_null_counts_sql(layout) for layout in LAY
 def approx_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, longest text and estimated distinct values of every column of the payment tables."""
     tables = read_payment_tables(spark, data_dir)
-    statistics = profiling.for_each_table(tables, profiling.column_statistics)
-    return statistics.drop("column_no", "data_type")
+    return profiling.for_each_table(tables, profiling.column_statistics)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

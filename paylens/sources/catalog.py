@@ -90,6 +90,7 @@ def replace_table(
     spark, schema = rows.sparkSession, schema or rows.schema
     if location is not None:
         _require_earlier_table(spark, location, schema, file_format)
+        Folder(spark, location).make()
     drop_table(spark, table)
     path = _leftover_folder(spark, table) if location is None else _full_path(spark, location)
     spark.catalog.createTable(table, path, file_format, schema)

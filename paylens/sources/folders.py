@@ -45,14 +45,18 @@ class Folder:
         if not self._files.rename(draft, self._to_path(self._root, name)):
             raise OSError(f"Could not write {self.path}/{name}.")
 
+    def make(self) -> None:
+        """Make this folder if it is missing."""
+        if not self._files.mkdirs(self._root):
+            raise OSError(f"Could not make {self.path}.")
+
     def make_child(self, name: str) -> "OwnFolder":
         """Make a new folder inside this one. An existing entry is never taken over."""
-        path = self._to_path(self._root, name)
-        if self._files.exists(path):
-            raise FileExistsError(f"{self.path}/{name} already exists.")
-        if not self._files.mkdirs(path):
-            raise OSError(f"Could not make {self.path}/{name}.")
-        return OwnFolder(self._spark, f"{self.path}/{name}")
+        child = OwnFolder(self._spark, f"{self.path}/{name}")
+        if self._files.exists(child._root):
+            raise FileExistsError(f"{child.path} already exists.")
+        child.make()
+        return child
 
     def make_temporary_child(self, name: str) -> "OwnFolder":
         """Make a new folder inside this one, to be removed when the application ends."""

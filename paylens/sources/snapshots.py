@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.sources.folders import Folder, OwnFolder
+from paylens.sources.tables import read_parquet
 
 _MARKER = "_PUBLISHED"
 _VERSION_NAME = re.compile(r"v[0-9]{6,}")
@@ -46,15 +47,16 @@ class Snapshots:
                 return Version(number, self.path(number), json.loads(note))
         return None
 
-    def current_path(self) -> str:
+    def current(self) -> Version:
         version = self.latest()
         if version is None:
             raise FileNotFoundError(f"Nothing has been published at {self._folder.path}.")
-        return version.path
+        return version
 
     def read(self) -> DataFrame:
-        """The current version of a result that is one Parquet table."""
-        return self._spark.read.parquet(self.current_path())
+        """The current version's Parquet table. Of several, the one that it notes as ``main``."""
+        version = self.current()
+        return self._spark.read.parquet(f"{version.path}/{version.note.get('main', '')}")
 
     def publish(self, content: DataFrame | Callable[[str], object], **note) -> Version:
         """Publish a table, or whatever a function writes into the empty folder that it is given."""
@@ -84,5 +86,11 @@ class Snapshots:
         return [int(name[1:]) for name in self._folder.names() if _VERSION_NAME.fullmatch(name)]
 
 
+def read_result(spark: SparkSession, location: str) -> DataFrame:
+    """The table at a location, whether a job has published it there or it is plain Parquet."""
+    snapshots = Snapshots(spark, location)
+    return read_parquet(spark, location) if snapshots.latest() is None else snapshots.read()
+
+
 def _folder_name(number: int) -> str:
     return f"v{number:06d}"

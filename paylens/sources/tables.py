@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paylens.schemas import GENERAL, LAYOUTS, TABLE_SCHEMAS
@@ -48,6 +49,5 @@ def literal_table(
     """A few rows as a table. Passed as Arrow they become part of the plan, and need no task."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    rows = list(rows)
-    columns = {name: [row[place] for row in rows] for place, name in enumerate(schema.names)}
-    return spark.createDataFrame(pa.table(columns), schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

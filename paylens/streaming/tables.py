@@ -3,12 +3,11 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paylens.model.scoring import Scorer
 from paylens.operators.features import HASH32, Encoding, encode
-from paylens.operators.parsing import LOADED, OUTCOME, REJECTED, outcome_schema, parse_or_reject
+from paylens.operators.parsing import OUTCOME, outcome_counts, outcome_schema, parse_or_reject
 from paylens.schemas import LAYOUTS, Layout
 from paylens.streaming.io import append_rows, read_appended
 
@@ -34,16 +33,7 @@ def read_outcomes(spark: SparkSession, location: str, layout: Layout) -> DataFra
 
 def loading_report(spark: SparkSession, location: str) -> DataFrame:
     """Per table and file: the rows loaded, the lines rejected and the total of the amounts."""
-    reports = (
-        read_outcomes(spark, location, layout)
-        .groupBy(F.lit(layout.name).alias("table_name"), "file_name")
-        .agg(
-            F.count_if(F.col(OUTCOME) == LOADED).alias("loaded"),
-            F.count_if(F.col(OUTCOME) == REJECTED).alias("rejected"),
-            F.sum(layout.amount).cast("decimal(38,3)").alias("amount_total"),
-        )
-        for layout in LAYOUTS
-    )
+    reports = (outcome_counts(read_outcomes(spark, location, layout), layout) for layout in LAYOUTS)
     return reduce(DataFrame.union, reports)
 
 

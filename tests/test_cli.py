@@ -5,7 +5,7 @@ from paylens.sources.tables import table_path
 from paylens.streaming import tables
 from paylens.streaming.reports import read_report
 from tests import awkward
-from tests.builders import write_files, write_parquet
+from tests.builders import header, line, write_files, write_parquet
 
 
 @pytest.fixture
@@ -51,6 +51,15 @@ def test_from_files_to_reports(spark, run, delivery, database, tmp_path):
     assert "origin" in run("merge", delivery, tmp_path / "merged")
 
 
+@pytest.mark.parametrize("job", [("load", "general"), ("merge",)])
+def test_features_are_built_from_what_another_job_published(spark, run, database, tmp_path, job):
+    lines = [header(), line(record="1"), line(record="2"), 'deliberately "broken']
+    folder = write_files(tmp_path / "in", {"OP_DTL_GNRL_P1.csv": lines})
+    run(*job, folder, tmp_path / "payments")
+    run("features", tmp_path / "payments", f"{database}_features")
+    assert spark.table(f"{database}_features").count() == 2
+
+
 def test_from_payments_to_answers(spark, run, awkward_dir, delivery, database, tmp_path):
     features, runs, model = (tmp_path / name for name in ("features", "runs", "model"))
     general = table_path(awkward_dir, "general_payments")

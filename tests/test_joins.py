@@ -26,6 +26,22 @@ def test_a_salted_join_equals_the_plain_join(spark, how, left, right):
     assert_same_rows(salted, plain)
 
 
+@pytest.mark.parametrize(
+    "key",
+    [
+        "struct(nullif(id & 1, 0) AS inner)",
+        "CAST((id & 1) / 10 AS decimal(10,2))",
+        "float(if(id & 1 = 0, 'NaN', '0.1'))",
+        "date_from_unix_date(int(id & 1))",
+    ],
+)
+def test_hot_keys_of_any_type(spark, key):
+    rows = spark.range(40).selectExpr(f"{key} AS key", "id AS own")
+    partners = spark.range(2).selectExpr(f"{key} AS key", "id AS other")
+    salted = salted_join(rows, partners, ["key"], rows_per_slice=2)
+    assert_same_rows(salted.drop("key"), [(number, number & 1) for number in range(40)])
+
+
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_exact_copies_of_a_hot_row_are_spread_over_tasks(spark, session_settings, hot_key):
     session_settings(
