@@ -113,6 +113,7 @@ def features(
     location: str | None = None,
     file_format: Literal["parquet", "orc"] = "parquet",
     max_rows: int | None = None,
+    quoted: bool = False,
 ) -> DataFrame:
     """Encode loaded, merged or plain Parquet general payments as a feature table."""
     return feature_tables.write_feature_table(
@@ -122,16 +123,22 @@ def features(
         location=location,
         file_format=file_format,
         max_rows=max_rows,
+        quoted=quoted,
     )
 
 
 def explore(
-    spark: SparkSession, table: str, findings: str, *, location: str | None = None
+    spark: SparkSession,
+    table: str,
+    findings: str,
+    *,
+    location: str | None = None,
+    sample_fraction: float | None = None,
 ) -> DataFrame:
     """Summarise a feature table and fit two trial models. A location registers the table first."""
     if location and not spark.catalog.tableExists(table):
         declare_table(spark, table, location)
-    return exploration.explore_and_fit(spark, table, findings)
+    return exploration.explore_and_fit(spark, table, findings, sample_fraction=sample_fraction)
 
 
 def experiment(

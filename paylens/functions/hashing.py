@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 # What a hash's magnitude is divided by to give a feature value.
 HASH_DIVISOR = 1e19
 
+NULL_KEEPING_METHODS = ("fnv1a64",)
+
 # The published parameters of 64-bit FNV.
 _FNV_OFFSET_BASIS = 0xCBF29CE484222325
 _FNV_PRIME = 0x100000001B3

@@ -158,12 +158,16 @@ def density_2d(
 
 
 def _frequencies(rows: DataFrame, by: Sequence[str] = (), **values: Column) -> DataFrame:
-    """The ``weight`` of each distinct point of each group."""
+    """The ``weight`` of each distinct, finite point of each group.
+
+    The filter comes last, because Spark would compute a costly column once more for it.
+    """
     points = rows.select(*by, *(value.alias(name) for name, value in values.items()))
-    for name in values:
-        points = points.where(is_finite(F.col(name)))
     counts = points.groupBy(*by, *values).agg(F.count("*").alias("weight"))
-    return checkpoint(counts.select(group_of(by), *values, "weight"))
+    counts = checkpoint(counts.select(group_of(by), *values, "weight"))
+    for name in values:
+        counts = counts.where(is_finite(F.col(name)))
+    return counts
 
 
 def _quartiles(counts: DataFrame, few_values: bool) -> DataFrame:

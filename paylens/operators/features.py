@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paylens.functions.fields import date_suffix, dispute_label, month_prefix, zip_prefix
-from paylens.functions.hashing import HASH_DIVISOR, hasher, scale_hash
+from paylens.functions.hashing import HASH_DIVISOR, NULL_KEEPING_METHODS, hasher, scale_hash
 from paylens.operators.categories import CATEGORY_SOURCES, index_by_frequency, model_categories
 from paylens.operators.joins import MAX_BROADCAST_BYTES, measure_bytes, salted_join
 from paylens.schemas import AMOUNT, FEATURES, LABEL, MODEL_INPUTS, PAYMENT_DATE, RECORD_ID
@@ -19,13 +19,15 @@ from paylens.workspace import checkpoint, run_together
 class Encoding:
     """How categories are hashed, which slice of the date is used, and the amount's type.
 
-    The amount is cut or rounded to ``amount_precision`` and stored as ``amount_type``.
+    The amount is cut or rounded to ``amount_precision`` and stored as ``amount_type``. Derive a
+    variant with ``dataclasses.replace``, for example to use the strict ``label``.
     """
 
     hash_method: str
     date_slice: Callable[..., Column]
     amount_precision: str
     amount_type: str
+    label: Callable[..., Column] = dispute_label
     divisor: float = HASH_DIVISOR
 
     @property
@@ -53,7 +55,7 @@ def encode(payments: DataFrame, encoding: Encoding = HASH32, quoted: bool = Fals
     }
     values = {
         **{name: scale_hash(hashed(text), encoding.divisor) for name, text in texts.items()},
-        LABEL: dispute_label(quoted=quoted),
+        LABEL: encoding.label(quoted=quoted),
         "amount": F.col(AMOUNT).cast(encoding.amount_precision).cast(encoding.amount_type),
     }
     return payments.select(RECORD_ID, *(values[name].alias(name) for name in FEATURES))
@@ -62,9 +64,10 @@ def encode(payments: DataFrame, encoding: Encoding = HASH32, quoted: bool = Fals
 def encode_complete(payments: DataFrame, encoding: Encoding = HASH32) -> DataFrame:
     """The complete rows of :func:`encode`. The others are dropped by the scan, before hashing."""
     needed = [AMOUNT]
-    if encoding.hash_method == "fnv1a64":
+    if encoding.hash_method in NULL_KEEPING_METHODS:
         needed += [*CATEGORY_SOURCES.values(), "recipient_zip_code", PAYMENT_DATE]
-    return encode(payments.where(" AND ".join(f"{name} IS NOT NULL" for name in needed)), encoding)
+    filled = payments.where(" AND ".join(f"{name} IS NOT NULL" for name in needed))
+    return encode(filled.where(encoding.label().isNotNull()), encoding)
 
 
 def complete_rows(features: DataFrame) -> DataFrame:

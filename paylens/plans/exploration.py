@@ -11,6 +11,7 @@ from paylens.model.training import DEFAULT_SETTINGS, Settings, fit
 from paylens.operators import distributions, metrics
 from paylens.operators.features import complete_rows
 from paylens.operators.profiling import class_balance
+from paylens.operators.sampling import sample_rows
 from paylens.schemas import LABEL, MODEL_INPUTS
 from paylens.sources.snapshots import Snapshots
 from paylens.workspace import materialize, run_together
@@ -22,22 +23,28 @@ FEATURE_SETS = {"all": MODEL_INPUTS, "specialty_drug": ("specialty", "drug")}
 
 
 def explore_and_fit(
-    spark: SparkSession, table: str, location: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    table: str,
+    location: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    sample_fraction: float | None = None,
 ) -> DataFrame:
     """Publish the tables behind every chart of the exploration, and return its ``summary``.
 
     The others are ``histogram``, ``box`` and ``density`` for amounts below 50; ``roc`` for both
-    models; and ``objective``, ``pr`` and ``scored`` for the model with all inputs. All rows are
-    used and none is held out, so the summary's ``auroc`` is the quality on the training rows.
+    models; and ``objective``, ``pr`` and ``scored`` for the model with all inputs. No row is
+    held out, so the summary's ``auroc`` is the quality on the training rows. For a quick look,
+    ``sample_fraction`` bases all but the class counts on a sample.
     """
-    features = spark.table(table)
+    whole = spark.table(table)
+    features = whole if sample_fraction is None else sample_rows(whole, sample_fraction)
 
     def write(path: str) -> None:
         run_together(
             spark,
             [
                 partial(_describe_small_amounts, features, path),
-                partial(_compare_feature_sets, features, settings, path),
+                partial(_compare_feature_sets, features, class_balance(whole), settings, path),
             ],
         )
 
@@ -61,11 +68,13 @@ def _describe_small_amounts(features: DataFrame, path: str) -> None:
     )
 
 
-def _compare_feature_sets(features: DataFrame, settings: Settings, path: str) -> None:
+def _compare_feature_sets(
+    features: DataFrame, classes: DataFrame, settings: Settings, path: str
+) -> None:
     spark, training = features.sparkSession, complete_rows(features)
     variants = [replace(settings, inputs=inputs) for inputs in FEATURE_SETS.values()]
     fits = [partial(fit, training, variant) for variant in variants]
-    balance, *fitted = run_together(spark, [class_balance(features).first, *fits])
+    balance, *fitted = run_together(spark, [classes.first, *fits])
     models = dict(zip(FEATURE_SETS, fitted))
 
     by = ["feature_set"]

@@ -84,16 +84,19 @@ def replace_table(
 
     Without a ``location`` the catalog owns the files, and they go when the table is dropped.
     Whatever a stopped run left of the table is overwritten, so the call can always be repeated.
-    A location that holds other files, or a table with other columns, is refused. The rows must
-    not be read from the table itself.
+    A folder that holds other files, or a table with other columns, is refused. The rows must not
+    be read from the table itself.
     """
     spark, schema = rows.sparkSession, schema or rows.schema
-    if location is not None:
+    if location is None:
+        drop_table(spark, table)
+        location = _leftover_folder(spark, table)
+    if location is None:
+        spark.catalog.createTable(table, source=file_format, schema=schema)
+    else:
         _require_earlier_table(spark, location, schema, file_format)
         Folder(spark, location).make()
-    drop_table(spark, table)
-    path = _leftover_folder(spark, table) if location is None else _full_path(spark, location)
-    spark.catalog.createTable(table, path, file_format, schema)
+        declare_table(spark, table, location, schema, file_format)
     rows.write.insertInto(table, overwrite=True)
     return spark.table(table)
 
@@ -151,22 +154,18 @@ def _leftover_folder(spark: SparkSession, table: str) -> str | None:
     database, _, name = table.rpartition(".")
     home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
     folder = f"{unquote(home)}/{name.lower()}"
-    return folder if _table_files(spark, folder) else None
+    return folder if Folder(spark, folder).names() else None
 
 
 def _require_earlier_table(
     spark: SparkSession, location: str, schema: StructType, file_format: str
 ) -> None:
-    if any(name.startswith("part-") for name in _table_files(spark, location)):
-        found = spark.read.load(location, file_format).columns
-        if found != schema.names:
-            raise FileExistsError(f"{location} holds another table, with columns {found}.")
-
-
-def _table_files(spark: SparkSession, location: str) -> list[str]:
-    """The entries of a folder that is about to be overwritten, all of which Spark has written."""
+    """Refuse a folder that holds anything but files which Spark wrote with these columns."""
     names = Folder(spark, location).names()
     for name in names:
         if not name.startswith(_TABLE_FILE_PREFIXES):
             raise FileExistsError(f"{location} is not a table's folder: it holds {name}.")
-    return names
+    if any(name.startswith("part-") for name in names):
+        found = spark.read.load(location, file_format).columns
+        if found != schema.names:
+            raise FileExistsError(f"{location} holds another table, with columns {found}.")

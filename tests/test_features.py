@@ -82,7 +82,9 @@ def test_loose_and_strict_labels(spark, quoted):
     assert_same_rows(rows.select("s", *both), expected)
 
 
-@pytest.mark.parametrize("encoding", [HASH32, FNV64])
+@pytest.mark.parametrize(
+    "encoding", [HASH32, FNV64, replace(HASH32, label=fields.strict_dispute_label)]
+)
 def test_dropping_rows_before_or_after_hashing_is_the_same(spark, awkward_dir, encoding):
     general = read_general(spark, awkward_dir)
     assert_same_rows(encode_complete(general, encoding), complete_rows(encode(general, encoding)))
