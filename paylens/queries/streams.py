@@ -64,7 +64,7 @@ def stream_top_physicians(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = stream_table(spark, data_dir, GENERAL.table)
     location = scratch_folder(spark, "stream")
     reports.start_top_physicians(payments, location).awaitTermination()
-    return reports.read_report(spark, location)
+    return reports.read_top_physicians(spark, location)
 
 
 def stream_monthly_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def stream_monthly_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = stream_table(spark, data_dir, GENERAL.table)
     location = scratch_folder(spark, "stream")
     reports.start_monthly_disputes(payments, location).awaitTermination()
-    return reports.read_report(spark, location)
+    return reports.read_monthly_disputes(spark, location)
 
 
 MONTHLY_DISPUTES_SQL = f"""

@@ -1,18 +1,11 @@
-"""Keep only the newest published version of each payment as repeats and corrections arrive.
-
-Rewriting the table for each batch would cost as much as the table is large. It is therefore
-stored in a few *parts*, each with the newest versions from a run of batches. A new part absorbs
-the parts that cover no more batches than it does, so after n batches there are at most about
-log2(n) parts, and a row has been rewritten at most that often. Readers merge what is left.
-"""
+"""Keep only the newest published version of each payment as repeats and corrections arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paylens.operators.versions import has_record_id, newest_versions
-from paylens.sources.snapshots import Snapshots, Version
-from paylens.streaming.io import start, table_versions
+from paylens.streaming.upserts import read_upserted, start_upserts
 
 ROWS_SEEN = "rows_seen"
 
@@ -20,48 +13,18 @@ ROWS_SEEN = "rows_seen"
 def start_latest_records(
     payments: DataFrame, location: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Upsert each batch into a table with the stream's columns. Rows without an id are ignored."""
-    versions = table_versions(payments.sparkSession, location)
-    counted = payments.where(has_record_id()).withColumn(ROWS_SEEN, F.lit(1).cast("bigint"))
-    writer = counted.writeStream.foreachBatch(
-        lambda batch, batch_id: upsert_batch(versions, batch, batch_id)
-    )
-    return start(writer, location, interval)
-
-
-def upsert_batch(versions: Snapshots, batch: DataFrame, batch_id: int) -> None:
-    """Publish the table with one more batch in it. A replayed batch changes nothing."""
-    current = versions.latest()
-    if current is not None and batch_id == current.note["batch_id"]:
-        return
-    if current is not None and batch_id < current.note["batch_id"]:
-        raise ValueError(f"The table at {current.path} is ahead of its stream's checkpoint.")
+    """Upsert each batch into a table with the stream's columns. Rows without an id are ignored.
 
-    before = _parts(current)
-    kept, batches = list(before), 1
-    while kept and kept[-1]["batches"] <= batches:
-        absorbed = kept.pop()
-        batches += absorbed["batches"]
-        stored = batch.sparkSession.read.parquet(versions.path(absorbed["number"]))
-        batch = batch.unionByName(stored)
-    merged = newest_versions(batch, summed=[ROWS_SEEN])
-    newest = versions.publish(merged, batch_id=batch_id, batches=batches, older_parts=kept)
-    versions.discard_own(keep={newest.number, *(part["number"] for part in before)})
+    The stored table is the only state, since it is as large as the history of payments.
+    """
+    counted = payments.where(has_record_id()).withColumn(ROWS_SEEN, F.lit(1))
+    return start_upserts(counted, _newest, location, interval)
 
 
 def read_latest_records(spark: SparkSession, location: str) -> DataFrame:
     """One row per record id as of the last finished batch, with the number of ``rows_seen``."""
-    versions = table_versions(spark, location)
-    parts = _parts(versions.latest())
-    if not parts:
-        raise FileNotFoundError(f"No batch has been stored at {location}.")
-    rows = spark.read.parquet(*(versions.path(part["number"]) for part in parts))
-    return rows if len(parts) == 1 else newest_versions(rows, summed=[ROWS_SEEN])
+    return read_upserted(spark, _newest, location)
 
 
-def _parts(version: Version | None) -> list[dict]:
-    """The parts that make up the table as of a version, oldest first."""
-    if version is None:
-        return []
-    own = {"number": version.number, "batches": version.note["batches"]}
-    return [*version.note["older_parts"], own]
+def _newest(versions: DataFrame) -> DataFrame:
+    return newest_versions(versions, summed=[ROWS_SEEN])

@@ -1,7 +1,7 @@
 """Reports that stay current as payments arrive.
 
 Payments are published years late and corrections are negative, so no total is ever final. There
-is no watermark: the state has one row per physician or per month, and every row counts.
+is no watermark: every row counts, however late it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,30 +11,57 @@ from pyspark.sql.streaming import StreamingQuery
 from paylens.functions.fields import dispute_label, parse_date
 from paylens.operators.reports import REPORT_ROWS, general_totals, rank_physicians
 from paylens.schemas import AMOUNT, LABEL, PAYMENT_DATE
-from paylens.streaming.io import publish_report, table_versions
+from paylens.streaming.io import start, table_versions
+from paylens.streaming.upserts import read_upserted, start_upserts
 
 
 def start_top_physicians(
     payments: DataFrame, location: str, interval: str | None = None, k: int = REPORT_ROWS
 ) -> StreamingQuery:
-    """Keep every physician's total, and publish the top ``k`` after each batch."""
-    totals = general_totals(payments)
-    return publish_report(totals, location, interval, lambda current: rank_physicians(current, k))
+    """Keep every physician's total in Spark's state, and publish the top ``k`` after each batch.
+
+    The report before the newest is kept for readers who have just opened it.
+    """
+    versions = table_versions(payments.sparkSession, location)
+
+    def publish(totals: DataFrame, batch_id: int) -> None:
+        newest = versions.publish(rank_physicians(totals, k), batch_id=batch_id)
+        versions.discard_own(keep={newest.number, newest.number - 1})
+
+    writer = general_totals(payments).writeStream.outputMode("complete").foreachBatch(publish)
+    return start(writer, location, interval)
+
+
+def read_top_physicians(spark: SparkSession, location: str) -> DataFrame:
+    """The report as of the last finished batch."""
+    return table_versions(spark, location).read()
 
 
 def start_monthly_disputes(
     payments: DataFrame, location: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Publish the class balance of each payment month. Unreadable dates form the null month."""
-    month = F.trunc(parse_date(PAYMENT_DATE), "month").alias("month_start")
-    months = payments.groupBy(month).agg(
-        F.count("*").alias("payments"),
-        F.sum(dispute_label()).alias(LABEL),
-        F.sum(AMOUNT).alias("amount_total"),
+    """Keep the class balance of each payment month. Unreadable dates form the null month.
+
+    The few months are upserted. As Spark state they would cost a commit in every shuffle
+    partition for every batch.
+    """
+    counted = payments.select(
+        F.trunc(parse_date(PAYMENT_DATE), "month").alias("month_start"),
+        F.lit(1).alias("payments"),
+        dispute_label().alias(LABEL),
+        F.col(AMOUNT).alias("amount_total"),
     )
-    return publish_report(months, location, interval)
+    return start_upserts(counted, _per_month, location, interval)
 
 
-def read_report(spark: SparkSession, location: str) -> DataFrame:
-    """A report as of the last finished batch."""
-    return table_versions(spark, location).read()
+def read_monthly_disputes(spark: SparkSession, location: str) -> DataFrame:
+    """The months as of the last finished batch."""
+    return read_upserted(spark, _per_month, location)
+
+
+def _per_month(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("month_start").agg(
+        F.sum("payments").alias("payments"),
+        F.sum(LABEL).alias(LABEL),
+        F.sum("amount_total").cast("decimal(20,2)").alias("amount_total"),
+    )

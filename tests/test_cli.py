@@ -3,7 +3,7 @@ import pytest
 from paylens.cli import main
 from paylens.sources.tables import table_path
 from paylens.streaming import tables
-from paylens.streaming.reports import read_report
+from paylens.streaming.reports import read_monthly_disputes
 from tests import awkward
 from tests.builders import header, line, write_files, write_parquet
 
@@ -80,7 +80,7 @@ def test_from_payments_to_answers(spark, run, awkward_dir, delivery, database, t
 def test_streams_work_through_what_has_arrived(spark, run, delivery, tmp_path):
     write_parquet(tmp_path / "payments" / "0.parquet", awkward.tables()["general_payments"])
     run("stream-payments", "monthly-disputes", tmp_path / "payments", tmp_path / "months")
-    assert read_report(spark, str(tmp_path / "months")).toPandas().payments.sum() == 300
+    assert read_monthly_disputes(spark, str(tmp_path / "months")).toPandas().payments.sum() == 300
     run("stream-files", delivery, tmp_path / "loaded")
     report = tables.loading_report(spark, str(tmp_path / "loaded"))
     assert {row.table_name for row in report.collect()} == {"general", "research", "ownership"}

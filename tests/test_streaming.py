@@ -15,9 +15,9 @@ from paylens.queries.reports import TOP_PHYSICIANS_SQL
 from paylens.schemas import GENERAL, LAYOUTS, RESEARCH, TABLE_SCHEMAS
 from paylens.sources.delivery import read_lines
 from paylens.sources.tables import table_path
-from paylens.streaming import io, latest, reports, tables
+from paylens.streaming import io, latest, reports, tables, upserts
 from tests import awkward
-from tests.builders import arrow_rows, payments, write_files, write_parquet
+from tests.builders import arrow_rows, write_files, write_parquet
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 ONE_FILE_PER_BATCH = 1
@@ -65,12 +65,12 @@ def test_answers(spark, feed, awkward_dir):
 
 
 def test_top_physicians(spark, feed, awkward_dir):
-    report = reports.read_report(spark, feed(reports.start_top_physicians))
+    report = reports.read_top_physicians(spark, feed(reports.start_top_physicians))
     assert_matches_sql(report, TOP_PHYSICIANS_SQL, awkward_dir)
 
 
 def test_monthly_disputes(spark, feed, awkward_dir):
-    report = reports.read_report(spark, feed(reports.start_monthly_disputes))
+    report = reports.read_monthly_disputes(spark, feed(reports.start_monthly_disputes))
     assert_matches_sql(report, streams.MONTHLY_DISPUTES_SQL, awkward_dir)
 
 
@@ -110,7 +110,7 @@ def test_a_running_report_lets_a_physician_fall_out_and_return(spark, tmp_path):
             rows = arrow_rows({"physician": id_, "amount": amount} for id_, amount in amounts)
             Path(write_parquet(tmp_path / "draft", rows)).rename(folder / f"{number}.parquet")
             running.processAllAvailable()
-            leaders += reports.read_report(spark, location).collect()
+            leaders += reports.read_top_physicians(spark, location).collect()
     finally:
         running.stop()
     assert leaders == [(1, "a", 10, 1), (1, "b", 5, 1), (1, "a", 6, 3)]
@@ -120,13 +120,14 @@ def test_a_running_report_lets_a_physician_fall_out_and_return(spark, tmp_path):
 def test_upserts_keep_few_parts_and_notice_a_lost_checkpoint(spark, tmp_path):
     versions = io.table_versions(spark, str(tmp_path))
 
+    def add_up(rows):
+        return rows.agg(F.sum("id").alias("id"))
+
     def upsert(batch_id):
-        rows = payments(spark, [{"record": "1", "amount": batch_id}])
-        latest.upsert_batch(versions, rows.withColumn(latest.ROWS_SEEN, F.lit(1)), batch_id)
+        upserts.upsert_batch(versions, add_up, spark.range(batch_id, batch_id + 1), batch_id)
         return len(versions.latest().note["older_parts"]) + 1
 
     assert [upsert(batch_id) for batch_id in (0, 1, 2, 3, 4, 5, 6, 6)] == [1, 1, 2, 1, 2, 2, 3, 3]
-    record = version_summary(latest.read_latest_records(spark, str(tmp_path)), latest.ROWS_SEEN)
-    assert record.collect() == [("1", None, 6, None, None, 7)]
+    assert upserts.read_upserted(spark, add_up, str(tmp_path)).collect() == [(21,)]
     with pytest.raises(ValueError, match="ahead of its stream's checkpoint"):
         upsert(0)
