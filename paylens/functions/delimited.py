@@ -12,8 +12,8 @@ from pyspark.sql.types import DataType, DecimalType, StringType
 
 from paylens.functions.quoting import string_literal
 
-# Possessive quantifiers never backtrack, so matching takes linear time and no stack.
-_FIELD = r'(?>(?:"[^"]*+")++|[^",]*+)'
+# The groups are atomic or possessive, so matching takes linear time and no stack.
+_FIELD = r'(?>(?:"[^"]*")++|[^",]*)'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
 
@@ -36,7 +36,7 @@ def is_blank(line: Column) -> Column:
 
 
 def is_well_quoted(line: Column) -> Column:
-    return line.rlike(rf"\A{_FIELD}(?:,++{_FIELD})*+\z")
+    return line.rlike(rf"\A{_FIELD}(?:,+{_FIELD})*+\z")
 
 
 def has_more_fields(line: Column, width: int) -> Column:

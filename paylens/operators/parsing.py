@@ -48,7 +48,8 @@ def parse_records(lines: DataFrame, layout: Layout) -> DataFrame:
     """The proper reading: one row for every record whose quoting is sound."""
     line = F.col("line_text")
     sound = records_for(lines, layout).where(is_well_quoted(line))
-    fields = sound.select(parse_fields(line, layout.columns).alias("fields"))
+    # Without the explode, Spark would parse the line again for each filter on one of its fields.
+    fields = sound.select(F.explode(F.array(parse_fields(line, layout.columns))).alias("fields"))
     return fields.selectExpr(*_typed_fields(layout))
 
 

@@ -5,8 +5,11 @@ from collections import Counter
 
 import pytest
 
+from paylens.plans.loading import physician_totals_from_files
 from paylens.queries import distributions, evaluation, features, profiles, reports, samples
-from paylens.schemas import AMOUNT, DISPUTE_STATUS, INVESTED, PHYSICIAN_ID
+from paylens.schemas import AMOUNT, DISPUTE_STATUS, INVESTED, LAYOUTS, PHYSICIAN_ID
+from tests import awkward
+from tests.builders import write_files
 from tests.comparing import physical_plan
 
 
@@ -89,6 +92,11 @@ def test_comparing_amounts_reads_each_amount_once(spark, data_dir):
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+def test_a_line_is_parsed_once_however_its_fields_are_filtered(spark, tmp_path):
+    totals = physician_totals_from_files(spark, write_files(tmp_path, awkward.delivery()))
+    assert physical_plan(totals, "formatted").count("from_csv(") == len(LAYOUTS)
+
+
 def test_top_k_is_cut_before_rows_meet_in_one_task(spark, data_dir):
     assert "TakeOrderedAndProject" in physical_plan(reports.top_physicians(spark, data_dir))
     per_year = physical_plan(reports.top_physicians_per_year(spark, data_dir))
