@@ -7,6 +7,7 @@ parameters are the options, and its docstring is the help. Cluster settings come
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from typing import Literal
@@ -227,6 +228,8 @@ _JOBS = (
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, output = options.pop("job"), options.pop("output", None)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("paylens").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"paylens-{job.__name__}")
     spark = builder.config("spark.ui.enabled", "false").getOrCreate()
     try:
@@ -235,6 +238,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.write.parquet(output)
         elif result is not None:
             result.show(_PREVIEW_ROWS, truncate=False)
+    except (ValueError, FileExistsError, FileNotFoundError) as refusal:
+        raise SystemExit(f"paylens: {refusal}") from refusal
     finally:
         drop_scratch_databases(spark)
 

@@ -1,5 +1,6 @@
 """Fit the L2-regularised logistic regression that predicts a dispute."""
 
+import logging
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,6 +16,8 @@ from paylens.operators.profiling import class_balance
 from paylens.schemas import LABEL, MODEL_INPUTS, RECORD_ID
 from paylens.sources.tables import literal_table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -62,6 +65,7 @@ def fit(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> FittedModel:
             "The dispute model needs both classes, but the training rows have "
             f"{undisputed} undisputed and {disputed} disputed payments."
         )
+    log.info("Fitting %s on %d rows, %d of them disputed", settings, total, disputed)
     classifier = LogisticRegression(maxIter=settings.max_iter, regParam=settings.reg_param)
     examples = rows.select(_label(), array_to_vector(_inputs(settings.inputs)).alias("features"))
     stages = [

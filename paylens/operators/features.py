@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from paylens.functions.fields import date_suffix, dispute_label, month_prefix, zip_prefix
 from paylens.functions.hashing import HASH_DIVISOR, NULL_KEEPING_METHODS, hasher, scale_hash
 from paylens.operators.categories import CATEGORY_SOURCES, index_by_frequency, model_categories
-from paylens.operators.joins import MAX_BROADCAST_BYTES, measure_bytes, salted_join
+from paylens.operators.joins import MAX_BROADCAST_BYTES, row_bytes, salted_join
 from paylens.schemas import AMOUNT, FEATURES, LABEL, MODEL_INPUTS, PAYMENT_DATE, RECORD_ID
 from paylens.workspace import checkpoint, run_together
 
@@ -91,23 +91,25 @@ def encode_by_frequency(
             payments.agg(F.min(AMOUNT), F.max(AMOUNT)).first,
         ],
     )
-    largest = dict(codes.groupBy("column_name").agg(F.max("value_index")).collect())
-    small = measure_bytes(codes) <= max_broadcast_bytes
+    sizes = codes.groupBy("column_name").agg(F.max("value_index"), F.sum(row_bytes(codes)))
+    extents = {name: (largest, size) for name, largest, size in sizes.collect()}
 
     spread = float(high - low) if low != high else 1.0
     # Categories are matched inside structs, where null equals null.
-    rows = payments.select(
+    rows = texts = payments.select(
         RECORD_ID,
         *(F.struct(text.alias("value")).alias(f"_{name}") for name, text in categories.items()),
         ((F.col(AMOUNT) - F.lit(low)).cast("double") / spread).alias("amount"),
         dispute_label().alias(LABEL),
     )
     for name in categories:
-        key = f"_{name}"
+        key, (largest, size) = f"_{name}", extents.get(name, (0, 0))
         scale = codes.where(F.col("column_name") == name).select(
-            F.struct("value").alias(key),
-            (F.col("value_index") / (largest.get(name) or 1)).alias(name),
+            F.struct("value").alias(key), (F.col("value_index") / max(largest, 1)).alias(name)
         )
-        joined = rows.join(F.broadcast(scale), key) if small else salted_join(rows, scale, [key])
-        rows = joined.drop(key)
+        if size <= max_broadcast_bytes:
+            rows = rows.join(F.broadcast(scale), key)
+        else:
+            rows = salted_join(rows, scale, [key], like=texts)
+        rows = rows.drop(key)
     return rows.select(RECORD_ID, *MODEL_INPUTS, LABEL)

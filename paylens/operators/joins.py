@@ -1,5 +1,6 @@
 """Equi-joins that stay balanced when a few keys hold most of the rows."""
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -10,6 +11,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from paylens.sources.tables import literal_table
 from paylens.workspace import shuffle_width
 
+log = logging.getLogger(__name__)
+
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_SLICE = 100_000
 
@@ -36,7 +39,12 @@ def balanced_join(
 
 def measure_bytes(rows: DataFrame) -> int:
     """About how much memory the rows take, from a scan of them."""
-    return rows.agg(F.sum(_value_bytes(F.struct("*"), rows.schema))).first()[0] or 0
+    return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each row takes."""
+    return _value_bytes(F.struct(*rows.columns), rows.schema)
 
 
 def salted_join(
@@ -45,17 +53,19 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join that cuts hot keys into slices, on whichever side they are hot.
 
     Every slice of a key's rows meets every slice of its partners in exactly one task, so the
     result is that of the plain join. Null keys match nothing but are spread like any other.
+    ``like`` is a table with the same keys that is cheaper to scan than ``rows``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
     for key in keys:
         partners = partners.where(F.col(key).isNotNull())
-    hot = _hot_keys(rows, partners, keys, rows_per_slice)
+    hot = _hot_keys(rows if like is None else like, partners, keys, rows_per_slice)
     if hot is None:
         return rows.join(partners, list(keys), how)
 
@@ -114,6 +124,7 @@ def _hot_keys(
     largest = sizes.where(size > sampled_per_slice).orderBy(size.desc()).limit(most).collect()
     if not largest:
         return None
+    log.info("Slicing %d hot values of %s", len(largest), ", ".join(keys))
 
     def slices(sampled: int) -> int:
         return min(most, max(1, math.ceil(sampled / sampled_per_slice)))

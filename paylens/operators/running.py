@@ -30,7 +30,9 @@ def with_even_bands(rows: DataFrame, column: str, like: DataFrame | None = None)
     values = with_bounded_fan_in(rows if like is None else like)
     edges = values.approxQuantile(column, shares, 0.5 / bands)
     splits = [-math.inf, *sorted({edge + 0.0 for edge in edges} or {0.0}), math.inf]
-    return Bucketizer(splits=splits, inputCol=column, outputCol=BAND).transform(rows)
+    banded = Bucketizer(splits=splits, inputCol=column, outputCol=BAND).transform(rows)
+    # The column's metadata has a label for every band, and would travel with each later task.
+    return banded.withMetadata(BAND, {})
 
 
 def running_totals(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paylens.schemas import LABEL, RECORD_ID
 
+# The usual seed, the usual size of a sample, and the share of a split that is for training.
 SEED = 83
 SAMPLE_FRACTION = 0.01
 TRAIN_FRACTION = 0.7

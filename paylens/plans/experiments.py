@@ -1,5 +1,6 @@
 """Train on one side of a split, measure on the other, and keep a record of every run."""
 
+import logging
 import math
 import uuid
 from collections.abc import Mapping, Sequence
@@ -18,6 +19,8 @@ from paylens.sources.folders import Folder
 from paylens.sources.tables import literal_table, read_parquet
 from paylens.workspace import run_together
 
+log = logging.getLogger(__name__)
+
 DEFAULT_GRID = tuple(
     Settings(max_iter, reg_param) for max_iter in (10, 100) for reg_param in (0.001, 0.01, 0.1)
 )
@@ -164,6 +167,7 @@ def _record(
     entry = literal_table(spark, [row], _RECORD_SCHEMA)
     entry = entry.withColumn("recorded_at", F.current_timestamp())
     entry.write.parquet(f"{location}/entry=run-{uuid.uuid4().hex}")
+    log.info("Recorded run %d of %s: %s", run_no, experiment, run)
 
 
 def _recorded_runs(

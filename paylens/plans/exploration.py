@@ -16,6 +16,7 @@ from paylens.schemas import LABEL, MODEL_INPUTS
 from paylens.sources.snapshots import Snapshots
 from paylens.workspace import materialize, run_together
 
+# Charts show the amounts below this many dollars, since the long tail would flatten them.
 SMALL_AMOUNT = 50
 
 # The inputs of the two models that are compared.

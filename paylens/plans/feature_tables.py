@@ -12,6 +12,7 @@ from paylens.schemas import FEATURES, GENERAL, LABEL
 from paylens.sources.catalog import cached_view, replace_table
 from paylens.sources.delivery import read_lines
 
+# The usual size of a trial extract.
 TRIAL_ROWS = 250_000
 
 

@@ -12,8 +12,10 @@ from paylens.queries.features import FEATURES_FULL_SQL, LABEL_SQL, WHOLE_DOLLARS
 from paylens.schemas import AMOUNT, LABEL
 from paylens.sources.tables import read_general
 
+# The fixed histogram: its bound in dollars, its bins, and the sample for its quick form.
 _HISTOGRAM_BOUND = 100
 _HISTOGRAM_BINS = 100
+_HISTOGRAM_SAMPLE = {"fraction": 0.1, "seed": 30}
 
 
 def _payments_below(spark: SparkSession, data_dir: str, dollars: int) -> DataFrame:
@@ -59,7 +61,7 @@ FIXED_HISTOGRAM_SQL = _histogram_sql(_HISTOGRAM_BOUND, str(_HISTOGRAM_BINS))
 
 def sampled_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histogram of amounts below 100, from a sample in which each row has a 10% chance."""
-    sample = _amounts_below(spark, data_dir, _HISTOGRAM_BOUND).sample(fraction=0.1, seed=30)
+    sample = _amounts_below(spark, data_dir, _HISTOGRAM_BOUND).sample(**_HISTOGRAM_SAMPLE)
     histogram = distributions.histogram(sample, "amount", _HISTOGRAM_BINS)
     return histogram.withColumnRenamed("payments", "sampled")
 

@@ -16,6 +16,7 @@ DISPUTE_STATUS = "dispute_status_for_publication"
 PAYMENT_DATE = "date_of_payment"
 PUBLICATION_DATE = "payment_publication_date"
 
+# The nine columns of a feature table in stored order, and the six that the model reads.
 LABEL = "disputed"
 FEATURES = (
     "physician",

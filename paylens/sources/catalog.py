@@ -1,6 +1,7 @@
 """Databases and tables in the session's catalog. Table names are given as ``database.table``."""
 
 import json
+import logging
 import uuid
 from collections.abc import Callable
 from urllib.parse import unquote
@@ -13,6 +14,8 @@ from paylens.sources.folders import Folder
 from paylens.sources.tables import literal_table
 from paylens.workspace import scratch_folder
 
+log = logging.getLogger(__name__)
+
 # How the names of the files that Spark writes for an unpartitioned table begin.
 _TABLE_FILE_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".spark-staging")
 
@@ -98,6 +101,7 @@ def replace_table(
         Folder(spark, location).make()
         declare_table(spark, table, location, schema, file_format)
     rows.write.insertInto(table, overwrite=True)
+    log.info("Replaced table %s", table)
     return spark.table(table)
 
 

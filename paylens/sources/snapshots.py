@@ -6,6 +6,7 @@ see a mix. A location has one writer at a time.
 """
 
 import json
+import logging
 import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from paylens.sources.folders import Folder, OwnFolder
 from paylens.sources.tables import read_parquet
 
+log = logging.getLogger(__name__)
+
 _MARKER = "_PUBLISHED"
 _VERSION_NAME = re.compile(r"v[0-9]{6,}")
 
@@ -68,12 +71,14 @@ class Snapshots:
         else:
             content(folder.path)
         folder.write_text(_MARKER, json.dumps(note))
+        log.info("Published %s", folder.path)
         return Version(number, folder.path, note)
 
     def publish_once(self, content: DataFrame | Callable[[str], object], **note) -> Version:
         """Publish unless the current version has the same note, which must identify the inputs."""
         latest = self.latest()
         if latest is not None and latest.note == json.loads(json.dumps(note)):
+            log.info("Kept %s, whose inputs are unchanged", latest.path)
             return latest
         return self.publish(content, **note)
 

@@ -40,6 +40,11 @@ def test_an_unknown_query_is_a_usage_error(run, awkward_dir):
         run("query", "read_general", awkward_dir)
 
 
+def test_a_job_that_cannot_start_says_why(run, tmp_path):
+    with pytest.raises(SystemExit, match="paylens: Nothing has been published"):
+        run("score", tmp_path / "model", tmp_path / "requests", tmp_path / "answers")
+
+
 def test_from_files_to_reports(spark, run, delivery, database, tmp_path):
     assert "broken_quoting" in run("validate", delivery, tmp_path / "faulty")
     assert "features" in run("refresh", delivery, database, "--resolve-quotes")
@@ -53,7 +58,8 @@ def test_from_files_to_reports(spark, run, delivery, database, tmp_path):
 
 @pytest.mark.parametrize("job", [("load", "general"), ("merge",)])
 def test_features_are_built_from_what_another_job_published(spark, run, database, tmp_path, job):
-    lines = [header(), line(record="1"), line(record="2"), 'deliberately "broken']
+    # Made up for the test; the last line is corrupted on purpose.
+    lines = [header(), line(record="1"), line(record="2"), 'stray"quote']
     folder = write_files(tmp_path / "in", {"OP_DTL_GNRL_P1.csv": lines})
     run(*job, folder, tmp_path / "payments")
     run("features", tmp_path / "payments", f"{database}_features")

@@ -54,6 +54,12 @@ def test_automatic_bin_count(spark, values, bins):
     assert distributions.histogram(column_of(spark, values, "int"), "v", None).count() == bins
 
 
+def test_automatic_bins_for_more_values_than_one_task_holds(spark):
+    values = np.arange(distributions.MAX_VALUES_PER_TASK + 1)
+    bins = sorted(distributions.histogram(spark.range(len(values)), "id", None).collect())
+    assert [row.payments for row in bins] == np.histogram(values, "fd")[0].tolist()
+
+
 @pytest.mark.parametrize("max_values_per_task", [0, 100])
 @given(values=st.lists(st.integers(-30, 30) | st.integers(-1000, 1000), min_size=1, max_size=80))
 @example(values=[1, 2, 4, 10])

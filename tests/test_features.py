@@ -127,8 +127,11 @@ def test_profiling_leaves_a_cached_view_for_sql(spark, database):
     assert spark.sql("SELECT sum(disputed) FROM profiled").first()[0] == 1
 
 
-def test_frequency_encoding_without_a_broadcast_is_the_same(spark, awkward_dir):
-    features = encode_by_frequency(read_general(spark, awkward_dir), max_broadcast_bytes=0)
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 600], ids=["none fits", "some fit"])
+def test_frequency_encoding_with_indexes_too_large_to_broadcast(
+    spark, awkward_dir, max_broadcast_bytes
+):
+    features = encode_by_frequency(read_general(spark, awkward_dir), max_broadcast_bytes)
     assert_matches_sql(features, FEATURES_INDEXED_SQL, awkward_dir)
 
 

@@ -1,4 +1,4 @@
-"""Jobs that start from a folder of files. The faulty lines are corrupted on purpose."""
+"""Jobs that start from a folder of files. The lines are made up, some corrupted on purpose."""
 
 from datetime import date
 

@@ -3,7 +3,7 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from paylens.operators.joins import balanced_join, measure_bytes, salted_join
+from paylens.operators.joins import balanced_join, measure_bytes, salted_join, with_possible_match
 from paylens.sources.tables import literal_table
 from tests.comparing import assert_same_rows, physical_plan
 
@@ -73,6 +73,16 @@ def test_measuring_looks_inside_structs_and_arrays(spark):
     assert measure_bytes(nested.limit(0)) == 0
 
 
+def test_the_bitmap_flags_every_wanted_key_and_few_others(spark):
+    wanted = spark.range(500_000)
+    flagged = with_possible_match(spark.range(1_000_000), F.col("id"), wanted, "flag")
+    counts = flagged.groupBy(F.col("id") < 500_000, "flag").count().collect()
+    sizes = {(is_wanted, flag): n for is_wanted, flag, n in counts}
+    assert sizes[True, True] == 500_000
+    assert sizes[False, True] + sizes[False, False] == 500_000
+    assert sizes[False, True] < 2500
+
+
 def test_other_join_types_are_refused(spark):
     with pytest.raises(ValueError, match="'inner' or 'left'"):
         salted_join(spark.range(1), spark.range(1), ["id"], "full")

@@ -64,7 +64,10 @@ def test_answers(spark, feed, awkward_dir):
     assert_matches_sql(stored.drop("scorable"), streams.ANSWERED_REQUESTS_SQL, awkward_dir)
 
 
-def test_top_physicians(spark, feed, awkward_dir):
+@pytest.mark.parametrize("store", ["HDFSBacked", "RocksDB"])
+def test_top_physicians(spark, feed, awkward_dir, session_settings, store):
+    provider = f"org.apache.spark.sql.execution.streaming.state.{store}StateStoreProvider"
+    session_settings({"spark.sql.streaming.stateStore.providerClass": provider})
     report = reports.read_top_physicians(spark, feed(reports.start_top_physicians))
     assert_matches_sql(report, TOP_PHYSICIANS_SQL, awkward_dir)
 
