@@ -37,6 +37,17 @@ def balanced_join(
     return salted_join(rows, partners, keys, how)
 
 
+def shuffled_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A join of two sides that both grow with the data, so that neither may be broadcast.
+
+    Left alone, Spark decides from an estimate, which for a few columns of a wide Parquet table
+    can be a hundred times too small. Sides that are already grouped by the keys stay in place.
+    """
+    return rows.join(partners.hint("merge"), list(keys), how)
+
+
 def measure_bytes(rows: DataFrame) -> int:
     """About how much memory the rows take, from a scan of them."""
     return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
@@ -67,12 +78,12 @@ def salted_join(
         partners = partners.where(F.col(key).isNotNull())
     hot = _hot_keys(rows if like is None else like, partners, keys, rows_per_slice)
     if hot is None:
-        return rows.join(partners, list(keys), how)
+        return shuffled_join(rows, partners, keys, how)
 
     left = _slice(rows, hot, keys, own="_row", other="_partner")
     right = _slice(partners, hot, keys, own="_partner", other="_row")
     right = right.drop("_row_slices", "_partner_slices").withColumn("_matched", F.lit(True))
-    joined = left.join(right, [*keys, "_row_slice", "_partner_slice"], how)
+    joined = shuffled_join(left, right, [*keys, "_row_slice", "_partner_slice"], how)
     # A row whose partners are sliced has a match, even if one of their slices is empty.
     is_real = F.col("_matched").isNotNull() | (F.col("_partner_slices") == 1)
     others = [name for name in rows.columns + partners.columns if name not in keys]

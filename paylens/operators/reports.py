@@ -6,12 +6,11 @@ produce the joined rows.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylens.operators.joins import balanced_join, with_possible_match
+from paylens.operators.joins import balanced_join, shuffled_join, with_possible_match
 from paylens.operators.ranking import top_k
 from paylens.operators.running import BAND, running_totals
 from paylens.schemas import AMOUNT, INVESTED, PHYSICIAN_ID, RECORD_ID
@@ -155,7 +154,7 @@ def research_exceeds_general(
     )
     interests = _sum_and_count(ownership, INVESTED, "ownership")
     return _report(
-        sums.join(interests, PHYSICIAN_ID, "left"),
+        shuffled_join(sums, interests, [PHYSICIAN_ID], "left"),
         F.col("general_sum") * _repeats("ownership_rows"),
         F.col("research_sum") * _repeats("ownership_rows"),
         F.col("ownership_sum") * F.col("pairs"),
@@ -195,33 +194,31 @@ def _sums_per_source(general: DataFrame, research: DataFrame, ownership: DataFra
 
     Each table is reduced to one row per id first. The joins reuse that partitioning.
     """
-    reduced = (
-        _sum_and_count(general.where(F.col(PHYSICIAN_ID).isNotNull()), AMOUNT, "general"),
-        _sum_and_count(research, AMOUNT, "research"),
-        _sum_and_count(ownership, INVESTED, "ownership"),
-    )
-    joined = reduce(lambda left, right: left.join(right, PHYSICIAN_ID, "left"), reduced)
-    return joined.fillna(0, ["research_rows", "ownership_rows"])
+    sums = _sum_and_count(general.where(F.col(PHYSICIAN_ID).isNotNull()), AMOUNT, "general")
+    for other in ((research, AMOUNT, "research"), (ownership, INVESTED, "ownership")):
+        sums = shuffled_join(sums, _sum_and_count(*other), [PHYSICIAN_ID], "left")
+    return sums.fillna(0, ["research_rows", "ownership_rows"])
 
 
 def _larger_research(payments: DataFrame, research: DataFrame) -> DataFrame:
     """Per id and general amount: its ``payments``, and the research payments above it.
 
     Both tables are laid on one scale of amounts per physician. Going down that scale, the
-    running totals of the research payments say what lies above each step.
+    running number (``grants``) and sum (``granted``) of the research payments say what lies above
+    each step.
     """
     keys = [PHYSICIAN_ID, "amount"]
     both = payments.select(*keys, F.lit(1).alias("general"))
     both = both.union(_comparable(research).select(*keys, F.lit(0)))
-    # The steps are read twice. Both readers share one shuffle as long as they need the same two
-    # aggregates, and the band cannot be null.
-    band = F.coalesce(F.floor(F.col("amount").cast("bigint") / _DOLLARS_PER_BAND), F.lit(0))
+    band = F.floor(F.col("amount").cast("bigint") / _DOLLARS_PER_BAND)
+    # The steps are read twice. The readers share one shuffle because both need both aggregates.
     steps = (
         both.groupBy(*keys)
         .agg((F.count("*") - F.sum("general")).alias("grants"), F.sum("general").alias("payments"))
         .withColumns({"granted": F.col("amount") * F.col("grants"), BAND: band})
     )
-    running = running_totals(steps, [PHYSICIAN_ID], "amount", ["grants", "granted"], True)
+    measures = ["grants", "granted"]
+    running = running_totals(steps, [PHYSICIAN_ID], "amount", measures, descending=True)
     larger = running.select(
         *keys,
         "payments",

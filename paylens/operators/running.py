@@ -12,6 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylens.operators.joins import shuffled_join
 from paylens.workspace import shuffle_width, with_bounded_fan_in
 
 BAND = "_band"
@@ -30,9 +31,7 @@ def with_even_bands(rows: DataFrame, column: str, like: DataFrame | None = None)
     values = with_bounded_fan_in(rows if like is None else like)
     edges = values.approxQuantile(column, shares, 0.5 / bands)
     splits = [-math.inf, *sorted({edge + 0.0 for edge in edges} or {0.0}), math.inf]
-    banded = Bucketizer(splits=splits, inputCol=column, outputCol=BAND).transform(rows)
-    # The column's metadata has a label for every band, and would travel with each later task.
-    return banded.withMetadata(BAND, {})
+    return Bucketizer(splits=splits, inputCol=column, outputCol=BAND).transform(rows)
 
 
 def running_totals(
@@ -48,6 +47,9 @@ def running_totals(
     a column :data:`BAND` that never falls as the value rises.
     """
     direction, cell = F.desc if descending else F.asc, [BAND, *by]
+    # If the band could be null, the join would push a filter into one of the two readers of the
+    # rows, and they would no longer share the scan and the shuffle that produce them.
+    banded = banded.withColumn(BAND, F.coalesce(F.col(BAND).cast("bigint"), F.lit(0)))
 
     group = Window.partitionBy(*by).orderBy(direction(BAND))
     earlier_bands = group.rowsBetween(Window.unboundedPreceding, -1)
@@ -64,9 +66,10 @@ def running_totals(
 
     band = Window.partitionBy(*cell).orderBy(direction(column))
     so_far = band.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {
-        f"running_{name}": F.sum(name).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0))
+    in_band = banded.withColumns({f"running_{name}": F.sum(name).over(so_far) for name in measures})
+    raised = {
+        f"running_{name}": F.col(f"running_{name}") + F.coalesce(f"_before_{name}", F.lit(0))
         for name in measures
     }
     helpers = (BAND, *(f"_before_{name}" for name in measures))
-    return banded.join(offsets, cell).withColumns(running).drop(*helpers)
+    return shuffled_join(in_band, offsets, cell).withColumns(raised).drop(*helpers)

@@ -80,6 +80,23 @@ def test_each_table_is_scanned_once_and_never_crossed(spark, data_dir, query, sc
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "shuffles", "broadcasts"),
+    [
+        (reports.physician_totals_joined, 3, 0),
+        (reports.physician_totals_per_source, 3, 0),
+        (reports.research_exceeds_general, 8, 1),
+        (evaluation.roc_curve, 5, 0),
+    ],
+)
+def test_joins_reuse_a_grouping_and_only_the_key_bitmap_is_broadcast(
+    spark, data_dir, query, shuffles, broadcasts
+):
+    """Running totals take one shuffle of their rows, and three of a single row per band."""
+    plan = executed_plan(query(spark, data_dir))
+    assert (plan.count("- Exchange"), plan.count("- BroadcastExchange")) == (shuffles, broadcasts)
+
+
 def test_comparing_amounts_reads_each_amount_once(spark, data_dir):
     """The only other scan is of the research ids, with which the general payments are thinned."""
     plan = executed_plan(reports.research_exceeds_general(spark, data_dir))
