@@ -61,6 +61,14 @@ def query(spark: SparkSession, name: Literal[*_QUERIES], data_dir: str) -> DataF
     return _QUERIES[name](spark, data_dir)
 
 
+def sql(
+    spark: SparkSession, folder: str, statement: str, *, resolve_quotes: bool = False
+) -> DataFrame:
+    """Run SQL on delivered files, which it sees as general, research and ownership."""
+    warehouse.register_views(spark, folder, plain_split=not resolve_quotes)
+    return spark.sql(statement)
+
+
 def validate(spark: SparkSession, folder: str, faulty_lines: str) -> DataFrame:
     """Count each delivered file's good and faulty lines, and quarantine the faulty ones."""
     return quarantine.check_delivery(read_lines(spark.read, folder), faulty_lines)
@@ -208,6 +216,7 @@ def stream_requests(
 
 _JOBS = (
     query,
+    sql,
     validate,
     load,
     refresh,
@@ -226,6 +235,7 @@ _JOBS = (
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show or write its result."""
     options = vars(_parser().parse_args(arguments))
     job, output = options.pop("job"), options.pop("output", None)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

@@ -32,10 +32,12 @@ def matches_pattern(file_name: Column, pattern: str) -> Column:
 
 
 def is_blank(line: Column) -> Column:
+    """Whether a line is empty or only spaces."""
     return F.trim(line) == ""
 
 
 def is_well_quoted(line: Column) -> Column:
+    """Whether every field is free of double quotes or wholly enclosed in them."""
     return line.rlike(rf"\A{_FIELD}(?:,+{_FIELD})*+\z")
 
 

@@ -12,6 +12,7 @@ GROUP = "group"
 
 
 def group_of(by: Sequence[str]) -> Column:
+    """The columns ``by`` as one value. Without any, all rows form one group."""
     return (F.struct(*by) if by else F.lit(0)).alias(GROUP)
 
 

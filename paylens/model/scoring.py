@@ -34,6 +34,7 @@ class Scorer:
 
     @classmethod
     def from_pipeline(cls, pipeline: PipelineModel) -> "Scorer":
+        """The model of a fitted pipeline that ends in an assembler and a classifier."""
         *_, assembler, classifier = pipeline.stages
         inputs, coefficients = assembler.getInputCols(), classifier.coefficients.toArray().tolist()
         return cls(classifier.intercept, dict(zip(inputs, coefficients)), classifier.getThreshold())
@@ -49,6 +50,7 @@ class Scorer:
         return cls(coefficients.pop(INTERCEPT, 0.0), coefficients)
 
     def terms(self) -> list[tuple[str, float]]:
+        """The rows that :meth:`from_terms` takes, with the intercept last."""
         return [*self.coefficients.items(), (INTERCEPT, self.intercept)]
 
     def score(self, rows: DataFrame) -> DataFrame:

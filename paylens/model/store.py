@@ -29,4 +29,5 @@ def load_model(spark: SparkSession, location: str) -> PipelineModel:
 
 
 def load_scorer(spark: SparkSession, location: str) -> Scorer:
+    """The model that was last saved at a location, ready to score rows without a label."""
     return Scorer.from_pipeline(load_model(spark, location))

@@ -77,10 +77,12 @@ def outcome_schema(layout: Layout) -> StructType:
 
 
 def loaded_rows(outcomes: DataFrame) -> DataFrame:
+    """The loaded outcomes, with just the layout's columns."""
     return outcomes.where(F.col(OUTCOME) == LOADED).drop("file_name", "line_text", OUTCOME)
 
 
 def rejected_lines(outcomes: DataFrame) -> DataFrame:
+    """The lines with broken quoting, and the names of their files."""
     return outcomes.where(F.col(OUTCOME) == REJECTED).select("file_name", "line_text")
 
 

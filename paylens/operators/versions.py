@@ -16,6 +16,7 @@ _TIE_BREAKERS = (AMOUNT, DISPUTE_STATUS, PHYSICIAN_ID)
 
 
 def has_record_id() -> Column:
+    """Whether a row can be matched with other versions: its id is neither null nor empty."""
     return F.col(RECORD_ID).isNotNull() & (F.col(RECORD_ID) != "")
 
 

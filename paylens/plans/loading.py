@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylens.operators import parsing
 from paylens.operators.reports import REPORT_ROWS, totals_per_source
+from paylens.plans.warehouse import read_files
 from paylens.schemas import LAYOUTS, Layout
 from paylens.sources.catalog import declare_table
 from paylens.sources.delivery import fingerprint, read_lines
@@ -50,7 +51,8 @@ def load_files(
     """
 
     def write(path: str) -> None:
-        outcomes = parsing.parse_or_reject(_lines(spark, folder, layout), layout)
+        lines = read_lines(spark.read, folder, layout.file_pattern)
+        outcomes = parsing.parse_or_reject(lines, layout)
         outcomes.write.parquet(path, mode="append", partitionBy=parsing.OUTCOME)
 
     loads, loaded = Snapshots(spark, location), f"{parsing.OUTCOME}={parsing.LOADED}"
@@ -69,9 +71,5 @@ def physician_totals_from_files(
     spark: SparkSession, folder: str, k: int = REPORT_ROWS
 ) -> DataFrame:
     """The top physicians with their totals from all three kinds of file, with nothing stored."""
-    sources = (parsing.parse_records(_lines(spark, folder, layout), layout) for layout in LAYOUTS)
+    sources = (read_files(spark, folder, layout, plain_split=False) for layout in LAYOUTS)
     return totals_per_source(*sources, k)
-
-
-def _lines(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
-    return read_lines(spark.read, folder, layout.file_pattern)

@@ -1,4 +1,4 @@
-"""Fill a database with the three payment tables."""
+"""Make the three payment tables available to SQL, as views over files or in a database."""
 
 from collections.abc import Mapping
 from functools import partial
@@ -17,17 +17,29 @@ from paylens.workspace import run_together
 FEATURE_TABLE = "features"
 
 
-def rebuild_table(
-    spark: SparkSession, folder: str, layout: Layout, table: str, plain_split: bool = True
+def read_files(
+    spark: SparkSession, folder: str, layout: Layout, plain_split: bool = True
 ) -> DataFrame:
-    """Replace a catalog table with the rows of the folder's files of one layout.
+    """The typed rows of the folder's files of one layout, with nothing stored.
 
     By default every line is cut at every comma and becomes a row; ``plain_split=False`` resolves
-    quotes and leaves out headers and broken lines. A missing folder leaves the table as it is.
+    quotes and leaves out headers and broken lines.
     """
     lines = read_lines(spark.read, folder, layout.file_pattern)
-    rows = split_plainly(lines, layout) if plain_split else parse_records(lines, layout)
-    return replace_table(rows, table, layout.schema)
+    return split_plainly(lines, layout) if plain_split else parse_records(lines, layout)
+
+
+def register_views(spark: SparkSession, folder: str, plain_split: bool = True) -> None:
+    """Let SQL query the files where they lie, as ``general``, ``research`` and ``ownership``."""
+    for layout in LAYOUTS:
+        read_files(spark, folder, layout, plain_split).createOrReplaceTempView(layout.name)
+
+
+def rebuild_table(
+    spark: SparkSession, folder: str, layout: Layout, table: str, plain_split: bool = True
+) -> DataFrame:
+    """Replace a catalog table with :func:`read_files`. A missing folder leaves it as it is."""
+    return replace_table(read_files(spark, folder, layout, plain_split), table, layout.schema)
 
 
 def refresh_warehouse(
@@ -40,7 +52,7 @@ def refresh_warehouse(
     """Rebuild the tables ``general``, ``research``, ``ownership`` and ``features`` from files.
 
     Every table is replaced in full, so a run that was stopped is simply started again. Returns
-    the size and amount total of each stored table. See :func:`rebuild_table` for ``plain_split``.
+    the size and amount total of each stored table. See :func:`read_files` for ``plain_split``.
     """
     ensure_database(spark, database, location)
 

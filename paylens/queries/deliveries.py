@@ -21,6 +21,7 @@ PARSED_FIELDS_SQL = f"""[
 
 
 def typed_field_sql(text: str, kind: DataType) -> str:
+    """SQL for a field's text as a value of its column's type."""
     if isinstance(kind, StringType):
         return text
     shape = r"[+-]?[0-9]+(\.[0-9]+)?" if isinstance(kind, DecimalType) else "[+-]?[0-9]+"
@@ -29,6 +30,7 @@ def typed_field_sql(text: str, kind: DataType) -> str:
 
 
 def amount_sql(fields: str, layout: Layout) -> str:
+    """SQL for the layout's amount, from a list of fields."""
     position = layout.columns.index(layout.amount) + 1
     return typed_field_sql(f"{fields}[{position}]", layout.schema[layout.amount].dataType)
 

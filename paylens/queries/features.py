@@ -1,5 +1,7 @@
 """The feature tables, and the readable values and code books behind them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,21 +28,24 @@ def _signed_fold_sql(text: str, start: int, step: str, bits: int) -> str:
 
 
 def poly31_sql(text: str) -> str:
+    """SQL for the 32-bit hash of a text."""
     return f"coalesce({_signed_fold_sql(text, 0, '31 * h + if(b < 128, b, b - 256)', 32)}, 0)"
 
 
 def fnv1a64_sql(text: str) -> str:
+    """SQL for the 64-bit hash of a text."""
     return _signed_fold_sql(text, 14695981039346656037, "xor(h, b) * 1099511628211", 64)
 
 
 def features_sql(
-    hash_sql=poly31_sql,
+    hash_sql: Callable[[str], str] = poly31_sql,
     zip_text: str = "left(recipient_zip_code, 5)",
     month_text: str = "substr(date_of_payment, 2)",
     label: str = LABEL_SQL,
     amount: str = WHOLE_DOLLARS_SQL,
     source: str = "general_payments",
 ) -> str:
+    """SQL for a feature table, by default the full one with 32-bit hashes."""
     def code(text: str) -> str:
         return f"abs({hash_sql(text)})::UBIGINT::DOUBLE / 1e19"
 

@@ -51,6 +51,7 @@ class Snapshots:
         return None
 
     def current(self) -> Version:
+        """The newest published version, of which there must be one."""
         version = self.latest()
         if version is None:
             raise FileNotFoundError(f"Nothing has been published at {self._folder.path}.")

@@ -44,6 +44,7 @@ def stream_lines(
 
 
 def start(writer: DataStreamWriter, location: str, interval: str | None) -> StreamingQuery:
+    """Start a stream, or resume it from the checkpoint at its location."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.trigger(**trigger).start(checkpointLocation=f"{location}/checkpoint")
 

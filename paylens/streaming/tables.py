@@ -45,6 +45,7 @@ def start_encoding(
 
 
 def read_features(spark: SparkSession, location: str, encoding: Encoding = HASH32) -> DataFrame:
+    """The table of :func:`start_encoding`."""
     return read_appended(spark, location, encoding.schema)
 
 
@@ -56,4 +57,5 @@ def start_answering(
 
 
 def read_answers(spark: SparkSession, location: str) -> DataFrame:
+    """The table of :func:`start_answering`."""
     return read_appended(spark, location, _ANSWER_SCHEMA)

@@ -24,6 +24,7 @@ Merge = Callable[[DataFrame], DataFrame]
 def start_upserts(
     rows: DataFrame, merge: Merge, location: str, interval: str | None = None
 ) -> StreamingQuery:
+    """Merge every batch of a stream into the table at ``location``."""
     versions = table_versions(rows.sparkSession, location)
     writer = rows.writeStream.foreachBatch(partial(upsert_batch, versions, merge))
     return start(writer, location, interval)

@@ -1,6 +1,10 @@
+from pathlib import Path
+
 import pytest
 
 from paylens.cli import main
+from paylens.queries import named_queries
+from paylens.schemas import AMOUNT
 from paylens.sources.tables import table_path
 from paylens.streaming import tables
 from paylens.streaming.reports import read_monthly_disputes
@@ -45,6 +49,18 @@ def test_a_job_that_cannot_start_says_why(run, tmp_path):
         run("score", tmp_path / "model", tmp_path / "requests", tmp_path / "answers")
 
 
+def test_sql_sees_the_files_with_or_without_their_quotes(run, tmp_path):
+    folder = write_files(tmp_path, {"OP_DTL_GNRL_P1.csv": [header(), line(state="OH", amount=1)]})
+    statement = f"SELECT concat('<', recipient_state, '>') FROM general WHERE {AMOUNT} = 1"
+    assert '<"OH">' in run("sql", folder, statement)
+    assert "<OH>" in run("sql", folder, statement, "--resolve-quotes")
+
+
+def test_the_readme_lists_every_named_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in named_queries() if f"`{name}`" not in readme] == []
+
+
 def test_from_files_to_reports(spark, run, delivery, database, tmp_path):
     assert "broken_quoting" in run("validate", delivery, tmp_path / "faulty")
     assert "features" in run("refresh", delivery, database, "--resolve-quotes")
