@@ -55,6 +55,33 @@ _PAYMENT_STREAMS = {
 }
 _LAYOUTS = {layout.name: layout for layout in LAYOUTS}
 
+# What each parameter of a job means, for the help.
+_MEANINGS = {
+    "answers": "where the answers are published",
+    "data_dir": "a folder that holds <table>.parquet for every table",
+    "database": "a database in the catalog",
+    "faulty_lines": "where the faulty lines are published",
+    "feature_folder": "the Parquet folder of a feature table",
+    "findings": "where the tables behind the charts are published",
+    "folder": "the folder that holds the input files",
+    "initial": "the general payments that the first merge starts from",
+    "interval": "keep running, with a batch this often, such as '1 minute'",
+    "location": "where the job keeps its data",
+    "max_iter": "the most iterations that training may take",
+    "max_rows": "keep only this many rows, the first by record id",
+    "model": "where the model is saved",
+    "payments": "the location of a load or a merge, or a Parquet folder",
+    "quoted": "the payments come from a plain comma split and still have their quotes",
+    "reg_param": "the strength of the L2 penalty",
+    "requests": "a Parquet folder of scoring requests",
+    "resolve_quotes": "parse quoted fields properly instead of cutting at every comma",
+    "rows": "how many physicians to list",
+    "runs": "the Parquet folder in which runs are recorded",
+    "sample_fraction": "look at this share of the records only",
+    "seed": "decides which records are held out",
+    "table": "a table in the catalog, as database.table",
+}
+
 
 def query(spark: SparkSession, name: Literal[*_QUERIES], data_dir: str) -> DataFrame:
     """Run a named query over a folder of Parquet tables."""
@@ -273,6 +300,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
             accepts = {"choices": members}
         else:
             accepts = {"type": members[0] if members else kind}
+        accepts["help"] = _MEANINGS.get(parameter.name)
         if parameter.kind is parameter.KEYWORD_ONLY:
             flag = "--" + parameter.name.replace("_", "-")
             command.add_argument(flag, default=parameter.default, **accepts)

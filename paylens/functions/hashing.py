@@ -32,12 +32,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def hasher(method: str) -> Callable[[Column], Column]:
     """A column function that hashes text with ``"poly31"`` or ``"fnv1a64"``."""
     if method == "poly31":
-        hash_bytes = F.arrow_udf(poly31, "int")
+        hash_batches = F.arrow_udf(poly31, "int")
     elif method == "fnv1a64":
-        hash_bytes = F.arrow_udf(fnv1a64, "bigint")
+        hash_batches = F.arrow_udf(fnv1a64, "bigint")
     else:
         raise ValueError(f"Unknown hash method {method!r}; use 'poly31' or 'fnv1a64'.")
-    return lambda text: hash_bytes(text.cast("binary"))
+    return lambda text: hash_batches(text.cast("string"))
 
 
 def scale_hash(code: Column, divisor: float = HASH_DIVISOR) -> Column:

@@ -61,8 +61,7 @@ def first_rows(rows: DataFrame, columns: Sequence[str], limit: int) -> DataFrame
     """
     if limit < 1:
         raise ValueError(f"The limit must be at least 1, not {limit}.")
-    total = rows.count()
-    if total <= limit:
+    if rows.count() <= limit:
         return rows
     candidates = _up_to_cutoff(rows, columns[0], limit)
     order = [F.asc_nulls_last(name) for name in columns]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylens.model.scoring import Scorer
 from paylens.model.store import load_scorer, save_model
-from paylens.model.training import Settings, fit
+from paylens.model.training import FittedModel, Settings, fit
 from paylens.operators.features import (
     FNV64,
     complete_rows,
@@ -46,14 +46,20 @@ def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(encode_complete(read_general(spark, data_dir)))
 
 
+def _fit_on_all(spark: SparkSession, data_dir: str) -> FittedModel:
+    """For queries that need only the model, and so need not read or store the record ids."""
+    complete = encode_complete(read_general(spark, data_dir))
+    return fit(materialize(complete.select(*MODEL_INPUTS, LABEL), "training"))
+
+
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the model, fitted on every payment that has an amount."""
-    return fit(_training_rows(spark, data_dir)).coefficients(spark)
+    return _fit_on_all(spark, data_dir).coefficients(spark)
 
 
 def objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training objective of the model, iteration by iteration."""
-    return fit(_training_rows(spark, data_dir)).objective_history(spark)
+    return _fit_on_all(spark, data_dir).objective_history(spark)
 
 
 def score_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +77,7 @@ def score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a fitted model, load it again, and answer every scoring request with it."""
     location = scratch_folder(spark, "model")
-    save_model(spark, fit(_training_rows(spark, data_dir)).pipeline, location)
+    save_model(spark, _fit_on_all(spark, data_dir).pipeline, location)
     return load_scorer(spark, location).answer(read_table(spark, data_dir, "scoring_requests"))
 
 

@@ -31,11 +31,17 @@ def test_columns_get_the_known_codes(spark):
 @example(texts=[None, None])
 @example(texts=["", "é" * 9000, ""])
 def test_a_batch_hashes_like_its_single_values(method, texts):
-    batch = pa.array(["not in the slice", *texts]).cast(pa.binary()).slice(1)
+    batch = pa.array(["not in the slice", *texts]).slice(1)
     expected = [getattr(brute_force, method)(text) for text in texts]
     assert getattr(hashing, method)(batch).to_pylist() == expected
 
 
+def test_text_that_is_not_valid_utf8_is_hashed_by_its_bytes(spark):
+    # Made up for the test: a lone byte 0xF8, as a file in another encoding would give.
+    text = F.unhex(F.lit("41F8")).cast("string")
+    assert spark.range(1).select(hashing.hasher("poly31")(text)).first()[0] == 31 * 0x41 - 8
+
+
 def test_the_least_code_scales_to_a_positive_number(spark):
     least = spark.createDataFrame([(-(2**31), -(2**63))], "small int, large bigint")
     scaled = least.select(hashing.scale_hash(F.col("small")), hashing.scale_hash(F.col("large")))
