@@ -9,11 +9,12 @@ keeps running.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from paylens.schemas import TABLE_SCHEMAS, Layout
 from paylens.sources.delivery import read_lines
+from paylens.sources.folders import Folder
 from paylens.sources.snapshots import Snapshots
 
 BYTES_PER_BATCH = 256 * 1024**3
@@ -26,8 +27,7 @@ def stream_parquet(
     bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder. A backlog is taken in batches."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(folder)
+    return _file_reader(spark, bytes_per_batch).schema(schema).parquet(folder)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,14 +39,22 @@ def stream_lines(
     spark: SparkSession, folder: str, layout: Layout, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The lines of the files of one layout that arrive in a folder."""
-    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
-    return read_lines(reader, folder, layout.file_pattern)
+    return read_lines(_file_reader(spark, bytes_per_batch), folder, layout.file_pattern)
 
 
-def start(writer: DataStreamWriter, location: str, interval: str | None) -> StreamingQuery:
-    """Start a stream, or resume it from the checkpoint at its location."""
+def start(
+    spark: SparkSession, writer: DataStreamWriter, location: str, interval: str | None
+) -> StreamingQuery:
+    """Start a stream, or resume it from the checkpoint at its location.
+
+    A table without its checkpoint is refused: batches would be numbered from 0 again, and the
+    new ones would be skipped as already stored.
+    """
+    table, checkpoint = (Folder(spark, f"{location}/{name}") for name in ("table", "checkpoint"))
+    if not checkpoint.names() and table.names():
+        raise FileExistsError(f"{location} holds a table, but not the checkpoint of its stream.")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=f"{location}/checkpoint")
+    return writer.trigger(**trigger).start(checkpointLocation=checkpoint.path)
 
 
 def await_all(streams: Sequence[StreamingQuery]) -> None:
@@ -64,7 +72,9 @@ def append_rows(
 ) -> StreamingQuery:
     """Append a stream to a Parquet table. The table's own log says which files count."""
     writer = rows.writeStream.format("parquet").option("path", f"{location}/table")
-    return start(writer.partitionBy(partition_by) if partition_by else writer, location, interval)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    return start(rows.sparkSession, writer, location, interval)
 
 
 def read_appended(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
@@ -75,3 +85,12 @@ def read_appended(spark: SparkSession, location: str, schema: StructType | str)
 def table_versions(spark: SparkSession, location: str) -> Snapshots:
     """The versions of a job's table, for the jobs that replace rows instead of appending them."""
     return Snapshots(spark, f"{location}/table")
+
+
+def _file_reader(spark: SparkSession, bytes_per_batch: int) -> DataStreamReader:
+    """A reader that takes files of any age.
+
+    By default Spark passes over a file that is a week older than the newest it has seen, and a
+    file that is copied or unpacked often keeps its original time.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")

@@ -29,7 +29,7 @@ def start_top_physicians(
         versions.discard_own(keep={newest.number, newest.number - 1})
 
     writer = general_totals(payments).writeStream.outputMode("complete").foreachBatch(publish)
-    return start(writer, location, interval)
+    return start(payments.sparkSession, writer, location, interval)
 
 
 def read_top_physicians(spark: SparkSession, location: str) -> DataFrame:

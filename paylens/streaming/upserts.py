@@ -27,7 +27,7 @@ def start_upserts(
     """Merge every batch of a stream into the table at ``location``."""
     versions = table_versions(rows.sparkSession, location)
     writer = rows.writeStream.foreachBatch(partial(upsert_batch, versions, merge))
-    return start(writer, location, interval)
+    return start(rows.sparkSession, writer, location, interval)
 
 
 def upsert_batch(versions: Snapshots, merge: Merge, batch: DataFrame, batch_id: int) -> None:

@@ -1,9 +1,11 @@
 """Each stream gets its input in several batches and several starts, with a crash in between."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from paylens.model.scoring import Scorer
@@ -134,3 +136,32 @@ def test_upserts_keep_few_parts_and_notice_a_lost_checkpoint(spark, tmp_path):
     assert upserts.read_upserted(spark, add_up, str(tmp_path)).collect() == [(21,)]
     with pytest.raises(ValueError, match="ahead of its stream's checkpoint"):
         upsert(0)
+
+
+def test_a_table_without_its_checkpoint_is_not_resumed(spark, tmp_path, awkward_dir):
+    io.table_versions(spark, str(tmp_path)).publish(spark.range(1), batch_id=0)
+    stream = io.stream_table(spark, awkward_dir, GENERAL.table)
+    with pytest.raises(FileExistsError, match="not the checkpoint"):
+        latest.start_latest_records(stream, str(tmp_path))
+
+
+def test_one_failing_stream_stops_the_others(spark, tmp_path, awkward_dir):
+    stream = io.stream_table(spark, awkward_dir, "scoring_requests")
+    failing = stream.select(F.raise_error(F.lit("stopped")).cast("int").alias("never"))
+    running = [
+        io.append_rows(rows, str(tmp_path / name), interval="1 second")
+        for name, rows in (("healthy", stream), ("failing", failing))
+    ]
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        io.await_all(running)
+    assert not any(query.isActive for query in running)
+
+
+def test_a_file_that_arrives_with_an_old_timestamp_is_not_passed_over(spark, tmp_path):
+    for record, modified in (("new", None), ("old", (1e9, 1e9))):
+        rows = arrow_rows([{"record": record}])
+        os.utime(write_parquet(tmp_path / "in" / f"{record}.parquet", rows), modified)
+        stream = io.stream_parquet(spark, str(tmp_path / "in"), GENERAL.schema)
+        tables.start_encoding(stream, str(tmp_path / "out")).awaitTermination()
+    stored = tables.read_features(spark, str(tmp_path / "out"))
+    assert_same_rows(stored.select("record_id"), [("new",), ("old",)])
