@@ -4,9 +4,12 @@
 quotes on it. Slices are not validated: short text gives what there is, and null gives null.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from paylens.functions.quoting import identifier
 from paylens.schemas import AMOUNT, DISPUTE_STATUS, PAYMENT_DATE
 
 _MONTH_DAY_YEAR = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
@@ -58,9 +61,12 @@ def parse_date(text: str) -> Column:
     return F.when(F.col(text).rlike(_MONTH_DAY_YEAR), date)
 
 
-def is_finite(number: Column) -> Column:
-    """Whether a number is neither null, NaN nor infinite. Spark sorts NaN above infinity."""
-    return number.isNotNull() & (F.abs(number.cast("double")) < float("inf"))
+def all_finite_sql(columns: Iterable[str]) -> str:
+    """A SQL condition that holds where none of the columns is null, NaN or infinite.
+
+    One comparison is enough, because Spark sorts NaN above infinity.
+    """
+    return " AND ".join(f"abs(double({identifier(name)})) < double('inf')" for name in columns)
 
 
 def _as_written(word: str, quoted: bool) -> str:

@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylens.functions.fields import all_finite_sql
 from paylens.functions.quoting import identifier
 
 INTERCEPT = "intercept"
@@ -79,6 +80,6 @@ class Scorer:
         _, exponent = math.frexp(sum(abs(value) for value in self.coefficients.values()))
         scale = 2.0 ** max(exponent, 0)
         weights = {identifier(name): value / scale for name, value in self.coefficients.items()}
-        scorable = " AND ".join(f"abs(double({name})) < double('inf')" for name in weights)
+        scorable = all_finite_sql(self.coefficients)
         scaled_sum = " + ".join(f"{weight}D * {name}" for name, weight in weights.items())
         return F.expr(f"if({scorable}, ({scaled_sum}) * {scale}D + {self.intercept}D, NULL)")

@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.functions.fields import all_finite_sql
 from paylens.model.scoring import Scorer
 from paylens.operators.profiling import class_balance
 from paylens.schemas import LABEL, MODEL_INPUTS, RECORD_ID
@@ -59,7 +60,14 @@ def fit(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> FittedModel:
     The label coding is fixed and not learned from frequencies, so 1 means disputed even where
     disputed rows are the majority.
     """
-    total, undisputed, disputed = class_balance(rows).first()
+    complete = F.expr(all_finite_sql(settings.inputs))
+    labels = rows.select(F.when(complete, F.col(LABEL)).alias(LABEL))
+    total, undisputed, disputed = class_balance(labels).first()
+    if undisputed + disputed < total:
+        raise ValueError(
+            f"{total - undisputed - disputed} of the training rows lack an input or a label of "
+            "0 or 1. Drop them first."
+        )
     if not (undisputed and disputed):
         raise ValueError(
             "The dispute model needs both classes, but the training rows have "

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions.fields import is_finite
+from paylens.functions.fields import all_finite_sql
 from paylens.functions.groups import GROUP, group_of, ungroup
 from paylens.functions.quoting import identifier
 from paylens.operators.joins import balanced_join, salted_join
@@ -94,7 +94,7 @@ def approximate_quartiles(
     """Exact count and extremes per group, and quartiles from a mergeable sketch, in one pass."""
     sketch = F.percentile_approx(column, list(QUARTILES.values()), math.ceil(2 / rank_error))
     return (
-        with_bounded_fan_in(rows.where(is_finite(F.col(column))))
+        with_bounded_fan_in(rows.where(all_finite_sql([column])))
         .groupBy(*by)
         .agg(
             F.count("*").alias("payments"),
@@ -165,9 +165,7 @@ def _frequencies(rows: DataFrame, by: Sequence[str] = (), **values: Column) -> D
     points = rows.select(*by, *(value.alias(name) for name, value in values.items()))
     counts = points.groupBy(*by, *values).agg(F.count("*").alias("weight"))
     counts = checkpoint(counts.select(group_of(by), *values, "weight"))
-    for name in values:
-        counts = counts.where(is_finite(F.col(name)))
-    return counts
+    return counts.where(all_finite_sql(values))
 
 
 def _quartiles(counts: DataFrame, few_values: bool) -> DataFrame:

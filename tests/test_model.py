@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from paylens.model.scoring import Scorer
 from paylens.model.store import load_model, load_scorer, save_model
@@ -49,6 +50,16 @@ def test_fitting_needs_both_classes(mostly_disputed, kept):
         fit(mostly_disputed.where(kept), TWO_INPUTS)
 
 
+@pytest.mark.parametrize(
+    ("column", "value"),
+    [("amount", "NULL"), ("drug", "double('NaN')"), ("disputed", "NULL"), ("disputed", "2")],
+)
+def test_fitting_refuses_an_incomplete_row(mostly_disputed, column, value):
+    rows = mostly_disputed.withColumn(column, F.expr(f"if(amount = 50, {value}, {column})"))
+    with pytest.raises(ValueError, match="1 of the training rows"):
+        fit(rows, TWO_INPUTS)
+
+
 def test_a_saved_model_replaces_the_earlier_one_in_full(spark, tmp_path, model, mostly_disputed):
     earlier = fit(mostly_disputed, Settings(reg_param=1.0, inputs=("amount",)))
     earlier.pipeline.stages[-1].setThreshold(0.9)
