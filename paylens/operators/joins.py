@@ -117,9 +117,12 @@ def _hot_keys(
 ) -> DataFrame | None:
     """The keys that need several slices, and how many on each side; None if there are none.
 
-    Sizes are estimated from a sample, which affects only the balance of the work. The number of
-    keys is bounded by the width of the shuffle: any further key holds less than a task's share.
+    Sizes are estimated from a sample, or for tiny tables from their files, which affects only the
+    balance of the work. The number of keys is bounded by the width of the shuffle: any further key
+    holds less than a task's share.
     """
+    if all(_estimated_bytes(side) < rows_per_slice * _BYTES_PER_VALUE for side in (rows, partners)):
+        return None
     spark = rows.sparkSession
     most = _SLICES_PER_TASK * shuffle_width(spark)
     sampled_per_slice = min(rows_per_slice, _SAMPLED_ROWS_PER_SLICE)
@@ -144,6 +147,10 @@ def _hot_keys(
     return literal_table(spark, plan, sizes.schema)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _slice(side: DataFrame, hot: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
     """Put each row in one slice of its own side, and copy it for each slice of the other.
 
