@@ -21,10 +21,9 @@ LINKS_PER_TASK = 1_000_000
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """A ``component`` for each ``node`` of the links ``(a, b)``, which is one of its nodes."""
+    """For each ``node`` of the stored links ``(a, b)``, the node that names its ``component``."""
     rounds = []
     for seed in itertools.count():
-        links = stored(links.select("a", "b"), "links")
         n_tasks = math.ceil(links.count() / links_per_task)
         if n_tasks <= 1:
             break
@@ -33,7 +32,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         rounds.append(stored(parents, "parents"))
         links = stars.select(F.col("node").alias("a"), F.col("component").alias("b"))
         links = _renamed(_renamed(links, "a", rounds[-1]), "b", rounds[-1], like=links)
-        links = links.where(F.col("a") != F.col("b")).distinct()
+        links = stored(links.where(F.col("a") != F.col("b")).distinct(), "links")
 
     components = stored(_contract(links.coalesce(1), seed).drop("priority"), "components")
     for parents in reversed(rounds):

@@ -18,10 +18,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylens.llm.arrays import column, sliding_min
+from paylens.llm.arrays import column, run_starts
 from paylens.llm.components import connected_components
 from paylens.llm.documents import KEY, keyed, restored
 from paylens.llm.set_blocks import SHINGLES_PER_BLOCK, links_between_components, reaches
@@ -29,6 +30,11 @@ from paylens.llm.shingles import SIGNATURE_VALUE, set_sketch, shingle_set
 from paylens.llm.storage import stored, stored_with_ids
 from paylens.operators.joins import salted_join, shuffled_join
 
+_ENTRY_SCHEMA = (
+    "node bigint, region bigint, run bigint, size bigint, cut boolean, "
+    "near array<struct<other: bigint, depth: bigint>>"
+)
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -94,11 +100,11 @@ def _groups(rows: DataFrame, forest: Forest) -> DataFrame:
     nodes = stored_with_ids(nodes, "node", "distinct-sets")
 
     components = _components(rows, nodes, forest)
-    linked = shuffled_join(nodes.select("node", "digest", "earliest"), components, ["node"], "left")
-    linked = stored(linked.withColumn("component", F.coalesce("component", "node")), "linked-sets")
-    winners = linked.groupBy("component").agg(F.min("earliest").alias("winner"))
-    winners = salted_join(linked, stored(winners, "winners"), ["component"])
-    winners = stored(winners.select("digest", "winner"), "winners-of-sets")
+    linked = shuffled_join(nodes.select("node", "earliest"), components, ["node"])
+    winners = stored(linked.groupBy("component").agg(F.min("earliest").alias("winner")), "winners")
+    winners = shuffled_join(nodes, salted_join(components, winners, ["component"]), ["node"], "left")
+    winners = winners.select("digest", F.coalesce("winner", "earliest").alias("winner"))
+    winners = stored(winners, "winners-of-sets")
 
     judged = salted_join(sketches.drop("signature"), winners, ["digest"], "left")
     winner = F.coalesce("winner", document)
@@ -113,95 +119,111 @@ def _groups(rows: DataFrame, forest: Forest) -> DataFrame:
 
 def _components(rows: DataFrame, nodes: DataFrame, forest: Forest) -> DataFrame:
     """The ``component`` of each ``node`` that is linked with another."""
-    entries = stored(_entries_in_shared_regions(nodes, forest), "forest")
+    entries = stored(_walk_trees(nodes, forest), "forest")
     sets = stored(_full_sets(rows, nodes, entries, forest), "shingle-sets")
     pairs = _prefix_neighbours(entries, forest).union(_central_nodes(entries, forest))
     links = stored(_confirmed(pairs, sets, forest), "confirmed-links")
-    members = _unsettled(entries, connected_components(links), sets, forest)
+    components = connected_components(links)
+    members = _unsettled(entries, components, sets, forest)
     rest = links_between_components(members, sets, forest.exact_threshold, forest.block_size)
-    return connected_components(links.union(rest))
+    return components if rest is None else connected_components(links.union(rest))
 
 
-def _entries_in_shared_regions(nodes: DataFrame, forest: Forest) -> DataFrame:
-    """Each node in each ``region`` where it has company. ``branch`` is the rest of its path."""
-    tree = F.col("tree")
+def _walk_trees(nodes: DataFrame, forest: Forest) -> DataFrame:
+    """Sort the nodes once for each tree, and keep the entries that have company in their region."""
+    tree, min_depth, neighbours = F.col("tree"), forest.min_depth, forest.neighbours
 
     def values(first: Column, count: int) -> Column:
         step = SIGNATURE_VALUE.itemsize
         return F.substring("circle", first * step + 1, count * step)
 
+    def walk(batches):
+        for batch in batches:
+            yield _walk(batch, min_depth, neighbours)
+
     entries = nodes.select("node", F.concat("signature", "signature").alias("circle"))
-    entries = entries.withColumn("tree", F.explode(F.lit(list(range(forest.n_trees)))))
+    entries = entries.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.n_trees - 1))))
     entries = entries.select(
+        F.xxhash64(tree, values(tree * min_depth, min_depth)).alias("region"),
+        values((tree + 1) * min_depth, forest.max_depth - min_depth).alias("branch"),
         "node",
-        F.xxhash64(tree, values(tree * forest.min_depth, forest.min_depth)).alias("region"),
-        values((tree + 1) * forest.min_depth, forest.max_depth - forest.min_depth).alias("branch"),
     )
-    sizes = entries.groupBy("region").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return salted_join(entries, stored(sizes, "regions"), ["region"])
-
+    trees = entries.repartitionByRange(*entries.columns).sortWithinPartitions(*entries.columns)
+    return trees.mapInArrow(walk, _ENTRY_SCHEMA)
 
-def _full_sets(rows: DataFrame, nodes: DataFrame, entries: DataFrame, forest: Forest) -> DataFrame:
-    wanted = shuffled_join(nodes, entries.select("node").distinct(), ["node"])
-    wanted = wanted.select("node", *(f"earliest.{name}" for name in KEY))
-    texts = shuffled_join(rows, wanted, KEY).select("node", "text").distinct()
-    return texts.select("node", shingle_set("text", forest.shingle_words).alias("shingles"))
 
+def _walk(entries: pa.RecordBatch, min_depth: int, neighbours: int) -> pa.RecordBatch:
+    """Describe a batch of sorted entries, which bounds how much of a region is ever seen at once.
 
-def _prefix_neighbours(entries: DataFrame, forest: Forest) -> DataFrame:
-    """Each node with the neighbours that share the most prefix with it, over all trees."""
-    min_depth, neighbours = forest.min_depth, forest.neighbours
-
-    def walk(batches):
-        for batch in batches:
-            yield from _neighbours_in_order(batch, min_depth, neighbours)
-
-    order = ["region", "branch", "node"]
-    trees = entries.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
-    met = trees.mapInArrow(walk, "node bigint, other bigint, depth bigint")
-    ranked = F.sort_array(F.collect_list(F.struct("depth", "other")), asc=False)
-    met = met.groupBy("node", "other").agg(F.sum("depth").alias("depth"))
-    best = met.groupBy("node").agg(F.slice(ranked, 1, neighbours).alias("best"))
-    return best.select("node", F.explode("best.other").alias("other"))
+    A region's entries in the batch form a ``run`` of some ``size``. The first and the last run
+    may be ``cut`` off from the rest of their regions, so they are kept even if they are alone.
+    """
+    region = column(entries, "region")
+    starts = run_starts(region)
+    sizes = np.diff(starts, append=len(region))
+    runs = {
+        "run": np.repeat(column(entries, "node")[starts], sizes),
+        "size": np.repeat(sizes, sizes),
+        "cut": (region == region[0]) | (region == region[-1]),
+    }
+    wanted = runs["cut"] | (runs["size"] > 1)
+    entries = entries.filter(wanted)
+    return pa.record_batch(
+        {
+            **{name: entries[name] for name in ("node", "region")},
+            **{name: values[wanted] for name, values in runs.items()},
+            "near": _neighbours_in_order(entries, min_depth, neighbours),
+        }
+    )
 
 
-def _neighbours_in_order(entries: pa.RecordBatch, min_depth: int, neighbours: int):
-    """The nearby entries that share each entry's subtree, and how deep their common prefix is.
+def _neighbours_in_order(entries: pa.RecordBatch, min_depth: int, neighbours: int) -> pa.Array:
+    """For each entry, the nearby ones in its subtree and the ``depth`` of the prefix they share.
 
     An entry's subtree is the deepest that holds ``neighbours`` others, or else its whole region.
     """
     node, region = column(entries, "node"), column(entries, "region")
-    if len(node) < 2:
-        return
     branches = np.frombuffer(b"".join(entries["branch"].to_pylist()), SIGNATURE_VALUE)
     branches = branches.reshape(len(node), -1)
     matching = np.logical_and.accumulate(branches[1:] == branches[:-1], axis=1).sum(axis=1)
     with_next = np.where(region[1:] == region[:-1], min_depth + matching, 0)
-    of_groups = sliding_min(np.pad(with_next, neighbours), neighbours)
-    subtree_depth = np.maximum(-sliding_min(-of_groups, neighbours + 1), min_depth)
-    for distance in range(1, neighbours + 1):
-        common = sliding_min(with_next, distance)
-        earlier = np.arange(len(common))
-        for own, other in ((earlier, earlier + distance), (earlier + distance, earlier)):
-            near = common >= subtree_depth[own]
-            yield pa.record_batch(
-                {"node": node[own[near]], "other": node[other[near]], "depth": common[near]}
-            )
+
+    around = sliding_window_view(np.pad(with_next, neighbours), 2 * neighbours)
+    sides = (around[:, neighbours - 1 :: -1], around[:, neighbours:])
+    depths = np.hstack([np.minimum.accumulate(side, axis=1) for side in sides])
+    steps = np.concatenate([-np.arange(1, neighbours + 1), np.arange(1, neighbours + 1)])
+    subtree_depth = np.maximum(np.sort(depths, axis=1)[:, -neighbours], min_depth)
+    own, which = np.nonzero(depths >= subtree_depth[:, None])
+    near = [node[own + steps[which]], depths[own, which]]
+    offsets = np.searchsorted(own, np.arange(len(node) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(near, ["other", "depth"]))
+
+
+def _full_sets(rows: DataFrame, nodes: DataFrame, entries: DataFrame, forest: Forest) -> DataFrame:
+    wanted = shuffled_join(nodes, entries.select("node").distinct(), ["node"])
+    wanted = wanted.select("node", *(f"earliest.{name}" for name in KEY))
+    texts = shuffled_join(rows, wanted, KEY).select("node", "text").distinct()
+    return texts.select("node", shingle_set("text", forest.shingle_words).alias("shingles"))
+
+
+def _prefix_neighbours(entries: DataFrame, forest: Forest) -> DataFrame:
+    """Each node with the neighbours that share the most prefix with it, over all trees."""
+    met = entries.select("node", "near").repartition("node").select("node", F.inline("near"))
+    met = met.groupBy("node", "other").agg(F.sum("depth").alias("depth"))
+    ranked = F.sort_array(F.collect_list(F.struct("depth", "other")), asc=False)
+    best = met.groupBy("node").agg(F.slice(ranked, 1, forest.neighbours).alias("best"))
+    return best.select("node", F.explode("best.other").alias("other"))
 
 
 def _central_nodes(entries: DataFrame, forest: Forest) -> DataFrame:
-    """Each node of a crowded region with the node that has most company in its largest region."""
-    crowded = entries.where(F.col("size") > forest.neighbours + 1)
-    nodes = crowded.groupBy("node").agg(
-        F.sum("size").alias("company"),
-        F.collect_list("region").alias("regions"),
-        F.max(F.struct("size", "region"))["region"].alias("region"),
+    """Each node of a crowded run with the node of its largest run that has most company overall."""
+    trees, run = Window.partitionBy("node"), F.struct("size", "region")
+    crowded = entries.drop("near").where(F.col("size") > forest.neighbours + 1)
+    crowded = crowded.withColumns(
+        {"company": F.sum("size").over(trees), "is_largest": run == F.max(run).over(trees)}
     )
-    nodes = stored(nodes, "crowded-nodes")
-    centres = nodes.withColumn("region", F.explode("regions")).groupBy("region")
-    centres = centres.agg(F.max(F.struct("company", "node"))["node"].alias("other"))
-    homes = nodes.select("node", "region")
-    return salted_join(homes, stored(centres, "centres"), ["region"]).select("node", "other")
+    centre = F.max(F.struct("company", "node")).over(Window.partitionBy("region", "run"))
+    return crowded.withColumn("other", centre["node"]).where("is_largest").select("node", "other")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
@@ -224,14 +246,11 @@ def _unsettled(
     """
     nodes = shuffled_join(_linkable(sets, forest), components, ["node"], "left")
     nodes = stored(nodes.withColumn("component", F.coalesce("component", "node")), "linkable-nodes")
-    entries = shuffled_join(entries.select("region", "node"), nodes.drop("n_shingles"), ["node"])
-    entries = stored(entries, "linkable-entries")
-    regions = entries.groupBy("region").agg(
-        F.min("node").alias("b"), (F.min("component") < F.max("component")).alias("is_mixed")
-    )
-    mixed = stored(regions.where("is_mixed").select("region", "b"), "mixed-regions")
-    overlaps = salted_join(entries.select("region", F.col("node").alias("a")), mixed, ["region"])
-    neighbourhoods = connected_components(overlaps.select("a", "b").distinct())
+    entries = shuffled_join(entries.drop("near"), nodes, ["node"])
+    run = Window.partitionBy("region", "run")
+    mixed = F.col("cut") | (F.min("component").over(run) < F.max("component").over(run))
+    overlaps = entries.withColumn("mixed", mixed).where("mixed").select("node", "region")
+    neighbourhoods = connected_components(stored(overlaps.toDF("a", "b"), "unsettled-regions"))
     members = shuffled_join(nodes, neighbourhoods.toDF("node", "neighbourhood"), ["node"])
     return stored(members, "unsettled-nodes")
 

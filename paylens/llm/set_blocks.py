@@ -24,6 +24,7 @@ SHINGLES_PER_BLOCK = 500_000
 # A set weighs at least this many shingles, which bounds the number of sets in a block.
 _MIN_WEIGHT = 400
 _COLUMNS_PER_PRODUCT = 1024
+_POOL = -1
 
 
 def reaches(shared, size_a, size_b, threshold: Fraction):
@@ -33,31 +34,24 @@ def reaches(shared, size_a, size_b, threshold: Fraction):
 
 def links_between_components(
     members: DataFrame, sets: DataFrame, threshold: Fraction, block_size: int = SHINGLES_PER_BLOCK
-) -> DataFrame:
+) -> DataFrame | None:
     """Links ``(a, b)`` that connect all components with similar sets in the same neighbourhood.
 
     ``members`` has ``node``, ``n_shingles``, ``component`` and ``neighbourhood``. ``sets`` has the
-    ``shingles`` of each ``node``.
+    ``shingles`` of each ``node``. The result is None if no neighbourhood has two components.
     """
-    weight = F.sum(F.greatest("n_shingles", F.lit(_MIN_WEIGHT)))
-    weights = members.groupBy("neighbourhood", "component").agg(weight.alias("weight"))
-    # Components below half a block are pooled in the family -1.
-    family = F.when(2 * F.col("weight") >= block_size, F.col("component")).otherwise(-1)
-    weights = stored(weights.withColumn("family", family), "component-weights")
-    n_blocks = F.ceil(F.sum("weight") / block_size).alias("n_blocks")
-    families = weights.groupBy("neighbourhood", "family").agg(n_blocks)
-
-    # This list has at most two entries for each block of the neighbourhood.
-    listed = F.collect_list(F.struct("family", "n_blocks")).alias("families")
-    lists = stored(families.groupBy("neighbourhood").agg(listed), "families")
-    rows = salted_join(members, weights.drop("weight"), ["neighbourhood", "component"])
-    rows = salted_join(rows, lists, ["neighbourhood"], like=members)
+    plans = stored(_plan_blocks(members, block_size), "blocks")
+    if plans.isEmpty():
+        return None
+    rows = salted_join(members, plans, ["neighbourhood"])
+    has_own = F.array_contains("families.family", F.col("component"))
+    rows = rows.withColumn("family", F.when(has_own, F.col("component")).otherwise(_POOL))
     n_own = F.map_from_entries("families")[F.col("family")]
     own = F.struct("family", F.pmod(F.xxhash64("node"), n_own).alias("number"))
     rows = rows.select("node", "component", "neighbourhood", own.alias("own"), "families")
 
     rows = shuffled_join(rows, sets, ["node"]).select("*", F.inline("families"))
-    rows = rows.where((F.col("family") == -1) | (F.col("family") != F.col("own.family")))
+    rows = rows.where((F.col("family") == _POOL) | (F.col("family") != F.col("own.family")))
     number = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_blocks") - 1))
     rows = rows.withColumn("number", number).withColumn("other", F.struct("family", "number"))
     tile = F.array(F.least("own", "other"), F.greatest("own", "other"))
@@ -73,7 +67,27 @@ def links_between_components(
     def compare(blocks: pa.Table) -> pa.Table:
         return _spanning_links(blocks, threshold)
 
-    return rows.groupBy("neighbourhood", "tile").applyInArrow(compare, "a bigint, b bigint")
+    tiles = rows.groupBy("neighbourhood", "tile")
+    return stored(tiles.applyInArrow(compare, "a bigint, b bigint"), "block-links")
+
+
+def _plan_blocks(members: DataFrame, block_size: int) -> DataFrame:
+    """The ``families`` of blocks of each neighbourhood that has several components.
+
+    A component of half a block or more is a family of its own, and all others share a pool. The
+    list therefore has at most two entries for each block.
+    """
+    weight = F.sum(F.greatest("n_shingles", F.lit(_MIN_WEIGHT))).alias("weight")
+    weights = members.groupBy("neighbourhood", "component").agg(weight)
+    family = F.when(2 * F.col("weight") >= block_size, F.col("component")).otherwise(_POOL)
+    families = weights.groupBy("neighbourhood", family.alias("family")).agg(
+        F.ceil(F.sum("weight") / block_size).alias("n_blocks"), F.count("*").alias("components")
+    )
+    plans = families.groupBy("neighbourhood").agg(
+        F.collect_list(F.struct("family", "n_blocks")).alias("families"),
+        F.sum("components").alias("components"),
+    )
+    return plans.where(F.col("components") > 1).drop("components")
 
 
 def _spanning_links(blocks: pa.Table, threshold: Fraction) -> pa.Table:
