@@ -197,7 +197,7 @@ class _Partition:
             keys[undecided] = prefixes[undecided]
             undecided = undecided[is_among(keys[undecided], self.crowded)]
         suffixes["settled"][undecided] = True
-        keys[undecided] += undecided.view(np.uint64)
+        keys[undecided] = mix(keys[undecided] + undecided.view(np.uint64))
         return (keys % np.uint64(self.n_trees)).view(np.int64)
 
 
