@@ -4,6 +4,8 @@ The plan is made for the whole corpus at once, from its histogram of lengths. Pi
 are interchangeable, so a piece needs only its rank among them to find its place in the plan.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -20,21 +22,27 @@ CAPACITY = 2048
 
 
 def pack(
-    pieces: DataFrame, capacity: int = CAPACITY, groups: int = 384, small_share: float = 0.25
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    groups: int = 384,
+    small_shares: Sequence[float] = (1 / 4, 1 / 3),
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have a ``length``.
 
     Sequences are numbered from 0 and filled from offset 0, both without gaps. Every row is placed,
     repeated or not. A length that is null, below 1 or above the capacity is refused. More
-    ``groups`` waste fewer tokens on rounding and take longer to plan; see :func:`plan_layouts`.
+    ``groups`` waste fewer tokens on rounding and take longer to plan. Where large pieces should end
+    depends on the lengths, so :func:`plan_layouts` is tried with each of ``small_shares``.
     """
-    if groups < 1 or not 0 <= small_share <= 1:
-        raise ValueError("groups must be positive, and small_share must lie in [0, 1].")
+    if groups < 1 or not all(0 <= share <= 1 for share in small_shares):
+        raise ValueError("groups must be positive, and small_shares must lie in [0, 1].")
     pieces = pieces.drop("sequence_id", "offset")
     rows = pieces.select(F.col("length").cast("bigint"), bundled(pieces).alias("row"))
     rows = stored_with_ids(rows, "row_id", "pieces")
-    places = _Places(plan_layouts(_histogram(rows, capacity), groups, small_share), capacity)
-    plan = broadcast(pieces.sparkSession, places)
+    histogram = _histogram(rows, capacity)
+    plans = (plan_layouts(histogram, groups, share) for share in small_shares)
+    fewest = min(plans, key=lambda layouts: sum(layout.count for layout in layouts))
+    plan = broadcast(pieces.sparkSession, _Places(fewest, capacity))
 
     @F.arrow_udf("sequence_id bigint, offset bigint")
     def place(length: pa.Array, rank: pa.Array) -> pa.Array:
