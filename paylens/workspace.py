@@ -29,7 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="paylens-"))
+    own = Folder(spark, tempfile.gettempdir()).make_temporary_child(f"paylens-{uuid.uuid4().hex}")
+    context.setCheckpointDir(own.path)
     return context.getCheckpointDir()
 
 
@@ -74,9 +75,11 @@ def with_bounded_fan_in(rows: DataFrame) -> DataFrame:
     return rows.coalesce(max(_MAX_FAN_IN, rows.sparkSession.sparkContext.defaultParallelism))
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_most: int = _MAX_CONCURRENT_JOBS
+) -> list[T]:
     """Submit independent Spark actions at once, so that one's tail overlaps another's work."""
     in_callers_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_most) as pool:
         futures = [pool.submit(in_callers_job_group(action)) for action in actions]
         return [future.result() for future in futures]
