@@ -112,16 +112,18 @@ def density_2d(
     by: Sequence[str] = (),
     grid: int = 100,
     max_broadcast_groups: int = 10_000,
+    weight: str | None = None,
 ) -> DataFrame:
     """A Gaussian kernel density per group, on a grid that reaches three bandwidths past the data.
 
     Bandwidths follow Scott's rule. A group that does not vary on both axes has no rows. The
     kernel is a product, so the points are smoothed along one axis and then along the other: each
     distinct point costs ``grid`` terms and not its square. Let ``x`` be the coarser column.
+    Rows that are counted already name their counts as ``weight``.
     """
     if grid < 2:
         raise ValueError(f"A grid needs at least two positions per axis, not {grid}.")
-    points = _frequencies(rows, by, x=F.col(x).cast("double"), y=F.col(y).cast("double"))
+    points = _frequencies(rows, by, weight, x=F.col(x).cast("double"), y=F.col(y).cast("double"))
     means = points.groupBy(GROUP).agg(
         *(F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}_mean") for axis in "xy")
     )
@@ -157,13 +159,18 @@ def density_2d(
     return ungroup(surface, by)
 
 
-def _frequencies(rows: DataFrame, by: Sequence[str] = (), **values: Column) -> DataFrame:
-    """The ``weight`` of each distinct, finite point of each group.
+def _frequencies(
+    rows: DataFrame, by: Sequence[str] = (), weight: str | None = None, **values: Column
+) -> DataFrame:
+    """The ``weight`` of each distinct, finite point of each group: as given, or else counted.
 
     The filter comes last, because Spark would compute a costly column once more for it.
     """
-    points = rows.select(*by, *(value.alias(name) for name, value in values.items()))
-    counts = points.groupBy(*by, *values).agg(F.count("*").alias("weight"))
+    point = [*by, *(value.alias(name) for name, value in values.items())]
+    if weight is None:
+        counts = rows.select(*point).groupBy(*by, *values).agg(F.count("*").alias("weight"))
+    else:
+        counts = rows.select(*point, F.col(weight).alias("weight"))
     counts = checkpoint(counts.select(group_of(by), *values, "weight"))
     return counts.where(all_finite_sql(values))
 

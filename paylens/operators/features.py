@@ -36,6 +36,21 @@ class Encoding:
         columns = [f"{name} {types.get(name, 'double')}" for name in FEATURES]
         return StructType.fromDDL(", ".join([f"{RECORD_ID} string", *columns]))
 
+    def texts(self, quoted: bool = False) -> dict[str, Column]:
+        """The text of a payment that stands behind each hashed feature."""
+        return {
+            **{name: F.col(source) for name, source in CATEGORY_SOURCES.items()},
+            "zip": zip_prefix(quoted=quoted),
+            "pay_month": self.date_slice(quoted=quoted),
+        }
+
+    def code(self, text: Column) -> Column:
+        """A text as a feature value. This runs in Python, so group by the text first if you can."""
+        return scale_hash(hasher(self.hash_method)(text), self.divisor)
+
+    def amount(self) -> Column:
+        return F.col(AMOUNT).cast(self.amount_precision).cast(self.amount_type)
+
 
 HASH32 = Encoding("poly31", date_suffix, amount_precision="int", amount_type="int")
 HASH32_CENTS = Encoding("poly31", date_suffix, amount_precision="float", amount_type="double")
@@ -47,16 +62,10 @@ def encode(payments: DataFrame, encoding: Encoding = HASH32, quoted: bool = Fals
 
     ``quoted`` says that the payments come from a plain comma split and still have their quotes.
     """
-    hashed = hasher(encoding.hash_method)
-    texts = {
-        **{name: F.col(source) for name, source in CATEGORY_SOURCES.items()},
-        "zip": zip_prefix(quoted=quoted),
-        "pay_month": encoding.date_slice(quoted=quoted),
-    }
     values = {
-        **{name: scale_hash(hashed(text), encoding.divisor) for name, text in texts.items()},
+        **{name: encoding.code(text) for name, text in encoding.texts(quoted).items()},
         LABEL: encoding.label(quoted=quoted),
-        "amount": F.col(AMOUNT).cast(encoding.amount_precision).cast(encoding.amount_type),
+        "amount": encoding.amount(),
     }
     return payments.select(RECORD_ID, *(values[name].alias(name) for name in FEATURES))
 
@@ -70,6 +79,19 @@ def encode_complete(payments: DataFrame, encoding: Encoding = HASH32) -> DataFra
     return encode(filled.where(encoding.label().isNotNull()), encoding)
 
 
+def input_frequencies(payments: DataFrame, encoding: Encoding = HASH32) -> DataFrame:
+    """How many payments have which ``value`` of which ``input_name``, as ``weight``.
+
+    Texts are counted before they are hashed, so texts that share a code give a row each.
+    """
+    texts = encoding.texts() | {"amount": encoding.amount().cast("string")}
+    inputs = payments.select(*(texts[name].alias(name) for name in MODEL_INPUTS))
+    counts = inputs.unpivot([], None, "input_name", "text").groupBy("input_name", "text").count()
+    amount = F.when(F.col("input_name") == "amount", F.col("text").cast(encoding.amount_type))
+    value = amount.otherwise(encoding.code(F.col("text")))
+    return counts.select("input_name", value.alias("value"), F.col("count").alias("weight"))
+
+
 def complete_rows(features: DataFrame) -> DataFrame:
     """The rows of a stored feature table with no null or NaN in any feature, used or not."""
     return features.dropna(subset=[name for name in features.columns if name != RECORD_ID])

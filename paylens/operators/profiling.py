@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import combinations
-from statistics import median_low
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +18,6 @@ _COLUMNS_PER_SCAN = 32
 # A distinct-count sketch has 2^14 buckets, which gives a standard error below 1%.
 _SKETCH_BITS = 14
 
-_ROWS_FOR_TYPICAL_VALUE = 101
-
 
 def class_balance(rows: DataFrame, label: str = LABEL) -> DataFrame:
     """One row with the numbers of all, undisputed and disputed rows."""
@@ -91,30 +88,20 @@ def for_each_table(
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for every two of the columns, which must have no nulls.
 
-    It is null where a column is constant. Plain sums of products keep the pass compiled, and they
-    stay accurate at any scale because each column is first shifted by one of its typical values.
+    It is null where a column is constant. Spark updates its moments around the running means, so
+    they are accurate at any scale and in any order of the rows.
     """
-    numbers = rows.select(*(F.col(name).cast("double") for name in columns))
-    typical = [median_low(values) for values in zip(*numbers.head(_ROWS_FOR_TYPICAL_VALUE))]
-    shifted = numbers.withColumns({name: F.col(name) - at for name, at in zip(columns, typical)})
 
-    def sums(first: str, second: str) -> str:
+    def pair(first: str, second: str) -> str:
         a, b = identifier(first), identifier(second)
-        terms = {"a": a, "b": b, "aa": f"{a} * {a}", "ab": f"{a} * {b}", "bb": f"{b} * {b}"}
         return _struct(
             feature_a=string_literal(first),
             feature_b=string_literal(second),
-            n="count(*)",
-            **{name: f"sum({term})" for name, term in terms.items()},
+            row_count="count(*)",
+            correlation=f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))",
         )
 
-    pairs = _aggregate_to_rows(shifted, [sums(*names) for names in combinations(columns, 2)])
-    return pairs.selectExpr(
-        "feature_a",
-        "feature_b",
-        "n AS row_count",
-        "try_divide(n * ab - a * b, sqrt(n * aa - a * a) * sqrt(n * bb - b * b)) AS correlation",
-    )
+    return _aggregate_to_rows(rows, [pair(*names) for names in combinations(columns, 2)])
 
 
 def _per_scan(columns: Sequence[str]) -> Iterator[Sequence[str]]:

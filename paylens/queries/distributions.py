@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.fields import dispute_label, whole_dollars
 from paylens.operators import distributions
-from paylens.operators.features import encode
+from paylens.operators.features import HASH32
 from paylens.operators.sampling import sample_by_class
 from paylens.plans.exploration import SMALL_AMOUNT
 from paylens.queries.features import FEATURES_FULL_SQL, LABEL_SQL, WHOLE_DOLLARS_SQL
@@ -99,10 +99,20 @@ BOX_STATS_SQL = f"""
     GROUP BY ALL"""
 
 
+def _small_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _payments_below(spark, data_dir, SMALL_AMOUNT).withColumn(LABEL, dispute_label())
+
+
+def state_points(labelled: DataFrame) -> DataFrame:
+    """The ``count`` of payments per label, state and whole dollars. States are hashed last."""
+    point = (LABEL, HASH32.texts()["state"].alias("state"), HASH32.amount().alias("amount"))
+    return labelled.groupBy(*point).count().withColumn("state", HASH32.code(F.col("state")))
+
+
 def density_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kernel density of state code against amounts below 50, per class, on a 100 by 100 grid."""
-    small = encode(_payments_below(spark, data_dir, SMALL_AMOUNT))
-    return distributions.density_2d(small, "state", "amount", [LABEL])
+    points = state_points(_small_payments(spark, data_dir))
+    return distributions.density_2d(points, "state", "amount", [LABEL], weight="count")
 
 
 DENSITY_SQL = f"""
@@ -131,8 +141,8 @@ DENSITY_SQL = f"""
 
 def balanced_density_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`density_2d` with a tenth of the undisputed rows, so both are smoothed about alike."""
-    balanced = sample_by_class(encode(_payments_below(spark, data_dir, SMALL_AMOUNT)))
-    return distributions.density_2d(balanced, "state", "amount", [LABEL])
+    points = state_points(sample_by_class(_small_payments(spark, data_dir)))
+    return distributions.density_2d(points, "state", "amount", [LABEL], weight="count")
 
 
 def approx_amount_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

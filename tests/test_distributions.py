@@ -6,10 +6,12 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 
 from paylens.operators import distributions
+from paylens.operators.features import encode
+from paylens.operators.sampling import sample_by_class
 from paylens.queries import distributions as queries
 from paylens.queries.features import LABEL_SQL
 from paylens.schemas import AMOUNT
-from paylens.sources.tables import literal_table
+from paylens.sources.tables import literal_table, read_general
 from tests.comparing import assert_same_rows, sql_connection
 
 NOT_NUMBERS = [None, math.nan, math.inf, -math.inf]
@@ -102,6 +104,8 @@ def test_balanced_densities_each_enclose_a_volume_of_one(spark, data_dir):
     whole = queries.density_2d(spark, data_dir)
     assert surfaces.count() == 20_000
     assert_same_rows(surfaces.where("disputed = 1"), whole.where("disputed = 1"))
+    sampled = sample_by_class(encode(read_general(spark, data_dir).where(f"{AMOUNT} < 50")))
+    assert_same_rows(surfaces, distributions.density_2d(sampled, "state", "amount", ["disputed"]))
 
 
 def test_approximate_quartiles_keep_their_rank_error(spark, data_dir, amounts):
