@@ -3,11 +3,11 @@
 import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from paylens.functions.quoting import identifier, string_literal
 from paylens.sources.folders import Folder
@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 
 # How the names of the files that Spark writes for an unpartitioned table begin.
 _TABLE_FILE_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".spark-staging")
+_FORMATS = ("parquet", "orc")
+_DRAFT_SUFFIX = "__draft"
 
 _scratch_databases: list[str] = []
 
@@ -43,8 +45,13 @@ def drop_scratch_databases(spark: SparkSession) -> None:
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
-    """Drop a table if it exists. Its files stay if it was declared over a given location."""
-    spark.sql(f"DROP TABLE IF EXISTS {_sql_name(table)} PURGE")
+    """Drop a table or view if it exists. Files stay if they were declared by their location."""
+    if not spark.catalog.tableExists(table):
+        return
+    if spark.catalog.getTable(table).tableType == "VIEW":
+        spark.sql(f"DROP VIEW {sql_name(table)}")
+    else:
+        spark.sql(f"DROP TABLE {sql_name(table)} PURGE")
 
 
 def drop_and_report(spark: SparkSession, *tables: str) -> DataFrame:
@@ -70,10 +77,18 @@ def declare_table(
     location: str,
     schema: StructType | None = None,
     file_format: str = "parquet",
+    **options: str,
 ) -> DataFrame:
     """Declare a table over existing files, in place of any earlier one of the same name."""
     drop_table(spark, table)
-    return spark.catalog.createTable(table, _full_path(spark, location), file_format, schema)
+    path = location if "://" in location else _full_path(spark, location)
+    return spark.catalog.createTable(table, path, file_format, schema, **options)
+
+
+def declare_view(spark: SparkSession, view: str, query: str) -> None:
+    """Keep a query in the catalog, in place of any earlier table or view of the same name."""
+    drop_table(spark, view)
+    spark.sql(f"CREATE VIEW {sql_name(view)} AS {query}")
 
 
 def replace_table(
@@ -85,29 +100,98 @@ def replace_table(
 ) -> DataFrame:
     """Declare a typed table, overwrite its rows by column position, and read it back.
 
-    Without a ``location`` the catalog owns the files, and they go when the table is dropped.
-    Whatever a stopped run left of the table is overwritten, so the call can always be repeated.
-    A folder that holds other files, or a table with other columns, is refused. The rows must not
-    be read from the table itself.
+    The rows are written under another name first, so a write that fails leaves the earlier table
+    as it was, and the call can always be repeated. Without a ``location`` the catalog owns the
+    files, and they go when the table is dropped or replaced. If an in-memory catalog has forgotten
+    an earlier table with its session, that table's folder is kept as ``<name>.forgotten-...``.
+    A folder with files that are no table's is refused, and so is a given location that holds a
+    table with other columns.
     """
     spark, schema = rows.sparkSession, schema or rows.schema
+    draft = f"{table}_{uuid.uuid4().hex}{_DRAFT_SUFFIX}"
     if location is None:
+        home = Folder(spark, _default_folder(spark, table))
+        _table_files(spark, home.path)
+        _write_draft(rows, draft, schema, file_format)
         drop_table(spark, table)
-        location = _leftover_folder(spark, table)
-    if location is None:
-        spark.catalog.createTable(table, source=file_format, schema=schema)
+        if home.exists():
+            kept = home.rename(f"{home.path}.forgotten-{uuid.uuid4().hex}")
+            log.warning("Kept files that the catalog does not know as %s", kept.path)
+        spark.sql(f"ALTER TABLE {sql_name(draft)} RENAME TO {sql_name(table)}")
     else:
-        _require_earlier_table(spark, location, schema, file_format)
+        if _holds_earlier_table(spark, location, schema, file_format):
+            rows = _write_draft(rows, draft, schema, file_format)
         Folder(spark, location).make()
         declare_table(spark, table, location, schema, file_format)
-    rows.write.insertInto(table, overwrite=True)
+        _fill(table, rows)
+        drop_table(spark, draft)
     log.info("Replaced table %s", table)
     return spark.table(table)
 
 
-def record_statistics(spark: SparkSession, table: str) -> None:
-    """Store the table's size and row count in the catalog, where join planning finds them."""
-    spark.sql(f"ANALYZE TABLE {_sql_name(table)} COMPUTE STATISTICS")
+def write_bucketed(rows: DataFrame, location: str, key: str, buckets: int) -> None:
+    """Write a new Parquet folder whose files each hold one bucket of the key.
+
+    Every task writes a file for each bucket that it has rows of, so group them by the key first.
+    """
+    spark = rows.sparkSession
+    writer = rows.write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(f"{scratch_database(spark)}.rows", path=_full_path(spark, location))
+
+
+def read_bucketed(
+    spark: SparkSession, location: str, schema: StructType, key: str, buckets: int
+) -> DataFrame:
+    """Read a folder of :func:`write_bucketed`. Spark learns of buckets only from its catalog."""
+    table = f"{scratch_database(spark)}.rows"
+    spark.sql(
+        f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet "
+        f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS "
+        f"LOCATION {string_literal(_full_path(spark, location))}"
+    )
+    return spark.table(table)
+
+
+def record_statistics(spark: SparkSession, table: str, columns: bool = False) -> None:
+    """Store the table's size and row count, and if asked those of its columns, for the planner."""
+    scope = " FOR ALL COLUMNS" if columns else ""
+    spark.sql(f"ANALYZE TABLE {sql_name(table)} COMPUTE STATISTICS{scope}")
+
+
+def recorded_statistics(spark: SparkSession, *tables: str) -> DataFrame:
+    """What the catalog holds about each column of each table. No row of a table is read."""
+
+    def columns_of(table: str) -> Iterator[tuple]:
+        name, counted = sql_name(table), _details(spark, table).get("statistics", {})
+        for field in spark.table(table).schema:
+            listed = spark.sql(f"DESCRIBE EXTENDED {name} {identifier(field.name)}").collect()
+            known = {figure: value for figure, value in listed if value != "NULL"}
+            numeric = isinstance(field.dataType, NumericType)
+            kinds = {"num_nulls": int, "min": float, "max": float, "distinct_count": int}
+            figures = (
+                kind(known[figure]) if figure in known and (numeric or kind is int) else None
+                for figure, kind in kinds.items()
+            )
+            yield table.rpartition(".")[2], field.name, counted.get("num_rows"), *figures
+
+    return literal_table(
+        spark,
+        [row for table in tables for row in columns_of(table)],
+        "table_name string, column_name string, row_count bigint, nulls bigint, "
+        "min_value double, max_value double, distinct_values bigint",
+    )
+
+
+def stored_tables(spark: SparkSession, database: str) -> list[str]:
+    """The tables of a database that hold typed rows: no views, raw text or unfinished drafts."""
+    listed = spark.sql(f"SHOW TABLES IN {identifier(database)}").where("NOT isTemporary").collect()
+    tables = (f"{database}.{row.tableName}" for row in listed)
+    return [
+        table
+        for table in tables
+        if _details(spark, table).get("provider", "text") != "text"
+        and not table.endswith(_DRAFT_SUFFIX)
+    ]
 
 
 def cached_view(spark: SparkSession, table: str, view: str) -> DataFrame:
@@ -130,7 +214,8 @@ def describe(spark: SparkSession, *tables: str) -> DataFrame:
     )
 
 
-def _sql_name(table: str) -> str:
+def sql_name(table: str) -> str:
+    """A table's name as it is written in SQL."""
     return ".".join(identifier(part) for part in table.split("."))
 
 
@@ -143,33 +228,55 @@ def _file_counter(spark: SparkSession, table: str) -> Callable[[], int | None]:
     """A function that counts the rows in a table's folder, and gives None for a missing table."""
     if not spark.catalog.tableExists(table):
         return lambda: None
-    details = json.loads(spark.sql(f"DESCRIBE EXTENDED {_sql_name(table)} AS JSON").first()[0])
+    details = _details(spark, table)
     reader = spark.read.format(details["provider"]).schema(spark.table(table).schema)
     folder = Folder(spark, details["location"])
     return lambda: reader.load(folder.path).count() if folder.names() else 0
 
 
-def _leftover_folder(spark: SparkSession, table: str) -> str | None:
-    """The table's default folder, if it holds files that the catalog no longer knows about.
+def _details(spark: SparkSession, table: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {sql_name(table)} AS JSON").first()[0])
 
-    That happens when an in-memory catalog ends with its session. Spark will not put a new table
-    of its own there, so the table has to be declared over the folder.
-    """
+
+def _write_draft(rows: DataFrame, draft: str, schema: StructType, file_format: str) -> DataFrame:
+    spark = rows.sparkSession
+    spark.catalog.createTable(draft, source=file_format, schema=schema)
+    _fill(draft, rows)
+    return spark.table(draft)
+
+
+def _fill(table: str, rows: DataFrame) -> None:
+    """Write the rows of a table that was just declared. If that fails, it is not left empty."""
+    try:
+        rows.write.insertInto(table, overwrite=True)
+    except BaseException:
+        drop_table(rows.sparkSession, table)
+        raise
+
+
+def _default_folder(spark: SparkSession, table: str) -> str:
     database, _, name = table.rpartition(".")
     home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    folder = f"{unquote(home)}/{name.lower()}"
-    return folder if Folder(spark, folder).names() else None
+    return f"{unquote(home)}/{name.lower()}"
 
 
-def _require_earlier_table(
-    spark: SparkSession, location: str, schema: StructType, file_format: str
-) -> None:
-    """Refuse a folder that holds anything but files which Spark wrote with these columns."""
+def _table_files(spark: SparkSession, location: str) -> list[str]:
+    """The data files in a table's folder. A folder that holds anything else is refused."""
     names = Folder(spark, location).names()
     for name in names:
         if not name.startswith(_TABLE_FILE_PREFIXES):
             raise FileExistsError(f"{location} is not a table's folder: it holds {name}.")
-    if any(name.startswith("part-") for name in names):
-        found = spark.read.load(location, file_format).columns
+    return [name for name in names if name.startswith("part-")]
+
+
+def _holds_earlier_table(
+    spark: SparkSession, location: str, schema: StructType, file_format: str
+) -> bool:
+    """Whether a folder holds rows with these columns, in any format. Other rows are refused."""
+    files = _table_files(spark, location)
+    if files:
+        suffix = files[0].rpartition(".")[2]
+        found = spark.read.load(location, suffix if suffix in _FORMATS else file_format).columns
         if found != schema.names:
             raise FileExistsError(f"{location} holds another table, with columns {found}.")
+    return bool(files)

@@ -17,9 +17,26 @@ class Folder:
         """The path from the root, with its scheme."""
         return self._files.makeQualified(self._root).toString()
 
+    def uri(self) -> str:
+        """The full path with special characters escaped."""
+        return self._files.makeQualified(self._root).toUri().toString()
+
+    def depth(self) -> int:
+        """How many steps the folder lies below the root of its file system."""
+        return self._files.makeQualified(self._root).depth()
+
+    def matching(self, pattern: str, folders: bool = False) -> list["Folder"]:
+        """The files, or else the folders, whose paths from here fit a pattern with wildcards."""
+        entries = self._files.globStatus(self._to_path(f"{self.path}/{pattern}")) or []
+        paths = (entry.getPath() for entry in entries if entry.isDirectory() == folders)
+        return [Folder(self._spark, path.toString()) for path in paths]
+
+    def exists(self) -> bool:
+        return self._files.exists(self._root)
+
     def names(self) -> list[str]:
         """The names of the entries directly inside, sorted; none if the folder is missing."""
-        if not self._files.exists(self._root):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
@@ -50,6 +67,13 @@ class Folder:
         if not self._files.mkdirs(self._root):
             raise OSError(f"Could not make {self.path}.")
 
+    def rename(self, path: str) -> "Folder":
+        """Give this folder a path that is not taken yet."""
+        renamed = Folder(self._spark, path)
+        if renamed.exists() or not self._files.rename(self._root, renamed._root):
+            raise OSError(f"Could not rename {self.path} to {path}.")
+        return renamed
+
     def make_child(self, name: str) -> "OwnFolder":
         """Make a new folder inside this one. An existing entry is never taken over."""
         child = OwnFolder(self._spark, f"{self.path}/{name}")

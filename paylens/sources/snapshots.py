@@ -8,8 +8,9 @@ see a mix. A location has one writer at a time.
 import json
 import logging
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,11 +45,7 @@ class Snapshots:
 
     def latest(self) -> Version | None:
         """The newest published version. Folders that a stopped job left unfinished are skipped."""
-        for number in sorted(self._numbers(), reverse=True):
-            note = self._folder.read_text(f"{_folder_name(number)}/{_MARKER}")
-            if note is not None:
-                return Version(number, self.path(number), json.loads(note))
-        return None
+        return next(self._published(), None)
 
     def current(self) -> Version:
         """The newest published version, of which there must be one."""
@@ -88,6 +85,25 @@ class Snapshots:
         for number in self._written.keys() - keep:
             self._written.pop(number).remove()
 
+    def superseded(self, retain: int = 2) -> list[str]:
+        """The folders that the newest ``retain`` versions do not need, and no writer is filling.
+
+        A version needs itself and the ``older_parts`` in its note. Nothing is removed here.
+        """
+        if retain < 1:
+            raise ValueError("At least the current version must be retained.")
+        retained = list(islice(self._published(), retain))
+        needed = {version.number for version in retained}
+        newest = max(needed, default=0)
+        needed |= {part["number"] for v in retained for part in v.note.get("older_parts", ())}
+        return [self.path(n) for n in sorted(self._numbers()) if n < newest and n not in needed]
+
+    def _published(self) -> Iterator[Version]:
+        for number in sorted(self._numbers(), reverse=True):
+            note = self._folder.read_text(f"{_folder_name(number)}/{_MARKER}")
+            if note is not None:
+                yield Version(number, self.path(number), json.loads(note))
+
     def _numbers(self) -> list[int]:
         return [int(name[1:]) for name in self._folder.names() if _VERSION_NAME.fullmatch(name)]
 

@@ -12,7 +12,7 @@ from paylens.queries.storage import scan_binary_as_string
 from paylens.sources import catalog
 from paylens.sources.snapshots import Snapshots
 from paylens.sources.tables import read_parquet, table_path
-from tests.builders import write_parquet
+from tests.builders import write_files, write_parquet
 from tests.comparing import assert_same_rows
 
 
@@ -45,18 +45,44 @@ def test_a_relative_location_means_what_it_means_to_a_reader(spark, table, tmp_p
 
 
 @pytest.mark.parametrize("external", [False, True])
-def test_replacing_works_after_a_stop(spark, table, tmp_path, external):
+def test_a_failed_write_leaves_the_table_and_can_be_repeated(spark, table, tmp_path, external):
     location = str(tmp_path / "rows") if external else None
     catalog.replace_table(spark.range(100), table, location=location)
     with pytest.raises(Exception, match="stopped"):
         catalog.replace_table(failing_rows(spark), table, location=location)
+    assert spark.table(table).count() == 100
     stored = catalog.replace_table(spark.range(3), table, location=location)
     assert_same_rows(stored, spark.range(3))
 
 
-def test_replacing_works_when_the_catalog_has_forgotten_the_table(spark, table, tmp_path):
-    spark.range(100).write.parquet(str(tmp_path / "it's a database" / "numbers"))
-    assert_same_rows(catalog.replace_table(spark.range(3), table), spark.range(3))
+@pytest.mark.parametrize(
+    ("before", "column", "after"),
+    [("orc", "id", "parquet"), ("parquet", "id", "orc"), ("parquet", "other", "parquet")],
+)
+def test_a_table_that_the_catalog_forgot_is_replaced_and_later_purged(
+    spark, table, tmp_path, before, column, after
+):
+    home = tmp_path / "it's a database"
+    spark.range(100).toDF(column).write.save(str(home / "numbers"), before)
+    stored = catalog.replace_table(spark.range(3), table, file_format=after)
+    assert_same_rows(stored, spark.range(3))
+    assert catalog.drop_and_report(spark, table).collect() == [("numbers", 3, False, 0)]
+    (forgotten,) = home.iterdir()
+    assert spark.read.load(str(forgotten), before).count() == 100
+
+
+def test_other_files_in_the_default_folder_are_never_dropped(spark, table, tmp_path):
+    folder = Path(write_files(tmp_path / "it's a database" / "numbers", {"notes.txt": ["keep me"]}))
+    with pytest.raises(FileExistsError, match="not a table's folder"):
+        catalog.replace_table(spark.range(3), table)
+    assert (folder / "notes.txt").exists()
+
+
+def test_a_table_at_a_location_can_change_its_format(spark, table, tmp_path):
+    location = str(tmp_path / "rows")
+    for file_format in ("orc", "parquet"):
+        catalog.replace_table(spark.range(3), table, file_format=file_format, location=location)
+        assert spark.read.load(location, file_format).count() == 3
 
 
 def test_a_folder_of_other_files_is_never_overwritten(spark, table, tmp_path):
@@ -138,3 +164,13 @@ def test_a_writer_discards_only_its_own_snapshots(spark, tmp_path):
     writer.publish(spark.range(2))
     writer.discard_own(keep={writer.publish(spark.range(3)).number})
     assert sorted(path.name for path in tmp_path.iterdir()) == ["v000001", "v000003"]
+
+
+def test_superseded_versions_are_listed_but_not_removed(spark, tmp_path):
+    versions = Snapshots(spark, str(tmp_path))
+    for older in ([], [], [1], [1], [1, 4]):
+        versions.publish(lambda _: None, older_parts=[{"number": number} for number in older])
+    (tmp_path / "v000006").mkdir()
+    assert versions.superseded(retain=1) == [versions.path(2), versions.path(3)]
+    assert versions.superseded(retain=3) == [versions.path(2)]
+    assert len(list(tmp_path.iterdir())) == 6
