@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.functions.fields import is_disputed
-from paylens.operators import reports
-from paylens.operators.features import encode
+from paylens.operators import attribution, reports
+from paylens.operators.features import HASH32
 from paylens.queries.features import FEATURES_FULL_SQL
 from paylens.schemas import (
     AMOUNT,
@@ -69,13 +69,17 @@ TOP_PHYSICIANS_PER_YEAR_SQL = f"""
 
 def top_encoded_payees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 hashed physicians with the largest whole-dollar totals in the feature table."""
-    return reports.top_encoded_payees(encode(read_general(spark, data_dir)))
+    per_id = read_general(spark, data_dir).groupBy(PHYSICIAN_ID)
+    totals = per_id.agg(F.sum(HASH32.amount()).alias("amount"))
+    return reports.top_encoded_payees(totals.withColumn("physician", HASH32.code(totals[0])))
 
 
-TOP_ENCODED_PAYEES_SQL = _top_sql(
-    f"SELECT physician, sum(amount)::BIGINT AS total FROM ({FEATURES_FULL_SQL}) GROUP BY ALL",
-    "ORDER BY total DESC NULLS LAST, physician",
-)
+def top_encoded_payees_sql(features: str) -> str:
+    totals = f"SELECT physician, sum(amount)::BIGINT AS total FROM ({features}) GROUP BY ALL"
+    return _top_sql(totals, "ORDER BY total DESC NULLS LAST, physician")
+
+
+TOP_ENCODED_PAYEES_SQL = top_encoded_payees_sql(FEATURES_FULL_SQL)
 
 
 def totals_by_physician(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,3 +192,50 @@ DISPUTED_PAYMENTS_SQL = f"""
            {AMOUNT} AS amount, dispute_status_for_publication AS status
     FROM general_payments
     WHERE dispute_status_for_publication IS DISTINCT FROM 'No'"""
+
+
+def research_by_investigator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Research payments credited to the physicians who received them or led their studies."""
+    return attribution.research_by_investigator(read_table(spark, data_dir, RESEARCH.table))
+
+
+_NAMED_IDS_SQL = ", ".join([PHYSICIAN_ID, *(f"pi_{slot}_profile_id" for slot in range(1, 6))])
+RESEARCH_BY_INVESTIGATOR_SQL = f"""
+    WITH ids AS (SELECT DISTINCT unnest([{_NAMED_IDS_SQL}]) AS id FROM research_payments),
+    credits AS (
+        SELECT id, id IS NOT DISTINCT FROM physician_profile_id AS direct, {AMOUNT} AS amount
+        FROM ids JOIN research_payments ON id IN ({_NAMED_IDS_SQL})
+        WHERE id <> '')
+    SELECT id AS physician_profile_id,
+           count(*) FILTER (direct) AS direct_payments, sum(amount) FILTER (direct) AS direct_total,
+           count(*) FILTER (NOT direct) AS led_payments,
+           sum(amount) FILTER (NOT direct) AS led_total
+    FROM credits
+    GROUP BY id"""
+
+
+def conflicts_of_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The physicians who are paid by a company in which they hold a stake, and how much."""
+    return attribution.conflicts_of_interest(*read_payment_tables(spark, data_dir).values())
+
+
+_SAME_PHYSICIAN_SQL = "physician_profile_id = o.physician_profile_id"
+_SAME_PAIR_SQL = f"{_SAME_PHYSICIAN_SQL} AND payer_id = o.payer_id"
+CONFLICTS_OF_INTEREST_SQL = f"""
+    WITH stakes AS (
+        SELECT physician_profile_id, payer_id, count(*) AS stakes, sum({INVESTED}) AS invested
+        FROM ownership_interests
+        WHERE physician_profile_id <> '' AND payer_id <> ''
+        GROUP BY ALL),
+    pairs AS (
+        SELECT physician_profile_id, payer_id, stakes AS ownership_rows,
+            (SELECT count(*) FROM general_payments WHERE {_SAME_PAIR_SQL}) AS general_rows,
+            (SELECT count(*) FROM research_payments WHERE {_SAME_PAIR_SQL}) AS research_rows,
+            invested AS invested_total,
+            (SELECT sum({AMOUNT}) FROM general_payments WHERE {_SAME_PAIR_SQL}) AS general_total,
+            (SELECT sum({AMOUNT}) FROM research_payments WHERE {_SAME_PAIR_SQL}) AS research_total,
+            (SELECT sum({AMOUNT}) FROM general_payments WHERE {_SAME_PHYSICIAN_SQL}) AS received
+        FROM stakes o)
+    SELECT * EXCLUDE (received), general_total::DOUBLE / nullif(received, 0) AS general_share
+    FROM pairs
+    WHERE general_rows + research_rows > 0"""
