@@ -36,12 +36,15 @@ def records_for(lines: DataFrame, layout: Layout) -> DataFrame:
 def split_plainly(lines: DataFrame, layout: Layout) -> DataFrame:
     """The plain reading: one row for every line, headers and empty lines included."""
     fields = lines_for(lines, layout).select(F.split("line_text", ",").alias("fields"))
-    return fields.selectExpr(
-        *(
-            f"{typed_sql(f'get(fields, {position})', field.dataType)} AS {field.name}"
-            for position, field in enumerate(layout.schema)
-        )
-    )
+    return fields.selectExpr(*plain_columns_sql(layout))
+
+
+def plain_columns_sql(layout: Layout) -> list[str]:
+    """SQL for each column of the plain reading, given the array ``fields`` of a line."""
+    return [
+        f"{typed_sql(f'get(fields, {position})', field.dataType)} AS {field.name}"
+        for position, field in enumerate(layout.schema)
+    ]
 
 
 def parse_records(lines: DataFrame, layout: Layout) -> DataFrame:

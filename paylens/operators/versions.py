@@ -1,57 +1,84 @@
 """Choose among the published versions of a payment record."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.fields import parse_date
-from paylens.operators.joins import with_possible_match
+from paylens.operators.joins import shuffled_join
 from paylens.schemas import AMOUNT, DISPUTE_STATUS, PHYSICIAN_ID, PUBLICATION_DATE, RECORD_ID
-from paylens.workspace import checkpoint
 
 # What decides between versions that were published on the same day, in turn.
 _TIE_BREAKERS = (AMOUNT, DISPUTE_STATUS, PHYSICIAN_ID)
 
+# The columns that every publication fills anew, whether or not a record has changed.
+_REWRITTEN = ("change_type", PUBLICATION_DATE)
+
 
 def has_record_id() -> Column:
     """Whether a row can be matched with other versions: its id is neither null nor empty."""
     return F.col(RECORD_ID).isNotNull() & (F.col(RECORD_ID) != "")
 
 
-def newest_versions(
-    versions: DataFrame, prefer: Sequence[str] = (), summed: Sequence[str] = ()
-) -> DataFrame:
+def newest_versions(versions: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
     """One whole row per record id: the one with the latest publication date.
 
-    Ties go to the greatest values in ``prefer``, then amount, status, physician and the other
-    columns, with null least. So the choice does not depend on the order in which versions meet,
+    Ties go to the greatest amount, then status, then physician, and then to the other columns in
+    turn, with null least. So the choice does not depend on the order in which versions meet,
     and it can be made in parts: each task keeps one version of a record before the shuffle.
     Columns in ``summed`` are added up over all versions instead.
     """
-    leading = [*prefer, *_TIE_BREAKERS]
-    others = [name for name in versions.columns if name not in (RECORD_ID, *leading, *summed)]
-    ranked = F.struct(parse_date(PUBLICATION_DATE).alias("_published"), *leading, *others)
+    others = versions.drop(RECORD_ID, *_TIE_BREAKERS, *summed).columns
+    ranked = F.struct(parse_date(PUBLICATION_DATE).alias("_published"), *_TIE_BREAKERS, *others)
     winners = versions.groupBy(RECORD_ID).agg(
         F.max(ranked).alias("_winner"), *(F.sum(name).alias(name) for name in summed)
     )
     return winners.select(RECORD_ID, "_winner.*", *summed).select(*versions.columns)
 
 
-def merge_versions(tables: Sequence[DataFrame], prefer: Sequence[str] = ()) -> DataFrame:
-    """:func:`newest_versions` over wide, stored tables in which most records have one version.
+def upsert_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The newer row of each record of two tables with one row per id, and its ``origin``.
+
+    The arrived row (``file``) wins unless the stored one (``table``) was published later. A side
+    that is bucketed by record id is not shuffled.
+    """
+    both = shuffled_join(_whole(stored, "old"), _whole(arrived, "new"), [RECORD_ID], "full")
+    stays = F.col("new").isNull() | _is_stale()
+    winner = F.when(stays, F.col("old")).otherwise(F.col("new")).alias("winner")
+    origin = F.when(stays, "table").otherwise("file").alias("origin")
+    merged = both.select(RECORD_ID, winner, origin).select(RECORD_ID, "winner.*", "origin")
+    return merged.select(*stored.columns, "origin")
+
+
+def version_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """What the newest arrived version of each record would do to its newest stored one.
 
-    Only hashes of the ids are shuffled to find the repeated ones. Just their rows are then
-    shuffled and compared, and all others are passed straight through.
+    ``outcome`` is ``added``, ``stale``, ``changed`` or ``same``. ``changed_columns`` names where
+    the two differ, apart from the columns that every publication rewrites. Empty text counts as
+    null, and rows without a record id are ignored.
     """
-    short_id = F.xxhash64(RECORD_ID)
-    ids = reduce(DataFrame.union, (table.select(short_id.alias("id")) for table in tables))
-    repeated = checkpoint(ids.groupBy("id").count().where("count > 1").select("id"))
-    flagged = [with_possible_match(table, short_id, repeated, "_repeated") for table in tables]
-    versions, is_repeated = reduce(DataFrame.unionByName, flagged), F.col("_repeated")
-    singles = versions.where(~is_repeated).drop("_repeated")
-    return singles.union(newest_versions(versions.where(is_repeated).drop("_repeated"), prefer))
+    old, new = (
+        _whole(newest_versions(_empty_as_null(rows.where(has_record_id()))), name)
+        for rows, name in ((stored, "old"), (arrived, "new"))
+    )
+    compared = (name for name in arrived.columns if name not in (RECORD_ID, *_REWRITTEN))
+    differing = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in compared)
+    changed = F.when(F.col("old").isNotNull(), F.expr(f"concat_ws(',', {differing})"))
+    outcome = (
+        F.when(F.col("old").isNull(), "added")
+        .when(_is_stale(), "stale")
+        .when(F.col("changed_columns") != "", "changed")
+        .otherwise("same")
+    )
+    both = shuffled_join(new, old, [RECORD_ID], "left").withColumn("changed_columns", changed)
+    return both.select(
+        RECORD_ID,
+        outcome.alias("outcome"),
+        "changed_columns",
+        *(F.col(side)[AMOUNT].alias(f"{side}_amount") for side in ("old", "new")),
+        *(F.col(side)[DISPUTE_STATUS].alias(f"{side}_status") for side in ("old", "new")),
+    )
 
 
 def version_summary(records: DataFrame, *extra: str) -> DataFrame:
@@ -64,3 +91,25 @@ def version_summary(records: DataFrame, *extra: str) -> DataFrame:
         PHYSICIAN_ID,
         *extra,
     )
+
+
+def _whole(rows: DataFrame, name: str) -> DataFrame:
+    """The record id, and all other columns as one struct."""
+    return rows.select(RECORD_ID, F.struct(*rows.drop(RECORD_ID).columns).alias(name))
+
+
+def _is_stale() -> Column:
+    """Whether the row ``new`` was published before the row ``old``. No date is the earliest."""
+    old, new = (parse_date(f"{side}.{PUBLICATION_DATE}") for side in ("old", "new"))
+    return F.coalesce(new < old, old.isNotNull())
+
+
+def _empty_as_null(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(
+        *(
+            f"if({name} = '', NULL, {name}) AS {name}"
+            if kind == "string" and name != RECORD_ID
+            else name
+            for name, kind in rows.dtypes
+        )
+    )

@@ -1,21 +1,37 @@
 """Build and check the stored feature tables that profiling and training read."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.operators.categories import status_counts
+from paylens.functions.fields import dispute_label
 from paylens.operators.features import HASH32, Encoding, encode
 from paylens.operators.parsing import split_plainly
-from paylens.operators.profiling import class_balance, column_profile
+from paylens.operators.profiling import column_profile
 from paylens.operators.ranking import first_rows
-from paylens.schemas import FEATURES, GENERAL, LABEL
+from paylens.schemas import DISPUTE_STATUS, FEATURES, GENERAL, LABEL, RECORD_ID
 from paylens.sources.catalog import cached_view, replace_table
 from paylens.sources.delivery import read_lines
+from paylens.sources.tables import literal_table
+from paylens.workspace import checkpoint, run_together
+
+log = logging.getLogger(__name__)
 
 # The usual size of a trial extract.
 TRIAL_ROWS = 250_000
 
 
+@dataclass(frozen=True)
+class CheckedFeatures:
+    """A stored feature table, the ``check`` of its labels, and whether every label ``agrees``."""
+
+    rows: DataFrame
+    check: DataFrame
+    agrees: bool
+
+
 def write_feature_table(
     payments: DataFrame,
     table: str,
@@ -41,21 +57,63 @@ def features_from_plain_files(
     spark: SparkSession, folder: str, table: str, file_format: str = "orc"
 ) -> DataFrame:
     """Go from plainly split general payment files to a feature table in one pass."""
-    payments = split_plainly(read_lines(spark.read, folder, GENERAL.file_pattern), GENERAL)
+    payments = split_plainly(read_lines(spark, folder, GENERAL.file_pattern), GENERAL)
     return write_feature_table(payments, table, file_format=file_format, quoted=True)
 
 
+def build_checked_features(
+    payments: DataFrame, table: str, encoding: Encoding = HASH32, *, quoted: bool = False, **storage
+) -> CheckedFeatures:
+    """:func:`write_feature_table`, then :func:`label_crosscheck` stored as ``<table>_check``."""
+    features = write_feature_table(payments, table, encoding, quoted=quoted, **storage)
+    check = replace_table(label_crosscheck(features, payments, quoted), f"{table}_check")
+    agrees = check.where("NOT matches").isEmpty()
+    if not agrees:
+        log.warning("%s does not hold the labels of its payments; see %s_check", table, table)
+    return CheckedFeatures(features, check, agrees)
+
+
 def label_crosscheck(features: DataFrame, payments: DataFrame, quoted: bool = False) -> DataFrame:
     """The ``payments`` with each raw dispute status, beside the ``feature_rows`` with its label.
 
-    The statuses of a label add up to its feature rows if the table is whole and rightly labelled.
+    A label ``matches`` if both sides have the same record ids under it, equally often. A label that
+    only feature rows have gets a row without a status, and all but 0 and 1 are shown as null.
     """
-    _, undisputed, disputed = class_balance(features).first()
-    labelled = F.when(F.col(LABEL) == 1, disputed).otherwise(undisputed).cast("bigint")
-    return status_counts(payments, quoted).withColumn("feature_rows", labelled)
+    label = F.col(LABEL)
+    checksum = F.sum(F.xxhash64(RECORD_ID).cast("decimal(20,0)")).alias("checksum")
+    statuses = payments.groupBy(F.col(DISPUTE_STATUS).alias("status"))
+    statuses = statuses.agg(F.count("*").alias("payments"), checksum)
+    statuses = checkpoint(statuses.withColumn(LABEL, dispute_label("status", quoted)))
+    sides = (
+        statuses.groupBy(LABEL).agg(F.sum("payments"), F.sum("checksum")),
+        features.groupBy(F.when(label.isin(0, 1), label)).agg(F.count("*"), checksum),
+    )
+    expected, found = (
+        {value: (rows, total) for value, rows, total in side}
+        for side in run_together(payments.sparkSession, [side.collect for side in sides])
+    )
+
+    def verdict(value: int | None) -> tuple[int, bool]:
+        return found.get(value, (0,))[0], found.get(value) == expected.get(value)
+
+    def of_label(figure: int) -> Column:
+        return F.when(label == 1, verdict(1)[figure]).otherwise(verdict(0)[figure])
+
+    surplus = literal_table(
+        payments.sparkSession,
+        [(None, value, 0, *verdict(value)) for value in found.keys() - expected.keys()],
+        f"status string, {LABEL} int, payments bigint, feature_rows bigint, matches boolean",
+    )
+    return surplus.union(statuses.select("status", LABEL, "payments", of_label(0), of_label(1)))
 
 
 def profile_feature_table(spark: SparkSession, table: str, view: str) -> DataFrame:
-    """Offer a stored feature table to SQL as a cached view, and count the nulls of each feature."""
-    features = cached_view(spark, table, view)
-    return column_profile(features.select(*FEATURES)).drop("empties")
+    """Count the nulls of each stored feature, and then offer the table to SQL as a cached view.
+
+    The cache stays empty until a query uses the view. What an earlier view held is released.
+    """
+    spark.catalog.dropTempView(view)
+    profile = column_profile(spark.table(table).select(*FEATURES)).drop("empties")
+    counted = literal_table(spark, profile.collect(), profile.schema)
+    cached_view(spark, table, view)
+    return counted

@@ -51,7 +51,7 @@ def load_files(
     """
 
     def write(path: str) -> None:
-        lines = read_lines(spark.read, folder, layout.file_pattern)
+        lines = read_lines(spark, folder, layout.file_pattern)
         outcomes = parsing.parse_or_reject(lines, layout)
         outcomes.write.parquet(path, mode="append", partitionBy=parsing.OUTCOME)
 

@@ -3,12 +3,18 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from paylens.operators.versions import has_record_id, merge_versions
+from paylens.operators.versions import (
+    has_record_id,
+    newest_versions,
+    upsert_versions,
+    version_changes,
+)
 from paylens.plans.loading import load_files
-from paylens.schemas import GENERAL
+from paylens.plans.warehouse import read_files
+from paylens.schemas import GENERAL, RECORD_ID
+from paylens.sources.catalog import read_bucketed, write_bucketed
 from paylens.sources.snapshots import Snapshots
 from paylens.workspace import run_together
 
@@ -27,48 +33,66 @@ class MergedPayments:
 
 
 def merge_publication(
-    spark: SparkSession, folder: str, location: str, initial: DataFrame | None = None
+    spark: SparkSession,
+    folder: str,
+    location: str,
+    initial: DataFrame | None = None,
+    buckets: int | None = None,
 ) -> MergedPayments:
     """Upsert the folder's general payment files into the table at ``location``.
 
     The first merge starts from the ``initial`` payments. The later publication date wins, and on
     the same date the file does. So a stale row replaces nothing, and merging the same files again
     changes nothing. The new table takes the place of the old one only when it is complete.
+
+    The table is kept in ``buckets`` by record id, at first one per shuffle partition. Later merges
+    read it once and shuffle only the arrivals, unless they ask for another number of buckets.
     """
     versions = Snapshots(spark, location)
     arrived = load_files(spark, folder, GENERAL, f"{location}/publications").rows
     arrived_without_id = arrived.where(~has_record_id())
-    if versions.latest() is None:
-        stored = arrived.limit(0) if initial is None else initial.to(GENERAL.schema)
-        without_id = stored.where(~has_record_id()).unionByName(arrived_without_id)
+    if (earlier := versions.latest()) is None:
+        given = arrived.limit(0) if initial is None else initial.to(GENERAL.schema)
+        stored = newest_versions(given.where(has_record_id()))
+        without_id = given.where(~has_record_id()).unionByName(arrived_without_id)
     else:
-        earlier = read_merged(spark, location)
-        stored = earlier.records.drop("origin")
-        without_id = earlier.without_id.union(arrived_without_id.exceptAll(earlier.without_id))
-
-    candidates = [
-        stored.where(has_record_id()).withColumn("from_file", F.lit(False)),
-        arrived.where(has_record_id()).withColumn("from_file", F.lit(True)),
-    ]
-    records = (
-        merge_versions(candidates, prefer=["from_file"])
-        .withColumn("origin", F.when(F.col("from_file"), "file").otherwise("table"))
-        .drop("from_file")
-    )
+        stored, set_aside = stored_records(spark, location), read_merged(spark, location).without_id
+        without_id = set_aside.union(arrived_without_id.exceptAll(set_aside))
+
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    present = earlier.note.get("buckets", width) if earlier else width
+    buckets = buckets or present
+    arrivals = newest_versions(arrived.where(has_record_id()))
+    records = upsert_versions(stored, _regrouped(arrivals, width, present))
+    records = _regrouped(records, present, buckets)
 
     def write(path: str) -> None:
         run_together(
             spark,
             [
-                lambda: records.write.parquet(f"{path}/records"),
+                lambda: write_bucketed(records, f"{path}/records", RECORD_ID, buckets),
                 lambda: without_id.write.parquet(f"{path}/without_id"),
             ],
         )
 
-    versions.publish(write, main="records", folder=folder)
+    versions.publish(write, main="records", folder=folder, buckets=buckets)
     return read_merged(spark, location)
 
 
+def publication_changes(spark: SparkSession, folder: str, stored: DataFrame) -> DataFrame:
+    """What the folder's general payment files would do to each record. Nothing is written."""
+    return version_changes(stored, read_files(spark, folder, GENERAL, plain_split=False))
+
+
+def stored_records(spark: SparkSession, location: str) -> DataFrame:
+    """The merged records, read so that a join or grouping on the record id needs no shuffle."""
+    version = Snapshots(spark, location).current()
+    if "buckets" not in version.note:
+        return read_merged(spark, location).records.drop("origin")
+    path, buckets = f"{version.path}/records", version.note["buckets"]
+    return read_bucketed(spark, path, GENERAL.schema, RECORD_ID, buckets)
+
+
 def read_merged(spark: SparkSession, location: str) -> MergedPayments:
     """The table as the last finished merge left it."""
     path = Snapshots(spark, location).current().path
@@ -76,3 +100,8 @@ def read_merged(spark: SparkSession, location: str) -> MergedPayments:
         spark.read.schema(_MERGED_SCHEMA).parquet(f"{path}/records"),
         spark.read.schema(GENERAL.schema).parquet(f"{path}/without_id"),
     )
+
+
+def _regrouped(rows: DataFrame, present: int, wanted: int) -> DataFrame:
+    """Rows that lie in ``present`` partitions by record id, in ``wanted`` such partitions."""
+    return rows if present == wanted else rows.repartition(wanted, RECORD_ID)

@@ -6,12 +6,22 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.operators.parsing import parse_records, split_plainly
+from paylens.operators.parsing import parse_records, plain_columns_sql, split_plainly
 from paylens.operators.profiling import for_each_table
 from paylens.plans.feature_tables import write_feature_table
 from paylens.schemas import GENERAL, LAYOUTS, PHYSICIAN_ID, Layout
-from paylens.sources.catalog import ensure_database, record_statistics, replace_table
-from paylens.sources.delivery import read_lines
+from paylens.sources.catalog import (
+    declare_table,
+    declare_view,
+    drop_table,
+    ensure_database,
+    record_statistics,
+    recorded_statistics,
+    replace_table,
+    sql_name,
+    stored_tables,
+)
+from paylens.sources.delivery import file_sets, read_lines
 from paylens.workspace import run_together
 
 FEATURE_TABLE = "features"
@@ -25,7 +35,7 @@ def read_files(
     By default every line is cut at every comma and becomes a row; ``plain_split=False`` resolves
     quotes and leaves out headers and broken lines.
     """
-    lines = read_lines(spark.read, folder, layout.file_pattern)
+    lines = read_lines(spark, folder, layout.file_pattern)
     return split_plainly(lines, layout) if plain_split else parse_records(lines, layout)
 
 
@@ -35,6 +45,25 @@ def register_views(spark: SparkSession, folder: str, plain_split: bool = True) -
         read_files(spark, folder, layout, plain_split).createOrReplaceTempView(layout.name)
 
 
+def declare_over_files(spark: SparkSession, folder: str, database: str) -> None:
+    """Keep ``general``, ``research`` and ``ownership`` in the catalog as plainly split files.
+
+    Nothing is copied, and every session on the catalog can use them. Each is a typed view over a
+    text table, because Spark's CSV tables cannot tell an empty field from a missing one.
+    """
+    ensure_database(spark, database)
+    for layout in LAYOUTS:
+        view, sets = f"{database}.{layout.name}", file_sets(spark, folder, layout.file_pattern)
+        texts, selects = (f"{view}_text", f"{view}_hidden_text"), []
+        drop_table(spark, texts[1])
+        for table, files in zip(texts, sets):
+            declare_table(spark, table, files.location, file_format="text", **files.options)
+            source = f"{sql_name(table)} WHERE {files.wanted_sql}"
+            selects.append(f"SELECT split(value, ',') AS fields FROM {source}")
+        columns = ", ".join(plain_columns_sql(layout))
+        declare_view(spark, view, f"SELECT {columns} FROM ({' UNION ALL '.join(selects)})")
+
+
 def rebuild_table(
     spark: SparkSession, folder: str, layout: Layout, table: str, plain_split: bool = True
 ) -> DataFrame:
@@ -101,6 +130,16 @@ def convert_to_parquet(
     )
 
 
+def analyze_warehouse(spark: SparkSession, database: str) -> DataFrame:
+    """Record the statistics of every stored table of a database and of all its columns.
+
+    Later reports are planned with them. Returns them as the catalog now holds them.
+    """
+    tables = stored_tables(spark, database)
+    run_together(spark, [partial(record_statistics, spark, name, columns=True) for name in tables])
+    return recorded_statistics(spark, *tables)
+
+
 def _with_amount_column(
     spark: SparkSession, database: str, amounts: Mapping[str, str]
 ) -> dict[str, DataFrame]:

@@ -11,7 +11,7 @@ from paylens.operators import categories
 from paylens.operators.features import FNV64, HASH32_CENTS, encode_by_frequency, encode_complete
 from paylens.plans import feature_tables
 from paylens.schemas import AMOUNT, FEATURES, LABEL, RECORD_ID
-from paylens.sources.catalog import replace_table, scratch_database
+from paylens.sources.catalog import scratch_database
 from paylens.sources.tables import read_general
 from paylens.workspace import scratch_folder
 
@@ -117,10 +117,8 @@ FEATURES_CAPPED_SQL = f"""
 
 def features_fnv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with a 64-bit hash and a true month, stored with a check of its labels."""
-    payments, database = read_general(spark, data_dir), scratch_database(spark)
-    features = feature_tables.write_feature_table(payments, f"{database}.features", FNV64)
-    replace_table(feature_tables.label_crosscheck(features, payments), f"{database}.label_check")
-    return features
+    payments, table = read_general(spark, data_dir), f"{scratch_database(spark)}.features"
+    return feature_tables.build_checked_features(payments, table, FNV64).rows
 
 
 FEATURES_FNV_SQL = features_sql(
@@ -129,13 +127,13 @@ FEATURES_FNV_SQL = features_sql(
 
 
 def label_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments with each raw dispute status, beside the stored feature rows with its label."""
+    """Whether the stored features have, under each label, the records with its raw statuses."""
     stored = features_full(spark, data_dir)
     return feature_tables.label_crosscheck(stored, read_general(spark, data_dir))
 
 
 LABEL_CROSSCHECK_SQL = f"""
-    SELECT *, (sum(payments) OVER (PARTITION BY disputed))::BIGINT AS feature_rows
+    SELECT *, (sum(payments) OVER (PARTITION BY disputed))::BIGINT AS feature_rows, true AS matches
     FROM (SELECT dispute_status_for_publication AS status, {LABEL_SQL} AS disputed,
                  count(*) AS payments
           FROM general_payments

@@ -1,11 +1,15 @@
 """Bring existing Parquet data into the catalog, or into a readable form."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.plans import warehouse
-from paylens.schemas import LAYOUTS
-from paylens.sources.catalog import declare_table, describe, scratch_database
+from paylens.plans.feature_tables import write_feature_table
+from paylens.schemas import GENERAL, LAYOUTS
+from paylens.sources.catalog import declare_table, describe, replace_table, scratch_database
 from paylens.sources.tables import read_parquet, read_payment_tables, table_path
+from paylens.workspace import run_together
 
 
 def convert_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +50,15 @@ TABLE_COLUMNS_SQL = " UNION ALL ".join(
 )
 
 
+def analyze_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the payment tables and their features in a database, and record all its statistics."""
+    sources, database = read_payment_tables(spark, data_dir), scratch_database(spark)
+    writes = [partial(replace_table, rows, f"{database}.{name}") for name, rows in sources.items()]
+    features = f"{database}.{warehouse.FEATURE_TABLE}"
+    run_together(spark, [*writes, partial(write_feature_table, sources[GENERAL.table], features)])
+    return warehouse.analyze_warehouse(spark, database)
+
+
 def scan_binary_as_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived payments, whose text was stored as bare bytes, as valid text."""
     return read_parquet(spark, table_path(data_dir, "archived_payments"))

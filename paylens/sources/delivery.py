@@ -1,9 +1,17 @@
 """A delivery: a folder of text files, or a table that holds the numbered lines of such files.
 
 Either becomes a table or stream of *lines*, with ``file_name``, ``is_header`` and ``line_text``.
+
+Only the files directly in the folder belong to a delivery, so a copy in ``backup/`` counts for
+nothing. Write the folder as ``/data/delivery/**`` to take its sub-folders too, but for those whose
+names begin with ``_`` or ``.``.
 """
 
+import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
+from pathlib import PurePosixPath
 
 import numpy as np
 import pyarrow as pa
@@ -11,26 +19,80 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from paylens.sources.folders import Folder
+
+WITH_SUBFOLDERS = "/**"
+
+# Spark's readers pass over files and folders whose names begin with one of these.
+_HIDING_MARKS = ("_", ".")
+
 
-def read_lines(
-    reader: DataFrameReader | DataStreamReader, folder: str, pattern: str = "*"
-) -> DataFrame:
-    """The lines of the files whose names fit a pattern, through ``spark.read`` or ``readStream``.
+@dataclass(frozen=True)
+class FileSet:
+    """Files that Spark reads as one source, with the given reader ``options``.
 
-    Large files are split over many tasks. Sub-folders are included, and ``file_path`` tells
-    files of the same name apart.
+    ``wanted_sql`` says whether a row's file belongs to the delivery, and ``path_sql`` gives that
+    file's true path. Both look only at the file's metadata, so no unwanted file is opened.
     """
-    text = reader.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    split_start = F.col("_metadata.file_block_start")
-    opens_split = _differs_from_previous_row(F.xxhash64("_metadata.file_path", split_start))
-    return text.select(
-        _decoded("_metadata.file_path").alias("file_path"),
-        _decoded("_metadata.file_name").alias("file_name"),
-        (opens_split & (split_start == 0)).alias("is_header"),
-        F.col("value").alias("line_text"),
+
+    location: str
+    options: dict[str, str]
+    wanted_sql: str
+    path_sql: str
+
+    def lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """The files' lines, through ``spark.read`` or ``spark.readStream``."""
+        text = reader.options(**self.options).text(self.location).where(self.wanted_sql)
+        split_start = F.col("_metadata.file_block_start")
+        opens_split = _differs_from_previous_row(F.xxhash64("_metadata.file_path", split_start))
+        return text.select(
+            F.expr(self.path_sql).alias("file_path"),
+            F.substring_index(F.expr(self.path_sql), "/", -1).alias("file_name"),
+            (opens_split & (split_start == 0)).alias("is_header"),
+            F.col("value").alias("line_text"),
+        )
+
+
+def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The lines of the files whose names fit a pattern. Large files are split over many tasks."""
+    parts = (files.lines(spark.read) for files in file_sets(spark, folder, pattern))
+    return reduce(DataFrame.union, parts)
+
+
+def file_sets(spark: SparkSession, folder: str, pattern: str = "*") -> list[FileSet]:
+    """The files whose names fit a pattern: the ordinary ones, and the hidden ones if any."""
+    hidden = hidden_files(spark, folder, pattern)
+    return [ordinary_files(spark, folder, pattern), *([_mounted(hidden)] if hidden else [])]
+
+
+def ordinary_files(spark: SparkSession, folder: str, pattern: str) -> FileSet:
+    """The files whose names fit a pattern, as far as Spark finds them by itself."""
+    root = folder.removesuffix(WITH_SUBFOLDERS)
+    steps = "size(split(regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?/', ''), '/'))"
+    return FileSet(
+        location=root,
+        options={"pathGlobFilter": pattern, "recursiveFileLookup": "true"},
+        wanted_sql="true" if root != folder else f"{steps} <= {Folder(spark, root).depth() + 1}",
+        path_sql="url_decode(replace(_metadata.file_path, '+', '%2B'))",
     )
 
 
+def hidden_files(spark: SparkSession, folder: str, pattern: str) -> list[Folder]:
+    """The files whose names fit a pattern but would make Spark pass them over."""
+    root = Folder(spark, folder.removesuffix(WITH_SUBFOLDERS))
+    names = [pattern] if pattern.startswith(_HIDING_MARKS) else []
+    if pattern.startswith("*"):
+        names = [mark + pattern for mark in _HIDING_MARKS]
+        names += [pattern[1:]] if pattern[1:].startswith(_HIDING_MARKS) else []
+    found, below = {}, ""
+    while names:
+        found |= {file.path: file for name in names for file in root.matching(below + name)}
+        below += "[^_.]*/"
+        if not (folder.endswith(WITH_SUBFOLDERS) and root.matching(below, folders=True)):
+            break
+    return [found[path] for path in sorted(found)]
+
+
 def from_numbered_lines(numbered: DataFrame) -> DataFrame:
     """The lines of a table that gives each one's place in its file as ``line_no``, from 1."""
     return numbered.select("file_name", (F.col("line_no") == 1).alias("is_header"), "line_text")
@@ -38,9 +100,36 @@ def from_numbered_lines(numbered: DataFrame) -> DataFrame:
 
 def fingerprint(spark: SparkSession, folder: str, pattern: str = "*") -> str:
     """A value that changes when a file is added, removed or rewritten. No content is read."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    mixed = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return files.agg(F.concat_ws(":", F.count("*"), F.hex(mixed))).first()[0]
+    listings = (
+        spark.read.load(files.location, "binaryFile", **files.options)
+        .where(files.wanted_sql)
+        .select(F.xxhash64(F.expr(files.path_sql), "length", "modificationTime").alias("file"))
+        for files in file_sets(spark, folder, pattern)
+    )
+    summary = F.concat_ws(":", F.count("*"), F.hex(F.bit_xor("file")))
+    return reduce(DataFrame.union, listings).agg(summary).first()[0]
+
+
+def _mounted(files: list[Folder]) -> FileSet:
+    """Show files to Spark under names that it accepts, without copying them.
+
+    They become links in a Hadoop mount table, which reaches the executors with the reader's
+    options. A link's name spells the true path in hexadecimal, and keeps a compression suffix.
+    """
+    table = f"delivery-{uuid.uuid4().hex}"
+
+    def link(file: Folder) -> str:
+        suffix = PurePosixPath(file.path).suffix
+        name = file.path.encode().hex() + (suffix if suffix[1:].isalnum() else "")
+        return f"fs.viewfs.mounttable.{table}.link./files/{name}"
+
+    return FileSet(
+        location=f"viewfs://{table}/files/*",
+        options={link(file): file.uri() for file in files}
+        | {"fs.viewfs.mount.links.as.symlinks": "false"},
+        wanted_sql="true",
+        path_sql="string(unhex(substring_index(_metadata.file_name, '.', 1)))",
+    )
 
 
 def _differs_from_previous_row(number: Column) -> Column:
@@ -59,8 +148,3 @@ def _differs_from_previous_row(number: Column) -> Column:
             previous = numbers[-1]
 
     return F.arrow_udf(differs, "boolean").asNondeterministic()(number)
-
-
-def _decoded(uri_part: str) -> Column:
-    """Undo URI escapes. A plus sign in a path is not a space."""
-    return F.url_decode(F.replace(F.col(uri_part), F.lit("+"), F.lit("%2B")))

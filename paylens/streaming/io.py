@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from paylens.schemas import TABLE_SCHEMAS, Layout
-from paylens.sources.delivery import read_lines
+from paylens.sources.delivery import hidden_files, ordinary_files
 from paylens.sources.folders import Folder
 from paylens.sources.snapshots import Snapshots
 
@@ -38,8 +38,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_lines(
     spark: SparkSession, folder: str, layout: Layout, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """The lines of the files of one layout that arrive in a folder."""
-    return read_lines(_file_reader(spark, bytes_per_batch), folder, layout.file_pattern)
+    """The lines of the files of one layout that arrive in a folder.
+
+    A stream cannot see a file whose name begins with ``_`` or ``.``, so it refuses to start while
+    the folder holds one that it should load.
+    """
+    if hidden := hidden_files(spark, folder, layout.file_pattern):
+        raise ValueError(f"No stream can read {hidden[0].path}. Rename it, or use a batch load.")
+    files = ordinary_files(spark, folder, layout.file_pattern)
+    return files.lines(_file_reader(spark, bytes_per_batch))
 
 
 def start(

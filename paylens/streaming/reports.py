@@ -9,32 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paylens.functions.fields import dispute_label, parse_date
-from paylens.operators.reports import REPORT_ROWS, general_totals, rank_physicians
-from paylens.schemas import AMOUNT, LABEL, PAYMENT_DATE
-from paylens.streaming.io import start, table_versions
+from paylens.operators.reports import REPORT_ROWS, rank_physicians
+from paylens.schemas import AMOUNT, LABEL, PAYMENT_DATE, PHYSICIAN_ID
 from paylens.streaming.upserts import read_upserted, start_upserts
 
 
 def start_top_physicians(
-    payments: DataFrame, location: str, interval: str | None = None, k: int = REPORT_ROWS
+    payments: DataFrame, location: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep every physician's total in Spark's state, and publish the top ``k`` after each batch.
-
-    The report before the newest is kept for readers who have just opened it.
-    """
-    versions = table_versions(payments.sparkSession, location)
-
-    def publish(totals: DataFrame, batch_id: int) -> None:
-        newest = versions.publish(rank_physicians(totals, k), batch_id=batch_id)
-        versions.discard_own(keep={newest.number, newest.number - 1})
-
-    writer = general_totals(payments).writeStream.outputMode("complete").foreachBatch(publish)
-    return start(payments.sparkSession, writer, location, interval)
+    """Keep every physician's total current. They grow with the data, so they live on storage."""
+    counted = payments.where(F.col(AMOUNT).isNotNull()).select(
+        PHYSICIAN_ID, F.col(AMOUNT).alias("general_total"), F.lit(1).alias("payments")
+    )
+    return start_upserts(counted, _per_physician, location, interval)
 
 
-def read_top_physicians(spark: SparkSession, location: str) -> DataFrame:
-    """The report as of the last finished batch."""
-    return table_versions(spark, location).read()
+def read_top_physicians(spark: SparkSession, location: str, k: int = REPORT_ROWS) -> DataFrame:
+    """The top ``k`` as of the last finished batch."""
+    return rank_physicians(read_upserted(spark, _per_physician, location), k)
 
 
 def start_monthly_disputes(
@@ -59,6 +51,13 @@ def read_monthly_disputes(spark: SparkSession, location: str) -> DataFrame:
     return read_upserted(spark, _per_month, location)
 
 
+def _per_physician(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(PHYSICIAN_ID).agg(
+        F.sum("general_total").cast("decimal(20,2)").alias("general_total"),
+        F.sum("payments").alias("payments"),
+    )
+
+
 def _per_month(counts: DataFrame) -> DataFrame:
     return counts.groupBy("month_start").agg(
         F.sum("payments").alias("payments"),

@@ -1,19 +1,22 @@
 """Jobs that start from a folder of files. The lines are made up, some corrupted on purpose."""
 
+import gzip
 from datetime import date
 
 import pyarrow as pa
 import pytest
 
 from paylens.operators.versions import version_summary
-from paylens.plans import loading, predictions, publication, warehouse
+from paylens.plans import loading, predictions, publication, reporting, warehouse
+from paylens.queries.storage import analyze_warehouse
 from paylens.schemas import GENERAL, LAYOUTS, MODEL_INPUTS, OWNERSHIP, RESEARCH
-from paylens.sources.catalog import ensure_database
+from paylens.sources.catalog import ensure_database, replace_table
+from paylens.sources.delivery import read_lines
 from paylens.sources.snapshots import Snapshots
 from paylens.sources.tables import read_payment_tables
 from tests import awkward
 from tests.builders import header, line, payments, write_files, write_parquet
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 
 GENERAL_FILE = "OP_DTL_GNRL_P1.csv"
 DELIVERY = {
@@ -25,7 +28,8 @@ DELIVERY = {
         '"cut',
     ],
     "OP_DTL_RSRCH_P1.csv": [header(RESEARCH), line(RESEARCH, physician="7", amount=30)],
-    "resent/A_OWNRSHP_1.csv": [header(OWNERSHIP), line(OWNERSHIP, physician="7", amount="1.5")],
+    "_OWNRSHP_1.csv": [header(OWNERSHIP), line(OWNERSHIP, physician="7", amount="1.5")],
+    f"backup/{GENERAL_FILE}": [header(), line(physician="7", amount=1000)],
     "op_dtl_gnrl_p1.csv": [header(), line(physician="7", amount=1000)],
 }
 
@@ -65,6 +69,44 @@ def test_a_load_replaces_the_catalog_table(spark, tmp_path, database):
         assert sorted(row.record_id for row in table.collect()) == records
 
 
+@pytest.mark.parametrize("suffix", ["", "/", "/**"])
+def test_exactly_the_matching_files_are_loaded(spark, tmp_path, suffix):
+    on_top = ["A_OWNRSHP_1.csv", "_OWNRSHP_2.csv", ".x_OWNRSHP_3.csv", "_é 1%+[a]OWNRSHP_.csv"]
+    below = ["year=1/B_OWNRSHP_4.csv", "a/b/_OWNRSHP_5.csv"]
+    never = ["_temporary/C_OWNRSHP_6.csv", "_temporary/_OWNRSHP_7.csv", "_SUCCESS", "_OWNRSHP_.bak"]
+    lines = [header(OWNERSHIP), line(OWNERSHIP, amount=1)]
+    folder = write_files(tmp_path / "in box", dict.fromkeys(on_top + below + never, lines))
+
+    load = loading.load_files(spark, folder + suffix, OWNERSHIP, str(tmp_path / "out"))
+
+    expected = on_top + below if suffix == "/**" else on_top
+    counts = load.counts.select("file_name", "loaded")
+    assert_same_rows(counts, [(name.rpartition("/")[2], 1) for name in expected])
+
+
+def test_a_hidden_file_keeps_its_path_and_its_compression(spark, tmp_path):
+    (tmp_path / "_packed.gz").write_bytes(gzip.compress(b"head\nrow\n"))
+    path = f"file:{tmp_path}/_packed.gz"
+    expected = [(path, "_packed.gz", True, "head"), (path, "_packed.gz", False, "row")]
+    assert_same_rows(read_lines(spark, tmp_path.as_uri()), expected)
+
+
+def test_another_session_runs_the_reports_by_table_name(spark, tmp_path, database):
+    warehouse.refresh_warehouse(spark, general_files(tmp_path / "earlier", []), database)
+    folder = write_files(tmp_path / "in", DELIVERY)
+    stored = reporting.warehouse_reports(spark, folder, database)
+    joined = stored.where("report = 'research_exceeds_general'").drop("report").collect()
+    assert joined == [(1, None, '"7"', 10.75, None, 30, 1.5)]
+    assert spark.table(f"{database}.features_check").where("NOT matches").isEmpty()
+
+    other = spark.newSession()
+    assert other.table(f"{database}.research").dtypes == payments(spark, [], RESEARCH).dtypes
+    again = reporting.catalog_reports(other, database)
+    assert "Python" not in physical_plan(again)
+    assert_same_rows(again, stored)
+    assert warehouse.refresh_warehouse(spark, folder, database).count() == 4
+
+
 def test_totals_straight_from_files(spark, tmp_path):
     totals = loading.physician_totals_from_files(spark, write_files(tmp_path, DELIVERY))
     assert totals.collect() == [(1, "7", 15.75, 30, 1.5)]
@@ -111,6 +153,28 @@ def test_parquet_copies_are_exact_and_have_statistics(spark, awkward_dir, databa
         assert f"{rows.count()} rows" in details.where("col_name = 'Statistics'").first().data_type
 
 
+def test_statistics_are_read_back_and_replaced_after_a_rebuild(spark, database):
+    ensure_database(spark, database)
+    spark.sql(f"CREATE VIEW {database}.ignored AS SELECT 1 AS one")
+    columns = ("(id - 1.25)::decimal(10,2) AS amount", "if(id = 0, NULL, '') AS text")
+    for size, expected in [
+        (0, [("amount", 0, 0, None, None, 0), ("text", 0, 0, None, None, 0)]),
+        (4, [("amount", 4, 0, -1.25, 1.75, 4), ("text", 4, 1, None, None, 1)]),
+    ]:
+        replace_table(spark.range(size).selectExpr(*columns), f"{database}.rows")
+        assert warehouse.analyze_warehouse(spark, database).drop("table_name").collect() == expected
+
+
+def test_the_statistics_of_the_warehouse_are_those_of_its_rows(spark, data_dir):
+    recorded = {row[:2]: row for row in analyze_warehouse(spark, data_dir).collect()}
+    assert len(recorded) == 290
+    for table, rows in read_payment_tables(spark, data_dir).items():
+        for name, values in rows.toArrow().to_pandas().items():
+            row, distinct = recorded[table, name], values.nunique()
+            assert (row.row_count, row.nulls) == (len(values), values.isna().sum())
+            assert row.distinct_values == pytest.approx(distinct, rel=0.25, abs=3)
+
+
 STORED = [
     {"record": "corrected", "published": "12/01/2022", "amount": 9, "payer_name": "Old"},
     {"record": "stale", "published": "01/15/2024", "amount": 1},
@@ -149,6 +213,45 @@ def test_merging_the_same_files_again_changes_nothing(spark, tmp_path):
     assert merged_state(spark, location) == (MERGED, [7, 8])
 
 
+@pytest.mark.parametrize("buckets", [None, 3, 11])
+def test_a_later_merge_scans_the_table_once_and_shuffles_only_arrivals(
+    spark, tmp_path, monkeypatch, buckets
+):
+    location, plans, write = str(tmp_path / "merged"), [], publication.write_bucketed
+    nothing = general_files(tmp_path / "first", [])
+    publication.merge_publication(spark, nothing, location, payments(spark, STORED), buckets)
+
+    def note_plan(rows, *arguments):
+        plans.append(physical_plan(rows))
+        write(rows, *arguments)
+
+    monkeypatch.setattr(publication, "write_bucketed", note_plan)
+    one_hot_id = [ARRIVING[0]] * 2000
+    folder = general_files(tmp_path / "next", ARRIVING + one_hot_id)
+    publication.merge_publication(spark, folder, location)
+
+    above_the_table, _ = plans[0].split(".rows[")
+    assert "Exchange" not in above_the_table and plans[0].count("FileScan") == 2
+    assert merged_state(spark, location) == (MERGED, [7, 8])
+    assert len(list((tmp_path / "merged/v000002/records").glob("part-*"))) <= (buckets or 8)
+
+
+def test_changes_say_what_a_merge_would_do(spark, tmp_path):
+    unchanged = {"record": "same", "amount": 5}
+    stored = payments(spark, [*STORED, unchanged | {"state": ""}])
+    folder = general_files(tmp_path, [*ARRIVING, unchanged | {"change_type": "UNCHANGED"}])
+    assert_same_rows(
+        publication.publication_changes(spark, folder, stored).drop("old_status", "new_status"),
+        [
+            ("corrected", "changed", f"payer_name,{GENERAL.amount}", 9, None),
+            ("new", "added", None, None, 4),
+            ("same", "same", "", 5, 5),
+            ("same day", "changed", GENERAL.amount, 9, 3),
+            ("stale", "stale", GENERAL.amount, 1, 9),
+        ],
+    )
+
+
 def test_a_stopped_merge_leaves_the_old_table(spark, tmp_path, monkeypatch):
     location = str(tmp_path / "merged")
     publication.merge_publication(spark, general_files(tmp_path / "first", STORED), location)

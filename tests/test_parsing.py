@@ -119,14 +119,14 @@ def test_only_the_first_line_of_each_file_is_a_header(
         for name, texts in (files | {"packed.gz": ["head", "row"]}).items()
         for place, text in enumerate(texts)
     ]
-    lines = read_lines(spark.read, folder).drop("file_path")
+    lines = read_lines(spark, f"{folder}/**").drop("file_path")
     assert_same_rows(lines, expected)
     assert_same_rows(lines.where("line_text = 'row'"), [row for row in expected if row[2] == "row"])
 
 
 def test_a_folder_is_validated_like_its_table_of_lines(spark, tmp_path, awkward_dir):
     folder = write_files(tmp_path / "in", awkward.delivery())
-    files = check_delivery(read_lines(spark.read, folder), str(tmp_path / "quarantine"))
+    files = check_delivery(read_lines(spark, folder), str(tmp_path / "quarantine"))
     assert_matches_sql(files.drop("file_path"), FILE_VALIDATION_SQL, awkward_dir)
 
 
@@ -135,7 +135,7 @@ def test_faulty_lines_are_quarantined_with_their_file_and_class(spark, tmp_path)
     texts = [header(), good, " ", " ", '"cut', "a,b", good + ",", bad_amount]
     folder = write_files(tmp_path / "in", {name: texts, "notes.txt": ["a", '"']})
 
-    check_delivery(read_lines(spark.read, folder), str(tmp_path / "quarantine"))
+    check_delivery(read_lines(spark, folder), str(tmp_path / "quarantine"))
 
     assert_same_rows(
         Snapshots(spark, str(tmp_path / "quarantine")).read().drop("file_path"),
@@ -156,3 +156,12 @@ def test_the_fingerprint_follows_only_the_matching_files(spark, tmp_path):
     first = after_adding("OP_DTL_GNRL_P1.csv")
     assert after_adding("notes.txt") == first
     assert after_adding("OP_DTL_GNRL_P2.csv") != first
+
+
+def test_the_fingerprint_follows_hidden_files_but_not_sub_folders(spark, tmp_path):
+    def after_writing(name, text="x"):
+        return fingerprint(spark, write_files(tmp_path, {name: [text]}), "*.csv")
+
+    first, second = after_writing("a.csv"), after_writing("_b.csv")
+    assert first != second == after_writing("backup/a.csv") == after_writing("backup/_b.csv")
+    assert after_writing("_b.csv", "longer") != second

@@ -8,6 +8,7 @@ import pytest
 from paylens.plans.loading import physician_totals_from_files
 from paylens.queries import distributions, evaluation, features, profiles, reports, samples
 from paylens.schemas import AMOUNT, DISPUTE_STATUS, INVESTED, LAYOUTS, PHYSICIAN_ID
+from paylens.sources.tables import read_general
 from tests import awkward
 from tests.builders import write_files
 from tests.comparing import physical_plan
@@ -109,6 +110,23 @@ def test_comparing_amounts_reads_each_amount_once(spark, data_dir):
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+def test_only_aggregated_rows_are_hashed(spark, data_dir):
+    labelled = read_general(spark, data_dir).selectExpr("*", "0 AS disputed")
+    for rows in (reports.top_encoded_payees(spark, data_dir), distributions.state_points(labelled)):
+        _, below_python = physical_plan(rows).split("ArrowEvalPython")
+        assert below_python.count("HashAggregate") == 2
+
+
+def test_profiling_offers_a_cached_view_without_filling_it(spark, data_dir):
+    def filled():
+        return len(spark.sparkContext._jsc.sc().getRDDStorageInfo())
+
+    before = filled()
+    for _ in range(2):
+        features.profile_feature_table(spark, data_dir).collect()
+    assert spark.catalog.isCached("payment_features") and filled() <= before
+
+
 def test_a_line_is_parsed_once_however_its_fields_are_filtered(spark, tmp_path):
     totals = physician_totals_from_files(spark, write_files(tmp_path, awkward.delivery()))
     assert physical_plan(totals, "formatted").count("from_csv(") == len(LAYOUTS)

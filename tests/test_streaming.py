@@ -14,7 +14,7 @@ from paylens.operators.versions import version_summary
 from paylens.queries import features, streams
 from paylens.queries.models import IMPORTED_MODEL
 from paylens.queries.reports import TOP_PHYSICIANS_SQL
-from paylens.schemas import GENERAL, LAYOUTS, RESEARCH, TABLE_SCHEMAS
+from paylens.schemas import GENERAL, LAYOUTS, OWNERSHIP, RESEARCH, TABLE_SCHEMAS
 from paylens.sources.delivery import read_lines
 from paylens.sources.tables import table_path
 from paylens.streaming import io, latest, reports, tables, upserts
@@ -66,12 +66,11 @@ def test_answers(spark, feed, awkward_dir):
     assert_matches_sql(stored.drop("scorable"), streams.ANSWERED_REQUESTS_SQL, awkward_dir)
 
 
-@pytest.mark.parametrize("store", ["HDFSBacked", "RocksDB"])
-def test_top_physicians(spark, feed, awkward_dir, session_settings, store):
-    provider = f"org.apache.spark.sql.execution.streaming.state.{store}StateStoreProvider"
-    session_settings({"spark.sql.streaming.stateStore.providerClass": provider})
-    report = reports.read_top_physicians(spark, feed(reports.start_top_physicians))
+def test_top_physicians(spark, feed, awkward_dir):
+    location = feed(reports.start_top_physicians)
+    report = reports.read_top_physicians(spark, location)
     assert_matches_sql(report, TOP_PHYSICIANS_SQL, awkward_dir)
+    assert not Path(location, "checkpoint", "state").exists()
 
 
 def test_monthly_disputes(spark, feed, awkward_dir):
@@ -90,6 +89,7 @@ def test_loading_text_files(spark, tmp_path, awkward_dir):
     files, location = list(awkward.delivery().items()), str(tmp_path / "out")
     for arrivals in (files[::2], files[1::2]):
         folder = write_files(tmp_path / "in", dict(arrivals))
+        write_files(tmp_path / "in" / "backup", dict(arrivals))
         lines = {kind: io.stream_lines(spark, folder, kind, ONE_FILE_PER_BATCH) for kind in LAYOUTS}
         io.await_all([tables.start_loading(lines[kind], kind, location) for kind in LAYOUTS])
         if arrivals == files[::2]:
@@ -99,23 +99,28 @@ def test_loading_text_files(spark, tmp_path, awkward_dir):
     assert_matches_sql(report, streams.LOADED_FILES_SQL, awkward_dir)
     assert_same_rows(
         loaded_rows(tables.read_outcomes(spark, location, RESEARCH)),
-        parse_records(read_lines(spark.read, folder), RESEARCH),
+        parse_records(read_lines(spark, folder), RESEARCH),
     )
 
 
+def test_a_stream_names_the_file_that_it_cannot_see(spark, tmp_path):
+    with pytest.raises(ValueError, match="_OWNRSHP_1.csv"):
+        io.stream_lines(spark, write_files(tmp_path, {"_OWNRSHP_1.csv": [""]}), OWNERSHIP)
+
+
 def test_a_running_report_lets_a_physician_fall_out_and_return(spark, tmp_path):
     folder, location = tmp_path / "in", str(tmp_path / "out")
     folder.mkdir()
     arrivals = [[("a", 10), ("b", 5)], [("a", -8)], [("a", 4)]]
     stream = io.stream_parquet(spark, str(folder), GENERAL.schema)
-    running = reports.start_top_physicians(stream, location, "100 milliseconds", k=1)
+    running = reports.start_top_physicians(stream, location, "100 milliseconds")
     leaders = []
     try:
         for number, amounts in enumerate(arrivals):
             rows = arrow_rows({"physician": id_, "amount": amount} for id_, amount in amounts)
             Path(write_parquet(tmp_path / "draft", rows)).rename(folder / f"{number}.parquet")
             running.processAllAvailable()
-            leaders += reports.read_top_physicians(spark, location).collect()
+            leaders += reports.read_top_physicians(spark, location, k=1).collect()
     finally:
         running.stop()
     assert leaders == [(1, "a", 10, 1), (1, "b", 5, 1), (1, "a", 6, 3)]

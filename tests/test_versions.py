@@ -1,9 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from paylens.operators.versions import has_record_id, merge_versions, newest_versions
-from paylens.schemas import AMOUNT, DISPUTE_STATUS, GENERAL, PHYSICIAN_ID, PUBLICATION_DATE
-from tests import awkward
+from paylens.operators.versions import newest_versions, upsert_versions
+from paylens.schemas import AMOUNT, DISPUTE_STATUS, PHYSICIAN_ID, PUBLICATION_DATE
 from tests.builders import payments
 from tests.comparing import assert_same_rows
 
@@ -28,22 +27,31 @@ def test_the_winner_is_taken_whole_in_either_order(spark, loser, winner):
     )
 
 
-def test_passing_single_versions_through_changes_nothing(spark):
-    tables = [
-        payments(spark, awkward.random_rows(GENERAL, 30, seed)).where(has_record_id())
-        for seed in (1, 2)
-    ]
-    assert_same_rows(merge_versions(tables), newest_versions(tables[0].union(tables[1])))
-
+@pytest.mark.parametrize(
+    ("stored_on", "arrived_on", "origin"),
+    [
+        ("12/31/2022", "01/01/2023", "file"),
+        ("01/01/2023", "01/01/2023", "file"),
+        ("01/01/2023", "12/31/2022", "table"),
+        ("01/01/2023", "02/30/2030", "table"),
+        (None, None, "file"),
+    ],
+)
+def test_an_arrival_wins_unless_it_is_older(spark, stored_on, arrived_on, origin):
+    rows = {
+        "table": {"record": "1", "published": stored_on, "amount": 9, "state": "OH"},
+        "file": {"record": "1", "published": arrived_on, "amount": 1},
+    }
+    merged = upsert_versions(*(payments(spark, [row]) for row in rows.values()))
+    assert_same_rows(merged, payments(spark, [rows[origin]]).withColumn("origin", F.lit(origin)))
 
-def test_records_that_only_look_repeated_are_kept(spark):
-    """With this many repeated ids, some of the single ones share their bits in the bitmap."""
 
-    def table(records, amount):
+def test_records_on_only_one_side_are_kept(spark):
+    def table(first, end, amount):
         others = (f"'' AS {name}" for name in (PUBLICATION_DATE, DISPUTE_STATUS, PHYSICIAN_ID))
         columns = ("string(id) AS record_id", f"{amount} AS {AMOUNT}", *others)
-        return spark.range(records).selectExpr(*columns)
+        return spark.range(first, end).selectExpr(*columns)
 
-    merged = merge_versions([table(200_000, amount=1), table(100_000, amount=2)])
+    merged = upsert_versions(table(0, 150_000, amount=1), table(100_000, 200_000, amount=2))
     figures = merged.agg(F.count("*"), F.count_distinct("record_id"), F.sum(AMOUNT)).first()
     assert figures == (200_000, 200_000, 300_000)
