@@ -1,6 +1,7 @@
 """Fit the L2-regularised logistic regression that predicts a dispute."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,14 +9,14 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.functions.fields import all_finite_sql
 from paylens.model.scoring import Scorer
-from paylens.operators.profiling import class_balance
 from paylens.schemas import LABEL, MODEL_INPUTS, RECORD_ID
 from paylens.sources.tables import literal_table
+from paylens.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -54,26 +55,50 @@ class FittedModel:
         return literal_table(spark, enumerate(history), "iteration int, objective double")
 
 
-def fit(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> FittedModel:
-    """Fit on complete feature rows. They are read three times, so give it stored ones.
+@dataclass(frozen=True)
+class TrainingSet:
+    """Stored feature rows that are known to be complete, and to hold both classes."""
+
+    rows: DataFrame
+    total: int
+    undisputed: int
+    disputed: int
+
+    def __post_init__(self) -> None:
+        if unusable := self.total - self.undisputed - self.disputed:
+            raise ValueError(
+                f"{unusable} of the training rows lack an input or a label of 0 or 1. "
+                "Drop them first."
+            )
+        if not (self.undisputed and self.disputed):
+            raise ValueError(
+                "The dispute model needs both classes, but the training rows have "
+                f"{self.undisputed} undisputed and {self.disputed} disputed payments."
+            )
+
+    @classmethod
+    def check(cls, rows: DataFrame, inputs: Iterable[str] = MODEL_INPUTS) -> "TrainingSet":
+        """Check rows that are stored already, with one scan."""
+        return cls(rows, **rows.agg(*_class_counts(inputs)).first().asDict())
+
+    @classmethod
+    def store(cls, rows: DataFrame, inputs: Iterable[str] = MODEL_INPUTS) -> "TrainingSet":
+        """Write rows to scratch space, and check them on the way."""
+        counts = Observation()
+        stored = materialize(rows.observe(counts, *_class_counts(inputs)), "training")
+        return cls(stored, **counts.get)
+
+
+def fit(training: TrainingSet | DataFrame, settings: Settings = DEFAULT_SETTINGS) -> FittedModel:
+    """Fit on complete feature rows. They are read several times, so give it stored ones.
 
     The label coding is fixed and not learned from frequencies, so 1 means disputed even where
     disputed rows are the majority.
     """
-    complete = F.expr(all_finite_sql(settings.inputs))
-    labels = rows.select(F.when(complete, F.col(LABEL)).alias(LABEL))
-    total, undisputed, disputed = class_balance(labels).first()
-    if undisputed + disputed < total:
-        raise ValueError(
-            f"{total - undisputed - disputed} of the training rows lack an input or a label of "
-            "0 or 1. Drop them first."
-        )
-    if not (undisputed and disputed):
-        raise ValueError(
-            "The dispute model needs both classes, but the training rows have "
-            f"{undisputed} undisputed and {disputed} disputed payments."
-        )
-    log.info("Fitting %s on %d rows, %d of them disputed", settings, total, disputed)
+    if isinstance(training, DataFrame):
+        training = TrainingSet.check(training, settings.inputs)
+    rows, total = training.rows, training.total
+    log.info("Fitting %s on %d rows, %d of them disputed", settings, total, training.disputed)
     classifier = LogisticRegression(maxIter=settings.max_iter, regParam=settings.reg_param)
     examples = rows.select(_label(), array_to_vector(_inputs(settings.inputs)).alias("features"))
     stages = [
@@ -92,6 +117,15 @@ def assemble(rows: DataFrame, inputs: tuple[str, ...] = MODEL_INPUTS) -> DataFra
     return rows.select(RECORD_ID, _label(), _inputs(inputs).alias("features"))
 
 
+def _class_counts(inputs: Iterable[str]) -> list[Column]:
+    label = F.when(F.expr(all_finite_sql(inputs)), F.col(LABEL))
+    return [
+        F.count("*").alias("total"),
+        F.count_if(label == 0).alias("undisputed"),
+        F.count_if(label == 1).alias("disputed"),
+    ]
+
+
 def _label() -> Column:
     return F.col(LABEL).cast("double").alias("label")
 

@@ -77,16 +77,19 @@ def curve_areas(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``auroc`` is the share of positive-negative pairs that are in the right order, a tie counting
     half. ``aupr`` joins the points with straight lines, starting level with the first.
     """
-    ordered_pairs = "sum(new_negatives * (true_positives - new_positives / 2))"
-    mean_height = f"({_PRECISION} + coalesce({_PRECISION_ABOVE}, {_PRECISION})) / 2"
-    areas = counts.groupBy(*by, "positives", "negatives").agg(
-        F.expr(f"try_divide({ordered_pairs}, double(positives) * negatives) AS auroc"),
-        F.expr(f"try_divide(sum(new_positives * {mean_height}), positives) AS aupr"),
-    )
+    areas = counts.groupBy(*by, "positives", "negatives").agg(*_areas())
     grades = " ".join(f"WHEN auroc >= {least} THEN '{grade}'" for grade, least in GRADES.items())
     return areas.withColumn("grade", F.expr(f"CASE {grades} END"))
 
 
+def areas_and_error(counts: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Both areas and the ``rmse`` of :func:`prediction_errors`, in one pass over the counts."""
+    wrong = F.when(F.col("threshold") > threshold, F.col("new_negatives"))
+    errors = F.sum(wrong.otherwise(F.col("new_positives")))
+    rmse = F.sqrt(errors / (F.col("positives") + F.col("negatives"))).alias("rmse")
+    return counts.groupBy("positives", "negatives").agg(*_areas(), rmse)
+
+
 def prediction_errors(
     scores: DataFrame,
     by: Sequence[str] = (),
@@ -146,6 +149,15 @@ def compact_roc_curve(
     return ungroup(counts.select(GROUP, "threshold", *rates), by)
 
 
+def _areas() -> list[Column]:
+    ordered_pairs = "sum(new_negatives * (true_positives - new_positives / 2))"
+    mean_height = f"({_PRECISION} + coalesce({_PRECISION_ABOVE}, {_PRECISION})) / 2"
+    return [
+        F.expr(f"try_divide({ordered_pairs}, double(positives) * negatives) AS auroc"),
+        F.expr(f"try_divide(sum(new_positives * {mean_height}), positives) AS aupr"),
+    ]
+
+
 def _usable(scores: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:
     return scores.where(F.col(label).isin(0, 1) & F.col(score).between(0.0, 1.0)).select(
         *by, (F.col(label) == 1).alias("positive"), F.col(score).cast("double").alias("score")

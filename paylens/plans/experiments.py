@@ -3,7 +3,7 @@
 import logging
 import math
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import astuple, dataclass, fields
 from functools import partial
 
@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.model.store import save_model
-from paylens.model.training import DEFAULT_SETTINGS, FittedModel, Settings, fit
+from paylens.model.training import DEFAULT_SETTINGS, FittedModel, Settings, TrainingSet, fit
 from paylens.operators import metrics
 from paylens.operators.features import complete_rows
 from paylens.operators.sampling import SEED, split
+from paylens.sources.delivery import WITH_SUBFOLDERS, fingerprint
 from paylens.sources.folders import Folder
 from paylens.sources.tables import literal_table, read_parquet
 from paylens.workspace import run_together
@@ -25,11 +26,17 @@ DEFAULT_GRID = tuple(
     Settings(max_iter, reg_param) for max_iter in (10, 100) for reg_param in (0.001, 0.01, 0.1)
 )
 
+# MLlib caches a copy of the training rows for every fit that is under way.
+CONCURRENT_FITS = 2
+
 _RUN_SCHEMA = (
     "max_iter int, reg_param double, complete_rows bigint, train_rows bigint, test_rows bigint, "
     "auroc double, aupr double, rmse double"
 )
-_RECORD_SCHEMA = f"experiment string, run_no int, seed bigint, inputs array<string>, {_RUN_SCHEMA}"
+_RECORD_SCHEMA = (
+    "experiment string, seed bigint, features string, run_no int, inputs array<string>, "
+    + _RUN_SCHEMA
+)
 
 
 @dataclass(frozen=True)
@@ -46,38 +53,37 @@ class Run:
     rmse: float | None
 
 
+@dataclass(frozen=True)
+class Holdout:
+    """The complete feature rows, split 70 to 30. Any number of runs can share one."""
+
+    train: TrainingSet
+    test: DataFrame
+
+    @classmethod
+    def of(cls, features: DataFrame, grid: Iterable[Settings], seed: int = SEED) -> "Holdout":
+        """Split the rows, and check the train side once for all the settings of a grid."""
+        train, test = split(complete_rows(features), seed=seed)
+        inputs = {name for settings in grid for name in settings.inputs}
+        return cls(TrainingSet.check(train, sorted(inputs)), test)
+
+
 def score_holdout(
     features: DataFrame, settings: Settings = DEFAULT_SETTINGS, seed: int = SEED
 ) -> tuple[FittedModel, DataFrame]:
     """Fit on 70% of the complete rows, and return the model with the scored other 30%."""
-    train, test = split(complete_rows(features), seed=seed)
-    model = fit(train, settings)
-    return model, model.scorer.score(test)
+    holdout = Holdout.of(features, [settings], seed)
+    model = fit(holdout.train, settings)
+    return model, model.scorer.score(holdout.test)
 
 
-def evaluate(
-    features: DataFrame, settings: Settings = DEFAULT_SETTINGS, seed: int = SEED
-) -> tuple[FittedModel, Run]:
-    """Fit on the train side, and measure the model exactly on the test side."""
-    model, scored = score_holdout(features, settings, seed)
-    areas, (*confusion, rmse) = run_together(
-        features.sparkSession,
-        [
-            lambda: metrics.curve_areas(metrics.threshold_counts(scored)).first(),
-            metrics.prediction_errors(scored).first,
-        ],
-    )
-    test_rows = sum(confusion)
-    return model, Run(
-        max_iter=settings.max_iter,
-        reg_param=float(settings.reg_param),
-        complete_rows=model.training_rows + test_rows,
-        train_rows=model.training_rows,
-        test_rows=test_rows,
-        auroc=areas.auroc if areas else None,
-        aupr=areas.aupr if areas else None,
-        rmse=rmse,
-    )
+def evaluate(holdout: Holdout, settings: Settings = DEFAULT_SETTINGS) -> tuple[FittedModel, Run]:
+    """Fit on the train side, and measure the model exactly in two scans of the test side."""
+    model = fit(holdout.train, settings)
+    counts = metrics.threshold_counts(model.scorer.score(holdout.test))
+    positives, negatives, *figures = metrics.areas_and_error(counts).first() or (0, 0, *[None] * 3)
+    sizes = (model.training_rows, positives + negatives)
+    return model, Run(settings.max_iter, float(settings.reg_param), sum(sizes), *sizes, *figures)
 
 
 def run_experiment(
@@ -91,9 +97,16 @@ def run_experiment(
 ) -> DataFrame:
     """Evaluate one setting on a folder of features, save its model and record the run."""
     settings = Settings(max_iter, reg_param)
-    model, run = evaluate(read_parquet(spark, features_location), settings, seed)
+    features = read_parquet(spark, features_location)
+    (model, run), trial = run_together(
+        spark,
+        [
+            lambda: evaluate(Holdout.of(features, [settings], seed), settings),
+            lambda: _Trial.on(spark, f"single-{uuid.uuid4().hex}", seed, features_location),
+        ],
+    )
     save_model(spark, model.pipeline, model_location)
-    _record(spark, runs_location, f"single-{uuid.uuid4().hex}", 1, seed, settings, run)
+    _record(spark, runs_location, trial, 1, settings, run)
     return literal_table(spark, [astuple(run)], _RUN_SCHEMA)
 
 
@@ -105,26 +118,29 @@ def sweep(
     experiment: str,
     grid: Sequence[Settings] = DEFAULT_GRID,
     seed: int = SEED,
+    concurrent_fits: int = CONCURRENT_FITS,
 ) -> DataFrame:
     """Evaluate every setting of a grid on one split, and save the model with the best AUROC.
 
     Each run is recorded as soon as it ends, under the name ``experiment``. Starting the same
-    experiment again does only the runs that are missing. Returns all runs, the ``best`` marked.
+    experiment again does only the runs that are missing, and is refused if the feature files have
+    changed since. Returns all runs, the ``best`` marked.
     """
-    features = read_parquet(spark, features_location)
-    planned = dict(enumerate(grid, start=1))
-    runs = _recorded_runs(spark, runs_location, experiment, planned, seed)
+    trial, planned = _Trial.on(spark, experiment, seed, features_location), dict(enumerate(grid, 1))
+    runs = _recorded_runs(spark, runs_location, trial, planned)
+    holdout = Holdout.of(read_parquet(spark, features_location), grid, seed)
     models: dict[int, FittedModel] = {}
 
     def complete(run_no: int) -> None:
-        models[run_no], runs[run_no] = evaluate(features, planned[run_no], seed)
-        _record(spark, runs_location, experiment, run_no, seed, planned[run_no], runs[run_no])
+        models[run_no], runs[run_no] = evaluate(holdout, planned[run_no])
+        _record(spark, runs_location, trial, run_no, planned[run_no], runs[run_no])
 
-    run_together(spark, [partial(complete, run_no) for run_no in planned if run_no not in runs])
+    missing = [partial(complete, run_no) for run_no in planned if run_no not in runs]
+    run_together(spark, missing, concurrent_fits)
 
     best = max(planned, key=lambda n: -math.inf if runs[n].auroc is None else runs[n].auroc)
     if best not in models:
-        models[best], _ = score_holdout(features, planned[best], seed)
+        models[best] = fit(holdout.train, planned[best])
     save_model(spark, models[best].pipeline, model_location)
     rows = [(run_no, *astuple(runs[run_no]), run_no == best) for run_no in planned]
     return literal_table(spark, rows, f"run_no int, {_RUN_SCHEMA}, best boolean")
@@ -137,11 +153,12 @@ def compare_encodings(
     seed: int = SEED,
 ) -> DataFrame:
     """The holdout AUROC for several stored encodings of the same payments, on the same split."""
-    evaluations = [partial(evaluate, features, settings, seed) for features in encoded.values()]
-    rows = [
-        (name, run.complete_rows, run.auroc)
-        for name, (_, run) in zip(encoded, run_together(spark, evaluations))
-    ]
+
+    def measure(name: str) -> tuple:
+        _, run = evaluate(Holdout.of(encoded[name], [settings], seed), settings)
+        return name, run.complete_rows, run.auroc
+
+    rows = run_together(spark, [partial(measure, name) for name in encoded], CONCURRENT_FITS)
     return literal_table(spark, rows, "encoding string, complete_rows bigint, auroc double")
 
 
@@ -153,32 +170,42 @@ def read_runs(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(schema).parquet(location, recursiveFileLookup=True)
 
 
+@dataclass(frozen=True)
+class _Trial:
+    """What all runs of an experiment have in common. ``features`` is a fingerprint of the files."""
+
+    experiment: str
+    seed: int
+    features: str
+
+    @classmethod
+    def on(cls, spark: SparkSession, experiment: str, seed: int, location: str) -> "_Trial":
+        return cls(experiment, seed, fingerprint(spark, location.rstrip("/") + WITH_SUBFOLDERS))
+
+
 def _record(
-    spark: SparkSession,
-    location: str,
-    experiment: str,
-    run_no: int,
-    seed: int,
-    settings: Settings,
-    run: Run,
+    spark: SparkSession, location: str, trial: _Trial, run_no: int, settings: Settings, run: Run
 ) -> None:
     """Append one run. Each gets a partition of its own, so writers never share unfinished files."""
-    row = (experiment, run_no, seed, list(settings.inputs), *astuple(run))
+    row = (*astuple(trial), run_no, list(settings.inputs), *astuple(run))
     entry = literal_table(spark, [row], _RECORD_SCHEMA)
     entry = entry.withColumn("recorded_at", F.current_timestamp())
     entry.write.parquet(f"{location}/entry=run-{uuid.uuid4().hex}")
-    log.info("Recorded run %d of %s: %s", run_no, experiment, run)
+    log.info("Recorded run %d of %s: %s", run_no, trial.experiment, run)
 
 
 def _recorded_runs(
-    spark: SparkSession, location: str, experiment: str, planned: Mapping[int, Settings], seed: int
+    spark: SparkSession, location: str, trial: _Trial, planned: Mapping[int, Settings]
 ) -> dict[int, Run]:
     """The planned runs that an earlier start of the experiment has finished."""
+    experiment = trial.experiment
     ours = (F.col("experiment") == experiment) & F.col("run_no").isin(*planned)
     runs = {}
     for row in read_runs(spark, location).where(ours).collect():
         settings = Settings(row.max_iter, row.reg_param, tuple(row.inputs))
-        if (settings, row.seed) != (planned[row.run_no], seed):
+        if (settings, row.seed) != (planned[row.run_no], trial.seed):
             raise ValueError(f"Experiment {experiment!r} was started with another grid or seed.")
+        if row.features != trial.features:
+            raise ValueError(f"Experiment {experiment!r} was started on other features.")
         runs[row.run_no] = Run(*(row[field.name] for field in fields(Run)))
     return runs
