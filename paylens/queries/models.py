@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylens.model.scoring import Scorer
 from paylens.model.store import load_scorer, save_model
-from paylens.model.training import FittedModel, Settings, fit
+from paylens.model.training import FittedModel, Settings, TrainingSet, fit
+from paylens.operators.drift import input_drift
 from paylens.operators.features import (
     FNV64,
     complete_rows,
     encode,
     encode_by_frequency,
     encode_complete,
+    input_frequencies,
 )
 from paylens.plans import experiments, exploration
 from paylens.queries.features import FEATURES_FULL_SQL, store_features
-from paylens.schemas import LABEL, MODEL_INPUTS, RECORD_ID
+from paylens.schemas import AMOUNT, LABEL, MODEL_INPUTS, RECORD_ID
 from paylens.sources.tables import read_general, read_table
 from paylens.workspace import materialize, run_together, scratch_folder
 
@@ -49,7 +51,7 @@ def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit_on_all(spark: SparkSession, data_dir: str) -> FittedModel:
     """For queries that need only the model, and so need not read or store the record ids."""
     complete = encode_complete(read_general(spark, data_dir))
-    return fit(materialize(complete.select(*MODEL_INPUTS, LABEL), "training"))
+    return fit(TrainingSet.store(complete.select(*MODEL_INPUTS, LABEL)))
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,3 +141,31 @@ def compare_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     encoded = dict(zip(encoders, run_together(spark, encoders.values())))
     return experiments.compare_encodings(spark, encoded)
+
+
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each input of the scoring requests has moved from what the model was trained on."""
+    training = input_frequencies(read_general(spark, data_dir).where(f"{AMOUNT} IS NOT NULL"))
+    return input_drift(training, read_table(spark, data_dir, "scoring_requests"), MODEL_INPUTS)
+
+
+def _input_drift_sql(name: str) -> str:
+    return f"""(
+    WITH t AS (SELECT {name}::DOUBLE AS v FROM training),
+    r AS (SELECT {name} AS v FROM scoring_requests WHERE isfinite({name})),
+    sizes AS (
+        SELECT count(*) AS n, min(v) AS lo, max(v) AS hi, (SELECT count(*) FROM r) AS m FROM t),
+    sums AS (
+        SELECT sum(trained) OVER (ORDER BY v) AS a, sum(1 - trained) OVER (ORDER BY v) AS b
+        FROM (SELECT v, 1 AS trained FROM t UNION ALL SELECT v, 0 FROM r))
+    SELECT '{name}' AS input_name, n AS training_rows, m AS usable,
+           (SELECT count(*) FROM scoring_requests) - m AS unusable,
+           if(n > 0, (SELECT count(*) FROM r WHERE v < lo), NULL) AS below_range,
+           if(n > 0, (SELECT count(*) FROM r WHERE v > hi), NULL) AS above_range,
+           (SELECT max(abs(a / nullif(n, 0) - b / nullif(m, 0))) FROM sums) AS distance
+    FROM sizes)"""
+
+
+REQUEST_DRIFT_SQL = f"""
+    WITH training AS MATERIALIZED (SELECT * FROM ({FEATURES_FULL_SQL}) WHERE amount IS NOT NULL)
+    {" UNION ALL ".join(map(_input_drift_sql, MODEL_INPUTS))}"""

@@ -25,6 +25,8 @@ STATED_IN_SQL = {
     reports.payments_with_ownership: reports.PAYMENTS_WITH_OWNERSHIP_SQL,
     reports.join_fanout_audit: reports.JOIN_FANOUT_SQL,
     reports.disputed_payments: reports.DISPUTED_PAYMENTS_SQL,
+    reports.research_by_investigator: reports.RESEARCH_BY_INVESTIGATOR_SQL,
+    reports.conflicts_of_interest: reports.CONFLICTS_OF_INTEREST_SQL,
     deliveries.validate_payment_files: deliveries.FILE_VALIDATION_SQL,
     deliveries.faulty_payment_lines: deliveries.FAULTY_LINES_SQL,
     deliveries.label_shift_audit: deliveries.LABEL_SHIFTS_SQL,
@@ -53,6 +55,7 @@ STATED_IN_SQL = {
     distributions.box_stats: distributions.BOX_STATS_SQL,
     distributions.density_2d: distributions.DENSITY_SQL,
     models.score_with_coefficients: models.IMPORTED_MODEL_SCORES_SQL,
+    models.request_drift: models.REQUEST_DRIFT_SQL,
     evaluation.roc_curve: evaluation.ROC_CURVE_SQL,
     evaluation.area_under_roc: evaluation.AREA_UNDER_ROC_SQL,
     evaluation.pr_curve: evaluation.PR_CURVE_SQL,
