@@ -27,13 +27,15 @@ from paylens.plans import (
     predictions,
     publication,
     quarantine,
+    reporting,
     warehouse,
 )
 from paylens.queries import named_queries
 from paylens.schemas import GENERAL, LAYOUTS, TABLE_SCHEMAS
 from paylens.sources.catalog import declare_table, drop_scratch_databases
 from paylens.sources.delivery import read_lines
-from paylens.sources.snapshots import read_result
+from paylens.sources.snapshots import Snapshots, read_result
+from paylens.sources.tables import literal_table
 from paylens.streaming import latest, tables
 from paylens.streaming import reports as streaming_reports
 from paylens.streaming.io import await_all, stream_lines, stream_parquet
@@ -41,11 +43,13 @@ from paylens.streaming.io import await_all, stream_lines, stream_parquet
 _PREVIEW_ROWS = 50
 _ENCODINGS = {"hash32": HASH32, "hash32-cents": HASH32_CENTS, "fnv64": FNV64}
 _QUERIES = named_queries()
+_RAW_TABLES = tuple(layout.name for layout in LAYOUTS)
 _REPORTS = {
-    "top": lambda general, research, ownership, k: reports.top_physicians(general, k),
-    "per-source": reports.totals_per_source,
-    "joined": reports.totals_joined,
-    "research-exceeds-general": reports.research_exceeds_general,
+    "top": reporting.REPORTS["top_physicians"],
+    "top-encoded": reporting.REPORTS["top_encoded_payees"],
+    "per-source": (reports.totals_per_source, _RAW_TABLES),
+    "joined": reporting.REPORTS["physician_totals_joined"],
+    "research-exceeds-general": reporting.REPORTS["research_exceeds_general"],
 }
 _PAYMENT_STREAMS = {
     "features": tables.start_encoding,
@@ -58,12 +62,14 @@ _LAYOUTS = {layout.name: layout for layout in LAYOUTS}
 # What each parameter of a job means, for the help.
 _MEANINGS = {
     "answers": "where the answers are published",
+    "buckets": "into how many buckets by record id the table is divided",
+    "concurrent_fits": "how many models are fitted at once",
     "data_dir": "a folder that holds <table>.parquet for every table",
     "database": "a database in the catalog",
     "faulty_lines": "where the faulty lines are published",
     "feature_folder": "the Parquet folder of a feature table",
     "findings": "where the tables behind the charts are published",
-    "folder": "the folder that holds the input files",
+    "folder": "the folder that holds the input files; end it in /** to include sub-folders",
     "initial": "the general payments that the first merge starts from",
     "interval": "keep running, with a batch this often, such as '1 minute'",
     "location": "where the job keeps its data",
@@ -75,6 +81,7 @@ _MEANINGS = {
     "reg_param": "the strength of the L2 penalty",
     "requests": "a Parquet folder of scoring requests",
     "resolve_quotes": "parse quoted fields properly instead of cutting at every comma",
+    "retain": "how many of the newest versions must stay readable",
     "rows": "how many physicians to list",
     "runs": "the Parquet folder in which runs are recorded",
     "sample_fraction": "look at this share of the records only",
@@ -98,7 +105,7 @@ def sql(
 
 def validate(spark: SparkSession, folder: str, faulty_lines: str) -> DataFrame:
     """Count each delivered file's good and faulty lines, and quarantine the faulty ones."""
-    return quarantine.check_delivery(read_lines(spark.read, folder), faulty_lines)
+    return quarantine.check_delivery(read_lines(spark, folder), faulty_lines)
 
 
 def load(
@@ -125,19 +132,50 @@ def refresh(
     return warehouse.refresh_warehouse(spark, folder, database, location, not resolve_quotes)
 
 
+def run_reports(spark: SparkSession, folder: str, database: str) -> DataFrame:
+    """Declare lasting tables over delivered files, and store their features and all reports."""
+    return reporting.warehouse_reports(spark, folder, database)
+
+
+def analyze(spark: SparkSession, database: str) -> DataFrame:
+    """Record the statistics of a database's tables and columns, for planning later reports."""
+    return warehouse.analyze_warehouse(spark, database)
+
+
+def changes(spark: SparkSession, folder: str, payments: str) -> DataFrame:
+    """Show what a publication's files would do to each record, without merging them."""
+    version = Snapshots(spark, payments).latest()
+    is_merged = version is not None and "buckets" in version.note
+    stored = (publication.stored_records if is_merged else read_result)(spark, payments)
+    return publication.publication_changes(spark, folder, stored)
+
+
 def merge(
-    spark: SparkSession, folder: str, location: str, *, initial: str | None = None
+    spark: SparkSession,
+    folder: str,
+    location: str,
+    *,
+    initial: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Upsert a publication's files into the table of newest general payments."""
     start = read_result(spark, initial) if initial else None
-    return publication.merge_publication(spark, folder, location, start).records
+    return publication.merge_publication(spark, folder, location, start, buckets).records
+
+
+def superseded(spark: SparkSession, location: str, *, retain: int = 2) -> DataFrame:
+    """List the folders of a job's old versions that are safe to remove. It removes none."""
+    places = (Snapshots(spark, location + below) for below in ("", "/table", "/publications"))
+    folders = [(folder,) for versions in places for folder in versions.superseded(retain)]
+    return literal_table(spark, folders, "folder string")
 
 
 def report(
     spark: SparkSession, name: Literal[*_REPORTS], database: str, *, rows: int = reports.REPORT_ROWS
 ) -> DataFrame:
-    """Rank the physicians in a database that the refresh job has filled."""
-    return _REPORTS[name](*(spark.table(f"{database}.{table}") for table in _LAYOUTS), rows)
+    """Rank the physicians in a database that refresh or run-reports has filled."""
+    rank, sources = _REPORTS[name]
+    return rank(*(spark.table(f"{database}.{table}") for table in sources), rows)
 
 
 def features(
@@ -151,8 +189,8 @@ def features(
     max_rows: int | None = None,
     quoted: bool = False,
 ) -> DataFrame:
-    """Encode loaded, merged or plain Parquet general payments as a feature table."""
-    return feature_tables.write_feature_table(
+    """Encode general payments as a feature table, and report the check of its labels."""
+    return feature_tables.build_checked_features(
         read_result(spark, payments),
         table,
         _ENCODINGS[encoding],
@@ -160,7 +198,7 @@ def features(
         file_format=file_format,
         max_rows=max_rows,
         quoted=quoted,
-    )
+    ).check
 
 
 def explore(
@@ -192,10 +230,19 @@ def experiment(
 
 
 def sweep(
-    spark: SparkSession, name: str, feature_folder: str, runs: str, model: str, *, seed: int = SEED
+    spark: SparkSession,
+    name: str,
+    feature_folder: str,
+    runs: str,
+    model: str,
+    *,
+    seed: int = SEED,
+    concurrent_fits: int = experiments.CONCURRENT_FITS,
 ) -> DataFrame:
     """Run or resume a named grid of experiments, and save the best model."""
-    return experiments.sweep(spark, feature_folder, runs, model, name, seed=seed)
+    return experiments.sweep(
+        spark, feature_folder, runs, model, name, seed=seed, concurrent_fits=concurrent_fits
+    )
 
 
 def score(spark: SparkSession, model: str, requests: str, answers: str) -> DataFrame:
@@ -247,7 +294,11 @@ _JOBS = (
     validate,
     load,
     refresh,
+    run_reports,
+    analyze,
+    changes,
     merge,
+    superseded,
     report,
     features,
     explore,

@@ -64,12 +64,23 @@ def test_the_readme_lists_every_named_query():
 def test_from_files_to_reports(spark, run, delivery, database, tmp_path):
     assert "broken_quoting" in run("validate", delivery, tmp_path / "faulty")
     assert "features" in run("refresh", delivery, database, "--resolve-quotes")
-    for name in ("top", "per-source", "joined", "research-exceeds-general"):
+    for name in ("top", "top-encoded", "per-source", "joined", "research-exceeds-general"):
         run("report", name, database, "--rows", 2, "--output", tmp_path / name)
         assert spark.read.parquet(str(tmp_path / name)).count() == 2
     run("load", "ownership", delivery, tmp_path / "loaded", "--table", f"{database}.loaded")
     assert spark.table(f"{database}.loaded").count() == spark.table(f"{database}.ownership").count()
     assert "origin" in run("merge", delivery, tmp_path / "merged")
+    assert "distinct_values" in run("analyze", database)
+
+
+def test_after_a_merge_its_files_change_nothing(spark, run, delivery, tmp_path):
+    for buckets in (2, 3):
+        run("merge", delivery, tmp_path / "merged", "--buckets", buckets)
+    run("changes", delivery, tmp_path / "merged", "--output", tmp_path / "changes")
+    changes = spark.read.parquet(str(tmp_path / "changes")).collect()
+    assert {row.outcome for row in changes} == {"same"}
+    listed = run("superseded", tmp_path / "merged", "--retain", 1)
+    assert listed.count("v000001") == 2 and "v000002" not in listed
 
 
 @pytest.mark.parametrize("job", [("load", "general"), ("merge",)])
@@ -78,7 +89,7 @@ def test_features_are_built_from_what_another_job_published(spark, run, database
     lines = [header(), line(record="1"), line(record="2"), 'stray"quote']
     folder = write_files(tmp_path / "in", {"OP_DTL_GNRL_P1.csv": lines})
     run(*job, folder, tmp_path / "payments")
-    run("features", tmp_path / "payments", f"{database}_features")
+    assert "matches" in run("features", tmp_path / "payments", f"{database}_features")
     assert spark.table(f"{database}_features").count() == 2
 
 
