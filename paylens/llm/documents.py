@@ -33,7 +33,7 @@ def bundled(rows: DataFrame, but: str | None = None) -> Column:
 
 
 def restored(rows: DataFrame, docs: DataFrame, /, **results: Column) -> DataFrame:
-    """Undo :func:`keyed`: the columns of ``docs`` in their order, replaced or followed by results."""
+    """Undo :func:`keyed`: the columns of ``docs`` in order, replaced or followed by results."""
     columns = []
     for name in docs.columns:
         own = F.col("text") if name.lower() == "text" else F.col("row")[name]

@@ -102,7 +102,8 @@ def _groups(rows: DataFrame, forest: Forest) -> DataFrame:
     components = _components(rows, nodes, forest)
     linked = shuffled_join(nodes.select("node", "earliest"), components, ["node"])
     winners = stored(linked.groupBy("component").agg(F.min("earliest").alias("winner")), "winners")
-    winners = shuffled_join(nodes, salted_join(components, winners, ["component"]), ["node"], "left")
+    winners = salted_join(components, winners, ["component"])
+    winners = shuffled_join(nodes, winners, ["node"], "left")
     winners = winners.select("digest", F.coalesce("winner", "earliest").alias("winner"))
     winners = stored(winners, "winners-of-sets")
 

@@ -61,7 +61,7 @@ def odd_texts() -> list[tuple[int, str | None]]:
         "One",
         "two words",
         "\n\nlead and trail\r\n\r\n",
-        "no break space \x00 nul \x1c \x85 😀 中文 İß <|endoftext|> it's  far \n \n x",
+        "no\u00a0break\u2003space \x00 nul \x1c \x85 😀 中文 İß <|endoftext|> it's  far \n \n x",
         "x" * 100_000,
         "again " * 3000,
         "tick tock " * 40,

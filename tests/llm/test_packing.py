@@ -14,7 +14,7 @@ from paylens.llm.packing_plan import optimise_configurations, plan_layouts
 from paylens.sources.tables import literal_table
 from tests.llm.corpora import odd_texts, table, with_clashing_columns
 
-FRAGMENTS = [*" \n\t\r'sa1.é  　\x85\x1c中😀", "  ", " the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r'sa1.é\u00a0\u2003\u3000\x85\x1c中😀", "  ", " the", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
