@@ -180,7 +180,8 @@ class _Trial:
 
     @classmethod
     def on(cls, spark: SparkSession, experiment: str, seed: int, location: str) -> "_Trial":
-        return cls(experiment, seed, fingerprint(spark, location.rstrip("/") + WITH_SUBFOLDERS))
+        data_files = location.rstrip("/") + WITH_SUBFOLDERS, "[^_.]*"
+        return cls(experiment, seed, fingerprint(spark, *data_files))
 
 
 def _record(

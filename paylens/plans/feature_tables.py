@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,19 +80,15 @@ def label_crosscheck(features: DataFrame, payments: DataFrame, quoted: bool = Fa
     A label ``matches`` if both sides have the same record ids under it, equally often. A label that
     only feature rows have gets a row without a status, and all but 0 and 1 are shown as null.
     """
-    label = F.col(LABEL)
+    spark, label = payments.sparkSession, F.col(LABEL)
     checksum = F.sum(F.xxhash64(RECORD_ID).cast("decimal(20,0)")).alias("checksum")
     statuses = payments.groupBy(F.col(DISPUTE_STATUS).alias("status"))
     statuses = statuses.agg(F.count("*").alias("payments"), checksum)
-    statuses = checkpoint(statuses.withColumn(LABEL, dispute_label("status", quoted)))
-    sides = (
-        statuses.groupBy(LABEL).agg(F.sum("payments"), F.sum("checksum")),
-        features.groupBy(F.when(label.isin(0, 1), label)).agg(F.count("*"), checksum),
-    )
-    expected, found = (
-        {value: (rows, total) for value, rows, total in side}
-        for side in run_together(payments.sparkSession, [side.collect for side in sides])
-    )
+    statuses = statuses.withColumn(LABEL, dispute_label("status", quoted))
+    stored = features.groupBy(F.when(label.isin(0, 1), label)).agg(F.count("*"), checksum)
+    statuses, stored = run_together(spark, [partial(checkpoint, statuses), stored.collect])
+    given = statuses.groupBy(LABEL).agg(F.sum("payments"), F.sum("checksum")).collect()
+    expected, found = ({row[0]: row[1:] for row in side} for side in (given, stored))
 
     def verdict(value: int | None) -> tuple[int, bool]:
         return found.get(value, (0,))[0], found.get(value) == expected.get(value)
@@ -100,7 +97,7 @@ def label_crosscheck(features: DataFrame, payments: DataFrame, quoted: bool = Fa
         return F.when(label == 1, verdict(1)[figure]).otherwise(verdict(0)[figure])
 
     surplus = literal_table(
-        payments.sparkSession,
+        spark,
         [(None, value, 0, *verdict(value)) for value in found.keys() - expected.keys()],
         f"status string, {LABEL} int, payments bigint, feature_rows bigint, matches boolean",
     )
