@@ -4,6 +4,7 @@ A table of documents has the columns ``doc_id`` (an integer) and ``text``, and a
 an operator says otherwise:
 
 * A null text is an empty text, and a table without rows gives a result without rows.
+* Bytes that are not UTF-8 count as U+FFFD wherever characters matter.
 * No text is shortened. A task's memory grows with its longest text, not with the corpus.
 * A document is known by its id and its text together, so rows that share only an id are different
   documents. "Earliest" means the smallest id. A null id comes after all others, and a hash of the

@@ -9,7 +9,9 @@ one index is split into shards that share its statistics, and gives the same res
 
 A null text, question or answer has no words. An item can be found if its question has two words or
 its answer has ``piece_words``. Repeated items count once, and each row of a repeated document gets
-that document's result.
+that document's result, as does one without an id. Texts of any length are searched whole. An empty
+benchmark leaks nothing, and no documents give no rows. Further columns are kept, unless a result
+has their name.
 """
 
 import math
@@ -21,8 +23,10 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from paylens.llm.arrays import column, covered_by, is_among, offsets_of, ranges, run_starts
 from paylens.llm.bm25 import InvertedIndex, bm25_weights
@@ -34,19 +38,11 @@ from paylens.operators.joins import balanced_join, shuffled_join
 SHARD_BYTES = 16 << 20
 
 _TERM_WORDS = 2
+_BYTES_PER_ITEM = 16
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 _SEPARATORS = bytes(byte for byte in range(128) if byte not in _ALPHANUMERIC)
 _SEPARATORS_BEYOND_ASCII = r"[^\x00-\x7F\pL\pN\pM]"
 _ANSWER_LABEL = r"(?im)\bAnswer\s*:|^A:|^####"
-_LEAK_COLUMNS = {
-    "id": pa.int64(),
-    "variant": pa.int32(),
-    "doc_id": pa.int64(),
-    "item_id": pa.int64(),
-    "score": pa.float64(),
-    "question_overlap": pa.float64(),
-    "answer_overlap": pa.float64(),
-}
 _LEAK_SCHEMA = (
     "id bigint, variant int, doc_id bigint, item_id bigint, "
     "score double, question_overlap double, answer_overlap double"
@@ -129,17 +125,19 @@ def _with_leaks(rows: DataFrame, items: DataFrame, criteria: Criteria) -> DataFr
 
 
 def _leaks(rows: DataFrame, items: DataFrame, criteria: Criteria, shard_bytes: int) -> DataFrame:
-    parts = (F.coalesce(name, F.lit("")).alias(name) for name in ("question", "answer"))
-    items = items.select(F.col("item_id").cast("bigint"), *parts).distinct()
-    items = stored(items.withColumn("terms", _terms_column()), "benchmark-items")
+    def valid(name: str) -> Column:
+        return F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name)
+
+    items = items.select(F.col("item_id").cast("bigint"), valid("question"), valid("answer"))
+    items = stored(items.distinct().withColumn("terms", _terms_column()), "benchmark-items")
     n_items, n_terms, n_bytes = items.agg(
         F.count("*"), F.sum(F.size("terms")), F.sum(F.octet_length(F.concat("question", "answer")))
     ).first()
-    n_shards = max(1, math.ceil(((n_bytes or 0) + 16 * n_items) / shard_bytes))
-    items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "question"), n_shards))
+    n_shards = max(1, math.ceil(((n_bytes or 0) + _BYTES_PER_ITEM * n_items) / shard_bytes))
+    items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "question", "answer"), n_shards))
     postings = items.select("shard", F.explode(F.array_distinct("terms")).alias("term"))
     frequencies = postings.groupBy("term").count()
-    texts = rows.select(*KEY, F.col("row.doc_id").cast("bigint").alias("doc_id"), "text")
+    texts = rows.select(*KEY, F.col("row.doc_id").cast("bigint").alias("doc_id"), valid("text"))
 
     found = []
     for number in range(n_shards):
@@ -158,6 +156,7 @@ def _leaks(rows: DataFrame, items: DataFrame, criteria: Criteria, shard_bytes: i
 
 def _search(texts: DataFrame, shard: "_Shard") -> DataFrame:
     shared = broadcast(texts.sparkSession, shard)
+    schema = to_arrow_schema(StructType.fromDDL(_LEAK_SCHEMA))
 
     def search(batches):
         for batch in batches:
@@ -166,7 +165,7 @@ def _search(texts: DataFrame, shard: "_Shard") -> DataFrame:
                 if leaks:
                     text, *facts = zip(*leaks, strict=True)
                     who = batch[rows].select([*KEY, "doc_id"]).take(list(text)).columns
-                    yield pa.record_batch([*who, *facts], schema=pa.schema(_LEAK_COLUMNS))
+                    yield pa.record_batch([*who, *facts], schema=schema)
 
     leaks = stored(texts.mapInArrow(search, _LEAK_SCHEMA), "leaks")
     shared.destroy()
@@ -183,7 +182,7 @@ def _item_words(questions: pa.Array, answers: pa.Array) -> Words:
     return Words([part for item in zip(*parts, strict=True) for part in item], _SEPARATORS)
 
 
-def _terms_column():
+def _terms_column() -> Column:
     @F.arrow_udf("array<bigint>")
     def terms(questions: pa.Array, answers: pa.Array) -> pa.Array:
         words = _item_words(questions, answers)

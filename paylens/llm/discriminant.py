@@ -8,6 +8,8 @@ labelled documents, and scoring is one pass without a shuffle.
 A score depends on the text alone, and a null text scores like an empty one. Labels other than 0
 and 1, labels without a document and an id's labels that contradict each other are ignored. If a
 class has no example, every text gets the smoothed share of good examples: 0.5 if there are none.
+Every row is scored on its whole text, whether or not it is repeated or has an id, and no documents
+give no rows. Further columns are kept, unless a result has their name.
 """
 
 from dataclasses import dataclass

@@ -5,7 +5,8 @@ says little about a host with three pages, so rates are shrunk towards the corpu
 beta prior that is itself estimated from all hosts (empirical Bayes).
 
 A null or blank text fails the rules. A document without a host is judged by the rules alone.
-Every row counts, repeated or not.
+Every row counts and is judged on its whole text, whether or not it is repeated or has an id. A rate
+right at a limit passes. No documents give no rows, and further columns have no effect.
 """
 
 from dataclasses import dataclass

@@ -36,7 +36,8 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int =
     the power of ``max_edits``.
 
     Blank lines stay, and so does a null text. A text may end up empty. Rows with the same id and
-    text are one document, and each gets its result.
+    text are one document, and each gets its result. A null id comes last, and no documents give no
+    rows. Further columns are kept, unless a result has their name.
     """
     rows = _shortened(keyed(docs), max_edits, min_words)
     return restored(rows, docs, removed_lines=F.coalesce("line_numbers", F.array()))

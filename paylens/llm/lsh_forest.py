@@ -75,7 +75,8 @@ def group_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFra
 
     ``component_id`` is the id of the earliest document that a chain of links leads to, and
     ``kept`` marks that document, in all its rows if it is repeated. A text without words is linked
-    with nothing.
+    with nothing, and long texts are compared whole. A null id comes last, and a hash of the text
+    decides between rows with one id. Further columns are ignored, and no documents give no rows.
     """
     return _groups(keyed(docs), forest).drop(*KEY)
 

@@ -30,9 +30,11 @@ def pack(
     """Add ``sequence_id`` and ``offset`` to pieces that have a ``length``.
 
     Sequences are numbered from 0 and filled from offset 0, both without gaps. Every row is placed,
-    repeated or not. A length that is null, below 1 or above the capacity is refused. More
-    ``groups`` waste fewer tokens on rounding and take longer to plan. Where large pieces should end
-    depends on the lengths, so :func:`plan_layouts` is tried with each of ``small_shares``.
+    repeated or not. A length that is null, below 1 or above the capacity is refused, and no pieces
+    give no rows. Further columns are kept, unless a result has their name.
+
+    More ``groups`` waste fewer tokens on rounding and take longer to plan. Where large pieces
+    should end depends on the lengths, so :func:`plan_layouts` is tried with all ``small_shares``.
     """
     if groups < 1 or not all(0 <= share <= 1 for share in small_shares):
         raise ValueError("groups must be positive, and small_shares must lie in [0, 1].")

@@ -31,7 +31,8 @@ def link_replies(messages: DataFrame, min_words: int = 3) -> DataFrame:
 
     A null text is empty, and rows without a ``conv_id`` form one conversation. A null turn comes
     last. Rows with the same turn, repeated ones too, are separate messages in an order that their
-    content decides. Further columns are ignored.
+    content decides. Long texts are taken whole, further columns are ignored, and no messages give
+    no rows.
     """
     parsed = messages.select(
         *_MESSAGE, F.xxhash64("role", "text").alias("content"), parsed_message("text").alias("own")

@@ -37,7 +37,7 @@ def parsed_message(text: Column | str) -> Column:
     def parse(texts: pa.Array) -> pa.Array:
         return pa.array([parse_message(text or "") for text in texts.to_pylist()], _PARSED)
 
-    return parse(text)
+    return parse(F.make_valid_utf8(text))
 
 
 def parse_message(message: str) -> dict:

@@ -6,7 +6,8 @@ no value is ever shuffled, stored or returned.
 
 Everything runs as Spark expressions. A null text holds nothing. Unknown owners count as one owner,
 and an owner's unknown repositories as one repository. Each row gets its own result, and repeated
-rows add nothing to a value's counts. Positions are code points from 0, with the end excluded.
+rows add nothing to a value's counts. Texts of any length are searched whole, further columns are
+ignored, and no documents give no rows. Positions are code points from 0, with the end excluded.
 """
 
 from dataclasses import dataclass

@@ -56,6 +56,9 @@ def remove_repeated_passages(
     too, and it may repeat within one text or in a repeated row. ``text`` is what is left, with its
     white space; a null stays null. ``removed_spans`` lists the maximal removed passages by their
     ``first`` word and the ``end`` after their last. ``n_words`` and ``n_removed`` count words.
+
+    Ids play no part and may be null. Long texts are taken whole, and no documents give no rows.
+    Further columns are kept, unless a result has their name.
     """
     if window < 1 or suffixes_per_tree < 1:
         raise ValueError("window and suffixes_per_tree must be positive.")

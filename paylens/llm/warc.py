@@ -71,7 +71,7 @@ def write_archives(
     Among pages with one payload of at least ``min_revisit_bytes``, the smallest ``page_id`` gets
     the response, and a null id comes last. Rows that tie in id, time and URL as well all get one.
     A null ``html`` is empty, a null URL is ``about:blank`` and a null time is the start of 1970.
-    Further columns are ignored, and no pages give no files.
+    A page of any size is one record. Further columns are ignored, and no pages give no files.
     """
     target = Folder(pages.sparkSession, folder)
     target.make()
