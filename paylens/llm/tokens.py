@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from paylens.llm.arrays import offsets_of, ranges
+from paylens.llm.storage import broadcast
 from paylens.llm.words import text_chunks
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -19,7 +20,6 @@ TOKEN_TYPE = np.dtype("<u4")
 _CHUNK_BYTES = 4 << 20
 _MAX_KNOWN_WORDS = 600_000
 _WORDS_PER_CALL = 1000
-_TEXTS_PER_CALL = 32
 
 
 def tokenizer_path(name: str = TOKENIZER_FILE, folder: str | None = None) -> str:
@@ -42,13 +42,13 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    # A worker keeps a broadcast between tasks, so it builds one tokenizer and remembers its words.
+    encoder = broadcast(docs.sparkSession, Encoder(Path(tokenizer_file).read_text("utf-8")))
 
     def cut(batches):
-        encoder = Encoder(definition.value)
         for batch in batches:
             for rows, texts in text_chunks(batch["text"], _CHUNK_BYTES):
-                ids, counts = encoder.encode(texts)
+                ids, counts = encoder.value.encode(texts)
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 yield _pieces(batch["doc_id"][rows], ids, counts + 1, capacity)
 
@@ -111,8 +111,8 @@ class Encoder:
         """The place of each word among the known ones, after learning those that are new."""
         known = len(self._known)
         coded = pa.concat_arrays([self._known, words]).dictionary_encode()
+        ids, counts = self._ask_for_words(coded.dictionary[known:].to_pylist())
         self._known = coded.dictionary
-        ids, counts = self._ask_for_words(self._known[known:].to_pylist())
         self._known_ids = np.concatenate([self._known_ids, ids])
         self._known_counts = np.concatenate([self._known_counts, counts])
         return coded.indices.to_numpy()[known:]
@@ -134,11 +134,11 @@ class Encoder:
         return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
     def _ask(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """One text per call, which keeps the tokenizer on the task's own thread."""
         ids = []
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = [text.decode() for text in texts[first : first + _TEXTS_PER_CALL]]
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids += [np.array(one.ids, TOKEN_TYPE) for one in encoded]
+        for text in texts:
+            (one,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+            ids.append(np.array(one.ids, TOKEN_TYPE))
         counts = np.array([len(own) for own in ids], np.int64)
         return np.concatenate([np.empty(0, TOKEN_TYPE), *ids]), counts
 
