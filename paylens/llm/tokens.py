@@ -53,7 +53,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
                 yield _pieces(batch["doc_id"][rows], ids, counts + 1, capacity)
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, schema)
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(cut, schema)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
