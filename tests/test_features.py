@@ -112,7 +112,7 @@ def test_label_crosscheck_shows_a_feature_table_that_is_out_of_date(spark):
     stale = encode(payments(spark, [{"status": "No"}, {"status": "No"}, {"status": "Yes"}]))
     assert_same_rows(
         feature_tables.label_crosscheck(stale, general),
-        [("No", 0, 2, 2), ("Yes", 1, 1, 1), (None, 1, 1, 1)],
+        [("No", 0, 2, 2, True), ("Yes", 1, 1, 1, False), (None, 1, 1, 1, False)],
     )
 
 
