@@ -79,7 +79,7 @@ def run_together(
     spark: SparkSession, actions: Iterable[Callable[[], T]], at_most: int = _MAX_CONCURRENT_JOBS
 ) -> list[T]:
     """Submit independent Spark actions at once, so that one's tail overlaps another's work."""
-    in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(at_most) as pool:
-        futures = [pool.submit(in_callers_job_group(action)) for action in actions]
+        # Each action needs its own copy of the caller's job properties, since Spark writes to them.
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

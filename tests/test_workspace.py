@@ -1,4 +1,6 @@
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
@@ -35,3 +37,14 @@ def test_concurrent_actions_keep_their_order_and_raise_their_errors(spark):
     assert workspace.run_together(spark, [spark.range(n).count for n in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         workspace.run_together(spark, [spark.range(1).count, lambda: 1 / 0])
+
+
+def test_concurrent_actions_do_not_share_their_job_properties(spark):
+    context, both_have_set = spark.sparkContext, Barrier(2, timeout=60)
+
+    def set_and_read(value):
+        context.setLocalProperty("paylens.test", value)
+        both_have_set.wait()
+        return context.getLocalProperty("paylens.test")
+
+    assert workspace.run_together(spark, [partial(set_and_read, v) for v in "ab"]) == ["a", "b"]
