@@ -1,8 +1,8 @@
 """Connected components of a graph of any size, by repeated local contraction.
 
 Each task contracts the part of the graph that it holds, which has a bounded number of links. The
-nodes that stand for the others are drawn anew in every round, so that even a long chain shrinks by
-a constant factor per round (Łącki, Mirrokni and Włodarczyk, 2018).
+nodes that stand for the others are drawn anew in every pass, so that even a long chain shrinks by
+a constant factor per pass (Łącki, Mirrokni and Włodarczyk, 2018).
 """
 
 import itertools
@@ -22,20 +22,20 @@ LINKS_PER_TASK = 1_000_000
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each ``node`` of the stored links ``(a, b)``, the node that names its ``component``."""
-    rounds = []
+    passes = []
     for seed in itertools.count():
         n_tasks = math.ceil(links.count() / links_per_task)
         if n_tasks <= 1:
             break
         stars = stored(_contract(links.repartition(n_tasks, "a", "b"), seed), "stars")
         parents = stars.groupBy("node").agg(F.min_by("component", "priority").alias("component"))
-        rounds.append(stored(parents, "parents"))
+        passes.append(stored(parents, "parents"))
         links = stars.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        links = _renamed(_renamed(links, "a", rounds[-1]), "b", rounds[-1], like=links)
+        links = _renamed(_renamed(links, "a", passes[-1]), "b", passes[-1], like=links)
         links = stored(links.where(F.col("a") != F.col("b")).distinct(), "links")
 
     components = stored(_contract(links.coalesce(1), seed).drop("priority"), "components")
-    for parents in reversed(rounds):
+    for parents in reversed(passes):
         components = stored(_renamed(parents, "component", components), "components")
     return components
 

@@ -122,7 +122,7 @@ def test_depth_adapts_to_how_crowded_a_region_is():
     assert found == [(0, 1, 7), (1, 0, 7), (2, 3, 6), (3, 2, 6), (4, 5, 5), (5, 4, 5)]
 
 
-def test_components_of_a_graph_that_needs_several_rounds(spark):
+def test_components_of_a_graph_that_needs_several_passes(spark):
     rng = random.Random(0)
     links = [(n, n + 1) for n in range(400)] + [(1000, n) for n in range(1001, 1300)]
     links += [(rng.randrange(2000, 2400), rng.randrange(2000, 2400)) for _ in range(200)]
