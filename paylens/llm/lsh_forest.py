@@ -19,7 +19,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.arrays import column, run_starts
@@ -31,8 +31,7 @@ from paylens.llm.storage import stored, stored_with_ids
 from paylens.operators.joins import salted_join, shuffled_join
 
 _ENTRY_SCHEMA = (
-    "node bigint, region bigint, run bigint, size bigint, cut boolean, "
-    "near array<struct<other: bigint, depth: bigint>>"
+    "node bigint, region bigint, size bigint, near array<struct<other: bigint, depth: bigint>>"
 )
 
 
@@ -155,27 +154,18 @@ def _walk_trees(nodes: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _walk(entries: pa.RecordBatch, min_depth: int, neighbours: int) -> pa.RecordBatch:
-    """Describe a batch of sorted entries, which bounds how much of a region is ever seen at once.
+    """The entries of a sorted batch that have company, with the ``size`` of their region in it.
 
-    A region's entries in the batch form a ``run`` of some ``size``. The first and the last run
-    may be ``cut`` off from the rest of their regions, so they are kept even if they are alone.
+    The first and the last region may go on in another batch, so even lone entries of theirs stay.
     """
     region = column(entries, "region")
-    starts = run_starts(region)
-    sizes = np.diff(starts, append=len(region))
-    runs = {
-        "run": np.repeat(column(entries, "node")[starts], sizes),
-        "size": np.repeat(sizes, sizes),
-        "cut": (region == region[0]) | (region == region[-1]),
-    }
-    wanted = runs["cut"] | (runs["size"] > 1)
+    sizes = np.diff(run_starts(region), append=len(region))
+    size = np.repeat(sizes, sizes)
+    wanted = (size > 1) | (region == region[0]) | (region == region[-1])
     entries = entries.filter(wanted)
+    near = _neighbours_in_order(entries, min_depth, neighbours)
     return pa.record_batch(
-        {
-            **{name: entries[name] for name in ("node", "region")},
-            **{name: values[wanted] for name, values in runs.items()},
-            "near": _neighbours_in_order(entries, min_depth, neighbours),
-        }
+        {"node": entries["node"], "region": entries["region"], "size": size[wanted], "near": near}
     )
 
 
@@ -218,14 +208,18 @@ def _prefix_neighbours(entries: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _central_nodes(entries: DataFrame, forest: Forest) -> DataFrame:
-    """Each node of a crowded run with the node of its largest run that has most company overall."""
-    trees, run = Window.partitionBy("node"), F.struct("size", "region")
-    crowded = entries.drop("near").where(F.col("size") > forest.neighbours + 1)
-    crowded = crowded.withColumns(
-        {"company": F.sum("size").over(trees), "is_largest": run == F.max(run).over(trees)}
+    """Each crowded node with the node of its largest region that has most company overall."""
+    crowded = entries.where(F.col("size") > forest.neighbours + 1)
+    nodes = crowded.groupBy("node").agg(
+        F.sum("size").alias("company"),
+        F.collect_list("region").alias("regions"),
+        F.max(F.struct("size", "region"))["region"].alias("region"),
     )
-    centre = F.max(F.struct("company", "node")).over(Window.partitionBy("region", "run"))
-    return crowded.withColumn("other", centre["node"]).where("is_largest").select("node", "other")
+    nodes = stored(nodes, "crowded-nodes")
+    centres = nodes.withColumn("region", F.explode("regions")).groupBy("region")
+    centres = centres.agg(F.max(F.struct("company", "node"))["node"].alias("other"))
+    homes = nodes.select("node", "region")
+    return salted_join(homes, stored(centres, "centres"), ["region"]).select("node", "other")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
@@ -248,11 +242,15 @@ def _unsettled(
     """
     nodes = shuffled_join(_linkable(sets, forest), components, ["node"], "left")
     nodes = stored(nodes.withColumn("component", F.coalesce("component", "node")), "linkable-nodes")
-    entries = shuffled_join(entries.drop("near"), nodes, ["node"])
-    run = Window.partitionBy("region", "run")
-    mixed = F.col("cut") | (F.min("component").over(run) < F.max("component").over(run))
-    overlaps = entries.withColumn("mixed", mixed).where("mixed").select("node", "region")
-    neighbourhoods = connected_components(stored(overlaps.toDF("a", "b"), "unsettled-regions"))
+    entries = entries.select("region", "node")
+    linkable = shuffled_join(entries, nodes, ["node"])
+    regions = linkable.groupBy("region").agg(
+        F.min("node").alias("b"), (F.min("component") < F.max("component")).alias("is_mixed")
+    )
+    mixed = stored(regions.where("is_mixed").select("region", "b"), "mixed-regions")
+    overlaps = salted_join(linkable, mixed, ["region"], like=entries)
+    overlaps = overlaps.select(F.col("node").alias("a"), "b").distinct()
+    neighbourhoods = connected_components(stored(overlaps, "overlaps"))
     members = shuffled_join(nodes, neighbourhoods.toDF("node", "neighbourhood"), ["node"])
     return stored(members, "unsettled-nodes")
 
