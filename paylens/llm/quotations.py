@@ -50,7 +50,7 @@ def link_replies(messages: DataFrame, min_words: int = 3) -> DataFrame:
     previous = F.when(F.col("node") > F.col("root"), F.col("node") - 1)
     parent = F.coalesce("original", previous).alias("parent")
     n_linked = F.coalesce("n_linked", F.lit(0)).cast("int").alias("n_linked")
-    nodes = stored(nodes.select("node", parent, "tree_size", n_linked), "replies")
+    nodes = stored(nodes.select("node", parent, "root", "tree_size", n_linked), "replies")
 
     turns = rows.select(F.col("node").alias("parent"), F.col("turn").alias("reply_to"))
     answered = salted_join(nodes, turns, ["parent"], "left")

@@ -1,49 +1,53 @@
-"""The depth-first order of trees of any size and shape, without gathering a tree in one task.
+"""The depth-first order of trees of any size and shape, without gathering a large tree in one task.
 
 A walk around a tree enters and leaves every node once, and each of these steps can tell the step
 before it from its parent, siblings and children. Pointer jumping then counts all earlier steps in
 a logarithmic number of joins (Tarjan and Vishkin, 1985). No two steps ever point to the same one,
-so these joins have no hot keys.
+so these joins have no hot keys. Small trees make the same jumps in memory, a band at a time.
 """
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylens.llm.arrays import column
 from paylens.llm.storage import stored
 from paylens.operators.joins import shuffled_join
 
-SIBLINGS_PER_BAND = 100_000
+NODES_PER_BAND = 1000
 
 
-def depth_first_order(nodes: DataFrame, siblings_per_band: int = SIBLINGS_PER_BAND) -> DataFrame:
+def depth_first_order(nodes: DataFrame, nodes_per_band: int = NODES_PER_BAND) -> DataFrame:
     """The ``position`` in its tree and the ``depth`` of each ``node``, both from 0.
 
-    ``nodes`` has ``node`` (distinct numbers from 0), ``parent`` (null for a root) and
-    ``tree_size``. Siblings are visited in the order of their numbers.
+    ``nodes`` is stored, and has ``node``, ``parent`` (null for a root), ``root`` and ``tree_size``.
+    A tree's nodes are numbered consecutively from its root, and siblings are visited in that order.
     """
-    steps = stored(_steps(nodes, siblings_per_band), "walk")
-    longest = steps.agg(F.max("n_steps")).first()[0] or 0
-    finished, reach = [], 1
-    while reach < longest:
-        finished.append(steps.where(F.col("n_steps") <= reach))
-        steps = stored(_jump(steps.where(F.col("n_steps") > reach)), "walk")
-        reach *= 2
-    entering = reduce(DataFrame.unionByName, finished, steps).where(F.col("step") % 2 == 0)
-    return entering.select(
+    longest = 2 * (nodes.agg(F.max("tree_size")).first()[0] or 0)
+    steps, is_small = _steps(nodes, nodes_per_band), F.col("n_steps") <= 2 * nodes_per_band
+    finished = []
+    if longest > 2 * nodes_per_band:
+        steps = stored(steps, "walk")
+        finished = _jump_by_joins(steps.where(~is_small), longest)
+    bands = steps.where(is_small).groupBy("band")
+    finished.append(bands.applyInArrow(_jump_in_memory, "step bigint, entered bigint, left bigint"))
+    counted = reduce(DataFrame.union, (part.select("step", "entered", "left") for part in finished))
+    return counted.where(F.col("step") % 2 == 0).select(
         F.shiftright("step", 1).alias("node"),
         (F.col("entered") - 1).alias("position"),
         (F.col("entered") - F.col("left") - 1).alias("depth"),
     )
 
 
-def _steps(nodes: DataFrame, siblings_per_band: int) -> DataFrame:
+def _steps(nodes: DataFrame, nodes_per_band: int) -> DataFrame:
     """Step ``2 * node`` enters a node and the next one leaves it. Each has the step ``before``."""
     node, parent = F.col("node"), F.col("parent")
     cell = ["parent", "band"]
     children = nodes.where(parent.isNotNull())
-    children = children.select("node", "parent", F.floor(node / siblings_per_band).alias("band"))
+    children = children.select("node", "parent", F.floor(node / nodes_per_band).alias("band"))
     bands = children.groupBy(*cell).agg(F.max("node").alias("last"))
     previous = F.lag("last").over(Window.partitionBy("parent").orderBy("band"))
     in_band = F.lag("node").over(Window.partitionBy(*cell).orderBy("node"))
@@ -59,6 +63,7 @@ def _steps(nodes: DataFrame, siblings_per_band: int) -> DataFrame:
             F.lit(enters).cast("bigint").alias("entered"),
             F.lit(not enters).cast("bigint").alias("left"),
             (2 * F.col("tree_size")).alias("n_steps"),
+            F.floor(F.col("root") / nodes_per_band).alias("band"),
         )
 
     enter = step(2 * node, F.coalesce(2 * F.col("sibling") + 1, 2 * parent), enters=True)
@@ -68,6 +73,27 @@ def _steps(nodes: DataFrame, siblings_per_band: int) -> DataFrame:
     return related.select(F.inline(F.array(enter, leave)))
 
 
+def _jump_in_memory(steps: pa.Table) -> pa.Table:
+    steps = steps.sort_by("step")
+    counts = np.stack([column(steps, "entered"), column(steps, "left")])
+    before = steps["before"].fill_null(-1).to_numpy()
+    before = np.where(before < 0, -1, np.searchsorted(column(steps, "step"), before))
+    while len(moving := np.flatnonzero(before >= 0)):
+        counts[:, moving] += counts[:, before[moving]]
+        before[moving] = before[before[moving]]
+    return pa.table({"step": steps["step"], "entered": counts[0], "left": counts[1]})
+
+
+def _jump_by_joins(steps: DataFrame, longest: int) -> list[DataFrame]:
+    """Jump until every walk is counted, and set each aside as soon as it is."""
+    steps, finished, reach = steps.drop("band"), [], 1
+    while reach < longest:
+        finished.append(steps.where(F.col("n_steps") <= reach))
+        steps = stored(_jump(steps.where(F.col("n_steps") > reach)), "walk")
+        reach *= 2
+    return [*finished, steps]
+
+
 def _jump(steps: DataFrame) -> DataFrame:
     """Add to each step what the step before it has counted, and point to the one before that."""
     earlier = steps.select(F.col("step").alias("before"), F.struct("*").alias("earlier"))

@@ -84,13 +84,18 @@ def test_odd_rows_all_get_a_place(spark):
     assert turns == {1: [turn for turn, _ in odd_texts()], None: [5, None], 2: [0, 0, 0]}
 
 
-def test_a_wide_and_deep_tree_is_ordered_across_bands(spark):
-    rng, parents = random.Random(1), {0: None}
-    parents |= {n: rng.choice([0, n - 1, n - 1, rng.randrange(n)]) for n in range(1, 250)}
-    rows = [(node, parent, len(parents)) for node, parent in parents.items()]
-    nodes = literal_table(spark, rows, "node long, parent long, tree_size long")
-    found = depth_first_order(nodes, siblings_per_band=7).collect()
-    assert {row.node: (row.position, row.depth) for row in found} == walk(parents)
+def test_wide_and_deep_trees_are_ordered_across_bands_like_small_ones(spark):
+    rng, rows, expected = random.Random(1), [], {}
+    for size in (1, 7, 250, 8, 3, 5, 30):
+        root = len(rows)
+        parents = {root: None}
+        for node in range(root + 1, root + size):
+            parents[node] = rng.choice([root, node - 1, node - 1, rng.randrange(root, node)])
+        rows += [(node, parent, root, size) for node, parent in parents.items()]
+        expected |= walk(parents)
+    nodes = literal_table(spark, rows, "node long, parent long, root long, tree_size long")
+    found = depth_first_order(nodes, nodes_per_band=7).collect()
+    assert sorted((row.node, row[1:]) for row in found) == sorted(expected.items())
 
 
 def test_no_messages(spark, data_folder):
