@@ -1,7 +1,7 @@
 """Intermediate tables in shared storage, where they outlive any executor, and broadcasts."""
 
 import pickle
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -54,14 +54,19 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
 
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of this package together with its code, which Spark would leave out."""
-    return spark.sparkContext.broadcast(_WithCode(value))
+    return spark.sparkContext.broadcast(_Call(pickle.loads, cloudpickle.dumps(value)))
 
 
-class _WithCode:
-    """Unpickles as the value that it was made from."""
+def built_on_workers(spark: SparkSession, build: Callable, *arguments: object) -> Broadcast:
+    """A broadcast whose value each Python worker builds for itself, once for all its tasks."""
+    return broadcast(spark, _Call(build, *arguments))
 
-    def __init__(self, value: object):
-        self._pickled = cloudpickle.dumps(value)
+
+class _Call:
+    """Unpickles as the result of a call."""
+
+    def __init__(self, function: Callable, *arguments: object):
+        self._call = function, arguments
 
     def __reduce__(self):
-        return pickle.loads, (self._pickled,)
+        return self._call

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from paylens.llm.arrays import offsets_of, ranges
-from paylens.llm.storage import broadcast
+from paylens.llm.storage import built_on_workers
 from paylens.llm.words import text_chunks
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -42,8 +42,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
-    # A worker keeps a broadcast between tasks, so it builds one tokenizer and remembers its words.
-    encoder = broadcast(docs.sparkSession, Encoder(Path(tokenizer_file).read_text("utf-8")))
+    encoder = built_on_workers(docs.sparkSession, Encoder, Path(tokenizer_file).read_text("utf-8"))
 
     def cut(batches):
         for batch in batches:
