@@ -11,7 +11,9 @@ K1, B = 1.2, 0.75
 BLOCK_POSTINGS = 16
 
 _ROUNDING = 1e-6
-_FILTER_BITS = 24
+
+# Most absent terms are turned away by a table with 2^3 or more slots for each present one.
+_SPARE_FILTER_BITS = 3
 
 
 def bm25_weights(
@@ -49,12 +51,13 @@ class InvertedIndex:
         self._block_max = np.maximum.reduceat(self._weights, np.flatnonzero(opens_block))
         self._block_last = np.maximum.reduceat(self._items, np.flatnonzero(opens_block))
 
-        self._filter = np.zeros(1 << _FILTER_BITS, bool)
-        self._filter[self._terms >> np.uint64(64 - _FILTER_BITS)] = True
+        bits = len(self._terms).bit_length() + _SPARE_FILTER_BITS
+        self._filter, self._shift = np.zeros(1 << bits, bool), np.uint64(64 - bits)
+        self._filter[self._terms >> self._shift] = True
 
     def look_up(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of these fingerprints the index holds, and its own numbers for them."""
-        found = np.flatnonzero(self._filter[terms >> np.uint64(64 - _FILTER_BITS)])
+        found = np.flatnonzero(self._filter[terms >> self._shift])
         found = found[is_among(terms[found], self._terms)]
         return found, np.searchsorted(self._terms, terms[found])
 
