@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.quote_parsing import parsed_message
-from paylens.llm.storage import numbered, stored
+from paylens.llm.storage import numbered, stored, stored_with_ids
 from paylens.llm.tree_order import depth_first_order
 from paylens.operators.joins import salted_join, shuffled_join
 
@@ -37,25 +37,25 @@ def link_replies(messages: DataFrame, min_words: int = 3) -> DataFrame:
     parsed = messages.select(
         *_MESSAGE, F.xxhash64("role", "text").alias("content"), parsed_message("text").alias("own")
     )
-    parsed = stored(parsed.select(*_MESSAGE, "content", "own.*"), "messages")
-    order = ["conv_id", F.col("turn").asc_nulls_last(), "content", "source"]
-    rows = numbered(parsed.withColumn("source", F.spark_partition_id()), order, "node")
+    parsed = stored_with_ids(parsed.select(*_MESSAGE, "content", "own.*"), "row_id", "messages")
+    order = ["conv_id", F.col("turn").asc_nulls_last(), "content", "row_id"]
+    rows = numbered(parsed.drop("role", "text", "n_quotes"), order, "node")
     # As a struct, a null id is equal to itself in a join.
     rows = rows.withColumn("thread", F.struct("conv_id"))
 
     size = F.count("*").alias("tree_size")
     threads = stored(rows.groupBy("thread").agg(F.min("node").alias("root"), size), "threads")
-    nodes = salted_join(rows.select("thread", "node"), threads, ["thread"])
+    nodes = salted_join(rows.select("thread", "node", "row_id"), threads, ["thread"])
     nodes = shuffled_join(nodes, _quoted_originals(rows, min_words), ["node"], "left")
     previous = F.when(F.col("node") > F.col("root"), F.col("node") - 1)
     parent = F.coalesce("original", previous).alias("parent")
     n_linked = F.coalesce("n_linked", F.lit(0)).cast("int").alias("n_linked")
-    nodes = stored(nodes.select("node", parent, "root", "tree_size", n_linked), "replies")
+    nodes = stored(nodes.select("node", "row_id", parent, "root", "tree_size", n_linked), "replies")
 
     turns = rows.select(F.col("node").alias("parent"), F.col("turn").alias("reply_to"))
     answered = salted_join(nodes, turns, ["parent"], "left")
     placed = shuffled_join(answered, depth_first_order(nodes), ["node"])
-    return shuffled_join(rows, placed, ["node"]).select(
+    return shuffled_join(parsed, placed, ["row_id"]).select(
         "conv_id", "position", "turn", "role", "text", "reply_to", "depth", "n_quotes", "n_linked"
     )
 
@@ -104,7 +104,8 @@ def _quoted_originals(rows: DataFrame, min_words: int) -> DataFrame:
 
     block = ["node", "block", "level"]
     original = F.when(F.col("original") < F.col("node"), F.col("original")).alias("original")
-    votes = quoted.groupBy(*block, original).agg(F.sum("words").alias("words"))
+    # A message's length bounds its rows, so one shuffle serves all three aggregations.
+    votes = quoted.repartition("node").groupBy(*block, original).agg(F.sum("words").alias("words"))
     best = F.max(F.when(F.col("original").isNotNull(), F.struct("words", "original")))
     blocks = votes.groupBy(*block).agg(best.alias("best"), F.sum("words").alias("all_words"))
     linked = blocks.where(F.col("best.words") >= F.least("all_words", F.lit(min_words)))

@@ -3,7 +3,7 @@
 A walk around a tree enters and leaves every node once, and each of these steps can tell the step
 before it from its parent, siblings and children. Pointer jumping then counts all earlier steps in
 a logarithmic number of joins (Tarjan and Vishkin, 1985). No two steps ever point to the same one,
-so these joins have no hot keys. Small trees make the same jumps in memory, a band at a time.
+so these joins have no hot keys. Small trees take the same walk in memory, a band at a time.
 """
 
 from functools import reduce
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylens.llm.arrays import column
+from paylens.llm.arrays import column, run_starts
 from paylens.llm.storage import stored
 from paylens.operators.joins import shuffled_join
 
@@ -26,20 +26,39 @@ def depth_first_order(nodes: DataFrame, nodes_per_band: int = NODES_PER_BAND) ->
     ``nodes`` is stored, and has ``node``, ``parent`` (null for a root), ``root`` and ``tree_size``.
     A tree's nodes are numbered consecutively from its root, and siblings are visited in that order.
     """
-    longest = 2 * (nodes.agg(F.max("tree_size")).first()[0] or 0)
-    steps, is_small = _steps(nodes, nodes_per_band), F.col("n_steps") <= 2 * nodes_per_band
-    finished = []
-    if longest > 2 * nodes_per_band:
-        steps = stored(steps, "walk")
-        finished = _jump_by_joins(steps.where(~is_small), longest)
-    bands = steps.where(is_small).groupBy("band")
-    finished.append(bands.applyInArrow(_jump_in_memory, "step bigint, entered bigint, left bigint"))
-    counted = reduce(DataFrame.union, (part.select("step", "entered", "left") for part in finished))
-    return counted.where(F.col("step") % 2 == 0).select(
-        F.shiftright("step", 1).alias("node"),
-        (F.col("entered") - 1).alias("position"),
-        (F.col("entered") - F.col("left") - 1).alias("depth"),
-    )
+    is_small = F.col("tree_size") <= nodes_per_band
+    band = F.floor(F.col("root") / nodes_per_band).alias("band")
+    bands = nodes.where(is_small).select("node", "parent", band).groupBy("band")
+    small = bands.applyInArrow(_walk_in_memory, "node bigint, position bigint, depth bigint")
+    largest = nodes.agg(F.max("tree_size")).first()[0] or 0
+    if largest <= nodes_per_band:
+        return small
+    steps = stored(_steps(nodes.where(~is_small), nodes_per_band), "walk")
+    return small.union(_walk_by_joins(steps, 2 * largest))
+
+
+def _walk_in_memory(trees: pa.Table) -> pa.Table:
+    trees = trees.sort_by("node")
+    node = column(trees, "node")
+    child = np.flatnonzero(trees["parent"].is_valid().to_numpy())
+    parent = np.searchsorted(node, trees["parent"].drop_null().to_numpy())
+    by_parent = np.argsort(parent, kind="stable")
+    child, parent = child[by_parent], parent[by_parent]
+    eldest = run_starts(parent)
+    youngest = eldest + np.diff(eldest, append=len(child)) - 1
+
+    leaves = np.arange(2 * len(node)) % 2
+    before = np.where(leaves, np.arange(len(leaves)) - 1, -1)
+    before[2 * child[1:]] = 2 * child[:-1] + 1
+    before[2 * child[eldest]] = 2 * parent[eldest]
+    before[2 * parent[youngest] + 1] = 2 * child[youngest] + 1
+
+    counts = np.stack([1 - leaves, leaves])
+    while len(moving := np.flatnonzero(before >= 0)):
+        counts[:, moving] += counts[:, before[moving]]
+        before[moving] = before[before[moving]]
+    entered, left = counts[:, ::2]
+    return pa.table({"node": node, "position": entered - 1, "depth": entered - left - 1})
 
 
 def _steps(nodes: DataFrame, nodes_per_band: int) -> DataFrame:
@@ -63,7 +82,6 @@ def _steps(nodes: DataFrame, nodes_per_band: int) -> DataFrame:
             F.lit(enters).cast("bigint").alias("entered"),
             F.lit(not enters).cast("bigint").alias("left"),
             (2 * F.col("tree_size")).alias("n_steps"),
-            F.floor(F.col("root") / nodes_per_band).alias("band"),
         )
 
     enter = step(2 * node, F.coalesce(2 * F.col("sibling") + 1, 2 * parent), enters=True)
@@ -73,25 +91,19 @@ def _steps(nodes: DataFrame, nodes_per_band: int) -> DataFrame:
     return related.select(F.inline(F.array(enter, leave)))
 
 
-def _jump_in_memory(steps: pa.Table) -> pa.Table:
-    steps = steps.sort_by("step")
-    counts = np.stack([column(steps, "entered"), column(steps, "left")])
-    before = steps["before"].fill_null(-1).to_numpy()
-    before = np.where(before < 0, -1, np.searchsorted(column(steps, "step"), before))
-    while len(moving := np.flatnonzero(before >= 0)):
-        counts[:, moving] += counts[:, before[moving]]
-        before[moving] = before[before[moving]]
-    return pa.table({"step": steps["step"], "entered": counts[0], "left": counts[1]})
-
-
-def _jump_by_joins(steps: DataFrame, longest: int) -> list[DataFrame]:
+def _walk_by_joins(steps: DataFrame, longest: int) -> DataFrame:
     """Jump until every walk is counted, and set each aside as soon as it is."""
-    steps, finished, reach = steps.drop("band"), [], 1
+    finished, reach = [], 1
     while reach < longest:
         finished.append(steps.where(F.col("n_steps") <= reach))
         steps = stored(_jump(steps.where(F.col("n_steps") > reach)), "walk")
         reach *= 2
-    return [*finished, steps]
+    entries = reduce(DataFrame.union, finished, steps).where(F.col("step") % 2 == 0)
+    return entries.select(
+        F.shiftright("step", 1).alias("node"),
+        (F.col("entered") - 1).alias("position"),
+        (F.col("entered") - F.col("left") - 1).alias("depth"),
+    )
 
 
 def _jump(steps: DataFrame) -> DataFrame:
