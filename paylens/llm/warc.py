@@ -143,7 +143,7 @@ def _with_originals(pages: DataFrame, captured_at: Column | str, min_bytes: int)
         page_id.isNull().alias("has_no_id"),
         page_id.alias("page_id"),
         F.coalesce(seconds, F.lit(0)).alias("seconds"),
-        F.coalesce("url", F.lit(_NO_URL)).alias("url"),
+        F.coalesce(F.make_valid_utf8("url"), F.lit(_NO_URL)).alias("url"),
     )
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(capture.alias("capture"), payload.alias("payload"))

@@ -110,3 +110,16 @@ def test_the_query_matches_sql(spark, data_dir, data_folder, assert_matches_sql,
         data_dir = data_folder(pages=pages_table(spark, [(*page, None) for page in pages]))
     result = queries.archived_pages(spark, data_dir)
     assert_matches_sql(result, queries.CAPTURE_KINDS_SQL, data_dir, "pages")
+
+
+def test_a_url_that_is_not_utf8_is_archived_and_its_payload_is_kept_as_it_is(spark, tmp_path):
+    # Bytes that are corrupted on purpose, made up for the test.
+    url, html = b"http://example.org/caf\xe9", b"<p>caf\xe9</p>"
+    pages = spark.range(1).select(
+        F.col("id").alias("page_id"),
+        F.lit(url).cast("string").alias("url"),
+        F.lit(html).cast("string").alias("html"),
+    )
+    archives = warc.write_archives(pages, str(tmp_path), F.lit(None))
+    (record,) = warc.read_archives(archives).collect()
+    assert (record.url, record.payload) == ("http://example.org/caf%EF%BF%BD", html)
