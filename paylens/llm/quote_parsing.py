@@ -13,8 +13,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 _QUOTE_MARKS = re.compile(r" {0,3}>(?:[ \t]*>)*+ ?")
 _ATTRIBUTION = re.compile(r"(?i)\b(?:wrote|writes|said|schrieb|a écrit|escribió) ?:\s*$")
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|(?<=[。！？])|\n[ \t\r]*\n")
-_WORD = re.compile(r"\w+")
+# Beginning with one set of characters lets the search skip from one of them to the next.
+_SENTENCE_END = re.compile(r"[.!?。！？\n](?:(?<=[.!?])\s+|(?<=[。！？])|(?<=\n)[ \t\r]*\n)")
+_SEPARATOR_BEYOND_ASCII = re.compile(r"[^\x00-\x7F\w]")
+_ASCII_SEPARATORS_AS_SPACES = re.sub(rb"[^\w\x80-\xFF]", b" ", bytes(range(256)))
 _CODE_FENCE = "```"
 
 _QUOTED = pa.struct(
@@ -67,6 +69,13 @@ def parse_message(message: str) -> dict:
     }
 
 
+def split_words(text: str) -> list[bytes]:
+    """The runs of letters, digits and underscores in UTF-8, which splits faster than text."""
+    if not text.isascii():
+        text = _SEPARATOR_BEYOND_ASCII.sub(" ", text)
+    return text.encode().translate(_ASCII_SEPARATORS_AS_SPACES).split()
+
+
 def _levels(message: str) -> Iterator[tuple[int, str]]:
     in_code = False
     for line in message.split("\n"):
@@ -97,7 +106,7 @@ def _passages(text: str) -> dict[int, int]:
     text = unicodedata.normalize("NFKC", text).casefold()
     passages = {}
     for passage in dict.fromkeys([*_SENTENCE_END.split(text), *text.split("\n")]):
-        if words := _WORD.findall(passage):
-            digest = hashlib.blake2b(" ".join(words).encode(), digest_size=8).digest()
+        if words := split_words(passage):
+            digest = hashlib.blake2b(b" ".join(words), digest_size=8).digest()
             passages[int.from_bytes(digest, signed=True)] = len(words)
     return passages

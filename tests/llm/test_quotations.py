@@ -1,11 +1,16 @@
 """Every message in these tests is made up."""
 
 import random
+import re
 import textwrap
 from collections import defaultdict
 
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from paylens.llm import queries, quotations
-from paylens.llm.quote_parsing import parse_message
+from paylens.llm.quote_parsing import parse_message, split_words
 from paylens.llm.tree_order import depth_first_order
 from paylens.sources.tables import literal_table
 from tests.llm.corpora import odd_texts, sentence, with_clashing_columns
@@ -38,6 +43,21 @@ def test_levels_attributions_and_code_are_told_apart():
     assert parsed["quoted"][0]["passage"] in parse_message("Hello. IS IT, raining?")["passages"]
 
 
+@settings(max_examples=300)
+@given(st.text())
+def test_words_are_the_runs_of_word_characters_in_any_script(text):
+    assert split_words(text) == [word.encode() for word in re.findall(r"\w+", text)]
+
+
+@pytest.mark.parametrize(
+    ("between", "ends"),
+    [(". ", True), ("?\t", True), ("。", True), ("\n \r\n", True), (".", False), ("\n", False)],
+)
+def test_what_ends_a_sentence(between, ends):
+    (wrapped,) = parse_message("one two")["passages"]
+    assert (wrapped in parse_message(f"one\ntwo{between}three")["passages"]) == ends
+
+
 def test_random_threads_are_rebuilt_from_their_nested_quotes(spark):
     rng, rows, expected = random.Random(0), [], {}
     for conv_id, size in enumerate([1, 2, 5, 9, 30]):
