@@ -1,13 +1,29 @@
 """Choose among the published versions of a payment record."""
 
+import math
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.fields import parse_date
+from paylens.functions.packed_text import pack_texts, unpack_texts
+from paylens.functions.quoting import identifier
 from paylens.operators.joins import shuffled_join
 from paylens.schemas import AMOUNT, DISPUTE_STATUS, PHYSICIAN_ID, PUBLICATION_DATE, RECORD_ID
+from paylens.workspace import shuffle_width
+
+# What a task sorts in memory with room to spare: some 130,000 general payments, or 160 MB.
+VALUES_PER_PARTITION = 10_000_000
+
+# Spark's default limit on the buckets of a table.
+_MAX_PARTITIONS = 100_000
+
+# An id is hot from about 10,000 versions on.
+_SAMPLED_SHARE = 0.001
+_HOT_IN_SAMPLE = 10
+_HOT_IDS_PER_PARTITION = 4
 
 # What decides between versions that were published on the same day, in turn.
 _TIE_BREAKERS = (AMOUNT, DISPUTE_STATUS, PHYSICIAN_ID)
@@ -21,20 +37,32 @@ def has_record_id() -> Column:
     return F.col(RECORD_ID).isNotNull() & (F.col(RECORD_ID) != "")
 
 
-def newest_versions(versions: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
+def partitions_for(*tables: DataFrame, at_least: int) -> int:
+    """Over how many tasks to spread the tables so that none spills, from a count of their rows."""
+    values = sum(rows.count() * len(rows.columns) for rows in tables)
+    return max(at_least, min(math.ceil(values / VALUES_PER_PARTITION), _MAX_PARTITIONS))
+
+
+def newest_versions(
+    versions: DataFrame, summed: Sequence[str] = (), partitions: int | None = None
+) -> DataFrame:
     """One whole row per record id: the one with the latest publication date.
 
     Ties go to the greatest amount, then status, then physician, and then to the other columns in
     turn, with null least. So the choice does not depend on the order in which versions meet,
-    and it can be made in parts: each task keeps one version of a record before the shuffle.
-    Columns in ``summed`` are added up over all versions instead.
+    and it can be made in parts. Columns in ``summed`` are added up over all versions instead.
+
+    The rows are shuffled once, with their text packed, into ``partitions`` by record id. Choosing
+    before the shuffle would sort and spill every input split to save the few rows that repeat, so
+    it is done only for hot ids. These are found in a sample, which affects only the work's balance.
     """
-    others = versions.drop(RECORD_ID, *_TIE_BREAKERS, *summed).columns
-    ranked = F.struct(parse_date(PUBLICATION_DATE).alias("_published"), *_TIE_BREAKERS, *others)
-    winners = versions.groupBy(RECORD_ID).agg(
-        F.max(ranked).alias("_winner"), *(F.sum(name).alias(name) for name in summed)
-    )
-    return winners.select(RECORD_ID, "_winner.*", *summed).select(*versions.columns)
+    runs = _text_runs(versions.drop(RECORD_ID, *_TIE_BREAKERS, *summed))
+    rows = _packed(versions, runs)
+    if hot := _hot_id_hashes(versions, partitions or shuffle_width(versions.sparkSession)):
+        is_hot = F.xxhash64(RECORD_ID).isin(hot)
+        rows = rows.where(~is_hot).unionByName(_winners(rows.where(is_hot), summed))
+    rows = rows.repartition(partitions, RECORD_ID) if partitions else rows.repartition(RECORD_ID)
+    return _unpacked(_winners(rows, summed), runs, versions.columns)
 
 
 def upsert_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -45,9 +73,10 @@ def upsert_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """
     both = shuffled_join(_whole(stored, "old"), _whole(arrived, "new"), [RECORD_ID], "full")
     stays = F.col("new").isNull() | _is_stale()
-    winner = F.when(stays, F.col("old")).otherwise(F.col("new")).alias("winner")
+    winner = F.when(stays, F.col("old")).otherwise(F.col("new"))
     origin = F.when(stays, "table").otherwise("file").alias("origin")
-    merged = both.select(RECORD_ID, winner, origin).select(RECORD_ID, "winner.*", "origin")
+    # A projection of this many fields would become one method that is too long for the JIT.
+    merged = both.select(RECORD_ID, F.inline(F.array(winner)), origin)
     return merged.select(*stored.columns, "origin")
 
 
@@ -93,6 +122,45 @@ def version_summary(records: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def _winners(versions: DataFrame, summed: Sequence[str]) -> DataFrame:
+    others = versions.drop(RECORD_ID, *_TIE_BREAKERS, *summed).columns
+    ranked = F.struct(parse_date(PUBLICATION_DATE).alias("_published"), *_TIE_BREAKERS, *others)
+    winners = versions.groupBy(RECORD_ID).agg(
+        F.max(ranked).alias("_winner"), *(F.sum(name).alias(name) for name in summed)
+    )
+    return winners.select(RECORD_ID, "_winner.*", *summed).select(*versions.columns)
+
+
+def _hot_id_hashes(versions: DataFrame, partitions: int) -> list[int]:
+    """A bounded list of the most frequent ids. Any further one holds less than a task's share."""
+    sampled = versions.select(RECORD_ID).sample(_SAMPLED_SHARE, seed=0)
+    sizes, size = sampled.groupBy(F.xxhash64(RECORD_ID)).count(), F.col("count")
+    largest = sizes.where(size > _HOT_IN_SAMPLE).orderBy(size.desc())
+    return [row[0] for row in largest.limit(_HOT_IDS_PER_PARTITION * partitions).collect()]
+
+
+def _text_runs(rows: DataFrame) -> dict[str, list[str]]:
+    """Each run of adjacent text columns under the name of its first. The date stays readable."""
+    texts = {name for name, kind in rows.dtypes if kind == "string" and name != PUBLICATION_DATE}
+    runs = (list(run) for is_text, run in groupby(rows.columns, texts.__contains__) if is_text)
+    return {run[0]: run for run in runs}
+
+
+def _packed(rows: DataFrame, runs: dict[str, list[str]]) -> DataFrame:
+    packed = rows.withColumns({first: pack_texts(run) for first, run in runs.items()})
+    return packed.drop(*(name for run in runs.values() for name in run[1:]))
+
+
+def _unpacked(rows: DataFrame, runs: dict[str, list[str]], columns: Sequence[str]) -> DataFrame:
+    arrays = rows.withColumns({first: unpack_texts(F.col(first)) for first in runs})
+    items = {
+        name: f"get({identifier(first)}, {position}) AS {identifier(name)}"
+        for first, run in runs.items()
+        for position, name in enumerate(run)
+    }
+    return arrays.selectExpr(*(items.get(name, identifier(name)) for name in columns))
+
+
 def _whole(rows: DataFrame, name: str) -> DataFrame:
     """The record id, and all other columns as one struct."""
     return rows.select(RECORD_ID, F.struct(*rows.drop(RECORD_ID).columns).alias(name))

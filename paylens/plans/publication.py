@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from paylens.operators.versions import (
     has_record_id,
     newest_versions,
+    partitions_for,
     upsert_versions,
     version_changes,
 )
@@ -45,26 +46,27 @@ def merge_publication(
     the same date the file does. So a stale row replaces nothing, and merging the same files again
     changes nothing. The new table takes the place of the old one only when it is complete.
 
-    The table is kept in ``buckets`` by record id, at first one per shuffle partition. Later merges
-    read it once and shuffle only the arrivals, unless they ask for another number of buckets.
+    The table is kept in ``buckets`` by record id: at first enough for each to be sorted in memory,
+    and at least one per shuffle partition. Later merges read it once and shuffle only the arrivals,
+    unless they ask for another number of buckets.
     """
     versions = Snapshots(spark, location)
     arrived = load_files(spark, folder, GENERAL, f"{location}/publications").rows
     arrived_without_id = arrived.where(~has_record_id())
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if (earlier := versions.latest()) is None:
         given = arrived.limit(0) if initial is None else initial.to(GENERAL.schema)
-        stored = newest_versions(given.where(has_record_id()))
+        present = buckets or partitions_for(given, arrived, at_least=width)
+        stored = newest_versions(given.where(has_record_id()), partitions=present)
         without_id = given.where(~has_record_id()).unionByName(arrived_without_id)
     else:
+        present = earlier.note.get("buckets", width)
         stored, set_aside = stored_records(spark, location), read_merged(spark, location).without_id
         without_id = set_aside.union(arrived_without_id.exceptAll(set_aside))
 
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    present = earlier.note.get("buckets", width) if earlier else width
     buckets = buckets or present
-    arrivals = newest_versions(arrived.where(has_record_id()))
-    records = upsert_versions(stored, _regrouped(arrivals, width, present))
-    records = _regrouped(records, present, buckets)
+    arrivals = newest_versions(arrived.where(has_record_id()), partitions=present)
+    records = _regrouped(upsert_versions(stored, arrivals), present, buckets)
 
     def write(path: str) -> None:
         run_together(

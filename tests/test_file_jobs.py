@@ -236,6 +236,14 @@ def test_a_later_merge_scans_the_table_once_and_shuffles_only_arrivals(
     assert len(list((tmp_path / "merged/v000002/records").glob("part-*"))) <= (buckets or 8)
 
 
+def test_a_first_merge_takes_more_buckets_for_more_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("paylens.operators.versions.VALUES_PER_PARTITION", len(GENERAL.columns))
+    folder, location = general_files(tmp_path / "in", ARRIVING), str(tmp_path / "merged")
+    publication.merge_publication(spark, folder, location, payments(spark, STORED))
+    assert Snapshots(spark, location).current().note["buckets"] == len(STORED) + len(ARRIVING)
+    assert merged_state(spark, location) == (MERGED, [7, 8])
+
+
 def test_changes_say_what_a_merge_would_do(spark, tmp_path):
     unchanged = {"record": "same", "amount": 5}
     stored = payments(spark, [*STORED, unchanged | {"state": ""}])

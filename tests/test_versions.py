@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from paylens.operators.versions import newest_versions, upsert_versions
 from paylens.schemas import AMOUNT, DISPUTE_STATUS, PHYSICIAN_ID, PUBLICATION_DATE
 from tests.builders import payments
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 
 
 @pytest.mark.parametrize(
@@ -55,3 +55,30 @@ def test_records_on_only_one_side_are_kept(spark):
     merged = upsert_versions(table(0, 150_000, amount=1), table(100_000, 200_000, amount=2))
     figures = merged.agg(F.count("*"), F.count_distinct("record_id"), F.sum(AMOUNT)).first()
     assert figures == (200_000, 200_000, 300_000)
+
+
+def test_versions_are_shuffled_once_and_not_sorted_before(spark):
+    versions = payments(spark, [{"record": "1", "state": "OH"}, {"record": "1", "state": "WY"}])
+    _, before_the_shuffle = physical_plan(newest_versions(versions)).split("Exchange")
+    assert "Sort" not in before_the_shuffle
+
+
+def test_ties_follow_the_table_order_across_text_and_numbers(spark):
+    count = "number_of_payments_included"
+    contests = [
+        ({"state": None, count: 9}, {"state": ""}),
+        ({"state": "O", "zip": "9"}, {"state": "OH", "zip": "1"}),
+        ({count: 9, "year": "2023"}, {count: 10, "year": "2022"}),
+        ({"year": "2022", "published": "never"}, {"year": "2023", "published": "later"}),
+    ]
+    versions = [row | {"record": str(n)} for n, rows in enumerate(contests) for row in rows]
+    assert_same_rows(newest_versions(payments(spark, versions)), payments(spark, versions[1::2]))
+
+
+def test_a_hot_id_is_reduced_before_the_shuffle(spark):
+    others = (f"'' AS {name}" for name in (PUBLICATION_DATE, DISPUTE_STATUS, PHYSICIAN_ID))
+    record = "if(id < 2, string(id), 'hot') AS record_id"
+    versions = spark.range(60_000).selectExpr(record, f"id AS {AMOUNT}", "1 AS seen", *others)
+    newest = newest_versions(versions, summed=["seen"]).select("record_id", AMOUNT, "seen")
+    assert "partial_max" in physical_plan(newest).rpartition("Exchange")[2]
+    assert_same_rows(newest, [("0", 0, 1), ("1", 1, 1), ("hot", 59_999, 59_998)])
