@@ -145,9 +145,9 @@ def analyze(spark: SparkSession, database: str) -> DataFrame:
 def changes(spark: SparkSession, folder: str, payments: str) -> DataFrame:
     """Show what a publication's files would do to each record, without merging them."""
     version = Snapshots(spark, payments).latest()
-    is_merged = version is not None and "buckets" in version.note
-    stored = (publication.stored_records if is_merged else read_result)(spark, payments)
-    return publication.publication_changes(spark, folder, stored)
+    buckets = version.note.get("buckets") if version else None
+    stored = (publication.stored_records if buckets else read_result)(spark, payments)
+    return publication.publication_changes(spark, folder, stored, buckets)
 
 
 def merge(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paylens.functions.fields import parse_date
 from paylens.functions.packed_text import pack_texts, unpack_texts
 from paylens.functions.quoting import identifier
-from paylens.operators.joins import shuffled_join
+from paylens.operators.joins import shuffled_join, with_possible_match
 from paylens.schemas import AMOUNT, DISPUTE_STATUS, PHYSICIAN_ID, PUBLICATION_DATE, RECORD_ID
 from paylens.workspace import shuffle_width
 
@@ -80,16 +80,24 @@ def upsert_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return merged.select(*stored.columns, "origin")
 
 
-def version_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def version_changes(
+    stored: DataFrame, arrived: DataFrame, partitions: int | None = None
+) -> DataFrame:
     """What the newest arrived version of each record would do to its newest stored one.
 
     ``outcome`` is ``added``, ``stale``, ``changed`` or ``same``. ``changed_columns`` names where
     the two differ, apart from the columns that every publication rewrites. Empty text counts as
     null, and rows without a record id are ignored.
+
+    Stored rows whose id cannot be among the arrivals are left out before the shuffle. A table
+    that is bucketed by record id into as many ``partitions`` is not shuffled at all.
     """
+    stored, arrived = stored.where(has_record_id()), arrived.where(has_record_id())
+    flagged = with_possible_match(stored, F.col(RECORD_ID), arrived.select(RECORD_ID), "_affected")
+    affected = flagged.where("_affected").drop("_affected")
     old, new = (
-        _whole(newest_versions(_empty_as_null(rows.where(has_record_id()))), name)
-        for rows, name in ((stored, "old"), (arrived, "new"))
+        _whole(newest_versions(_empty_as_null(rows), partitions=partitions), name)
+        for rows, name in ((affected, "old"), (arrived, "new"))
     )
     compared = (name for name in arrived.columns if name not in (RECORD_ID, *_REWRITTEN))
     differing = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in compared)

@@ -17,7 +17,7 @@ from paylens.plans.warehouse import read_files
 from paylens.schemas import GENERAL, RECORD_ID
 from paylens.sources.catalog import read_bucketed, write_bucketed
 from paylens.sources.snapshots import Snapshots
-from paylens.workspace import run_together
+from paylens.workspace import materialize, run_together
 
 _MERGED_SCHEMA = StructType([*GENERAL.schema, StructField("origin", StringType())])
 
@@ -81,9 +81,18 @@ def merge_publication(
     return read_merged(spark, location)
 
 
-def publication_changes(spark: SparkSession, folder: str, stored: DataFrame) -> DataFrame:
-    """What the folder's general payment files would do to each record. Nothing is written."""
-    return version_changes(stored, read_files(spark, folder, GENERAL, plain_split=False))
+def publication_changes(
+    spark: SparkSession, folder: str, stored: DataFrame, buckets: int | None = None
+) -> DataFrame:
+    """What the folder's general payment files would do to each record.
+
+    The files are parsed once, into scratch space, and nothing else is written. A table of
+    :func:`stored_records` needs no shuffle if its number of ``buckets`` is given.
+    """
+    arrived = materialize(read_files(spark, folder, GENERAL, plain_split=False), "arrivals")
+    cores = spark.sparkContext.defaultParallelism
+    partitions = buckets or partitions_for(stored, arrived, at_least=cores)
+    return version_changes(stored, arrived, partitions)
 
 
 def stored_records(spark: SparkSession, location: str) -> DataFrame:

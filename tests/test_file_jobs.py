@@ -15,7 +15,7 @@ from paylens.sources.delivery import read_lines
 from paylens.sources.snapshots import Snapshots
 from paylens.sources.tables import read_payment_tables
 from tests import awkward
-from tests.builders import header, line, payments, write_files, write_parquet
+from tests.builders import arrow_rows, header, line, payments, write_files, write_parquet
 from tests.comparing import assert_same_rows, physical_plan
 
 GENERAL_FILE = "OP_DTL_GNRL_P1.csv"
@@ -260,6 +260,35 @@ def test_changes_say_what_a_merge_would_do(spark, tmp_path):
     )
 
 
+def rows_shuffled(plan) -> int:
+    """The rows that all shuffles of an executed plan wrote, apart from those for a broadcast."""
+    if plan.nodeName() == "BroadcastExchange":
+        return 0
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    own = written.get().value() if written.isDefined() else 0
+    return own + sum(rows_shuffled(children.apply(n)) for n in range(children.size()))
+
+
+def test_changes_do_not_shuffle_the_records_that_no_file_names(spark, tmp_path, session_settings):
+    session_settings({"spark.sql.adaptive.enabled": "false"})
+    rows = arrow_rows({"record": str(n), "amount": n} for n in range(2000))
+    stored = spark.read.parquet(write_parquet(tmp_path / "stored.parquet", rows))
+    folder = general_files(tmp_path / "in", [{"record": "7", "amount": 8}])
+    changes = publication.publication_changes(spark, folder, stored)
+    assert_same_rows(changes, [("7", "changed", GENERAL.amount, 7, 8, None, None)])
+    assert rows_shuffled(changes._jdf.queryExecution().executedPlan()) == 2
+
+
+def test_changes_to_a_merged_table_shuffle_only_arrivals(spark, tmp_path, session_settings):
+    folder, location = general_files(tmp_path / "in", ARRIVING), str(tmp_path / "merged")
+    publication.merge_publication(spark, folder, location, buckets=3)
+    session_settings({"spark.sql.adaptive.enabled": "false"})
+    stored = publication.stored_records(spark, location)
+    changes = publication.publication_changes(spark, folder, stored, buckets=3)
+    assert [row.outcome for row in changes.collect()] == ["same"] * 4
+    assert rows_shuffled(changes._jdf.queryExecution().executedPlan()) == 4
+
+
 def test_a_stopped_merge_leaves_the_old_table(spark, tmp_path, monkeypatch):
     location = str(tmp_path / "merged")
     publication.merge_publication(spark, general_files(tmp_path / "first", STORED), location)
