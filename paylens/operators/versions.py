@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -32,19 +33,58 @@ _TIE_BREAKERS = (AMOUNT, DISPUTE_STATUS, PHYSICIAN_ID)
 _REWRITTEN = ("change_type", PUBLICATION_DATE)
 
 
+@dataclass(frozen=True)
+class IdCounts:
+    """A table's ``rows``, those ``without_id``, and the hashes of ``hot`` ids, hottest first."""
+
+    rows: int
+    without_id: int
+    hot: list[int]
+
+
 def has_record_id() -> Column:
     """Whether a row can be matched with other versions: its id is neither null nor empty."""
     return F.col(RECORD_ID).isNotNull() & (F.col(RECORD_ID) != "")
 
 
-def partitions_for(*tables: DataFrame, at_least: int) -> int:
-    """Over how many tasks to spread the tables so that none spills, from a count of their rows."""
-    values = sum(rows.count() * len(rows.columns) for rows in tables)
+def count_ids(versions: DataFrame, partitions: int | None = None) -> IdCounts:
+    """What must be known of a table before it is merged, from one pass over its record ids.
+
+    The counts are exact. Hot ids are found in a sample, and only as many are listed as can matter
+    to a shuffle into ``partitions``, or to the widest one if that is not decided yet.
+    """
+    is_sampled = has_record_id() & (F.rand(seed=0) < _SAMPLED_SHARE)
+    # Every row counts at level 0, for the total. A sampled one also counts at level 1, for its id.
+    keys = F.when(is_sampled, F.array(F.lit(0), F.xxhash64(RECORD_ID))).otherwise(F.array(F.lit(0)))
+    sizes = (
+        versions.select(RECORD_ID, F.posexplode(keys).alias("level", "id_hash"))
+        .groupBy("level", "id_hash")
+        .agg(F.count("*").alias("rows"), F.count_if(~has_record_id()).alias("without_id"))
+    )
+    wanted = (F.col("level") == 0) | (F.col("rows") > _HOT_IN_SAMPLE)
+    largest = sizes.where(wanted).orderBy("level", F.desc("rows"))
+    found = largest.limit(1 + _HOT_IDS_PER_PARTITION * (partitions or _MAX_PARTITIONS)).collect()
+    if not found:
+        return IdCounts(rows=0, without_id=0, hot=[])
+    total, *hot = found
+    return IdCounts(total.rows, total.without_id, [row.id_hash for row in hot])
+
+
+def partitions_for(*tables: DataFrame, at_least: int, counts: Sequence[IdCounts] = ()) -> int:
+    """Over how many tasks to spread the tables so that none spills, from a count of their rows.
+
+    The tables are not read if the ``counts`` of each are given.
+    """
+    sizes = [known.rows for known in counts] or [rows.count() for rows in tables]
+    values = sum(size * len(rows.columns) for size, rows in zip(sizes, tables, strict=True))
     return max(at_least, min(math.ceil(values / VALUES_PER_PARTITION), _MAX_PARTITIONS))
 
 
 def newest_versions(
-    versions: DataFrame, summed: Sequence[str] = (), partitions: int | None = None
+    versions: DataFrame,
+    summed: Sequence[str] = (),
+    partitions: int | None = None,
+    counts: IdCounts | None = None,
 ) -> DataFrame:
     """One whole row per record id: the one with the latest publication date.
 
@@ -55,10 +95,11 @@ def newest_versions(
     The rows are shuffled once, with their text packed, into ``partitions`` by record id. Choosing
     before the shuffle would sort and spill every input split to save the few rows that repeat, so
     it is done only for hot ids. These are found in a sample, which affects only the work's balance.
+    A caller that already has the ``counts`` of :func:`count_ids` saves that pass by giving them.
     """
     runs = _text_runs(versions.drop(RECORD_ID, *_TIE_BREAKERS, *summed))
     rows = _packed(versions, runs)
-    if hot := _hot_id_hashes(versions, partitions or shuffle_width(versions.sparkSession)):
+    if hot := _hot_id_hashes(versions, partitions or shuffle_width(versions.sparkSession), counts):
         is_hot = F.xxhash64(RECORD_ID).isin(hot)
         rows = rows.where(~is_hot).unionByName(_winners(rows.where(is_hot), summed))
     rows = rows.repartition(partitions, RECORD_ID) if partitions else rows.repartition(RECORD_ID)
@@ -139,12 +180,10 @@ def _winners(versions: DataFrame, summed: Sequence[str]) -> DataFrame:
     return winners.select(RECORD_ID, "_winner.*", *summed).select(*versions.columns)
 
 
-def _hot_id_hashes(versions: DataFrame, partitions: int) -> list[int]:
+def _hot_id_hashes(versions: DataFrame, partitions: int, counts: IdCounts | None) -> list[int]:
     """A bounded list of the most frequent ids. Any further one holds less than a task's share."""
-    sampled = versions.select(RECORD_ID).sample(_SAMPLED_SHARE, seed=0)
-    sizes, size = sampled.groupBy(F.xxhash64(RECORD_ID)).count(), F.col("count")
-    largest = sizes.where(size > _HOT_IN_SAMPLE).orderBy(size.desc())
-    return [row[0] for row in largest.limit(_HOT_IDS_PER_PARTITION * partitions).collect()]
+    counts = counts or count_ids(versions, partitions)
+    return counts.hot[: _HOT_IDS_PER_PARTITION * partitions]
 
 
 def _text_runs(rows: DataFrame) -> dict[str, list[str]]:

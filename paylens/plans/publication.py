@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from paylens.operators.versions import (
+    IdCounts,
+    count_ids,
     has_record_id,
     newest_versions,
     partitions_for,
@@ -52,20 +54,26 @@ def merge_publication(
     """
     versions = Snapshots(spark, location)
     arrived = load_files(spark, folder, GENERAL, f"{location}/publications").rows
-    arrived_without_id = arrived.where(~has_record_id())
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if (earlier := versions.latest()) is None:
+    earlier = versions.latest()
+    present = buckets if earlier is None else earlier.note.get("buckets", width)
+    arrived_ids = count_ids(arrived, present)
+    arrived_without_id = _without_id(arrived, arrived_ids)
+    if earlier is None:
         given = arrived.limit(0) if initial is None else initial.to(GENERAL.schema)
-        present = buckets or partitions_for(given, arrived, at_least=width)
-        stored = newest_versions(given.where(has_record_id()), partitions=present)
-        without_id = given.where(~has_record_id()).unionByName(arrived_without_id)
+        given_ids = count_ids(given, present)
+        counts = (given_ids, arrived_ids)
+        present = present or partitions_for(given, arrived, at_least=width, counts=counts)
+        stored = newest_versions(given.where(has_record_id()), partitions=present, counts=given_ids)
+        without_id = _without_id(given, given_ids).unionByName(arrived_without_id)
     else:
-        present = earlier.note.get("buckets", width)
         stored, set_aside = stored_records(spark, location), read_merged(spark, location).without_id
         without_id = set_aside.union(arrived_without_id.exceptAll(set_aside))
 
     buckets = buckets or present
-    arrivals = newest_versions(arrived.where(has_record_id()), partitions=present)
+    arrivals = newest_versions(
+        arrived.where(has_record_id()), partitions=present, counts=arrived_ids
+    )
     records = _regrouped(upsert_versions(stored, arrivals), present, buckets)
 
     def write(path: str) -> None:
@@ -113,6 +121,11 @@ def read_merged(spark: SparkSession, location: str) -> MergedPayments:
     )
 
 
+def _without_id(rows: DataFrame, counts: IdCounts) -> DataFrame:
+    """The rows without a record id. A table that has none is not read for them."""
+    return rows.where(~has_record_id()) if counts.without_id else rows.limit(0)
+
+
 def _regrouped(rows: DataFrame, present: int, wanted: int) -> DataFrame:
     """Rows that lie in ``present`` partitions by record id, in ``wanted`` such partitions."""
     return rows if present == wanted else rows.repartition(wanted, RECORD_ID)

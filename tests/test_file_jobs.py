@@ -244,6 +244,41 @@ def test_a_first_merge_takes_more_buckets_for_more_rows(spark, tmp_path, monkeyp
     assert merged_state(spark, location) == (MERGED, [7, 8])
 
 
+@pytest.mark.parametrize(
+    ("stored", "passes", "set_aside"), [(STORED, 3, [7, 8]), (STORED[:-1], 2, [8])]
+)
+def test_a_first_merge_is_planned_in_one_pass(spark, tmp_path, stored, passes, set_aside):
+    """Another pass merges the rows, and a third is made only if some have no id."""
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    initial = payments(spark, stored).mapInArrow(tally, GENERAL.schema)
+    folder, location = general_files(tmp_path / "in", ARRIVING), str(tmp_path / "merged")
+    publication.merge_publication(spark, folder, location, initial)
+    assert rows_read.value == passes * len(stored)
+    assert merged_state(spark, location) == (MERGED, set_aside)
+
+
+@pytest.mark.parametrize(
+    ("stored_ids", "arriving_ids"),
+    [([None, None, "", "", " ", " "], [" "]), (["1", "1"], [None, None]), (["1"], ["2"]), ([], [])],
+)
+def test_every_row_without_an_id_is_set_aside(spark, tmp_path, stored_ids, arriving_ids):
+    def rows(ids):
+        return [{"record": record, "amount": 1} for record in ids]
+
+    ids = stored_ids + arriving_ids
+    folder, location = general_files(tmp_path / "in", rows(arriving_ids)), str(tmp_path / "merged")
+    for initial in (payments(spark, rows(stored_ids)), None):
+        merged = publication.merge_publication(spark, folder, location, initial)
+        assert_same_rows(merged.records.select("record_id"), {(id_,) for id_ in ids if id_})
+        assert_same_rows(merged.without_id, payments(spark, rows(id_ for id_ in ids if not id_)))
+
+
 def test_changes_say_what_a_merge_would_do(spark, tmp_path):
     unchanged = {"record": "same", "amount": 5}
     stored = payments(spark, [*STORED, unchanged | {"state": ""}])

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from paylens.operators.versions import newest_versions, upsert_versions
+from paylens.operators.versions import IdCounts, count_ids, newest_versions, upsert_versions
 from paylens.schemas import AMOUNT, DISPUTE_STATUS, PHYSICIAN_ID, PUBLICATION_DATE
 from tests.builders import payments
 from tests.comparing import assert_same_rows, physical_plan
@@ -75,6 +75,14 @@ def test_ties_follow_the_table_order_across_text_and_numbers(spark):
     assert_same_rows(newest_versions(payments(spark, versions)), payments(spark, versions[1::2]))
 
 
+def test_ids_are_counted_exactly_and_a_missing_id_is_never_hot(spark):
+    record = "array(NULL, '', 'warm', 'hot', 'hot', 'hot', string(id))[int(id % 7)] AS record_id"
+    versions = spark.range(350_000, numPartitions=4).selectExpr(record)
+    hashes = list(spark.sql("SELECT xxhash64('hot'), xxhash64('warm')").first())
+    assert count_ids(versions) == IdCounts(rows=350_000, without_id=100_000, hot=hashes)
+    assert count_ids(versions.where("record_id = 'absent'")) == IdCounts(0, 0, [])
+
+
 def test_a_hot_id_is_reduced_before_the_shuffle(spark):
     others = (f"'' AS {name}" for name in (PUBLICATION_DATE, DISPUTE_STATUS, PHYSICIAN_ID))
     record = "if(id < 2, string(id), 'hot') AS record_id"
