Read the general and research files once in warehouse_reports

Symptom: warehouse_reports read and split the general payment text five times and the research text three times.
Evidence: For 300,000 delivered lines it read 2,004,200 rows and 663 MB in 15 file scans, because the features, their check and each report went back to the views over the text.
Fix: The run caches the ten general and two research columns it uses on disk and releases them when it ends; the reports still find their tables by name. Spark shares no shuffle above a cache, so research_exceeds_general stores its grouped amounts when an input is cached.
Effect: at 1 GB of input CPU 526 -> 371 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 6.94 -> 2.20 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 1574 -> 916 s, shuffle 4.00 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 41.64 -> 13.23 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 390 -> 390 MB; with hot keys, at 1 GB of input CPU 479 -> 415 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 6.94 -> 2.20 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -11,9 +11,27 @@ from paylens.functions.fields import date_suffix, dispute_label, month_prefix, z
 from paylens.functions.hashing import HASH_DIVISOR, NULL_KEEPING_METHODS, hasher, scale_hash
 from paylens.operators.categories import CATEGORY_SOURCES, index_by_frequency, model_categories
 from paylens.operators.joins import MAX_BROADCAST_BYTES, row_bytes, salted_join
-from paylens.schemas import AMOUNT, FEATURES, LABEL, MODEL_INPUTS, PAYMENT_DATE, RECORD_ID
+from paylens.schemas import (
+    AMOUNT,
+    DISPUTE_STATUS,
+    FEATURES,
+    LABEL,
+    MODEL_INPUTS,
+    PAYMENT_DATE,
+    RECORD_ID,
+)
 from paylens.workspace import checkpoint, run_together
 
+# The columns of a payment that its feature row is made from.
+SOURCE_COLUMNS = (
+    RECORD_ID,
+    *CATEGORY_SOURCES.values(),
+    "recipient_zip_code",
+    PAYMENT_DATE,
+    DISPUTE_STATUS,
+    AMOUNT,
+)
+
 
 @dataclass(frozen=True)
 class Encoding:

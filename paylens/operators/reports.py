@@ -14,7 +14,7 @@ from paylens.operators.joins import balanced_join, shuffled_join, with_possible_
 from paylens.operators.ranking import top_k
 from paylens.operators.running import BAND, running_totals
 from paylens.schemas import AMOUNT, INVESTED, PHYSICIAN_ID, RECORD_ID
-from paylens.workspace import checkpoint
+from paylens.workspace import checkpoint, is_cached
 
 REPORT_ROWS = 50
 
@@ -140,11 +140,13 @@ def research_exceeds_general(
     Empty ids, which stand for hospitals and organisations, match each other unless
     ``drop_blank`` is set.
     """
+    cached = is_cached(general) or is_cached(research)
     if drop_blank:
         general = _paid_to_physicians(general)
+    payments = _of_researchers(general.select(PHYSICIAN_ID, AMOUNT), research)
     pairs = F.col("payments").cast("decimal(18,0)") * F.col("larger_count")
     sums = (
-        _larger_research(_of_researchers(general.select(PHYSICIAN_ID, AMOUNT), research), research)
+        _larger_research(payments, research, cached)
         .groupBy(PHYSICIAN_ID)
         .agg(
             F.sum(pairs).alias("pairs"),
@@ -200,12 +202,12 @@ def _sums_per_source(general: DataFrame, research: DataFrame, ownership: DataFra
     return sums.fillna(0, ["research_rows", "ownership_rows"])
 
 
-def _larger_research(payments: DataFrame, research: DataFrame) -> DataFrame:
+def _larger_research(payments: DataFrame, research: DataFrame, cached: bool = False) -> DataFrame:
     """Per id and general amount: its ``payments``, and the research payments above it.
 
     Both tables are laid on one scale of amounts per physician. Going down that scale, the
     running number (``grants``) and sum (``granted``) of the research payments say what lies above
-    each step.
+    each step. ``cached`` says that either table comes from Spark's cache.
     """
     keys = [PHYSICIAN_ID, "amount"]
     both = payments.select(*keys, F.lit(1).alias("general"))
@@ -217,6 +219,9 @@ def _larger_research(payments: DataFrame, research: DataFrame) -> DataFrame:
         .agg((F.count("*") - F.sum("general")).alias("grants"), F.sum("general").alias("payments"))
         .withColumns({"granted": F.col("amount") * F.col("grants"), BAND: band})
     )
+    if cached:
+        # Adaptive execution shares no shuffle above a cache, so each reader would make its own.
+        steps = checkpoint(steps)
     measures = ["grants", "granted"]
     running = running_totals(steps, [PHYSICIAN_ID], "amount", measures, descending=True)
     larger = running.select(

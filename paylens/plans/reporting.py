@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paylens.operators import reports
+from paylens.operators.features import SOURCE_COLUMNS
 from paylens.plans.feature_tables import build_checked_features
 from paylens.plans.warehouse import FEATURE_TABLE, declare_over_files
-from paylens.schemas import GENERAL, LAYOUTS
+from paylens.schemas import AMOUNT, GENERAL, LAYOUTS, PHYSICIAN_ID, RESEARCH
 from paylens.sources.catalog import replace_table
+from paylens.workspace import kept_on_disk
 
 REPORT_TABLE = "reports"
 
@@ -23,6 +25,9 @@ REPORTS = {
     "research_exceeds_general": (reports.research_exceeds_general, _RAW_TABLES),
 }
 
+# The wide tables over text, which many steps read, and the columns that those steps use.
+_SHARED_COLUMNS = {GENERAL.name: SOURCE_COLUMNS, RESEARCH.name: (PHYSICIAN_ID, AMOUNT)}
+
 _COLUMNS = (
     "report string, rank_no int, physician double, physician_profile_id string, "
     "general_total decimal(38,2), payments bigint, research_total decimal(38,2), "
@@ -31,11 +36,15 @@ _COLUMNS = (
 
 
 def warehouse_reports(spark: SparkSession, folder: str, database: str) -> DataFrame:
-    """Declare the tables over the files, store and check the features, and store all reports."""
+    """Declare the tables over the files, store and check the features, and store all reports.
+
+    The general and research files are read once: the columns in use are cached until the run ends.
+    """
     declare_over_files(spark, folder, database)
-    general = spark.table(f"{database}.{GENERAL.name}")
-    build_checked_features(general, f"{database}.{FEATURE_TABLE}", quoted=True)
-    return replace_table(catalog_reports(spark, database), f"{database}.{REPORT_TABLE}")
+    general, research = (_table(spark, database, layout.name) for layout in (GENERAL, RESEARCH))
+    with kept_on_disk(general), kept_on_disk(research, eager=True):
+        build_checked_features(general, f"{database}.{FEATURE_TABLE}", quoted=True)
+        return replace_table(catalog_reports(spark, database), f"{database}.{REPORT_TABLE}")
 
 
 def catalog_reports(spark: SparkSession, database: str, k: int = reports.REPORT_ROWS) -> DataFrame:
@@ -45,10 +54,15 @@ def catalog_reports(spark: SparkSession, database: str, k: int = reports.REPORT_
     """
     schema = StructType.fromDDL(_COLUMNS)
     ranked = (
-        report(*(spark.table(f"{database}.{table}") for table in tables), k)
+        report(*(_table(spark, database, table) for table in tables), k)
         .withColumnRenamed("total", "general_total")
         .withColumn("report", F.lit(name))
         .to(schema)
         for name, (report, tables) in REPORTS.items()
     )
     return reduce(DataFrame.union, ranked)
+
+
+def _table(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """A table by name. Every step asks for the same columns, so that all find one cache."""
+    return spark.table(f"{database}.{table}").select(*_SHARED_COLUMNS.get(table, ["*"]))

@@ -6,11 +6,12 @@ any executor.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.sources.folders import Folder
@@ -56,6 +57,27 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame, eager: bool = False) -> Iterator[None]:
+    """Compute a table once for all plans in the block that contain it, and then release it.
+
+    It is kept by column on the executors' disks, not in memory, and a lost part is computed again.
+    The first reader fills it. Be ``eager`` if several start together, or each may compute the rows.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        if eager:
+            rows.write.save(format="noop", mode="overwrite")
+        yield
+    finally:
+        rows.unpersist()
+
+
+def is_cached(rows: DataFrame) -> bool:
+    """Whether Spark keeps this table, whichever DataFrame or session asked for that."""
+    return rows.storageLevel != StorageLevel.NONE
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which this session can spread a shuffle."""
     settings = (

@@ -6,8 +6,10 @@ from datetime import date
 import pyarrow as pa
 import pytest
 
+from paylens.operators.features import encode
 from paylens.operators.versions import version_summary
 from paylens.plans import loading, predictions, publication, reporting, warehouse
+from paylens.plans.feature_tables import label_crosscheck
 from paylens.queries.storage import analyze_warehouse
 from paylens.schemas import GENERAL, LAYOUTS, MODEL_INPUTS, OWNERSHIP, RESEARCH
 from paylens.sources.catalog import ensure_database, replace_table
@@ -107,6 +109,42 @@ def test_another_session_runs_the_reports_by_table_name(spark, tmp_path, databas
     assert warehouse.refresh_warehouse(spark, folder, database).count() == 4
 
 
+def test_the_reporting_run_reads_the_payment_files_once(spark, tmp_path, database):
+    def bytes_read():
+        systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(system.getBytesRead() for system in systems)
+
+    # The long names make the delivered text outweigh all that the run stores and reads back.
+    files = {
+        layout.file_pattern.replace("*", "1"): [
+            line(layout, physician="7", amount=n, payer_name="x" * 20_000) for n in range(100)
+        ]
+        for layout in (GENERAL, RESEARCH)
+    }
+    folder, before = write_files(tmp_path, files), bytes_read()
+    reporting.warehouse_reports(spark, folder, database)
+    delivered = sum(path.stat().st_size for path in tmp_path.iterdir())
+    assert bytes_read() - before == pytest.approx(delivered, rel=0.1)
+
+
+def test_the_reporting_run_stores_what_the_whole_tables_give(spark, tmp_path, database):
+    files, ids = awkward.delivery(), (None, "", "7")
+    for layout in LAYOUTS:
+        odd = [line(layout, physician=id_, amount=n) for id_ in ids for n in (None, 1, 2)]
+        files[layout.file_pattern.replace("*", "ODD")] = [*odd, *odd, "", "short"]
+    stored = reporting.warehouse_reports(spark, write_files(tmp_path, files), database)
+
+    general, features, check = (
+        spark.table(f"{database}.{name}") for name in ("general", "features", "features_check")
+    )
+    uncached = reporting.catalog_reports(spark, database)
+    plan = physical_plan(uncached)
+    assert "InMemoryTableScan" not in plan and "ExistingRDD" not in plan
+    assert_same_rows(stored, uncached)
+    assert_same_rows(features, encode(general, quoted=True))
+    assert_same_rows(check, label_crosscheck(features, general, quoted=True))
+
+
 def test_totals_straight_from_files(spark, tmp_path):
     totals = loading.physician_totals_from_files(spark, write_files(tmp_path, DELIVERY))
     assert totals.collect() == [(1, "7", 15.75, 30, 1.5)]

@@ -4,7 +4,9 @@ import pytest
 
 from paylens.operators import reports
 from paylens.schemas import AMOUNT, INVESTED, LAYOUTS, PHYSICIAN_ID
+from paylens.workspace import kept_on_disk
 from tests.builders import payments
+from tests.comparing import physical_plan
 
 # Per id: its general, research and ownership amounts.
 AMOUNTS = {
@@ -47,6 +49,15 @@ def test_empty_ids_pair_up_unless_they_are_dropped(tables):
     assert reports.research_exceeds_general(*tables, drop_blank=True).collect() == expected[:2]
 
 
+@pytest.mark.parametrize("source", [0, 1], ids=["general", "research"])
+def test_amounts_of_a_cached_table_are_not_grouped_twice(tables, source):
+    expected = reports.research_exceeds_general(*tables).collect()
+    with kept_on_disk(tables[source]):
+        report = reports.research_exceeds_general(*tables)
+        assert report.collect() == expected
+        assert "InMemoryTableScan" not in physical_plan(report)
+
+
 def test_fanout_lists_only_the_ids_that_multiply(tables):
     assert sorted(reports.join_fanout(*tables).collect()) == [("a", 2, 3, 2, 12), ("c", 1, 2, 0, 2)]
 

@@ -33,6 +33,14 @@ def test_scratch_folders_are_new_and_shared(spark):
     assert list(Path(first.removeprefix("file:")).iterdir()) == []
 
 
+def test_a_kept_table_is_on_disk_and_is_released_after_an_error(spark):
+    rows = spark.range(7)
+    with pytest.raises(RuntimeError, match="stopped"), workspace.kept_on_disk(rows, eager=True):
+        assert workspace.is_cached(spark.range(7)) and not rows.storageLevel.useMemory
+        raise RuntimeError("stopped")
+    assert not workspace.is_cached(rows)
+
+
 def test_concurrent_actions_keep_their_order_and_raise_their_errors(spark):
     assert workspace.run_together(spark, [spark.range(n).count for n in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
